@@ -1,0 +1,137 @@
+"""Small files and work folders on whatever file system Spark is configured for."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+_CHECKPOINT_DIR = "spark.checkpoint.dir"
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+class FileInfo(NamedTuple):
+    """A file's full path, its size in bytes and its time of last change."""
+
+    path: str
+    size: int
+    modified_ms: int
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return (status.getPath().toString() for status in file_system.globStatus(location) or [])
+
+
+def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
+    """The file at the path or the files of that folder, by name, without markers and empty ones."""
+    file_system, location = _locate(spark, path)
+    files = [
+        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+        for status in file_system.listStatus(location)
+        if status.isFile()
+    ]
+    return sorted(f for f in files if f.size and f.path.rpartition("/")[2][0] not in "._")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def first_line(spark: SparkSession, path: str, max_bytes: int = 4096) -> str:
+    """The first non-blank line of a UTF-8 file, which may be compressed."""
+    file_system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = None if path.endswith(".csv") else codecs(file_system.getConf()).getCodec(location)
+    raw = file_system.open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        start = bytes(stream.readNBytes(max_bytes))
+    return next(iter(start.strip().splitlines()), b"").decode("utf-8-sig", errors="replace")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    """
+    if folder := spark.conf.get(_CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir():
+        return folder
+    if not is_single_machine(spark):
+        raise RuntimeError(f"Set {_CHECKPOINT_DIR} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spendtrail-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, uniquely named folder in shared storage that lasts until the application ends."""
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, into a Parquet table in shared storage, and read them from there.
+
+    The lineage is cut in a way that survives the loss of executors. Readers scan only the columns
+    they need, and the planner learns the true size before it chooses a join strategy. The table
+    lasts until the enclosing ``scratch_scope`` ends, or else the application.
+    """
+    spark = reader or rows.sparkSession
+    folder = work_folder(spark, "rows")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that ``materialize`` made inside the block, and no others."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
