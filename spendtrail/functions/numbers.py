@@ -14,7 +14,6 @@ from spendtrail.settings import Number
 MONEY = "decimal(13,2)"
 MONEY_TOTAL = "decimal(23,2)"
 QUANTITY = "decimal(13,3)"
-QUANTITY_TOTAL = "decimal(23,3)"
 
 
 def as_column(value: Column | str) -> Column:

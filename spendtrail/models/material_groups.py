@@ -1,16 +1,15 @@
-"""Material groups for free-text and ungrouped items, learnt from the words of their descriptions."""
+"""Material groups for free-text and ungrouped items, learnt from their descriptions."""
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from spendtrail.operators.documents import ITEM_KEY
 from spendtrail.sources.storage import materialize
 
-# Runs of letters in any script. Digits are sizes and serial numbers, which say little about a group.
-_WORDS = r"regexp_extract_all(lower(coalesce(txz01, '')), r'[\p{L}\p{M}]+', 0)"
+# Runs of letters in any script. Digits are mostly sizes, which say little about a group.
+_WORDS = r"regexp_extract_all(lower(coalesce(txz01, '')), r'[\p{L}\p{M}]+', 0) AS words"
 _HASHED_WORDS = 1 << 15
 # Most hashed positions hold no word, so the usual smoothing of 1 would swamp the counts.
 _SMOOTHING = 0.01
@@ -24,12 +23,12 @@ def fill_material_group(items: DataFrame) -> DataFrame:
     description or there is nothing to learn from.
     """
     columns = [*ITEM_KEY, "txz01", "matkl"]
-    unsorted = items.where("matnr IS NULL OR matkl IS NULL").selectExpr(*columns, f"{_WORDS} AS words")
+    unsorted = items.where("matnr IS NULL OR matkl IS NULL").selectExpr(*columns, _WORDS)
     examples = materialize(
         items.dropna(subset=["matnr", "matkl", "txz01"])
         .select("txz01", "matkl")
         .distinct()
-        .selectExpr(f"{_WORDS} AS words", "matkl")
+        .selectExpr(_WORDS, "matkl")
     )
     if examples.isEmpty():
         return unsorted.selectExpr(*columns, "string(NULL) AS predicted_matkl")

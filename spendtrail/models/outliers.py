@@ -15,7 +15,7 @@ _SINGULAR = 1e-11
 
 
 def _fit(points: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
-    """The mean, and the matrix that turns offsets from it into uncorrelated units; None if singular."""
+    """The mean and the matrix that decorrelates offsets from it, or None if there is none."""
     pairs = list(combinations_with_replacement(range(len(_AXES)), 2))
     all_vary, mean, products = points.selectExpr(
         " AND ".join(f"min({axis}) < max({axis})" for axis in _AXES),

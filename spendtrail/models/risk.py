@@ -31,10 +31,14 @@ _HASHED_FEATURES = 1 << 12
 _REGULARISATION = 0.003
 
 
-def _with_vendor_odds(cases: DataFrame, records: DataFrame, key: list[str], share: float) -> DataFrame:
+def _with_vendor_odds(
+    cases: DataFrame, records: DataFrame, key: list[str], share: float
+) -> DataFrame:
+    """Add the log odds of a bad outcome by the vendor's record, drawn towards ``share``."""
     bad = F.zeroifnull("n_bad") + _PRIOR_CASES * share
     total = F.zeroifnull("n_cases") + _PRIOR_CASES
-    return skew_join(cases, records, key, "left").withColumn("vendor_odds", F.log(bad / (total - bad)))
+    odds = F.log(bad / (total - bad))
+    return skew_join(cases, records, key, "left").withColumn("vendor_odds", odds)
 
 
 def _probability(model: LogisticRegressionModel) -> Column:
@@ -63,14 +67,16 @@ def _score(cases: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     cases = materialize(cases.withColumn("label", F.col("label").cast("double")))
     new = cases.where("is_new")
-    past = cases.where("label IS NOT NULL").withColumn("fold", F.pmod(F.hash("ebeln"), F.lit(_FOLDS)))
+    past = cases.where("label IS NOT NULL").withColumn("fold", F.pmod(F.hash("ebeln"), _FOLDS))
     n_cases, n_bad = past.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     share = (n_bad + 1) / (n_cases + 2)
     if n_bad in (0, n_cases):
         return new.withColumn("probability", F.lit(share))
 
     counts = ["n_cases", "n_bad"]
-    by_fold = past.groupBy("lifnr", "fold").agg(F.count("*").alias("n_cases"), F.sum("label").alias("n_bad"))
+    by_fold = past.groupBy("lifnr", "fold").agg(
+        F.count("*").alias("n_cases"), F.sum("label").alias("n_bad")
+    )
     whole_record = by_fold.groupBy("lifnr").agg(*(F.sum(name).alias(name) for name in counts))
     # A past case sees its vendor's record without its own fold, or the record would give it away.
     other_folds = by_fold.withColumns(

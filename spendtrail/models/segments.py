@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from spendtrail.functions.numbers import percent_true
 from spendtrail.sources.storage import materialize
 
-_RATES = {"on_time_pct": "on_time_delivery", "match_pct": "price_match", "blocked_pct": "has_blocked_inv"}
+_RATES = {
+    "on_time_pct": "on_time_delivery",
+    "match_pct": "price_match",
+    "blocked_pct": "has_blocked_inv",
+}
 
 
 def vendor_segments(

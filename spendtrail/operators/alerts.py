@@ -107,6 +107,8 @@ def repeat_alerts(
     matches = (
         counted.where("n = 0")
         .groupBy("row_no")
-        .agg(F.sum("n_before").alias("n_matches"), F.min("first_row_no").alias("first_match_row_no"))
+        .agg(
+            F.sum("n_before").alias("n_matches"), F.min("first_row_no").alias("first_match_row_no")
+        )
     )
     return with_schema(new.join(matches, "row_no"), REPEAT_ALERT_SCHEMA)

@@ -4,7 +4,7 @@ Every extract goes through the same steps, and their order is part of the result
 
 1. drop rows marked as deleted;
 2. keep the first row that arrived for each key, so a resent row is never booked twice;
-3. drop that row if it is invalid. A bad first row thus shuts out its key, even if a good one follows.
+3. drop that row if it is invalid, which shuts out its key even if a good row follows.
 """
 
 from collections.abc import Callable, Sequence

@@ -31,8 +31,8 @@ def split_orders(
 ) -> DataFrame:
     """Vendor days that end a run of orders, each under the approval limit, that together reach it.
 
-    ``orders`` are cleansed order lines. The run covers the day and ``window_days`` before it. Orders
-    are first summed per day, so the window sees one row per vendor and calendar day.
+    ``orders`` are cleansed order lines. The run covers the day and ``window_days`` before it.
+    Orders are first summed per day, so the window sees one row per vendor and calendar day.
     """
     limit = exact(approval_limit)
     order = ["ebeln", "lifnr", "bedat"]
@@ -54,7 +54,7 @@ def split_orders(
 
 
 def iqr_outliers(fact: DataFrame, factor: Number = FENCE_FACTOR) -> DataFrame:
-    """Order lines whose value is over ``factor`` interquartile ranges outside the exact quartiles."""
+    """Order lines valued over ``factor`` interquartile ranges outside the exact quartiles."""
     lines = materialize(fact.select("ebeln", "matnr", "lifnr", "vendor_name", "matkl", "netwr"))
     # Without quartiles every value is null, and no fence flags anything.
     q1, q3 = exact_quantiles(lines, "netwr", [Decimal("0.25"), Decimal("0.75")]) or (0, 0)
@@ -104,8 +104,8 @@ def purchase_price_changes(
 def vendor_risk_profile(fact: DataFrame, findings: DataFrame, vendors: DataFrame) -> DataFrame:
     """Rank the fact's vendors for review by their high-risk, then their medium-risk findings.
 
-    ``findings`` is the anomaly report and ``vendors`` the vendor master. Ties share a rank, so it is
-    the distinct pairs of counts that are ranked and not the vendors themselves.
+    ``findings`` is the anomaly report and ``vendors`` the vendor master. Ties share a rank, so it
+    is the distinct pairs of counts that are ranked and not the vendors themselves.
     """
     score = ["high_findings", "medium_findings"]
     activity = (

@@ -1,4 +1,4 @@
-"""The document fact: each order item with its order's requisitions, first receipt and first invoice.
+"""The document fact: each item with its order's requisitions, first receipt and first invoice.
 
 The fact has a row for every item and every requisition of its order, so an order with several
 requisitions counts several times in whatever is summed over it. ``weighted_items`` stands for the
@@ -121,18 +121,23 @@ def document_fact(tables: Tables) -> DataFrame:
     )
     orders = _orders(tables, vendor_names=True, documents=True)
     requested = skew_join(stack([requisitions, unrequested]), orders, _ORDER)
-    fact = _with_document_measures(skew_join(_items(tables, material_types=True), requested, _ORDER))
+    items = _items(tables, material_types=True)
+    fact = _with_document_measures(skew_join(items, requested, _ORDER))
     return fact.withColumn("pr_to_po_days", F.datediff("po_date", "pr_date")).selectExpr(*COLUMNS)
 
 
 def weighted_items(
-    tables: Tables, *, vendor_names: bool = True, material_types: bool = True, documents: bool = True
+    tables: Tables,
+    *,
+    vendor_names: bool = True,
+    material_types: bool = True,
+    documents: bool = True,
 ) -> DataFrame:
     """The fact with one row per item, its requisitions folded into three columns.
 
-    ``weight`` is the number of fact rows that the item stands for. ``pr_days`` and ``n_pr_days`` are
-    the sum and the number of their known ``pr_to_po_days``. The switches leave out joins, and with
-    them the vendor's name, the material's type, or the receipt and invoice columns.
+    ``weight`` is the number of fact rows that the item stands for. ``pr_days`` and ``n_pr_days``
+    are the sum and the number of their known ``pr_to_po_days``. The switches leave out joins, and
+    with them the vendor's name, the material's type, or the receipt and invoice columns.
     """
     folded = (
         _requisitions(tables)

@@ -81,9 +81,8 @@ def with_load_outcome(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def order_items(checked: DataFrame) -> DataFrame:
     """An item per loaded row of ``with_load_outcome``, numbered 10, 20, 30 in order of arrival."""
-    numbered = with_running_totals(
-        checked.where(F.col("outcome") == LOADED), ["ebeln"], ["row_no"], {"item": F.lit(_ITEM_STEP)}
-    )
+    loaded = checked.where(F.col("outcome") == LOADED)
+    numbered = with_running_totals(loaded, ["ebeln"], ["row_no"], {"item": F.lit(_ITEM_STEP)})
     items = numbered.withColumns(
         {"ebelp": F.format_string("%05d", "item"), "matkl": F.col("group_code")}
     )

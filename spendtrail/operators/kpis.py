@@ -146,7 +146,7 @@ def vendor_delivery_bands(scorecard: DataFrame, targets: Targets = Targets()) ->
 
 def pipeline_summary(fact: DataFrame, scorecard: DataFrame) -> DataFrame:
     """One row that sums up a load: volume, spend, progress rates and the largest vendor."""
-    top_vendor = (
+    largest = (
         scorecard.orderBy(F.desc("total_spend"), "lifnr", "vendor_name")
         .limit(1)
         .select(F.struct("vendor_name", "total_spend"))
@@ -161,7 +161,7 @@ def pipeline_summary(fact: DataFrame, scorecard: DataFrame) -> DataFrame:
         F.avg("pr_to_po_days").alias("avg_pr_to_po_days"),
     )
     return totals.withColumns(
-        {"top_vendor_name": top_vendor["vendor_name"], "top_vendor_spend": top_vendor["total_spend"]}
+        {"top_vendor_name": largest["vendor_name"], "top_vendor_spend": largest["total_spend"]}
     )
 
 

@@ -48,8 +48,8 @@ def material_lineage_spend(tables: Tables) -> DataFrame:
 def vendor_families(vendors: DataFrame) -> DataFrame:
     """``lifnr`` and ``family_id``, the smallest number among the vendors that are the same firm.
 
-    Two numbers are linked by the digits of a telephone, or by both name and town apart from case and
-    outer spaces. Links carry over, so a family may share no one trait.
+    Two numbers are linked by the digits of a telephone, or by both name and town apart from case
+    and outer spaces. Links carry over, so a family may share no one trait.
     """
     traits = vendors.selectExpr(
         "lifnr",

@@ -37,7 +37,7 @@ def _described_invoices(tables: Tables) -> DataFrame:
 
 
 def _neighbours(invoices: DataFrame, tolerance: Number, window_days: int) -> DataFrame:
-    """Distinct pairs ``(original, suspect)`` that lie side by side in some pile sorted by amount."""
+    """Distinct pairs ``(original, suspect)`` that are neighbours in a pile sorted by amount."""
     period = 2 * window_days
     piled = invoices.selectExpr(
         "dmbtr",
@@ -65,13 +65,14 @@ def near_duplicate_invoices(
     tolerance: Number = Decimal("0.02"),
     window_days: int = Thresholds.duplicate_window_days,
 ) -> DataFrame:
-    """Pairs of unreversed invoices, ranked by a score from 0 to 1 of how much they look like one bill.
+    """Pairs of unreversed invoices, ranked by how much they look like one bill, from 0 to 1.
 
-    Invoices are put on piles: those that bill the same items in the same quantities, and those of one
-    firm, under any of its vendor numbers, in overlapping periods. Each pile is sorted by amount, and
-    neighbours within ``tolerance`` are a pair. So two invoices of like amount that share their items,
-    or their firm and a span of ``window_days``, are either a pair or joined by a chain of pairs with
-    amounts still closer. A bill entered many times gives a chain, not every possible pair.
+    Invoices are put on piles: those that bill the same items in the same quantities, and those of
+    one firm, under any of its vendor numbers, in overlapping periods. Each pile is sorted by
+    amount, and neighbours within ``tolerance`` are a pair. So two invoices of like amount that
+    share their items, or their firm and a span of ``window_days``, are either a pair or joined by a
+    chain of pairs with amounts still closer. A bill entered many times gives a chain, not every
+    possible pair.
     """
     pairs = _neighbours(_described_invoices(tables), tolerance, window_days).select(
         *(F.col(f"suspect.{name}") for name in _SHOWN),

@@ -174,7 +174,7 @@ def is_over_long(layout: Layout) -> Column:
 
 
 def audit_keys(tables: Tables) -> DataFrame:
-    """Keys with a null part, repeated keys and over-long text, in staging tables and typed extracts.
+    """Null key parts, repeated keys and over-long text, in staging tables and typed extracts.
 
     Files enforce no constraints, so this reports what a database would have refused.
     """

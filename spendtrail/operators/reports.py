@@ -1,7 +1,7 @@
 """The seven operational reports over the staging tables.
 
-``as_of`` stands in for today when ages are worked out. It does not hide later documents. Sort orders
-end in a unique key, so a report is repeatable and its ties spread over many tasks.
+``as_of`` stands in for today when ages are worked out. It does not hide later documents. Sort
+orders end in a unique key, so a report is repeatable and its ties spread over many tasks.
 """
 
 from datetime import date
@@ -50,6 +50,7 @@ def top_vendors(tables: Tables, n: int = 10) -> DataFrame:
         )
         .join(vendor_names(tables), "lifnr")
     )
+    all_spend = grand_total(vendors, "total_spend")
     return (
         vendors.orderBy(F.desc_nulls_last("total_spend"), "lifnr")
         .limit(n)
@@ -59,7 +60,7 @@ def top_vendors(tables: Tables, n: int = 10) -> DataFrame:
             "total_pos",
             "total_spend",
             mean_amount("total_spend", "n_values").alias("avg_po_value"),
-            rounded_percent("total_spend", grand_total(vendors, "total_spend"), 2).alias("spend_pct"),
+            rounded_percent("total_spend", all_spend, 2).alias("spend_pct"),
         )
     )
 

@@ -30,7 +30,7 @@ def approx_iqr_fences(orders: DataFrame) -> DataFrame:
     group = ["is_total", "matkl"]
     quartiles = F.percentile_approx("netwr", [0.25, 0.75], _RANK_ACCURACY)
     reach = exact(FENCE_FACTOR) * F.expr("q3 - q1")
-    # A sketch depends on the order of merging, so it is stored: a retried task must not move a fence.
+    # A sketch depends on the order of merging. Once stored, no retried task can move a fence.
     fences = materialize(
         values.groupBy(*group)
         .agg(F.count("*").alias("n_values"), quartiles[0].alias("q1"), quartiles[1].alias("q3"))

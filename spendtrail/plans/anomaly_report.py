@@ -26,7 +26,8 @@ def _surviving_findings(fact: DataFrame, limits: Thresholds, checks: Sequence[Ch
             log.exception("The check %s failed and is left out of the report", check.__name__)
             return None
 
-    findings = [rows for rows in concurrently(fact.sparkSession, attempt, checks) if rows is not None]
+    outcomes = concurrently(fact.sparkSession, attempt, checks)
+    findings = [rows for rows in outcomes if rows is not None]
     if not findings:
         raise RuntimeError("Every anomaly check failed; see the log")
     return consolidate(findings)

@@ -35,7 +35,8 @@ def run_extraction(spark: SparkSession, tables: Tables, raw_dir: str) -> DataFra
         figures = [F.lit(name).alias("extract_name"), F.count("*").alias("n_rows")]
         if name in controls:
             amount, flag = controls[name]
-            figures += [money_total(amount).alias("total_amount"), F.count_if(flag).alias("n_flagged")]
+            figures.append(money_total(amount).alias("total_amount"))
+            figures.append(F.count_if(flag).alias("n_flagged"))
         return written[name].agg(*figures)
 
     return stack(map(totals, written))
@@ -43,7 +44,7 @@ def run_extraction(spark: SparkSession, tables: Tables, raw_dir: str) -> DataFra
 
 @dataclass(frozen=True)
 class Scope:
-    """The order items of one plant, company and purchasing organisation, from some months back on."""
+    """The items of one plant, company and purchasing organisation, from some months back on."""
 
     company: str
     purchasing_org: str

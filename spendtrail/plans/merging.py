@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators.cleansing import ORDER_RULE, Rule
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import first_per_key, null_safe_join
+from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import ORDERS
 from spendtrail.sources.storage import materialize, scratch_scope
@@ -38,11 +38,10 @@ class CleansedTable:
             load = materialize(rows, journal.spark)
             firsts = rule.first_rows(load)
             if merged:
-                # Narrowing the history first spares it a shuffle whenever the load is small.
                 taken = journal.read(merged).where("outcome IN ('kept', 'not_positive')")
-                resent = null_safe_join(taken, load.select(*rule.key).distinct(), rule.key, "semi")
-                firsts = null_safe_join(firsts, resent.select(*rule.key), rule.key, "anti")
-            others = load.join(firsts.select("row_no"), "row_no", "anti")
+                resent = having_keys(taken, load, rule.key).select(*rule.key)
+                firsts = null_safe_join(firsts, resent, rule.key, "left_anti")
+            others = load.join(firsts.select("row_no"), "row_no", "left_anti")
             kept_or_not = F.when(rule.is_valid(), "kept").otherwise("not_positive")
             why_not_first = F.when(rule.is_deleted(), "deleted").otherwise("repeated")
             outcomes = [

@@ -22,7 +22,7 @@ LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
 
 @contextmanager
 def _run_log(spark: SparkSession, logs_dir: str) -> Iterator[None]:
-    """Save what the package logs inside the block as one file, whether or not the block succeeds."""
+    """Save what the package logs inside the block as one file, even if the block fails."""
     path = f"{logs_dir}/nightly-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}.log"
     lines = io.StringIO()
     handler = logging.StreamHandler(lines)

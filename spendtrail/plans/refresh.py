@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from spendtrail.operators.document_kpis import MONTHLY_KPIS_SCHEMA, monthly_kpis
 from spendtrail.operators.documents import INVOICE_KEY
 from spendtrail.operators.rollup import FACT_KEY, FACT_SCHEMA, rollup_fact
 from spendtrail.primitives.frames import concurrently, small_frame, stack
-from spendtrail.primitives.keyed import first_per_key, null_safe_join
+from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
 from spendtrail.sources.journal import IS_ABSENT, KeyedTable
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
 from spendtrail.sources.storage import materialize, scratch_scope
@@ -21,6 +22,8 @@ from spendtrail.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+DATED_BY = {"ekko": "bedat", "mseg": "budat", "rbkp": "budat"}
+
 
 def _with_change_kind(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``previous``, the whole earlier row of the key, and inserted, updated or unchanged."""
@@ -93,15 +96,12 @@ class StoredFact:
                     log.info("Load %d affects no order", load_no)
                     self._fact.upsert(load_no, small_frame(self._spark, FACT_SCHEMA))
                     return
-                inputs = {
-                    name: null_safe_join(rows, orders, ["ebeln"], "left_semi")
-                    for name, rows in inputs.items()
-                }
+                inputs = {name: having_keys(inputs[name], orders, ["ebeln"]) for name in RULES}
             rebuilt = rollup_fact(
                 *(inputs[layout.name] for layout in (ORDERS, REQUISITIONS, RECEIPTS, INVOICES))
             )
-            voided = self._changes(ORDERS.name, load_no).where(IS_ABSENT).select(*FACT_KEY, IS_ABSENT)
-            self._fact.upsert(load_no, stack([rebuilt, voided]))
+            voided = self._changes(ORDERS.name, load_no).where(IS_ABSENT)
+            self._fact.upsert(load_no, stack([rebuilt, voided.select(*FACT_KEY, IS_ABSENT)]))
 
     def _cleansed(self, extract: str, before: int) -> DataFrame:
         return RULES[extract].finish(self._firsts[extract].read(before).drop("displaced_ebeln"))
@@ -133,7 +133,8 @@ class StoredFact:
             for name in RULES
             if name != ORDERS.name
         )
-        return self._changes(ORDERS.name, load_no).select("ebeln").union(documents.dropna()).distinct()
+        lines = self._changes(ORDERS.name, load_no).select("ebeln")
+        return lines.union(documents.dropna()).distinct()
 
 
 class StoredMonthlyKpis:
@@ -172,9 +173,15 @@ class StoredMonthlyKpis:
         return months
 
 
+def dated_since(tables: Tables, day: date) -> dict[str, DataFrame]:
+    """The orders placed, and the goods movements and invoices posted, on or after a day."""
+    return {name: tables[name].where(F.col(dated) >= day) for name, dated in DATED_BY.items()}
+
+
 def _orders_of(new_rows: Tables, tables: Tables) -> DataFrame:
     """The orders that new rows belong to. An invoice header belongs to those of its lines."""
     orders = [rows.select("ebeln") for rows in new_rows.values() if "ebeln" in rows.columns]
     if "rbkp" in new_rows:
-        orders.append(tables["rseg"].join(new_rows["rbkp"], INVOICE_KEY, "left_semi").select("ebeln"))
+        lines = tables["rseg"].join(new_rows["rbkp"], INVOICE_KEY, "left_semi")
+        orders.append(lines.select("ebeln"))
     return stack([tables["ekko"].select("ebeln").limit(0), *orders]).distinct()

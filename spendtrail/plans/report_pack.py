@@ -24,7 +24,9 @@ _CONTROL_COLUMNS = {
 }
 
 
-def run_report_pack(spark: SparkSession, tables: Tables, as_of: date, reports_dir: str) -> DataFrame:
+def run_report_pack(
+    spark: SparkSession, tables: Tables, as_of: date, reports_dir: str
+) -> DataFrame:
     """Write each report as sorted CSV under ``<reports_dir>/<as_of>``, even an empty one.
 
     Earlier reports of that date are replaced. Returns control totals read back from the files.

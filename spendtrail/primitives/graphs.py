@@ -74,7 +74,9 @@ def chain_roots(links: DataFrame) -> DataFrame:
     walk enters a loop. Every pass doubles the distance walked. The depths in a forest have no gaps,
     so once a pass brings no walk to its end, all the remaining ones are in loops.
     """
-    walks = materialize(links.selectExpr("node", "parent AS reached", "1L AS depth", "false AS done"))
+    walks = materialize(
+        links.selectExpr("node", "parent AS reached", "1L AS depth", "false AS done")
+    )
     n_done = 0
     while True:
         onward = walks.selectExpr(

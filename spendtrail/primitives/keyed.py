@@ -38,6 +38,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def having_keys(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a stored load. Nulls are equal.
+
+    Document numbers rise over time, so a load spans a narrow range of them. That range goes to the
+    Parquet scan, which skips most older files, and only what is left takes part in the join.
+    """
+    number = F.col(key[0])
+    low, high, any_null = load.agg(F.min(number), F.max(number), F.bool_or(number.isNull())).first()
+    in_range = number.between(low, high) | (number.isNull() & F.lit(bool(any_null)))
+    return null_safe_join(history.where(in_range), load.select(*key).distinct(), key, "left_semi")
+
+
 def grand_total(rows: DataFrame, column: str) -> Column:
     """The sum of a column over all rows, as a scalar subquery. It evaluates ``rows`` once more."""
     return rows.agg(F.sum(column)).scalar()

@@ -73,7 +73,7 @@ class _Blocks:
         )
 
     def with_carry(self, summary: Mapping[str, Column], carry: Mapping[str, Column]) -> DataFrame:
-        """Summarise each block of the cut groups, and give its rows what ``carry`` makes of that."""
+        """Summarise each block of the cut groups, and give its rows what ``carry`` derives."""
         carried = (
             self.rows.where(F.col("_cuts").isNotNull())
             .groupBy(*self.key, "_block")

@@ -64,7 +64,8 @@ def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and over-long text in the extracts and the staging tables."""
-    return quality.audit_keys({**typed_extracts(spark, data_dir), **staging_tables(spark, data_dir)})
+    tables = {**typed_extracts(spark, data_dir), **staging_tables(spark, data_dir)}
+    return quality.audit_keys(tables)
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def cleansed(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
 
 def fact_with(spark: SparkSession, data_dir: str, *documents: Layout) -> DataFrame:
     """The rollup fact with only the named documents attached, so that no others are read."""
-    attached = (cleansed(spark, data_dir, kind) if kind in documents else None for kind in DOCUMENTS)
-    return rollup_fact(cleansed(spark, data_dir, ORDERS), *attached)
+    attached = {kind: cleansed(spark, data_dir, kind) for kind in documents}
+    return rollup_fact(cleansed(spark, data_dir, ORDERS), *map(attached.get, DOCUMENTS))
 
 
 def whole_fact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def vendor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs per order month over the document fact."""
-    items = weighted_items(staging_tables(spark, data_dir), vendor_names=False, material_types=False)
+    tables = staging_tables(spark, data_dir)
+    items = weighted_items(tables, vendor_names=False, material_types=False)
     return document_kpis.monthly_kpis(items)
 
 

@@ -4,7 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendtrail.operators import clearing, master_data, matching, process, reports, spend
+from spendtrail.operators import (
+    clearing,
+    compliance,
+    master_data,
+    matching,
+    process,
+    reports,
+    spend,
+)
 from spendtrail.queries.inputs import CLOSING_DATE
 from spendtrail.sources.tables import staging_tables
 
@@ -94,3 +102,20 @@ def receipt_invoice_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
 def clearing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of each group of orders that collective invoices tie together."""
     return clearing.clearing_groups(staging_tables(spark, data_dir))
+
+
+def requisition_backlog(
+    spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE
+) -> DataFrame:
+    """Requisitions that still wait for an order, per plant and buyer group."""
+    return compliance.requisition_backlog(staging_tables(spark, data_dir), as_of)
+
+
+def retroactive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that were entered after their first receipt or invoice."""
+    return compliance.retroactive_orders(staging_tables(spark, data_dir))
+
+
+def vendor_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each vendor's deliveries that was sent back, by value."""
+    return compliance.vendor_return_rates(staging_tables(spark, data_dir))

@@ -1,5 +1,6 @@
 -- uses: document_fact
-SELECT *, round(1000000 * total_spend / nullif(100 * sum(total_spend) OVER (), 0)) / 100 AS spend_pct
+SELECT *,
+    round(1000000 * total_spend / nullif(100 * sum(total_spend) OVER (), 0)) / 100 AS spend_pct
 FROM (
     SELECT material_group, material_type, count(DISTINCT po_number) AS po_count,
         count(DISTINCT material_number) AS unique_materials,

@@ -2,7 +2,8 @@
 WITH RECURSIVE billed AS (
     FROM invoice_lines WHERE ebeln IS NOT NULL AND rbstat IS DISTINCT FROM 'R'
 ), links AS (
-    SELECT DISTINCT a.ebeln AS one, b.ebeln AS other FROM billed a JOIN billed b USING (belnr, gjahr)
+    SELECT DISTINCT a.ebeln AS one, b.ebeln AS other
+    FROM billed a JOIN billed b USING (belnr, gjahr)
 ), reach(ebeln, linked) AS (
     SELECT one, other FROM links
     UNION SELECT ebeln, other FROM reach JOIN links ON one = linked

@@ -3,7 +3,8 @@ WITH tested(extract_name, row_no, key_1, key_2, deleted, positive) AS (
     SELECT 'order_extract', row_no, ebeln, matnr, coalesce(loekz = 'X', false),
         menge > 0 AND netpr > 0
     FROM typed_orders
-    UNION ALL SELECT 'requisition_extract', row_no, banfn, bnfpo, false, true FROM typed_requisitions
+    UNION ALL SELECT 'requisition_extract', row_no, banfn, bnfpo, false, true
+    FROM typed_requisitions
     UNION ALL SELECT 'receipt_extract', row_no, mblnr, zeile, false, menge > 0 FROM typed_receipts
     UNION ALL SELECT 'invoice_extract', row_no, belnr, lifnr, false, menge > 0 FROM typed_invoices
 ), ranked AS (

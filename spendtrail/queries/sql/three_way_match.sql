@@ -9,7 +9,8 @@ SELECT ebeln, ebelp, menge, netpr, gr_qty, inv_qty, inv_amount,
     END AS verdict
 FROM ekpo
 LEFT JOIN (
-    SELECT ebeln, ebelp, coalesce(sum(menge), 0) AS gr_qty FROM mseg WHERE bwart = '101' GROUP BY ALL
+    SELECT ebeln, ebelp, coalesce(sum(menge), 0) AS gr_qty
+    FROM mseg WHERE bwart = '101' GROUP BY ALL
 ) USING (ebeln, ebelp)
 LEFT JOIN (
     SELECT ebeln, ebelp, coalesce(sum(menge), 0) AS inv_qty, coalesce(sum(dmbtr), 0) AS inv_amount

@@ -1,5 +1,6 @@
 -- uses: live_items
-SELECT *, round(1000000 * total_spend / nullif(100 * sum(total_spend) OVER (), 0)) / 100 AS spend_pct
+SELECT *,
+    round(1000000 * total_spend / nullif(100 * sum(total_spend) OVER (), 0)) / 100 AS spend_pct
 FROM (
     SELECT lifnr AS vendor_number, name1 AS vendor_name, count(DISTINCT ebeln) AS total_pos,
         sum(netwr) AS total_spend,

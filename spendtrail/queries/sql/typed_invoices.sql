@@ -8,8 +8,8 @@ SELECT * REPLACE (
     ) AS budat,
     if(menge SIMILAR TO '-?\d{1,10}(\.\d{1,3})?', menge, NULL)::DECIMAL(13, 3) AS menge,
     if(dmbtr SIMILAR TO '-?\d{1,11}(\.\d{1,2})?', dmbtr, NULL)::DECIMAL(13, 2) AS dmbtr,
-    if(price_variance_pct SIMILAR TO '-?\d{1,5}(\.\d{1,2})?', price_variance_pct, NULL)::DECIMAL(7, 2)
-        AS price_variance_pct,
+    if(price_variance_pct SIMILAR TO '-?\d{1,5}(\.\d{1,2})?', price_variance_pct, NULL)
+        ::DECIMAL(7, 2) AS price_variance_pct,
     if(is_blocked IN ('True', 'False'), is_blocked = 'True', NULL) AS is_blocked
 )
 FROM (

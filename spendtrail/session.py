@@ -32,6 +32,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording the Python call site of every column expression slows plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One job compiles more stages than the default cache of 100 holds.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(config or {}),
         }
     )

@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 from spendtrail.functions.parsing import formatted_sql, parsed_sql
 from spendtrail.sources import storage
 
+Header = tuple[str, ...]
+FilesByHeader = dict[Header, list[storage.FileInfo]]
+
 _WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -33,34 +36,32 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     text.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
 
 
-def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
-    names = next(csv.reader([storage.first_line(spark, path)]))
+def _header(spark: SparkSession, file: storage.FileInfo) -> Header:
+    names = next(csv.reader([storage.first_line(spark, file.path)]))
     return tuple(name.lower() for name in names)
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def files_by_header(spark: SparkSession, path: str) -> FilesByHeader:
     """Group the CSV files at a path by their header. Only the first line of each is read."""
-    paths = [file.path for file in storage.data_files(spark, path)]
+    files = storage.data_files(spark, path)
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        for file, header in zip(paths, pool.map(partial(_header, spark), paths)):
+        for file, header in zip(files, pool.map(partial(_header, spark), files)):
             if header:
                 groups[header].append(file)
     return dict(groups)
 
 
-def _text_schema(header: tuple[str, ...]) -> T.StructType:
+def _text_schema(header: Header) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in header])
 
 
-def _bound(header: tuple[str, ...], columns: list[str]) -> list[str]:
+def _bound(header: Header, columns: list[str]) -> list[str]:
     return [f"`{name}`" if name in header else f"string(NULL) AS `{name}`" for name in columns]
 
 
-def read_fields(
-    spark: SparkSession, files: dict[tuple[str, ...], list[str]], columns: list[str]
-) -> DataFrame:
-    """The named columns as text, and ``file_name``, of files grouped by ``files_by_header``.
+def read_fields(spark: SparkSession, files: FilesByHeader, columns: list[str]) -> DataFrame:
+    """The named columns as text, and ``file_path``, of files grouped by ``files_by_header``.
 
     Spark binds CSV columns by position, so each distinct header gets a scan of its own. A column
     that a file lacks is null in its rows.
@@ -68,12 +69,12 @@ def read_fields(
     scans = [
         spark.read.options(**_READ_OPTIONS)
         .schema(_text_schema(header))
-        .csv(paths)
-        .selectExpr(*_bound(header, columns), "_metadata.file_name")
-        for header, paths in files.items()
+        .csv([storage.as_pattern(file.path) for file in alike])
+        .selectExpr(*_bound(header, columns), "_metadata.file_path")
+        for header, alike in files.items()
     ]
     if not scans:
-        return spark.range(0).selectExpr(*_bound((), [*columns, "file_name"]))
+        return spark.range(0).selectExpr(*_bound((), [*columns, "file_path"]))
     return reduce(DataFrame.union, scans)
 
 
@@ -86,7 +87,7 @@ def stream_fields(
     """
     storage.make_folder(spark, folder)
     files = storage.data_files(spark, folder)
-    header = _header(spark, files[0].path) if files else tuple(columns)
+    header = _header(spark, files[0]) if files else tuple(columns)
     if missing := [name for name in columns if name not in header]:
         raise ValueError(f"The files in {folder} lack the columns {', '.join(missing)}")
     reader = spark.readStream.options(**_READ_OPTIONS).schema(_text_schema(header))

@@ -62,31 +62,27 @@ def _with_stated_arrival(text: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _with_file_arrival(text: DataFrame, layout: Layout, path: str) -> DataFrame:
-    """Number rows by file name, then by position in the file, and date them by the file's time."""
-    spark = text.sparkSession
-    files = small_frame(
-        spark,
-        "file_name string, first_row_no bigint, file_date date",
+def _with_file_arrival(text: DataFrame, layout: Layout, files: list[storage.FileInfo]) -> DataFrame:
+    """Number rows by file path, then by position in the file, and date them by the file's time."""
+    starts = small_frame(
+        text.sparkSession,
+        "file_path string, first_row_no bigint, file_date date",
         [
-            (
-                file.path.rpartition("/")[2],
-                index * _ROWS_PER_FILE,
-                datetime.fromtimestamp(file.modified_ms / 1000, UTC).date(),
-            )
-            for index, file in enumerate(storage.data_files(spark, path))
+            (path, index * _ROWS_PER_FILE, datetime.fromtimestamp(modified_ms / 1000, UTC).date())
+            for index, (path, _, modified_ms) in enumerate(sorted(files))
         ],
     )
     placed = text.withColumns(
         {
             "position": F.monotonically_increasing_id() % _ROWS_PER_FILE,
-            # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-            "file_name": F.expr("url_decode(replace(file_name, '+', '%2B'))"),
+            # Spark reports the path as a URI, in which a plus sign stands for itself.
+            "file_path": F.expr("url_decode(replace(file_path, '+', '%2B'))"),
         }
     )
-    return placed.join(files, "file_name", "left").selectExpr(
+    numbered = placed.join(starts, "file_path", "left").selectExpr(
         "first_row_no + position AS row_no", "file_date AS extracted_on", *layout.columns
     )
+    return _with_stated_arrival(numbered, layout)
 
 
 def read_raw_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
@@ -96,18 +92,20 @@ def read_raw_extract(spark: SparkSession, path: str, layout: Layout) -> DataFram
     ``row_no`` column if the files have one, and otherwise from the order of files and lines.
     """
     files = csv_files.files_by_header(spark, path)
-    for header, paths in files.items():
-        if missing := [name for name in layout.columns if name not in header]:
-            log.warning("%s lacks columns, which read as null: %s", paths[0], ", ".join(missing))
+    for header, alike in files.items():
+        if missing := ", ".join(name for name in layout.columns if name not in header):
+            log.warning("%s lacks columns, which read as null: %s", alike[0].path, missing)
     text = csv_files.read_fields(spark, files, [*ARRIVAL_COLUMNS, *layout.columns])
     if any("row_no" in header for header in files):
         return _with_stated_arrival(text, layout)
-    return _with_file_arrival(text, layout, path)
+    return _with_file_arrival(text, layout, [file for alike in files.values() for file in alike])
 
 
 def read_raw_extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """Read the raw extracts of a delivery folder. A missing one is skipped with a warning."""
     paths = find_extracts(spark, raw_dir)
+    if not paths:
+        raise FileNotFoundError(f"{raw_dir} has none of {', '.join(EXTRACTS)}")
     for name in EXTRACTS:
         if name not in paths:
             log.warning("Extract %s is missing from %s and is skipped", name, raw_dir)
@@ -120,6 +118,14 @@ def read_extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {name: typed(rows, EXTRACTS[name]) for name, rows in raw.items()}
 
 
+def read_extract(spark: SparkSession, raw_dir: str, layout: Layout) -> DataFrame:
+    """Read one extract of a delivery folder as a typed table. It must be there."""
+    path = find_extracts(spark, raw_dir).get(layout.name)
+    if path is None:
+        raise FileNotFoundError(f"{raw_dir} has no {layout.name}")
+    return typed(read_raw_extract(spark, path, layout), layout)
+
+
 def stream_extract(
     spark: SparkSession, raw_dir: str, layout: Layout, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendtrail.primitives.frames import as_struct, small_frame, with_schema
-from spendtrail.primitives.keyed import first_per_key, null_safe_join
+from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
 from spendtrail.session import apply_defaults
 from spendtrail.sources import storage
 
@@ -30,12 +30,12 @@ class Journal:
         self.folder = folder
         self.schema = as_struct(schema)
 
-    def _path(self, load_no: int | str) -> str:
+    def _path(self, load_no: int) -> str:
         return f"{self.folder}/{LOAD_NO}={load_no}"
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the finished loads, ascending."""
-        markers = storage.matching_paths(self.spark, f"{self._path('*')}/{_MARKER}")
+        markers = storage.matching_paths(self.spark, self.folder, f"{LOAD_NO}=*/{_MARKER}")
         numbers = (int(re.search(rf"=(\d+)/{_MARKER}$", path)[1]) for path in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
@@ -48,7 +48,8 @@ class Journal:
     def read(self, loads: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given loads, or of all finished ones, with their ``load_no``."""
         schema = T.StructType([*self.schema, T.StructField(LOAD_NO, T.IntegerType())])
-        paths = [self._path(number) for number in (self.loads() if loads is None else loads)]
+        numbers = self.loads() if loads is None else loads
+        paths = [storage.as_pattern(self._path(number)) for number in numbers]
         if not paths:
             return small_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
@@ -57,9 +58,10 @@ class Journal:
 class KeyedTable:
     """One current row per key: the one from the latest load that mentions the key.
 
-    A row with ``is_absent`` set is remembered but not shown, which is how a key is deleted. Every so
-    many loads the state is written out whole, so that readers need only that and the loads since.
-    Older folders are then of no further use and can be left to the storage's retention rules.
+    A row with ``is_absent`` set is remembered but not shown, which is how a key is deleted. Every
+    so many loads the state is written out whole, so that readers need only that and the loads
+    since. Older folders are then of no further use and can be left to the storage's retention
+    rules.
     """
 
     def __init__(
@@ -82,20 +84,22 @@ class KeyedTable:
 
     def upsert(self, load_no: int, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. ``is_absent`` may be left out."""
+        # This load may yet be attempted again, so a snapshot only ever covers those before it.
+        settled = load_no - 1
+        if settled > 0 and settled % self._loads_per_snapshot == 0:
+            if settled not in self._snapshots.loads():
+                self._snapshots.write(settled, self._state(before=load_no))
         self.changes.write(load_no, rows)
-        if load_no and load_no % self._loads_per_snapshot == 0:
-            if load_no not in self._snapshots.loads():
-                self._snapshots.write(load_no, self._state(before=load_no + 1))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given load."""
         return self._state(before).where(f"{IS_ABSENT} IS NOT TRUE").drop(IS_ABSENT)
 
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """What the table held for these keys before the given load, absent rows included."""
+    def lookup(self, load: DataFrame, before: int) -> DataFrame:
+        """What the table held for a load's keys before a load number, absent rows included."""
         base, later = self._parts(before)
         versions = base.union(self.changes.read(later)) if later else base
-        found = null_safe_join(versions, keys.select(*self.key), self.key, "left_semi")
+        found = having_keys(versions, load, self.key)
         return (self._latest(found) if later else found).drop(LOAD_NO)
 
     def _latest(self, versions: DataFrame) -> DataFrame:

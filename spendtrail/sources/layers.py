@@ -19,10 +19,11 @@ class IncompleteLayerError(RuntimeError):
 
 
 class Layer:
-    """Each table is a subfolder of Parquet or headed CSV files. Writing a table replaces it.
+    """Each table is a subfolder of Parquet or headed CSV files.
 
-    A job that rebuilds the whole layer records its progress in a manifest. Readers then refuse a
-    half-written layer, and overlook tables left from earlier runs.
+    Writing a table replaces it, but only if it was a layer that wrote it before. A job that
+    rebuilds the whole layer records its progress in a manifest. Readers then refuse a half-written
+    layer, and overlook tables left from earlier runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
@@ -38,7 +39,8 @@ class Layer:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Write one table in the layer's format."""
+        """Write one table in the layer's format, in place of an earlier run's version of it."""
+        self._claim(name)
         if self.file_format == "csv":
             csv_files.write_csv(rows, self.path(name))
         else:
@@ -47,8 +49,8 @@ class Layer:
     def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         """Read one table, in whichever format it was written. Unreadable CSV values become null."""
         path = self.path(name)
-        if any(storage.matching_paths(self.spark, f"{path}/*.parquet")):
-            return self.spark.read.schema(schema).parquet(path)
+        if any(storage.matching_paths(self.spark, path, "*.parquet")):
+            return self.spark.read.schema(schema).parquet(storage.as_pattern(path))
         return csv_files.read_csv(self.spark, path, as_struct(schema))
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
@@ -85,6 +87,14 @@ class Layer:
         manifest = self._manifest() or {}
         return all(manifest.get(entry) == value for entry, value in wanted.items())
 
+    def _claim(self, name: str) -> None:
+        """Mark a table as the layer's own, so that a mistyped folder never costs anyone's data."""
+        marker = self.path(f"_own/{name}")
+        if not storage.exists(self.spark, marker):
+            if storage.exists(self.spark, self.path(name)):
+                raise FileExistsError(f"{self.path(name)} is no output of these jobs, and is kept")
+            storage.make_folder(self.spark, marker)
+
     def _record(self, **manifest: object) -> None:
         storage.write_text(self.spark, self._manifest_path, json.dumps(manifest))
 

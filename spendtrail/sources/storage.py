@@ -1,5 +1,6 @@
 """Small files and work folders on whatever file system Spark is configured for."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -38,21 +39,30 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+def as_pattern(path: str) -> str:
+    """The glob pattern for just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths in a folder that match a glob pattern."""
+    file_system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at the path or the files of that folder, by name, without markers and empty ones."""
+    """The file at the path or all files below it, by path, without hidden and empty ones."""
     file_system, location = _locate(spark, path)
-    files = [
-        FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-        for status in file_system.listStatus(location)
-        if status.isFile()
-    ]
-    return sorted(f for f in files if f.size and f.path.rpartition("/")[2][0] not in "._")
+    files = []
+    for status in file_system.listStatus(location):
+        entry = status.getPath().toString()
+        if entry.rpartition("/")[2].startswith((".", "_")):
+            continue
+        if status.isDirectory():
+            files += data_files(spark, entry)
+        elif size := status.getLen():
+            files.append(FileInfo(entry, size, status.getModificationTime()))
+    return sorted(files)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over extract files as they arrive.
 
-Every job reads ``<raw_dir>/<extract name>/`` and keeps its checkpoint and results in a folder of its
-own. It can be stopped at any point and started again without losing or repeating a row. Files must
-arrive in ascending ``row_no``. Documents may be months late and still count, so there are no
+Every job reads ``<raw_dir>/<extract name>/`` and keeps its checkpoint and results in a folder of
+its own. It can be stopped at any point and started again without losing or repeating a row. Files
+must arrive in ascending ``row_no``. Documents may be months late and still count, so there are no
 watermarks.
 """

@@ -71,7 +71,7 @@ def candidates(stream: DataFrame, rule: Rule, columns: Sequence[str]) -> DataFra
 
 
 def first_arrivals(*streams: DataFrame) -> DataFrame:
-    """Of streams of ``candidates``, the rows that cleansing keeps, each in the batch that brings it.
+    """Those ``candidates`` that cleansing keeps, each once, in the batch that brings it.
 
     ``dropDuplicates`` would keep any of a batch's rows for a key, and would shuffle all copies of a
     hot key to one task. An aggregate keeps the earliest, and combines copies before the shuffle. It

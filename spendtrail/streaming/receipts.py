@@ -13,7 +13,7 @@ from spendtrail.operators.cleansing import INVOICE_RULE, RECEIPT_RULE
 from spendtrail.operators.reports import CLEARING_GRACE_DAYS
 from spendtrail.plans.merging import CleansedTable
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import skew_join
+from spendtrail.primitives.keyed import having_keys, skew_join
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import INVOICES, RECEIPTS
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals, from_extract
@@ -47,7 +47,9 @@ _RECEIPT_SCHEMA = """
 _ANSWER_RULE = replace(INVOICE_RULE, key=(*_DOCUMENT, "budat"), positive=())
 
 
-def with_is_answered(receipts: DataFrame, answers: DataFrame, days: int) -> DataFrame:
+def with_is_answered(
+    receipts: DataFrame, answers: DataFrame, days: int = CLEARING_GRACE_DAYS
+) -> DataFrame:
     """Add whether some answer names the receipt's document and is posted within ``days`` of it.
 
     Time is cut into periods of ``days + 1``. An answer in the receipt's own period is near enough,
@@ -99,13 +101,9 @@ class UninvoicedReceiptsStream(StreamJob):
         self._arrivals.write(batch_id, batch)
         arrived = self._arrivals.read([batch_id])
         receipts = from_extract(arrived, RECEIPTS).where(is_receipt()).dropna(subset="budat")
-        their_answers = from_extract(self._arrivals.read(), INVOICES).join(
-            receipts.select(*_DOCUMENT).distinct(), _DOCUMENT, "left_semi"
-        )
-        new = with_is_answered(receipts, their_answers, CLEARING_GRACE_DAYS)
-        listed = with_is_answered(
-            self._unanswered.read(before=batch_id), from_extract(arrived, INVOICES), CLEARING_GRACE_DAYS
-        )
+        all_answers = from_extract(self._arrivals.read(), INVOICES)
+        new = with_is_answered(receipts, having_keys(all_answers, receipts, _DOCUMENT))
+        listed = with_is_answered(self._unanswered.read(batch_id), from_extract(arrived, INVOICES))
         changes = stack([new.where("NOT is_answered"), listed.where("is_answered")])
         self._unanswered.upsert(batch_id, changes.withColumnRenamed("is_answered", IS_ABSENT))
 
