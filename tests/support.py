@@ -2,15 +2,19 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from spendtrail.primitives.frames import as_struct, small_frame
+from spendtrail.sources.csv_files import write_csv
 from spendtrail.sources.schemas import EXTRACTS, STAGING_TABLES
 
 
@@ -58,13 +62,15 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in EXTRACTS | STAGING_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.read_parquet(files).create_view(name)
     return connection
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float)]
-    return [(missing, str(type(v)), v) for missing, v in exact], [v for v in row if isinstance(v, float)]
+    """Doubles only break ties, so that rounding noise cannot pair the wrong rows."""
+    exact = [(type(v).__name__, 0 if isinstance(v, float) else v) for v in row]
+    return exact, [v for v in row if isinstance(v, float)]
 
 
 def _same(one: object, other: object) -> bool:
@@ -95,3 +101,55 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
         rows = result.collect()
         assert_same_rows(rows, expected.fetchall())
     return len(rows)
+
+
+def deliver(raw_dir: object, name: str, rows: DataFrame) -> None:
+    """Add a CSV file with these rows to an extract's folder."""
+    write_csv(rows.coalesce(1), f"{raw_dir}/{name}", mode="append")
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended with."""
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().executedPlan().toString()
+
+
+@contextmanager
+def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings inside the block only."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_all(check: Callable[[str], object], names: Iterable[str]) -> dict[str, Future]:
+    """Run a check for each name, several at a time. Each future holds its result or its failure."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(owner: object, attribute: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Inside the block, a call of the function whose arguments satisfy ``when`` is interrupted."""
+    original = getattr(owner, attribute)
+
+    def guarded(*args, **kwargs):
+        if when(*args):
+            raise Interrupted
+        return original(*args, **kwargs)
+
+    with patch.object(owner, attribute, guarded):
+        yield
