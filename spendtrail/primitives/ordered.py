@@ -28,14 +28,15 @@ def with_count_below(
 ) -> DataFrame:
     """Add the number of elements of a sorted array that are below a value; 0 for a null array.
 
-    This is a binary search, unrolled into one projection per bit so that it stays in generated
-    code and never copies or walks the array.
+    This is a binary search, unrolled into one step per bit so that it stays in generated code and
+    never copies or walks the array. Each step is an ``explode`` of a single value. The optimizer
+    would substitute plain projections into one another, at a cost exponential in their number.
     """
     rows = rows.withColumns({"_sought": as_column(value), name: F.lit(0)})
     for bit in reversed(range(max_length.bit_length())):
         probe = f"{name} + {1 << bit}"
         is_below = f"try_element_at({sorted_array}, {probe}) < _sought"
-        rows = rows.withColumn(name, F.expr(f"IF({is_below}, {probe}, {name})"))
+        rows = rows.withColumn(name, F.expr(f"explode(array(IF({is_below}, {probe}, {name})))"))
     return rows.drop("_sought")
 
 

@@ -63,6 +63,18 @@ def test_the_window_over_a_hot_group_runs_in_many_tasks(spark, lopsided):
         assert max(values(tasks, "rows")) < N_ROWS / 8
 
 
+def test_blocks_can_be_planned_at_cluster_settings(spark, lopsided):
+    with sql_settings(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        numbered = with_running_totals(lopsided, [], ["id"], {"n": F.lit(1)})
+        assert numbered.where("n = id + 1").count() == N_ROWS
+
+
+def test_a_deep_binary_search_can_be_filtered_and_joined_on(spark):
+    rows = spark.range(9).selectExpr("sequence(0L, 7L) AS a", "id AS x")
+    found = with_count_below(rows, "id", "a", "x", max_length=2**24).where("id > 5")
+    assert sorted(values(found.join(spark.range(8), "id"), "x")) == [6, 7]
+
+
 def test_binary_search_counts_smaller_elements(spark):
     cases = [{"a": list(range(0, 2 * n, 2)), "x": x} for n in range(9) for x in range(-1, 17)]
     rows = frame(spark, "a array<int>, x int", [*cases, {"x": 1}])
