@@ -19,26 +19,21 @@ from spendtrail.plans.nightly import LOG_FORMAT, run_nightly
 from spendtrail.plans.quarantine import run_quarantine
 from spendtrail.plans.refresh import StoredFact, StoredMonthlyKpis, dated_since
 from spendtrail.plans.report_pack import run_report_pack
-from spendtrail.queries import anomalies, cleansing, estimates, facts, jobs, kpis, reports
+from spendtrail.queries import jobs
+from spendtrail.queries.catalog import QUERIES
 from spendtrail.session import build_session
 from spendtrail.sources.extracts import read_extract, read_extracts, read_raw_extracts
 from spendtrail.sources.jdbc import Database
 from spendtrail.sources.layers import FORMATS, IncompleteLayerError, Layer
 from spendtrail.sources.schemas import INVOICES, ORDERS
-from spendtrail.sources.storage import read_text
 from spendtrail.sources.tables import staging_tables
+from spendtrail.storage import read_text
 from spendtrail.streaming.invoices import DuplicateInvoicesStream, PriceAlertsStream
 from spendtrail.streaming.orders import MonthlySpendStream, OrderStatusStream
 from spendtrail.streaming.receipts import CleanReceiptsStream, UninvoicedReceiptsStream
 
 log = logging.getLogger(__name__)
 
-QUERIES = {
-    name: function
-    for module in (anomalies, cleansing, estimates, facts, jobs, kpis, reports)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 STREAMS = {
     "clean-receipts": CleanReceiptsStream,
     "monthly-spend": MonthlySpendStream,

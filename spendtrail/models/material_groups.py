@@ -6,7 +6,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 
 from spendtrail.operators.documents import ITEM_KEY
-from spendtrail.sources.storage import materialize
+from spendtrail.storage import materialize
 
 # Runs of letters in any script. Digits are mostly sizes, which say little about a group.
 _WORDS = r"regexp_extract_all(lower(coalesce(txz01, '')), r'[\p{L}\p{M}]+', 0) AS words"

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.operators.sketches import CYCLE_MEASURES
-from spendtrail.sources.storage import materialize
+from spendtrail.operators.rollup import CYCLE_MEASURES
+from spendtrail.storage import materialize
 
 _AXES = ["ln(netwr)", *CYCLE_MEASURES]
 # An eigenvalue of the correlation matrix below this is rounding noise around zero.

@@ -21,8 +21,8 @@ from spendtrail.operators.documents import (
     order_receipts,
 )
 from spendtrail.primitives.keyed import skew_join
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 # A vendor's record starts as this many average cases, so a short one is not taken at face value.
 _PRIOR_CASES = 6

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.numbers import percent_true
-from spendtrail.sources.storage import materialize
+from spendtrail.storage import materialize
 
 _RATES = {
     "on_time_pct": "on_time_delivery",

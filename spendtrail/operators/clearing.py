@@ -29,8 +29,8 @@ from spendtrail.primitives.frames import stack
 from spendtrail.primitives.graphs import connected_components, link_members
 from spendtrail.primitives.keyed import skew_join
 from spendtrail.primitives.ordered import with_count_below, with_running_totals
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 
 def clearing_backlog_history(

@@ -20,8 +20,8 @@ from spendtrail.primitives.keyed import skew_join
 from spendtrail.primitives.ordered import with_previous, with_running_totals
 from spendtrail.primitives.quantiles import exact_quantiles
 from spendtrail.settings import Number, Thresholds
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 FENCE_FACTOR = Decimal("1.5")
 

@@ -7,8 +7,8 @@ from spendtrail.functions.numbers import MONEY_TOTAL, money_total, or_zero, perc
 from spendtrail.operators.documents import live_items
 from spendtrail.primitives.graphs import chain_roots, connected_components, link_members
 from spendtrail.primitives.keyed import grand_total, skew_join
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 
 def _with_own_spend(rows: DataFrame, tables: Tables, key: str) -> DataFrame:

@@ -31,8 +31,8 @@ from spendtrail.operators.documents import (
     vendor_names,
 )
 from spendtrail.primitives.keyed import grand_total, skew_join
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 CLEARING_GRACE_DAYS = 30
 

@@ -7,17 +7,16 @@ from spendtrail.functions.dates import year_month
 from spendtrail.functions.numbers import exact
 from spendtrail.operators.controls import FENCE_FACTOR
 from spendtrail.operators.documents import live_orders
+from spendtrail.operators.rollup import CYCLE_MEASURES
 from spendtrail.primitives.keyed import null_safe_join
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 # A percentile's rank is off by at most one in this many values.
 _RANK_ACCURACY = 5_000
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-CYCLE_MEASURES = ["pr_to_po_days", "delivery_delay_days", "gr_to_inv_days"]
-
 
 def approx_iqr_fences(orders: DataFrame) -> DataFrame:
     """Quartiles, outlier fences and outliers of line values, per material group and over all.

@@ -10,8 +10,8 @@ from spendtrail.operators.documents import live_items, live_orders
 from spendtrail.primitives.keyed import null_safe_join
 from spendtrail.primitives.ordered import with_running_totals
 from spendtrail.settings import Number, Thresholds
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 
 def spend_cube(tables: Tables) -> DataFrame:

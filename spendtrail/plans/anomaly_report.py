@@ -11,7 +11,7 @@ from spendtrail.operators.rollup import FACT_SCHEMA
 from spendtrail.primitives.frames import concurrently
 from spendtrail.settings import Thresholds
 from spendtrail.sources.layers import Layer
-from spendtrail.sources.storage import materialize, scratch_scope
+from spendtrail.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

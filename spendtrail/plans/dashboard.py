@@ -48,9 +48,10 @@ def _vendor_panel(scorecard: DataFrame, targets: Targets) -> DataFrame:
 def run_dashboard(
     spark: SparkSession, analytics_dir: str, reports_dir: str, targets: Targets = Targets()
 ) -> DataFrame:
-    """Write ``dashboard_figures``, ``headline_kpis`` and ``kpi_grades`` as CSV; return the first.
+    """Write ``dashboard_figures`` as CSV, one row per figure, and return it as stored.
 
-    The panels of an absent table are left out.
+    Beside it go ``headline_kpis``, ``kpi_grades`` and ``cycle_time_targets``. Whatever depends on
+    an absent table is left out.
     """
     tables = read_analytics(Layer(spark, analytics_dir))
     if not tables:
@@ -63,6 +64,7 @@ def run_dashboard(
     if "rollup_fact" in tables:
         headline = reports.store("headline_kpis", kpis.headline_kpis(tables["rollup_fact"]))
         outputs["kpi_grades"] = kpis.grade_kpis(headline, targets)
+        outputs["cycle_time_targets"] = kpis.cycle_time_targets(tables["rollup_fact"], targets)
         panels += [_kpi_panel(headline), _status_panels(tables["rollup_fact"])]
     if "spend_by_group" in tables:
         panels.append(_group_panel(tables["spend_by_group"]))

@@ -12,7 +12,7 @@ from spendtrail.functions.numbers import money_total
 from spendtrail.operators.documents import INVOICE_KEY, ITEM_KEY
 from spendtrail.operators.flattening import flat_extracts
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import skew_join
+from spendtrail.primitives.keyed import having_keys
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.schemas import STAGING_TABLES
 from spendtrail.sources.tables import Tables
@@ -54,8 +54,7 @@ class Scope:
 
 
 def _referred_to(rows: DataFrame, key: list[str], *referrers: DataFrame) -> DataFrame:
-    keys = stack(table.select(*key) for table in referrers).distinct()
-    return skew_join(rows, keys, key, "left_semi").select(*rows.columns)
+    return having_keys(rows, stack(table.select(*key) for table in referrers).dropna(), key)
 
 
 def scope_tables(

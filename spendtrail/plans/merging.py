@@ -10,7 +10,7 @@ from spendtrail.primitives.frames import stack
 from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import ORDERS
-from spendtrail.sources.storage import materialize, scratch_scope
+from spendtrail.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 

@@ -8,12 +8,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendtrail import storage
 from spendtrail.operators.anomalies import anomaly_counts
 from spendtrail.plans.anomaly_report import run_anomaly_report
 from spendtrail.plans.dashboard import run_dashboard
 from spendtrail.plans.etl import run_etl
 from spendtrail.settings import Settings
-from spendtrail.sources import storage
 
 log = logging.getLogger(__name__)
 

@@ -14,11 +14,11 @@ from spendtrail.operators.document_kpis import MONTHLY_KPIS_SCHEMA, monthly_kpis
 from spendtrail.operators.documents import INVOICE_KEY
 from spendtrail.operators.rollup import FACT_KEY, FACT_SCHEMA, rollup_fact
 from spendtrail.primitives.frames import concurrently, small_frame, stack
-from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
+from spendtrail.primitives.keyed import first_per_key, having_keys, in_range_of, null_safe_join
 from spendtrail.sources.journal import IS_ABSENT, KeyedTable
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
-from spendtrail.sources.storage import materialize, scratch_scope
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -160,9 +160,7 @@ class StoredMonthlyKpis:
         # At most one row per calendar month is collected.
         months = [row[0] for row in touched.select(month).distinct().collect()]
         in_scope = month.isin(list(filter(None, months))) | (month.isNull() & F.lit(None in months))
-        scoped = {name: tables[name] for name in ("eban", "ekpo", "mseg", "rbkp", "rseg")}
-        scoped["ekko"] = headers.where(in_scope)
-        restated = monthly_kpis(weighted_items(scoped, vendor_names=False, material_types=False))
+        restated = _kpis_of(headers.where(in_scope), tables)
         # A month whose orders have all been deleted gets no new row, and must lose its old one.
         emptied = small_frame(
             self._spark, f"year_month string, {IS_ABSENT} boolean", [(m, True) for m in months]
@@ -173,6 +171,14 @@ class StoredMonthlyKpis:
         return months
 
 
+def _kpis_of(headers: DataFrame, tables: Tables) -> DataFrame:
+    """The monthly KPIs of some orders, reading only documents in the range of their numbers."""
+    near = in_range_of(headers, "ebeln")
+    scoped = {name: tables[name].where(near) for name in ("eban", "ekpo", "mseg", "rseg")}
+    scoped |= {"ekko": headers, "rbkp": tables["rbkp"]}
+    return monthly_kpis(weighted_items(scoped, vendor_names=False, material_types=False))
+
+
 def dated_since(tables: Tables, day: date) -> dict[str, DataFrame]:
     """The orders placed, and the goods movements and invoices posted, on or after a day."""
     return {name: tables[name].where(F.col(dated) >= day) for name, dated in DATED_BY.items()}

@@ -9,8 +9,8 @@ from spendtrail.operators import reports
 from spendtrail.operators.quality import control_totals
 from spendtrail.primitives.frames import concurrently
 from spendtrail.sources.layers import Layer
-from spendtrail.sources.storage import scratch_scope
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import scratch_scope
 
 # The column of each report whose sum lets a recipient check that the report arrived whole.
 _CONTROL_COLUMNS = {

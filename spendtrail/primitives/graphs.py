@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.primitives.keyed import skew_join
-from spendtrail.sources.storage import materialize
+from spendtrail.storage import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -12,12 +12,19 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a seeded hash order."""
-    own, other = (f"struct(xxhash64({seed}, {end}) AS draw, {end} AS node)" for end in "ab")
+    """For each node, whichever of itself and its neighbours comes first in a seeded hash order.
+
+    Seed 0 stands for the nodes' own order, in which a star from ``link_members`` merges at once.
+    """
+
+    def ticket(node: str) -> str:
+        draw = f"xxhash64({seed}, {node})" if seed else "0"
+        return f"struct({draw} AS draw, {node} AS node)"
+
     return (
         _both_ways(edges)
         .groupBy(F.col("a").alias("node"))
-        .agg(F.expr(f"min(least({own}, {other})).node AS leader"))
+        .agg(F.expr(f"min(least({ticket('a')}, {ticket('b')})).node AS leader"))
     )
 
 

@@ -38,16 +38,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def having_keys(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a stored load. Nulls are equal.
+def in_range_of(load: DataFrame, column: str) -> Column:
+    """A filter for the span of values that a load has in a column, null included if it occurs.
 
-    Document numbers rise over time, so a load spans a narrow range of them. That range goes to the
-    Parquet scan, which skips most older files, and only what is left takes part in the join.
+    Document numbers rise over time, so a load spans a narrow range of them. The filter goes to the
+    Parquet scan of a stored table, which then skips most older files. This reads ``load`` once.
     """
-    number = F.col(key[0])
+    number = F.col(column)
     low, high, any_null = load.agg(F.min(number), F.max(number), F.bool_or(number.isNull())).first()
-    in_range = number.between(low, high) | (number.isNull() & F.lit(bool(any_null)))
-    return null_safe_join(history.where(in_range), load.select(*key).distinct(), key, "left_semi")
+    return number.between(low, high) | (number.isNull() & F.lit(bool(any_null)))
+
+
+def having_keys(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of a large stored table whose key occurs in a stored load. Nulls are equal."""
+    near = history.where(in_range_of(load, key[0]))
+    return null_safe_join(near, load.select(*key).distinct(), key, "left_semi")
 
 
 def grand_total(rows: DataFrame, column: str) -> Column:

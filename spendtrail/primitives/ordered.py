@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.numbers import as_column, or_zero
 from spendtrail.primitives.keyed import null_safe_join
-from spendtrail.sources.storage import materialize
+from spendtrail.storage import materialize
 
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 16

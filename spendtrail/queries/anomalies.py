@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.operators import anomalies, controls, near_duplicates
 from spendtrail.queries.inputs import cleansed, fact_with, whole_fact
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
-from spendtrail.sources.storage import materialize
 from spendtrail.sources.tables import staging_tables
+from spendtrail.storage import materialize
 
 
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:

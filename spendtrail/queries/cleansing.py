@@ -8,8 +8,8 @@ from spendtrail.plans.quarantine import run_quarantine
 from spendtrail.queries.inputs import cleansed, typed_extract, typed_extracts
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
-from spendtrail.sources.storage import work_folder
 from spendtrail.sources.tables import raw_extracts, staging_tables
+from spendtrail.storage import work_folder
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:

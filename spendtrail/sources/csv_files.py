@@ -12,8 +12,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spendtrail import storage
 from spendtrail.functions.parsing import formatted_sql, parsed_sql
-from spendtrail.sources import storage
 
 Header = tuple[str, ...]
 FilesByHeader = dict[Header, list[storage.FileInfo]]
@@ -27,6 +27,8 @@ _WRITE_OPTIONS = {
 }
 # Without enforceSchema, a file whose header is not the expected one fails and is not misread.
 _READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+# By default a stream skips a file whose time stamp is a week older than that of the newest one.
+_STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d", "recursiveFileLookup": True}
 _HEADER_READERS = 32
 
 
@@ -43,7 +45,7 @@ def _header(spark: SparkSession, file: storage.FileInfo) -> Header:
 
 def files_by_header(spark: SparkSession, path: str) -> FilesByHeader:
     """Group the CSV files at a path by their header. Only the first line of each is read."""
-    files = storage.data_files(spark, path)
+    files = sorted(storage.data_files(spark, path))
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(_header, spark), files)):
@@ -83,18 +85,17 @@ def stream_fields(
 ) -> DataFrame:
     """The named columns as text, from the CSV files that arrive in a folder.
 
-    All files must have the header of the first one, or exactly ``columns`` if none is there yet.
+    All files must have the same header, which is exactly ``columns`` if none is there yet.
     """
     storage.make_folder(spark, folder)
-    files = storage.data_files(spark, folder)
-    header = _header(spark, files[0]) if files else tuple(columns)
+    sample = next(storage.data_files(spark, folder), None)
+    header = _header(spark, sample) if sample else tuple(columns)
     if missing := [name for name in columns if name not in header]:
         raise ValueError(f"The files in {folder} lack the columns {', '.join(missing)}")
-    reader = spark.readStream.options(**_READ_OPTIONS).schema(_text_schema(header))
+    reader = spark.readStream.options(**_STREAM_OPTIONS).schema(_text_schema(header))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Spark would skip a file whose time stamp is a week older than that of the newest one.
-    return reader.option("maxFileAge", "36500d").csv(folder).selectExpr(*_bound(header, columns))
+    return reader.csv(storage.as_pattern(folder)).selectExpr(*_bound(header, columns))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

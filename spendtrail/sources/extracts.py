@@ -11,9 +11,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendtrail import storage
 from spendtrail.functions.parsing import parsed_sql
 from spendtrail.primitives.frames import small_frame
-from spendtrail.sources import csv_files, storage
+from spendtrail.sources import csv_files
 from spendtrail.sources.schemas import ARRIVAL_COLUMNS, EXTRACTS, Layout
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,8 @@ def find_extracts(spark: SparkSession, raw_dir: str) -> dict[str, str]:
 
 def delivery_id(spark: SparkSession, raw_dir: str) -> str:
     """A digest of the delivered files' names, sizes and times, which changes when they do."""
-    listing = [storage.data_files(spark, path) for path in find_extracts(spark, raw_dir).values()]
+    paths = find_extracts(spark, raw_dir).values()
+    listing = [(path, sorted(storage.data_files(spark, path))) for path in paths]
     return hashlib.sha256(repr(listing).encode()).hexdigest()
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendtrail import storage
 from spendtrail.primitives.frames import as_struct, small_frame, with_schema
 from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
 from spendtrail.session import apply_defaults
-from spendtrail.sources import storage
 
 LOAD_NO = "load_no"
 IS_ABSENT = "is_absent"

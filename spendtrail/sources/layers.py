@@ -7,9 +7,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from spendtrail import storage
 from spendtrail.primitives.frames import as_struct, concurrently
 from spendtrail.session import apply_defaults
-from spendtrail.sources import csv_files, storage
+from spendtrail.sources import csv_files
 
 FORMATS = ("parquet", "csv")
 

@@ -50,19 +50,17 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> Iterator[s
     return (status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def data_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at the path or all files below it, by path, without hidden and empty ones."""
+def data_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
+    """The file at the path or all files below it, without hidden and empty ones."""
     file_system, location = _locate(spark, path)
-    files = []
     for status in file_system.listStatus(location):
         entry = status.getPath().toString()
         if entry.rpartition("/")[2].startswith((".", "_")):
             continue
         if status.isDirectory():
-            files += data_files(spark, entry)
+            yield from data_files(spark, entry)
         elif size := status.getLen():
-            files.append(FileInfo(entry, size, status.getModificationTime()))
-    return sorted(files)
+            yield FileInfo(entry, size, status.getModificationTime())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

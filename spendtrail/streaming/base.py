@@ -12,7 +12,7 @@ from spendtrail.primitives.frames import stack
 from spendtrail.session import apply_defaults
 from spendtrail.sources.extracts import stream_extract
 from spendtrail.sources.schemas import Layout
-from spendtrail.sources.storage import scratch_scope
+from spendtrail.storage import scratch_scope
 
 
 class StreamJob(ABC):

@@ -19,7 +19,7 @@ from spendtrail.operators.rollup import invoice_entries, order_totals, receipt_e
 from spendtrail.primitives.frames import stack
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS
-from spendtrail.sources.storage import materialize
+from spendtrail.storage import materialize
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals, from_extract
 
 

@@ -4,7 +4,7 @@ from importlib.resources import files
 
 import pytest
 
-from spendtrail.cli import QUERIES
+from spendtrail.queries.catalog import QUERIES
 from spendtrail.queries.definitions import definition
 from tests.support import assert_matches_sql, data_dir, run_all
 

@@ -11,48 +11,17 @@ from spendtrail.models import risk
 from spendtrail.models.material_groups import fill_material_group
 from spendtrail.models.outliers import joint_outliers
 from spendtrail.models.segments import vendor_segments
-from spendtrail.operators.rollup import FACT_SCHEMA
-from spendtrail.operators.sketches import CYCLE_MEASURES
+from spendtrail.operators.rollup import CYCLE_MEASURES, FACT_SCHEMA
 from spendtrail.queries import estimates
 from spendtrail.queries.definitions import definition
 from spendtrail.queries.inputs import TRAINING_CUTOFF
 from spendtrail.sources.tables import staging_tables
-from tests.support import connect, data_dir, day, frame, staging, values
+from tests.support import assert_same_rows, connect, data_dir, day, frame, staging, values
 
-# Every case with its vendor and, for those that a model may learn from, its outcome.
 RISK_CASES = {
-    "late_delivery_risk": """
-        SELECT ebeln, lifnr, if(greatest(bedat, arrived) < '2025-07-01', arrived > eindt, NULL)
-        FROM ekpo JOIN ekko USING (ebeln)
-        LEFT JOIN (
-            SELECT ebeln, ebelp, min(budat) AS arrived FROM mseg WHERE bwart = '101' GROUP BY ALL
-        ) USING (ebeln, ebelp)
-        WHERE ekpo.loekz IS DISTINCT FROM 'X' AND ekko.loekz IS DISTINCT FROM 'X'
-            AND bedat NOTNULL AND eindt NOTNULL
-    """,
-    "invoice_block_risk": """
-        SELECT ebeln, lifnr, blocked FROM ekko
-        LEFT JOIN (
-            SELECT ebeln, bool_or(rbstat = 'B') AS blocked FROM rseg JOIN rbkp USING (belnr, gjahr)
-            WHERE rbstat IN ('A', 'B') AND budat < '2025-07-01' GROUP BY ebeln
-        ) USING (ebeln)
-        WHERE loekz IS DISTINCT FROM 'X' AND bedat NOTNULL
-    """,
+    "late_delivery_risk": "late_delivery_cases",
+    "invoice_block_risk": "invoice_block_cases",
 }
-EXACT_CATEGORY_COUNTS = """
-    WITH items AS (
-        SELECT matkl, date_trunc('month', bedat) AS month, ebeln, matnr, lifnr
-        FROM ekpo JOIN ekko USING (ebeln) WHERE ekko.loekz IS DISTINCT FROM 'X' AND bedat NOTNULL
-    ), spans AS (
-        SELECT cells.*, ebeln, matnr, lifnr, datediff('month', items.month, cells.month) AS age
-        FROM (SELECT DISTINCT matkl, month FROM items) cells
-        JOIN items ON items.matkl IS NOT DISTINCT FROM cells.matkl WHERE age BETWEEN 0 AND 11
-    )
-    SELECT matkl, strftime(month, '%Y-%m'), count(*) FILTER (age = 0),
-        count(DISTINCT ebeln) FILTER (age = 0), count(DISTINCT matnr) FILTER (age = 0),
-        count(DISTINCT lifnr) FILTER (age = 0), count(DISTINCT matnr), count(DISTINCT lifnr)
-    FROM spans GROUP BY matkl, month
-"""
 
 
 @pytest.fixture(params=["samples", "odd"])
@@ -111,7 +80,7 @@ def test_cycle_percentiles_are_near(spark, folder):
 
 
 def test_distinct_counts_are_near(spark, folder):
-    exact = {row[:2]: row[2:] for row in _select(folder, EXACT_CATEGORY_COUNTS)}
+    exact = {row[:2]: row[2:] for row in _select(folder, definition("exact_category_counts"))}
     for row in estimates.approx_category_counts(spark, folder).collect():
         n_items, *counts = exact.pop(row[:2])
         assert row.n_items == n_items
@@ -123,17 +92,18 @@ def test_distinct_counts_are_near(spark, folder):
 @pytest.mark.parametrize("name", RISK_CASES)
 def test_risk_models_beat_the_overall_and_the_vendor_share(spark, name):
     folder = data_dir("sf0.1")
-    cases = _select(folder, RISK_CASES[name])
-    vendor_of = {order: vendor for order, vendor, _ in cases}
+    cases = _select(folder, definition(RISK_CASES[name]))
+    vendor_of = {order: vendor for order, vendor, *_ in cases}
     records = defaultdict(list)
-    for _, vendor, outcome in cases:
+    for _, vendor, *_, outcome in cases:
         if outcome is not None:
             records[vendor].append(outcome)
     overall = np.concatenate(list(records.values())).mean()
     shares = {vendor: np.mean(record) for vendor, record in records.items() if vendor}
 
     scored = getattr(estimates, name)(spark, folder).collect()
-    assert len(scored) == len(_select(folder, f"{RISK_CASES[name]} AND bedat >= '2025-07-01'"))
+    new_cases = [(order, outcome) for order, _, is_new, outcome, _ in cases if is_new]
+    assert_same_rows([(row.ebeln, row[-2]) for row in scored], new_cases)
     assert all(0 < row[-1] < 1 for row in scored)
     judged = [row for row in scored if row[-2] is not None]
     outcomes, answers = (np.array([row[n] for row in judged]) for n in (-2, -1))

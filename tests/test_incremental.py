@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from spendtrail import storage
 from spendtrail.operators.cleansing import INVOICE_RULE
 from spendtrail.plans.merging import CleansedTable, OrderLines
 from spendtrail.plans.refresh import (
@@ -15,7 +16,6 @@ from spendtrail.plans.refresh import (
 )
 from spendtrail.queries.definitions import definition
 from spendtrail.queries.inputs import typed_extract, typed_extracts
-from spendtrail.sources import storage
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS
 from tests.support import (
     Interrupted,

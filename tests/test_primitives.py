@@ -13,7 +13,7 @@ from spendtrail.primitives.graphs import chain_roots, connected_components
 from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join, skew_join
 from spendtrail.primitives.ordered import with_count_below, with_previous, with_running_totals
 from spendtrail.primitives.quantiles import exact_quantiles
-from spendtrail.sources.storage import materialize
+from spendtrail.storage import materialize
 from tests.support import assert_same_frames, final_plan, frame, sql_settings, values
 
 AS_ON_A_CLUSTER = {

@@ -2,9 +2,9 @@
 
 import pytest
 
-from spendtrail.cli import QUERIES
 from spendtrail.operators import clearing, document_kpis, documents, reports
 from spendtrail.operators.document_fact import document_fact, weighted_items, with_unit_weights
+from spendtrail.queries.catalog import QUERIES
 from spendtrail.sources.tables import staging_tables
 from tests.support import assert_same_frames, day, final_plan, sql_settings, staging, values
 

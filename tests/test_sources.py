@@ -7,7 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from spendtrail.sources import storage
+from spendtrail import storage
 from spendtrail.sources.csv_files import read_csv, write_csv
 from spendtrail.sources.extracts import read_extract, read_extracts
 from spendtrail.sources.journal import Journal, KeyedTable
