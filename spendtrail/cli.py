@@ -22,7 +22,12 @@ from spendtrail.plans.report_pack import run_report_pack
 from spendtrail.queries import jobs
 from spendtrail.queries.catalog import QUERIES
 from spendtrail.session import build_session
-from spendtrail.sources.extracts import read_extract, read_extracts, read_raw_extracts
+from spendtrail.sources.extracts import (
+    read_extract,
+    read_extracts,
+    read_raw_extracts,
+    require_row_numbers,
+)
 from spendtrail.sources.jdbc import Database
 from spendtrail.sources.layers import FORMATS, IncompleteLayerError, Layer
 from spendtrail.sources.schemas import INVOICES, ORDERS
@@ -177,12 +182,14 @@ def _merge_invoices(spark, args):
 @_command("upsert-orders", "--raw", "--output")
 def _upsert_orders(spark, args):
     """Apply an order extract to the stored current order lines."""
+    require_row_numbers(spark, args.raw)
     OrderLines(spark, args.output).apply(read_extract(spark, args.raw, ORDERS))
 
 
 @_command("refresh-fact", "--raw", "--output")
 def _refresh_fact(spark, args):
     """Take a delivery into the stored fact, recomputing only the orders it affects."""
+    require_row_numbers(spark, args.raw)
     StoredFact(spark, args.output).refresh(read_extracts(spark, args.raw))
 
 

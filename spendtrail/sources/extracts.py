@@ -103,6 +103,14 @@ def read_raw_extract(spark: SparkSession, path: str, layout: Layout) -> DataFram
     return _with_file_arrival(text, layout, [file for alike in files.values() for file in alike])
 
 
+def require_row_numbers(spark: SparkSession, raw_dir: str) -> None:
+    """Refuse a delivery without ``row_no``. File order cannot rank rows of different deliveries."""
+    for path in find_extracts(spark, raw_dir).values():
+        for header, alike in csv_files.files_by_header(spark, path).items():
+            if "row_no" not in header:
+                raise ValueError(f"{alike[0].path} needs row_no to be loaded incrementally")
+
+
 def read_raw_extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """Read the raw extracts of a delivery folder. A missing one is skipped with a warning."""
     paths = find_extracts(spark, raw_dir)

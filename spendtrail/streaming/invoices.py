@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from spendtrail.operators.alerts import (
@@ -12,9 +13,11 @@ from spendtrail.operators.alerts import (
     repeat_alerts,
 )
 from spendtrail.operators.cleansing import INVOICE_RULE
+from spendtrail.primitives.keyed import in_range_of
 from spendtrail.settings import Thresholds
 from spendtrail.sources.journal import LOAD_NO, Journal
 from spendtrail.sources.schemas import INVOICES
+from spendtrail.storage import materialize
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals
 
 
@@ -49,12 +52,11 @@ class DuplicateInvoicesStream(StreamJob):
 
     def _store(self, batch_id: int, batch: DataFrame) -> None:
         self._invoices.write(batch_id, batch)
-        alerts = repeat_alerts(
-            new=self._invoices.read([batch_id]),
-            earlier=self._invoices.read(self._invoices.loads(before=batch_id)),
-            window_days=self._limits.duplicate_window_days,
-        )
-        self._alerts.write(batch_id, alerts)
+        new, days = self._invoices.read([batch_id]), self._limits.duplicate_window_days
+        first, last = map(F.lit, new.agg(F.min("bldat"), F.max("bldat")).first())
+        earlier = self._invoices.read(self._invoices.loads(before=batch_id))
+        in_reach = F.col("bldat").between(F.date_sub(first, days), F.date_add(last, days))
+        self._alerts.write(batch_id, repeat_alerts(new, earlier.where(in_reach), days))
 
     def alerts(self) -> DataFrame:
         """All alerts so far."""
@@ -81,10 +83,21 @@ class PriceAlertsStream(StreamJob):
         self._orders = orders
         self._limits = limits
 
+    @cached_property
+    def _alerts(self) -> Journal:
+        return Journal(self.spark, f"{self.folder}/alerts", PRICE_ALERT_SCHEMA)
+
     def _writer(self) -> DataStreamWriter:
-        alerts = price_alerts(self._source(INVOICES), self._orders, self._limits)
-        return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
+        columns = ["row_no", "belnr", "lifnr", "ebeln", "matnr", "menge", "dmbtr"]
+        invoices = self._source(INVOICES).select(*columns).dropna(subset="ebeln")
+        return self._each_batch(invoices, self._store)
+
+    def _store(self, batch_id: int, batch: DataFrame) -> None:
+        # A join in the stream itself would shuffle every order there ever was for each batch.
+        invoices = materialize(batch, self.spark)
+        orders = self._orders.where(in_range_of(invoices, "ebeln"))
+        self._alerts.write(batch_id, price_alerts(invoices, orders, self._limits))
 
     def alerts(self) -> DataFrame:
         """All alerts so far."""
-        return self.spark.read.schema(PRICE_ALERT_SCHEMA).parquet(f"{self.folder}/alerts")
+        return self._alerts.read().drop(LOAD_NO)

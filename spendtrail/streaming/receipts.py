@@ -13,7 +13,7 @@ from spendtrail.operators.cleansing import INVOICE_RULE, RECEIPT_RULE
 from spendtrail.operators.reports import CLEARING_GRACE_DAYS
 from spendtrail.plans.merging import CleansedTable
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import having_keys, skew_join
+from spendtrail.primitives.keyed import having_keys, in_range_of, skew_join
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import INVOICES, RECEIPTS
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals, from_extract
@@ -103,7 +103,9 @@ class UninvoicedReceiptsStream(StreamJob):
         receipts = from_extract(arrived, RECEIPTS).where(is_receipt()).dropna(subset="budat")
         all_answers = from_extract(self._arrivals.read(), INVOICES)
         new = with_is_answered(receipts, having_keys(all_answers, receipts, _DOCUMENT))
-        listed = with_is_answered(self._unanswered.read(batch_id), from_extract(arrived, INVOICES))
+        answers = from_extract(arrived, INVOICES)
+        waiting = self._unanswered.read(before=batch_id).where(in_range_of(answers, "mblnr"))
+        listed = with_is_answered(waiting, answers)
         changes = stack([new.where("NOT is_answered"), listed.where("is_answered")])
         self._unanswered.upsert(batch_id, changes.withColumnRenamed("is_answered", IS_ABSENT))
 

@@ -106,7 +106,7 @@ def test_duplicate_alerts_do_not_depend_on_where_batches_end(spark, odd_dir, fol
 def test_each_price_alert_is_stored_once(spark, odd_dir, folders):
     orders = cleansed(spark, odd_dir, ORDERS)
     job = PriceAlertsStream(spark, *folders, orders=orders)
-    _feed(job, odd_dir, [[INVOICES], [], [INVOICES, INVOICES]])
+    _feed(job, odd_dir, [[INVOICES], [INVOICES], [], [INVOICES]], "alerts")
     assert not job.alerts().isEmpty()
     assert_same_frames(job.alerts(), price_alerts(typed_extract(spark, odd_dir, INVOICES), orders))
 
