@@ -95,7 +95,7 @@ def _score(cases: DataFrame, features: Sequence[str]) -> DataFrame:
 def late_delivery_risk(tables: Tables, cutoff: date) -> DataFrame:
     """``late_probability`` for each live, dated item ordered from ``cutoff`` on.
 
-    ``is_late`` is what really happened, for judging the model; it is null until a first receipt.
+    ``is_late`` is what really happened, for checking the model; it is null until a first receipt.
     """
     arrivals = order_receipts(tables).groupBy(*ITEM_KEY).agg(F.min("budat").alias("arrived"))
     is_new, is_late = F.col("bedat") >= F.lit(cutoff), F.expr("arrived > eindt")
@@ -125,7 +125,8 @@ def late_delivery_risk(tables: Tables, cutoff: date) -> DataFrame:
 def invoice_block_risk(tables: Tables, cutoff: date) -> DataFrame:
     """``block_probability`` for each live order dated from ``cutoff`` on.
 
-    ``is_blocked`` is what really happened, for judging the model; it is null until a first invoice.
+    ``is_blocked`` is what really happened, for checking the model; it is null until a first
+    invoice.
     """
     blocked = has_status(BLOCKED)
     outcomes = (

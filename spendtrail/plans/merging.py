@@ -73,17 +73,13 @@ class OrderLines:
 
     def apply(self, rows: DataFrame) -> None:
         """Insert, update and delete lines by a load of typed order rows."""
-        load_no, key = self._lines.next_load_no(), ORDERS.key
+        load_no = self._lines.next_load_no()
         self._set_aside.write(load_no, rows.where("ebeln IS NULL"))
+        latest = first_per_key(rows.where("ebeln IS NOT NULL"), ORDERS.key, [F.desc("row_no")])
         with scratch_scope(self._spark):
-            latest = first_per_key(rows.where("ebeln IS NOT NULL"), key, [F.desc("row_no")])
-            if load_no > 1:
-                latest = materialize(latest)
-                stored = self._lines.lookup(latest, load_no).selectExpr(*key, "row_no AS stored_no")
-                latest = null_safe_join(latest, stored, key, "left").where(
-                    "stored_no IS NULL OR row_no > stored_no"
-                )
-            self._lines.upsert(load_no, latest.withColumn(IS_ABSENT, ORDER_RULE.is_deleted()))
+            compared = self._lines.beside_stored(latest, load_no)
+            newer = compared.where("stored.row_no IS NULL OR row_no > stored.row_no")
+            self._lines.upsert(load_no, newer.withColumn(IS_ABSENT, ORDER_RULE.is_deleted()))
 
     def rows(self) -> DataFrame:
         """One row per present line."""

@@ -16,7 +16,7 @@ from spendtrail.operators.rollup import FACT_KEY, FACT_SCHEMA, rollup_fact
 from spendtrail.primitives.frames import concurrently, small_frame, stack
 from spendtrail.primitives.keyed import first_per_key, having_keys, in_range_of, null_safe_join
 from spendtrail.sources.journal import IS_ABSENT, KeyedTable
-from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
+from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS, Layout
 from spendtrail.sources.tables import Tables
 from spendtrail.storage import materialize, scratch_scope
 
@@ -89,19 +89,7 @@ class StoredFact:
         load_no = self._fact.next_load_no()
         with scratch_scope(self._spark):
             concurrently(self._spark, lambda name: self._merge(name, extracts, load_no), RULES)
-            inputs = {name: self._cleansed(name, before=load_no + 1) for name in RULES}
-            if load_no > 1:
-                orders = materialize(self._affected_orders(load_no))
-                if orders.isEmpty():
-                    log.info("Load %d affects no order", load_no)
-                    self._fact.upsert(load_no, small_frame(self._spark, FACT_SCHEMA))
-                    return
-                inputs = {name: having_keys(inputs[name], orders, ["ebeln"]) for name in RULES}
-            rebuilt = rollup_fact(
-                *(inputs[layout.name] for layout in (ORDERS, REQUISITIONS, RECEIPTS, INVOICES))
-            )
-            voided = self._changes(ORDERS.name, load_no).where(IS_ABSENT)
-            self._fact.upsert(load_no, stack([rebuilt, voided.select(*FACT_KEY, IS_ABSENT)]))
+            self._fact.upsert(load_no, self._restated_rows(load_no))
 
     def _cleansed(self, extract: str, before: int) -> DataFrame:
         return RULES[extract].finish(self._firsts[extract].read(before).drop("displaced_ebeln"))
@@ -112,19 +100,26 @@ class StoredFact:
     def _merge(self, name: str, extracts: Tables, load_no: int) -> None:
         """Store the rows of new keys, and late rows that precede the stored first row of theirs."""
         rule, table = RULES[name], self._firsts[name]
-        if name not in extracts:
-            table.upsert(load_no, small_frame(self._spark, rule.layout.arrival_schema))
-            return
-        firsts = rule.first_rows(extracts[name])
-        if load_no > 1:
-            firsts = materialize(firsts)
-            stored = table.lookup(firsts, load_no).selectExpr(
-                *rule.key, "row_no AS stored_no", "ebeln AS displaced_ebeln"
-            )
-            firsts = null_safe_join(firsts, stored, rule.key, "left").where(
-                "stored_no IS NULL OR row_no < stored_no"
-            )
-        table.upsert(load_no, firsts.withColumn(IS_ABSENT, ~rule.is_valid()))
+        rows = extracts.get(name, small_frame(self._spark, rule.layout.arrival_schema))
+        compared = table.beside_stored(rule.first_rows(rows), load_no)
+        earlier = compared.where("stored.row_no IS NULL OR row_no < stored.row_no")
+        marks = {IS_ABSENT: ~rule.is_valid(), "displaced_ebeln": F.col("stored.ebeln")}
+        table.upsert(load_no, earlier.withColumns(marks))
+
+    def _restated_rows(self, load_no: int) -> DataFrame:
+        """The fact rows of the orders that a merged load affects, and deletions of voided lines."""
+        orders = materialize(self._affected_orders(load_no)) if load_no > 1 else None
+        if orders is not None and orders.isEmpty():
+            log.info("Load %d affects no order", load_no)
+            return small_frame(self._spark, FACT_SCHEMA)
+
+        def affected(layout: Layout) -> DataFrame:
+            rows = self._cleansed(layout.name, before=load_no + 1)
+            return rows if orders is None else having_keys(rows, orders, ["ebeln"])
+
+        inputs = concurrently(self._spark, affected, [ORDERS, REQUISITIONS, RECEIPTS, INVOICES])
+        voided = self._changes(ORDERS.name, load_no).where(IS_ABSENT)
+        return stack([rollup_fact(*inputs), voided.select(*FACT_KEY, IS_ABSENT)])
 
     def _affected_orders(self, load_no: int) -> DataFrame:
         """Order lines without a number count as one order. Documents without one affect none."""
@@ -154,11 +149,12 @@ class StoredMonthlyKpis:
         ``tables`` are the whole staging tables, the new rows included.
         """
         headers, month = tables["ekko"], year_month("bedat")
-        touched = headers
-        if new_rows is not None:
-            touched = headers.join(_orders_of(new_rows, tables), "ebeln", "left_semi")
+        if new_rows is None:
+            touched = headers.select(month).union(self.rows().select("year_month"))
+        else:
+            touched = headers.join(_orders_of(new_rows, tables), "ebeln", "left_semi").select(month)
         # At most one row per calendar month is collected.
-        months = [row[0] for row in touched.select(month).distinct().collect()]
+        months = [row[0] for row in touched.distinct().collect()]
         in_scope = month.isin(list(filter(None, months))) | (month.isNull() & F.lit(None in months))
         restated = _kpis_of(headers.where(in_scope), tables)
         # A month whose orders have all been deleted gets no new row, and must lose its old one.

@@ -32,7 +32,7 @@ _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d", "recursiveFileLookup"
 _HEADER_READERS = 32
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     """Write dates as ``yyyy-MM-dd``, booleans as ``True`` or ``False`` and nulls as empty."""
     text = rows.selectExpr(*(f"{formatted_sql(field)} AS `{field.name}`" for field in rows.schema))
     text.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)

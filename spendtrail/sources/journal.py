@@ -102,6 +102,14 @@ class KeyedTable:
         found = having_keys(versions, load, self.key)
         return (self._latest(found) if later else found).drop(LOAD_NO)
 
+    def beside_stored(self, load: DataFrame, before: int) -> DataFrame:
+        """Add ``stored`` to a load: the row that ``lookup`` finds for its key, or else null."""
+        if not self.changes.loads(before):
+            return load.withColumn("stored", F.lit(None).cast(self.changes.schema))
+        load = storage.materialize(load)
+        stored = self.lookup(load, before).selectExpr(*self.key, "struct(*) AS stored")
+        return null_safe_join(load, stored, self.key, "left")
+
     def _latest(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc(LOAD_NO)])
 

@@ -43,7 +43,7 @@ class Layer:
         """Write one table in the layer's format, in place of an earlier run's version of it."""
         self._claim(name)
         if self.file_format == "csv":
-            csv_files.write_csv(rows, self.path(name))
+            csv_files.write_csv(rows, self.path(name), mode="overwrite")
         else:
             rows.write.mode("overwrite").parquet(self.path(name))
 

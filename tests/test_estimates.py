@@ -105,9 +105,9 @@ def test_risk_models_beat_the_overall_and_the_vendor_share(spark, name):
     new_cases = [(order, outcome) for order, _, is_new, outcome, _ in cases if is_new]
     assert_same_rows([(row.ebeln, row[-2]) for row in scored], new_cases)
     assert all(0 < row[-1] < 1 for row in scored)
-    judged = [row for row in scored if row[-2] is not None]
-    outcomes, answers = (np.array([row[n] for row in judged]) for n in (-2, -1))
-    by_vendor = np.array([shares.get(vendor_of[row.ebeln], overall) for row in judged])
+    held_out = [row for row in scored if row[-2] is not None]
+    outcomes, answers = (np.array([row[n] for row in held_out]) for n in (-2, -1))
+    by_vendor = np.array([shares.get(vendor_of[row.ebeln], overall) for row in held_out])
     assert np.mean((answers - outcomes) ** 2) < np.mean((overall - outcomes) ** 2)
     assert _area_under_curve(outcomes, answers) > _area_under_curve(outcomes, by_vendor)
 
@@ -129,8 +129,8 @@ def test_without_history_the_risk_is_even(spark):
 
 def test_groups_of_free_text_items_are_mostly_predicted_right(spark):
     items = estimates.fill_material_group(spark, data_dir("sf0.1"))
-    judged = items.dropna(subset=["txz01", "matkl"]).collect()
-    hits = [row.predicted_matkl == row.matkl for row in judged]
+    held_out = items.dropna(subset=["txz01", "matkl"]).collect()
+    hits = [row.predicted_matkl == row.matkl for row in held_out]
     assert len(hits) >= 500 and np.mean(hits) >= 0.8
 
 

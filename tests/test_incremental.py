@@ -113,3 +113,6 @@ def test_only_the_months_of_touched_orders_are_restated(spark, tmp_path):
     tables = staging(spark, ekko=headers, ekpo=items, mseg=receipts)
     kpis.refresh(tables, {"ekko": tables["ekko"].where("loekz = 'X'")})
     assert set(values(kpis.rows(), "year_month")) == {"2025-01", None}
+
+    kpis.refresh(staging(spark, ekko=headers[:1], ekpo=items))
+    assert values(kpis.rows(), "year_month") == ["2025-01"]
