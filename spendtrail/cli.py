@@ -1,9 +1,9 @@
 """The command line: one subcommand per job."""
 
-import argparse
 import inspect
 import logging
 import tomllib
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -22,6 +22,7 @@ from spendtrail.plans.report_pack import run_report_pack
 from spendtrail.queries import jobs
 from spendtrail.queries.catalog import QUERIES
 from spendtrail.session import build_session
+from spendtrail.settings import Settings, Targets, Thresholds
 from spendtrail.sources.extracts import (
     read_extract,
     read_extracts,
@@ -53,6 +54,7 @@ _ARGUMENTS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
     "--settings": {"help": "TOML file with folders, targets and thresholds"},
+    "--limits-from": {"default": None, "help": "settings file with the targets and thresholds"},
     "--database": {"help": "TOML file with url, schema, batch_size and [properties]"},
     "--tables": {"help": "folder of <name>.parquet tables"},
     "--raw": {"help": "folder of CSV extracts"},
@@ -78,7 +80,7 @@ _ARGUMENTS = {
     "--interval": {"default": None, "help": "keep running, e.g. '1 minute' (default: drain once)"},
 }
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Command = Callable[[SparkSession, Namespace], DataFrame | None]
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -90,65 +92,74 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
+def _limits(spark: SparkSession, settings_file: str | None) -> tuple[Targets, Thresholds]:
+    if settings_file is None:
+        return Targets(), Thresholds()
+    settings = Settings.from_toml(read_text(spark, settings_file))
+    return settings.targets, settings.thresholds
+
+
 @_command("nightly", "--settings", "--resume")
-def _nightly(spark, args):
+def _nightly(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run the load, the dashboard and the anomaly report in turn."""
     return run_nightly(spark, args.settings, args.resume)
 
 
 @_command("extract", "--tables", "--raw")
-def _extract(spark, args):
+def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
     """Flatten the staging tables into the four CSV extracts."""
     return extraction.run_extraction(spark, staging_tables(spark, args.tables), args.raw)
 
 
 @_command("profile", "--raw")
-def _profile(spark, args):
+def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count the empty, unreadable and distinct values in each column of a delivery."""
     return profile_columns(read_raw_extracts(spark, args.raw)).sort("extract_name", "column_name")
 
 
 @_command("quarantine", "--raw", "--output", "--format")
-def _quarantine(spark, args):
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the rows of a delivery that cleansing drops or cannot read."""
     rows = run_quarantine(spark, read_raw_extracts(spark, args.raw), args.output, args.format)
     return rows.groupBy("extract_name", "reason").count().sort("extract_name", "reason")
 
 
 @_command("etl", "--raw", "--cleansed", "--analytics", "--format", "--resume")
-def _etl(spark, args):
+def _etl(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn CSV extracts into the cleansed and analytics layers."""
     return etl.run_etl(spark, args.raw, args.cleansed, args.analytics, args.format, args.resume)
 
 
-@_command("dashboard", "--analytics", "--reports")
-def _dashboard(spark, args):
+@_command("dashboard", "--analytics", "--reports", "--limits-from")
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the dashboard's figures."""
-    return run_dashboard(spark, args.analytics, args.reports).where("lifnr IS NULL")
+    targets, _ = _limits(spark, args.limits_from)
+    return run_dashboard(spark, args.analytics, args.reports, targets).where("lifnr IS NULL")
 
 
-@_command("anomalies", "--analytics", "--reports")
-def _anomalies(spark, args):
+@_command("anomalies", "--analytics", "--reports", "--limits-from")
+def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the anomaly report."""
-    report = run_anomaly_report(spark, args.analytics, args.reports)
+    _, thresholds = _limits(spark, args.limits_from)
+    report = run_anomaly_report(spark, args.analytics, args.reports, thresholds)
     return report.groupBy("risk_level", "anomaly_type").count().sort("risk_level", "anomaly_type")
 
 
 @_command("reports", "--tables", "--reports", "--as-of")
-def _reports(spark, args):
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the seven operational reports."""
     return run_report_pack(spark, staging_tables(spark, args.tables), args.as_of, args.reports)
 
 
 @_command("conform", "--tables", "--schema")
-def _conform(spark, args):
+def _conform(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the staging tables into the catalog with their declared widths and defaults."""
     tables = staging_tables(spark, args.tables)
     return staging.conform_tables(spark, tables, args.schema, loaded_at=datetime.now())
 
 
 @_command("transfer", "--tables", "--database")
-def _transfer(spark, args):
+def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy the staging tables into a relational database and verify the copy."""
     database = Database(**tomllib.loads(read_text(spark, args.database)))
     return staging.transfer_tables(spark, staging_tables(spark, args.tables), database)
@@ -158,14 +169,14 @@ def _transfer(spark, args):
     "scope",
     *("--tables", "--output", "--company", "--purchasing-org", "--plant", "--months", "--as-of"),
 )
-def _scope(spark, args):
+def _scope(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy one plant's recent orders with all their documents."""
     scope = extraction.Scope(args.company, args.purchasing_org, args.plant, args.as_of, args.months)
     return jobs.scope_tables(spark, args.tables, args.output, scope).groupBy("table_name").count()
 
 
 @_command("normalise-orders", "--raw", "--tables", "--output")
-def _normalise_orders(spark, args):
+def _normalise_orders(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the order extract into header and item tables."""
     orders = clean_orders(read_extract(spark, args.raw, ORDERS))
     lines = staging.load_orders_to_staging(orders, staging_tables(spark, args.tables), args.output)
@@ -173,35 +184,35 @@ def _normalise_orders(spark, args):
 
 
 @_command("merge-invoices", "--raw", "--output", "--load-no")
-def _merge_invoices(spark, args):
+def _merge_invoices(spark: SparkSession, args: Namespace) -> None:
     """Merge an invoice extract into the stored cleansed invoices."""
     table = CleansedTable(spark, args.output, INVOICE_RULE)
     table.merge(args.load_no, read_extract(spark, args.raw, INVOICES))
 
 
 @_command("upsert-orders", "--raw", "--output")
-def _upsert_orders(spark, args):
+def _upsert_orders(spark: SparkSession, args: Namespace) -> None:
     """Apply an order extract to the stored current order lines."""
     require_row_numbers(spark, args.raw)
     OrderLines(spark, args.output).apply(read_extract(spark, args.raw, ORDERS))
 
 
 @_command("refresh-fact", "--raw", "--output")
-def _refresh_fact(spark, args):
+def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Take a delivery into the stored fact, recomputing only the orders it affects."""
     require_row_numbers(spark, args.raw)
     StoredFact(spark, args.output).refresh(read_extracts(spark, args.raw))
 
 
 @_command("publish-fact", "--output", "--analytics", "--format")
-def _publish_fact(spark, args):
+def _publish_fact(spark: SparkSession, args: Namespace) -> None:
     """Store the fact that refresh-fact keeps as an analytics layer, for the later jobs."""
     layer = Layer(spark, args.analytics, args.format)
     etl.store_analytics(StoredFact(spark, args.output).rows(), layer)
 
 
 @_command("refresh-kpis", "--tables", "--output", "--since")
-def _refresh_kpis(spark, args):
+def _refresh_kpis(spark: SparkSession, args: Namespace) -> DataFrame:
     """Restate the stored monthly KPIs of the months that new documents touch."""
     tables, stored = staging_tables(spark, args.tables), StoredMonthlyKpis(spark, args.output)
     stored.refresh(tables, dated_since(tables, args.since) if args.since else None)
@@ -209,13 +220,13 @@ def _refresh_kpis(spark, args):
 
 
 @_command("stream", "stream", "--raw", "--output", "--interval")
-def _stream(spark, args):
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Process extract files as they arrive."""
     STREAMS[args.stream](spark, args.raw, args.output).start(args.interval).awaitTermination()
 
 
 @_command("stream-price-alerts", "--raw", "--cleansed", "--output", "--interval")
-def _stream_price_alerts(spark, args):
+def _stream_price_alerts(spark: SparkSession, args: Namespace) -> None:
     """Check arriving invoices against the prices of the stored cleansed orders."""
     orders = etl.read_cleansed(Layer(spark, args.cleansed)).get("clean_orders")
     if orders is None:
@@ -225,7 +236,7 @@ def _stream_price_alerts(spark, args):
 
 
 @_command("query", "query", "--tables", "--as-of", "--save-to", "--format")
-def _query(spark, args):
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     query = QUERIES[args.query]
     dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
@@ -233,8 +244,8 @@ def _query(spark, args):
     return Layer(spark, args.save_to, args.format).store(args.query, rows) if args.save_to else rows
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("spendtrail", description="Procurement analytics on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("spendtrail", description="Procurement analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -17,6 +17,14 @@ from spendtrail.primitives.frames import as_struct, small_frame
 from spendtrail.sources.csv_files import write_csv
 from spendtrail.sources.schemas import EXTRACTS, STAGING_TABLES
 
+# Settings under which a few thousand rows are planned as very many would be.
+AS_ON_A_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""

@@ -156,6 +156,15 @@ def test_the_nightly_run_follows_its_settings(spark, raw_dir, out, tmp_path):
     assert f"{counts.total_findings} findings: {counts.high_findings} HIGH" in log_file.read_text()
 
 
+def test_the_anomaly_job_alone_can_take_the_nightly_thresholds(spark, out, tmp_path, capsys):
+    fact = frame(spark, FACT_SCHEMA, [{"netwr": 100, "inv_amount": 102}])
+    Layer(spark, out.analytics).write("rollup_fact", fact)
+    settings = _settings_file(tmp_path, out, "unused", "[thresholds]\nprice_tolerance = 0.01\n")
+    folders = ["--analytics", out.analytics, "--reports", out.reports]
+    assert cli.main(["anomalies", *folders, "--limits-from", settings]) == 0
+    assert "Invoice Price Deviation > 1%" in capsys.readouterr().out
+
+
 def test_the_nightly_run_ends_if_orders_are_missing(spark, odd_dir, out, tmp_path):
     deliver(tmp_path / "raw", "invoice_extract", raw_extracts(spark, odd_dir)["invoice_extract"])
     settings = _settings_file(tmp_path, out, str(tmp_path / "raw"))

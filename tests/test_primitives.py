@@ -14,14 +14,15 @@ from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_jo
 from spendtrail.primitives.ordered import with_count_below, with_previous, with_running_totals
 from spendtrail.primitives.quantiles import exact_quantiles
 from spendtrail.storage import materialize
-from tests.support import assert_same_frames, final_plan, frame, sql_settings, values
-
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from tests.support import (
+    AS_ON_A_CLUSTER,
+    assert_same_frames,
+    final_plan,
+    frame,
+    sql_settings,
+    values,
+)
+
 N_ROWS = 20_000
 
 
