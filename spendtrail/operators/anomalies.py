@@ -184,10 +184,15 @@ def count_at(risk_level: str) -> Column:
     return F.count_if(F.col("risk_level") == risk_level)
 
 
-def anomaly_counts(findings: DataFrame) -> DataFrame:
-    """One row with the number of all, of high-risk and of medium-risk findings."""
-    return findings.agg(
+def counts_by_risk() -> list[Column]:
+    """Aggregates: the number of all, of high-risk and of medium-risk findings."""
+    return [
         F.count("*").alias("total_findings"),
         count_at(HIGH).alias("high_findings"),
         count_at(MEDIUM).alias("medium_findings"),
-    )
+    ]
+
+
+def anomaly_counts(findings: DataFrame) -> DataFrame:
+    """One row of ``counts_by_risk``."""
+    return findings.agg(*counts_by_risk())

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendtrail.operators.anomalies import CHECKS, HIGH, Check, anomaly_counts, consolidate
+from spendtrail.operators.anomalies import CHECKS, HIGH, Check, consolidate, counts_by_risk
 from spendtrail.operators.rollup import FACT_SCHEMA
 from spendtrail.primitives.frames import concurrently
 from spendtrail.settings import Thresholds
@@ -47,11 +47,12 @@ def run_anomaly_report(
     tables = Layer(spark, analytics_dir).read_all({"rollup_fact": FACT_SCHEMA})
     if not tables:
         raise FileNotFoundError(f"{analytics_dir} has no rollup_fact; run the ETL job first")
+    reports, counts = Layer(spark, reports_dir, "csv"), Observation()
     with scratch_scope(spark):
         findings = _surviving_findings(tables["rollup_fact"], limits, checks)
         # Files are numbered in the order of a union's parts, which ranks two levels without a sort.
         is_high = F.col("risk_level").eqNullSafe(HIGH)
         ranked = findings.where(is_high).union(findings.where(~is_high))
-        report = Layer(spark, reports_dir, "csv").store("anomaly_report", ranked)
-        log.info("%d findings: %d HIGH, %d MEDIUM", *anomaly_counts(findings).first())
+        report = reports.store("anomaly_report", ranked.observe(counts, *counts_by_risk()))
+    log.info("%d findings: %d HIGH, %d MEDIUM", *counts.get.values())
     return report
