@@ -23,12 +23,13 @@ def skew_join(
 
     Spark splits an oversized partition only if both sides come straight from a shuffle. A side that
     was just aggregated or joined on the same key is not shuffled again, which silently turns the
-    splitting off. Recomputing the key hides that earlier partitioning from the planner. A side that
-    proves small is still broadcast. Only an inner join can split the right side, so in other joins
-    that side should have few rows per key.
+    splitting off. Joining on a hash of the key as well asks for a new partitioning, while the key
+    itself stays in the condition, so a filter on it still reaches the scans of both sides. A side
+    that proves small is still broadcast. Only an inner join can split the right side, so in other
+    joins that side should have few rows per key.
     """
-    recomputed = {name: F.expr(f"greatest({name}, {name})") for name in key}
-    return left.withColumns(recomputed).join(right.withColumns(recomputed), list(key), how)
+    left, right = (side.withColumn("_route", F.hash(*key)) for side in (left, right))
+    return left.join(right, [*key, "_route"], how).drop("_route")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
