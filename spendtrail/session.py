@@ -1,5 +1,7 @@
 """Spark sessions with the settings that the jobs are written for."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -15,9 +17,9 @@ SQL_DEFAULTS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set those of ``SQL_DEFAULTS`` for which the session has no value of its own."""
-    for name, value in SQL_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> SparkSession:
+    """Set those of the defaults for which the session has no value of its own."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -81,11 +81,16 @@ def first_line(spark: SparkSession, path: str, max_bytes: int = 4096) -> str:
     return next(iter(start.strip().splitlines()), b"").decode("utf-8-sig", errors="replace")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -115,7 +120,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, reader: SparkSession | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute rows once, into a Parquet table in shared storage, and read them from there.
 
     The lineage is cut in a way that survives the loss of executors. Readers scan only the columns
@@ -126,7 +133,7 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     folder = work_folder(spark, "rows")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
