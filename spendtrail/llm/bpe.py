@@ -31,6 +31,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 _BLOCK_CHUNKS = 250_000
 _BLOCK_BYTES = 32 << 20
 _NONE = -1
+_IDS = T.ArrayType(T.IntegerType())
 
 
 def _byte_of_symbol() -> dict[str, int]:
@@ -214,7 +215,7 @@ class Vocabulary:
 
 
 def _encode_partition(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, output: str
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
     """Replace the last column, the text, by its ids."""
     while True:
@@ -235,7 +236,7 @@ def _encode_partition(
         encoded = vocabulary.encode_chunks(number_of)
         for others, chunks in block:
             columns = [*others.columns, _concatenated(encoded, chunks)]
-            yield pa.record_batch(columns, [*others.schema.names, output])
+            yield pa.record_batch(columns, [*others.schema.names, "ids"])
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "ids") -> DataFrame:
@@ -247,12 +248,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "ids") -> Data
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    others = docs.drop("text", output).schema
-    quoted = ("`" + name.replace("`", "``") + "`" for name in others.names)
-    return docs.select(*quoted, "text").mapInArrow(
-        lambda batches: _encode_partition(batches, shared.value, output),
-        T.StructType([*others, T.StructField(output, T.ArrayType(T.IntegerType()))]),
-    )
+    # mapInArrow cannot take names with dots, so the other columns travel under numbers.
+    others = docs.drop("text", output).columns
+    quoted = ("`" + name.replace("`", "``") + "`" for name in others)
+    numbered = docs.select(*quoted, "text").toDF(*map(str, range(len(others))), "text")
+    schema = T.StructType([*numbered.schema[:-1], T.StructField("ids", _IDS)])
+    encoded = numbered.mapInArrow(lambda batches: _encode_partition(batches, shared.value), schema)
+    return encoded.toDF(*others, output)
 
 
 def decode(
