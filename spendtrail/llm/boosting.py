@@ -66,15 +66,15 @@ def _grow(
         feature, limit = divmod(int(gain.sum(axis=0).argmax()), FEATURE_LEVELS)
         splits.append((feature, limit))
         leaf = 2 * leaf + (features[:, feature] > limit)
-    steps = -np.bincount(leaf, gradient, 1 << depth) / (np.bincount(leaf, curvature, 1 << depth) + 1)
-    return Tree(tuple(splits), tuple((rate * steps).round(4).tolist()))
+    slope, weight = (np.bincount(leaf, of_case, 1 << depth) for of_case in (gradient, curvature))
+    return Tree(tuple(splits), tuple((-rate * slope / (weight + 1)).round(4).tolist()))
 
 
 def _platt_scaling(margin: np.ndarray, held_out: Counts) -> tuple[float, float]:
     """The slope and intercept that turn margins into probabilities, by damped Newton steps."""
-    n_right, n_wrong = held_out.positives.sum(), held_out.negatives.sum()
-    targets = held_out.positives * (n_right + 1) / (n_right + 2) + held_out.negatives / (n_wrong + 2)
-    cases = held_out.positives + held_out.negatives
+    _, right, wrong = held_out
+    targets = right * (right.sum() + 1) / (right.sum() + 2) + wrong / (wrong.sum() + 2)
+    cases = right + wrong
     design = np.column_stack([margin, np.ones_like(margin)])
     line = np.zeros(2)
     for _ in range(50):
@@ -94,7 +94,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, training: Counts, held_out: Counts, n_trees: int = 40, depth: int = 6, rate: float = 0.4
+        cls,
+        training: Counts,
+        held_out: Counts,
+        n_trees: int = 40,
+        depth: int = 6,
+        rate: float = 0.4,
     ) -> "BoostedTrees":
         """Boost on ``training``, then calibrate on ``held_out``."""
         cases = training.positives + training.negatives

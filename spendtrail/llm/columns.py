@@ -1,4 +1,4 @@
-"""Column expressions on texts, addresses and arrays, all about linear in the size of their input."""
+"""Column expressions on texts, addresses and arrays, each about linear in its input."""
 
 from collections.abc import Callable
 from string import ascii_lowercase, ascii_uppercase

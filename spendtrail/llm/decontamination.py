@@ -79,7 +79,7 @@ def contamination(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows in whose text no window of the benchmark occurs, with their own columns unchanged."""
+    """The rows in whose text no window of the benchmark occurs, with their columns unchanged."""
     matches = benchmark_matches(PositionalIndex.build(docs), benchmark, window_words)
     tainted = lookup_table(matches.select(*DOCUMENT).distinct())
     same = docs["doc_id"].eqNullSafe(tainted["doc_id"]) & (version_of(docs) == tainted["version"])

@@ -149,9 +149,8 @@ def _markup_likelihoods(votes: dict[str, np.ndarray], languages: tuple, strength
     """``(claim, P(claim | language))`` for each language and for no claim, which is empty."""
     pages = sum(votes.values(), np.zeros(len(languages)))
     falsely = (1 - _DECLARES_TRULY - _DECLARES_NOTHING) / max(len(languages) - 1, 1)
-    expected = {"": _DECLARES_NOTHING} | {
-        claim: np.where(np.array(languages) == claim, _DECLARES_TRULY, falsely) for claim in languages
-    }
+    rates = np.where(np.eye(len(languages)), _DECLARES_TRULY, falsely)
+    expected = {"": _DECLARES_NOTHING} | dict(zip(languages, rates))
     return [
         (claim, ((votes.get(claim, 0) + strength * rate) / (pages + strength)).tolist())
         for claim, rate in expected.items()
@@ -180,9 +179,9 @@ def identify_languages(
 ) -> DataFrame:
     """The likeliest ``language`` of each row of ``(page_id, url, html)``, and its ``confidence``.
 
-    ``text_language`` and ``declared`` show what the text and the markup say alone. Trigrams overlap,
-    so the text's log-likelihood is multiplied by ``text_weight``. Each level of the address lends
-    the next the weight of ``strength`` pages. Only one narrow row per page is shuffled.
+    ``text_language`` and ``declared`` show what the text and the markup say alone. Trigrams
+    overlap, so the text's log-likelihood is multiplied by ``text_weight``. Each level of the
+    address lends the next the weight of ``strength`` pages. One narrow row per page is shuffled.
 
     Evidence that is null, empty or of an unknown language is left out, down to the crawl's overall
     shares. Every row gives one and has a vote, repeated or not. A tie goes to the language that
@@ -196,7 +195,8 @@ def identify_languages(
         sums = (F.sum(F.col(column)[number]) for number in range(len(languages)))
         return F.array(*(F.coalesce(one, F.lit(0.0)) for one in sums))
 
-    by_claim = {own: np.array(n) for own, n in evidence.groupBy("claim").agg(total("vote")).collect()}
+    claimed = evidence.groupBy("claim").agg(total("vote"))
+    by_claim = {own: np.array(votes) for own, votes in claimed.collect()}
     likelihoods = _markup_likelihoods(by_claim, languages, strength)
     markup = small_frame(pages.sparkSession, "claim string, markup array<double>", likelihoods)
     prior = _address_prior(sum(by_claim.values(), np.ones(len(languages))), languages, strength)

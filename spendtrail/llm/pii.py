@@ -67,8 +67,9 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(ordered, up_to_mark), rest)
 
     def unless_clean(ordered: Column) -> Column:
-        known = F.struct(F.encode(text, "UTF-32").alias("wide"), _reach_before(ordered).alias("reach"))
-        return F.when(F.size(ordered) > 0, let(known, lambda k: rebuilt(ordered, k))).otherwise(text)
+        wide, reach = F.encode(text, "UTF-32").alias("wide"), _reach_before(ordered).alias("reach")
+        marked = let(F.struct(wide, reach), lambda known: rebuilt(ordered, known))
+        return F.when(F.size(ordered) > 0, marked).otherwise(text)
 
     return let(spans, unless_clean)
 
@@ -116,12 +117,12 @@ def _counts(rows: list[Row]) -> Counts:
     return Counts(*(np.array([row[name] for row in rows]) for name in Counts._fields))
 
 
-def _best_threshold(chances: np.ndarray, held_out: Counts, kind: str, recall_weight: float) -> float:
+def _best_threshold(chances: np.ndarray, held_out: Counts, kind: str, beta: float) -> float:
     """The middle one of the thresholds with the best F-score on the held-out cases of a kind."""
     of_kind = held_out.features[:, 0] == KINDS.index(kind) + 1
     selected = of_kind & (chances >= _THRESHOLDS[:, None])
     found, mistaken = selected @ held_out.positives, selected @ held_out.negatives
-    scores = found / np.maximum(recall_weight**2 * (of_kind @ held_out.positives) + found + mistaken, 1)
+    scores = found / np.maximum(beta**2 * (of_kind @ held_out.positives) + found + mistaken, 1)
     return float(np.median(_THRESHOLDS[scores == scores.max()]))
 
 

@@ -30,7 +30,9 @@ _LABEL = "[A-Za-z0-9-]"
 
 # The plain written forms. Their matches are personal data if they pass `is_valid`.
 STRICT = (
-    Generator("email", "address", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}++(?:\.{_LABEL}++)++"),
+    Generator(
+        "email", "address", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_LABEL}++(?:\.{_LABEL}++)++"
+    ),
     Generator("ip", "digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"),
     Generator("card", "digit", r"[0-9](?:[ -]?[0-9]){13,}+"),
     Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]"),

@@ -116,20 +116,24 @@ def _filled(template: Column) -> Column:
     return let(F.array_join(F.transform(F.split(template, ""), fill), ""), with_check_digit)
 
 
-def synthetic_examples(spark: SparkSession, n_examples: int = 12_000) -> DataFrame:
-    """Short texts with one value each, as ``(text, spans)``. They are the same on every run."""
+def synthetic_examples(spark: SparkSession, n_examples: int = 12_000, first: int = 0) -> DataFrame:
+    """Short texts with one value each, as ``(text, spans)``. Each depends only on its number."""
     recipes = F.lit([list(recipe) for recipe in _RECIPES])
     recipe = recipes[_draw(len(_RECIPES), F.lit("recipe"))]
-    drawn = spark.range(n_examples).select(
+    drawn = spark.range(first, first + n_examples).select(
         recipe[0].alias("kind"),
         F.concat(_filled(F.lit("W W ")), _one_of(recipe[1], F.lit("lead"))).alias("lead"),
         _filled(_one_of(recipe[2], F.lit("format"))).alias("value"),
         _filled(_one_of(_TAILS, F.lit("tail"))).alias("tail"),
     )
-    start, end = F.length("lead"), F.length("lead") + F.length("value")
-    own = F.struct("kind", start.alias("start"), end.alias("end"))
+
+    def span(kind: Column, start: Column, end: Column) -> Column:
+        return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
+
+    end = F.length("lead") + F.length("value")
+    own = span(F.col("kind"), F.length("lead"), end)
     address = F.length(F.regexp_extract("tail", r"^ \d+\.[\d.]+", 0))
-    in_tail = F.struct(F.lit("ip").alias("kind"), (end + 1).alias("start"), (end + address).alias("end"))
+    in_tail = span(F.lit("ip"), end + 1, end + address)
     spans = F.array(F.when(F.col("kind") != "", own), F.when(address > 0, in_tail))
     return drawn.select(
         F.concat("lead", "value", "tail").alias("text"), F.array_compact(spans).alias("spans")

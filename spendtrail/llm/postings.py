@@ -44,8 +44,8 @@ class PositionalIndex:
         An index kept in a folder serves later benchmarks too: read it as Parquet and pass it in.
         """
         keyed = docs.select("doc_id", version_of(docs).alias("version"), "text")
-        words = keyed.select(*DOCUMENT, F.posexplode_outer(raw_words("text")).alias("position", "w"))
-        postings = words.select(ascii_lower(F.col("w")).alias("term"), *DOCUMENT, "position")
+        words = keyed.select("*", F.posexplode_outer(raw_words("text")).alias("position", "word"))
+        postings = words.select(ascii_lower(F.col("word")).alias("term"), *DOCUMENT, "position")
         if folder is None:
             return cls(materialize(postings, options=_PARQUET_OPTIONS))
         postings.write.options(**_PARQUET_OPTIONS).parquet(folder)

@@ -51,7 +51,7 @@ class Ftrl:
         return -np.sign(pull) * np.maximum(np.abs(pull) - self.l1, 0) / stiffness
 
     def follow(self, examples: list[Example]) -> tuple[np.ndarray, np.ndarray]:
-        """Run the online updates; return each weight's linear term and root of squared gradients."""
+        """Run the online updates; return each weight's linear term and gradient norm."""
         pull, root_squares = np.zeros((2, self.intercept + 1))
         for places, values, label in examples * self.epochs:
             before = root_squares[places]
@@ -82,7 +82,7 @@ def _shapes(words: pa.Array) -> np.ndarray:
 
 
 def hashed_ngrams(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The four buckets of each word of a batch, and the offsets at which each text's words start."""
+    """The four buckets of each word of a batch, and the offset of each text's first word."""
     stripped = pa.array((text.strip() or None for text in as_strings(texts)), pa.large_string())
     words = pc.utf8_split_whitespace(stripped)
     offsets = words.offsets.to_numpy()

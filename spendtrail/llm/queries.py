@@ -117,7 +117,7 @@ def page_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def encoded_and_decoded(docs: DataFrame) -> DataFrame:
-    """``ids`` in place of ``text``, their number, and the digest of the text that they decode to."""
+    """``ids`` in place of ``text``, their number, and the digest of what they decode to."""
     vocabulary = bpe.Vocabulary(tokenizer_file(VOCABULARY_FILE))
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, output="decoded_sha256")
     return decoded.withColumns(

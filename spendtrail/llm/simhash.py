@@ -1,4 +1,4 @@
-"""Near-duplicate documents by SimHash. Texts are read once; only 64-bit fingerprints are shuffled."""
+"""Near-duplicate documents by SimHash. The search shuffles only 64-bit fingerprints."""
 
 from itertools import islice, repeat
 

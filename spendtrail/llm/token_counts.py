@@ -95,7 +95,8 @@ class SegmentTree:
     def over(cls, leaves: list[Leaf]) -> "SegmentTree":
         """The tree above these leaves, which are filled up to a power of two with empty ones."""
         width = 1 << max(len(leaves) - 1, 0).bit_length()
-        chars, tokens = map(list, zip(*[Leaf()] * width, *leaves, *[Leaf()] * (width - len(leaves))))
+        nodes = [Leaf()] * width + leaves + [Leaf()] * (width - len(leaves))
+        chars, tokens = map(list, zip(*nodes))
         for node in range(width - 1, 0, -1):
             chars[node] = chars[2 * node] + chars[2 * node + 1]
             tokens[node] = tokens[2 * node] + tokens[2 * node + 1]

@@ -36,11 +36,11 @@ UNWANTED_WORDS = tuple(
 COMMON_WORDS = tuple(
     """
     about alphabet alphabets art article bank best better big blog book books business buy car cheap
-    city club code com data docs download downloads edu essex example farm food forum free game games
-    garden get good gov group health help home hot info leads library life live local mail market
-    media mobile music my net new news now online open org page photo play reads roads school science
-    search shop site sport store sussex tech the top track travel university video web wiki win world
-    www your
+    city club code com data docs download downloads edu essex example farm food forum free game
+    games garden get good gov group health help home hot info leads library life live local mail
+    market media mobile music my net new news now online open org page photo play reads roads school
+    science search shop site sport store sussex tech the top track travel university video web wiki
+    win world www your
     """.split()
 )
 
@@ -60,13 +60,13 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class WordModel:
-    """Log-probabilities of words. An unknown word costs ``unknown`` and then each of its letters."""
+    """Log-probabilities of words. An unknown word costs ``unknown`` and each of its letters."""
 
     log_chances: Mapping[str, float]
     unknown: float = math.log(1e-3)
 
     def segment(self, name: str) -> list[str]:
-        """The likeliest split of a run of letters into words; on a tie, with the longer last word."""
+        """The likeliest split of a run of letters into words. A tie goes to the longer last."""
         best, cuts = [0.0], [0]
         for end in range(1, len(name) + 1):
             starts = range(max(end - _MAX_WORD_LETTERS, 0), end)
@@ -114,7 +114,8 @@ def _tokens(spark: SparkSession, words: WordModel) -> Column:
         segment = lru_cache(maxsize=None)(shared.value.segment)
 
         def words_of(part: str, mark: str) -> list[str]:
-            return [mark + word for name in _LETTERS.findall(part.lower()) for word in segment(name)]
+            names = _LETTERS.findall(part.lower())
+            return [mark + word for name in names for word in segment(name)]
 
         pairs = zip(as_strings(hosts), as_strings(paths))
         listed = [words_of(host, "") + words_of(path, _PATH_MARK) for host, path in pairs]
@@ -201,7 +202,7 @@ def train_url_classifier(
         )
         hosts = seen.select("host", "is_blocked").distinct().agg(*by_class).first()
         totals = seen.agg(*by_class).first()
-        commonest = seen.groupBy("token").agg(*by_class).orderBy(F.expr("-blocked - allowed"), "token")
+        commonest = seen.groupBy("token").agg(*by_class).sort(F.expr("-blocked - allowed"), "token")
         counts = {token: own for token, *own in commonest.limit(max_tokens).collect()}
 
     for word in unwanted:

@@ -55,7 +55,9 @@ def _page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, ":page:(.*)>$", 1).try_cast("long")
 
 
-def page_records(pages: DataFrame, archived_at: datetime, min_revisit_bytes: int = 100) -> DataFrame:
+def page_records(
+    pages: DataFrame, archived_at: datetime, min_revisit_bytes: int = 100
+) -> DataFrame:
     """One record for each row of ``(page_id, url, html)``, with the html in UTF-8 as its payload.
 
     Of equal payloads of at least ``min_revisit_bytes``, that with the least id is a response and
@@ -78,6 +80,7 @@ def page_records(pages: DataFrame, archived_at: datetime, min_revisit_bytes: int
     is_revisit = F.col("page_id") > F.col("original_id")
     length = F.col("n_bytes").cast("string")
     profile = F.when(is_revisit, _IDENTICAL_PAYLOAD)
+    further = F.create_map(F.lit("WARC-Profile"), profile, F.lit("Payload-Length"), length)
     return digested.join(lookup_table(repeated, _MAX_BROADCAST_DIGESTS), "digest", "left").select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id").alias("record_id"),
@@ -86,7 +89,7 @@ def page_records(pages: DataFrame, archived_at: datetime, min_revisit_bytes: int
         F.when(is_revisit, _record_id("original_id")).alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        F.create_map(F.lit("WARC-Profile"), profile, F.lit("Payload-Length"), length).alias("headers"),
+        further.alias("headers"),
         F.concat(F.lit(_HTTP_HEAD), length).alias("http_head"),
         F.when(is_revisit, None).otherwise(F.col("payload")).alias("payload"),
     )
@@ -107,9 +110,10 @@ def page_inventory(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_warc(spark, folder, [*own, "payload"], "record_type = 'response'").select(
         *own, F.length("payload").cast("long").alias("n"), F.sha2("payload", 256).alias("digest")
     )
+    stated = ["bigint(headers['payload-length'])", "substring_index(payload_digest, ':', -1)"]
     revisits = read_warc(
         spark, folder, [*own, "payload_digest", "headers"], "record_type = 'revisit'"
-    ).selectExpr(*own, "bigint(headers['payload-length'])", "substring_index(payload_digest, ':', -1)")
+    ).selectExpr(*own, *stated)
     return responses.union(revisits).select(
         _page_id("record_id").alias("page_id"),
         F.col("n").alias("payload_bytes"),
