@@ -27,7 +27,10 @@ FENCE_FACTOR = Decimal("1.5")
 
 
 def split_orders(
-    orders: DataFrame, approval_limit: Number = 50_000, min_orders: int = 3, window_days: int = 7
+    orders: DataFrame,
+    approval_limit: Number = Thresholds.approval_limit,
+    min_orders: int = 3,
+    window_days: int = 7,
 ) -> DataFrame:
     """Vendor days that end a run of orders, each under the approval limit, that together reach it.
 

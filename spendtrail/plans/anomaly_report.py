@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from spendtrail.operators.anomalies import CHECKS, HIGH, Check, consolidate, counts_by_risk
 from spendtrail.operators.rollup import FACT_SCHEMA
 from spendtrail.primitives.frames import concurrently
+from spendtrail.session import entry_point
 from spendtrail.settings import Thresholds
 from spendtrail.sources.layers import Layer
 from spendtrail.storage import materialize, scratch_scope
@@ -16,15 +17,26 @@ from spendtrail.storage import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 
+def stored_fact(spark: SparkSession, analytics_dir: str) -> DataFrame:
+    """The rollup fact of an analytics layer, which must be there."""
+    tables = Layer(spark, analytics_dir).read_all({"rollup_fact": FACT_SCHEMA})
+    if not tables:
+        raise FileNotFoundError(f"{analytics_dir} has no rollup_fact; run the ETL job first")
+    return tables["rollup_fact"]
+
+
 def _surviving_findings(fact: DataFrame, limits: Thresholds, checks: Sequence[Check]) -> DataFrame:
     """Run each check to its end on its own, so that one which fails takes no other with it."""
 
     def attempt(check: Check) -> DataFrame | None:
         try:
-            return materialize(check(fact, limits))
+            counts = Observation()
+            findings = materialize(check(fact, limits).observe(counts, *counts_by_risk()))
         except Exception:
             log.exception("The check %s failed and is left out of the report", check.__name__)
             return None
+        log.info("%s: %d found, %d HIGH, %d MEDIUM", check.__name__, *counts.get.values())
+        return findings
 
     outcomes = concurrently(fact.sparkSession, attempt, checks)
     findings = [rows for rows in outcomes if rows is not None]
@@ -33,6 +45,7 @@ def _surviving_findings(fact: DataFrame, limits: Thresholds, checks: Sequence[Ch
     return consolidate(findings)
 
 
+@entry_point
 def run_anomaly_report(
     spark: SparkSession,
     analytics_dir: str,
@@ -44,12 +57,10 @@ def run_anomaly_report(
 
     The report is replaced even when nothing is found, so an old one is never taken for today's.
     """
-    tables = Layer(spark, analytics_dir).read_all({"rollup_fact": FACT_SCHEMA})
-    if not tables:
-        raise FileNotFoundError(f"{analytics_dir} has no rollup_fact; run the ETL job first")
+    fact = stored_fact(spark, analytics_dir)
     reports, counts = Layer(spark, reports_dir, "csv"), Observation()
     with scratch_scope(spark):
-        findings = _surviving_findings(tables["rollup_fact"], limits, checks)
+        findings = _surviving_findings(fact, limits, checks)
         # Files are numbered in the order of a union's parts, which ranks two levels without a sort.
         is_high = F.col("risk_level").eqNullSafe(HIGH)
         ranked = findings.where(is_high).union(findings.where(~is_high))

@@ -1,8 +1,5 @@
 """Jobs that take data out of the staging tables: the flat extracts, and a scoped copy."""
 
-from dataclasses import dataclass
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,11 +10,14 @@ from spendtrail.operators.documents import INVOICE_KEY, ITEM_KEY
 from spendtrail.operators.flattening import flat_extracts
 from spendtrail.primitives.frames import stack
 from spendtrail.primitives.keyed import having_keys
+from spendtrail.session import entry_point
+from spendtrail.settings import Scope
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.schemas import STAGING_TABLES
 from spendtrail.sources.tables import Tables
 
 
+@entry_point
 def run_extraction(spark: SparkSession, tables: Tables, raw_dir: str) -> DataFrame:
     """Write the four CSV extracts that the main job loads, and return their control totals.
 
@@ -42,17 +42,6 @@ def run_extraction(spark: SparkSession, tables: Tables, raw_dir: str) -> DataFra
     return stack(map(totals, written))
 
 
-@dataclass(frozen=True)
-class Scope:
-    """The items of one plant, company and purchasing organisation, from some months back on."""
-
-    company: str
-    purchasing_org: str
-    plant: str
-    as_of: date
-    months: int = 12
-
-
 def _referred_to(rows: DataFrame, key: list[str], *referrers: DataFrame) -> DataFrame:
     return having_keys(rows, stack(table.select(*key) for table in referrers).dropna(), key)
 

@@ -13,6 +13,7 @@ from spendtrail.operators.anomalies import anomaly_counts
 from spendtrail.plans.anomaly_report import run_anomaly_report
 from spendtrail.plans.dashboard import run_dashboard
 from spendtrail.plans.etl import run_etl
+from spendtrail.session import entry_point
 from spendtrail.settings import Settings
 
 log = logging.getLogger(__name__)
@@ -42,10 +43,11 @@ def _run_log(spark: SparkSession, logs_dir: str) -> Iterator[None]:
         storage.write_text(spark, path, lines.getvalue())
 
 
+@entry_point
 def run_nightly(spark: SparkSession, settings_file: str, resume: bool = False) -> DataFrame:
     """Run the three jobs and return the stored findings, counted by risk."""
     settings = Settings.from_toml(storage.read_text(spark, settings_file))
-    folders = settings.folders
+    folders = settings.folders.including("raw", "cleansed", "analytics", "reports", "logs")
     with _run_log(spark, folders.logs):
         log.info("Starting the nightly run with %s", settings_file)
         summary = run_etl(

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.operators.cleansing import RULES
 from spendtrail.operators.quality import rejected_rows
 from spendtrail.primitives.frames import stack
+from spendtrail.session import entry_point
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.tables import Tables
 
 
+@entry_point
 def run_quarantine(
     spark: SparkSession, raw_extracts: Tables, quarantine_dir: str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.operators import reports
 from spendtrail.operators.quality import control_totals
 from spendtrail.primitives.frames import concurrently
+from spendtrail.session import entry_point
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.tables import Tables
 from spendtrail.storage import scratch_scope
@@ -24,6 +25,7 @@ _CONTROL_COLUMNS = {
 }
 
 
+@entry_point
 def run_report_pack(
     spark: SparkSession, tables: Tables, as_of: date, reports_dir: str
 ) -> DataFrame:

@@ -4,79 +4,116 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.operators import anomalies, controls, near_duplicates
 from spendtrail.queries.inputs import cleansed, fact_with, whole_fact
+from spendtrail.session import entry_point
+from spendtrail.settings import Thresholds
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
 from spendtrail.sources.tables import staging_tables
 from spendtrail.storage import materialize
 
 
-def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def duplicate_invoices(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Order lines invoiced by the same vendor for the same amount within 30 days."""
-    return anomalies.duplicate_invoices(fact_with(spark, data_dir, INVOICES))
+    return anomalies.duplicate_invoices(fact_with(spark, data_dir, INVOICES), limits)
 
 
-def price_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def price_deviations(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Order lines whose invoiced amount is more than 5% off their value."""
-    return anomalies.price_deviations(fact_with(spark, data_dir, INVOICES))
+    return anomalies.price_deviations(fact_with(spark, data_dir, INVOICES), limits)
 
 
-def quantity_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def quantity_mismatches(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Order lines whose received quantity is more than 10% off the ordered one."""
-    return anomalies.quantity_mismatches(fact_with(spark, data_dir, RECEIPTS))
+    return anomalies.quantity_mismatches(fact_with(spark, data_dir, RECEIPTS), limits)
 
 
+@entry_point
 def maverick_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines bought without a requisition."""
     return anomalies.maverick_orders(fact_with(spark, data_dir, REQUISITIONS))
 
 
-def vendor_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def vendor_concentration(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Vendors with more than 40% of all spend."""
-    return anomalies.vendor_concentration(fact_with(spark, data_dir))
+    return anomalies.vendor_concentration(fact_with(spark, data_dir), limits)
 
 
+@entry_point
 def invoice_before_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines invoiced before any goods were received."""
     return anomalies.invoice_before_receipt(fact_with(spark, data_dir, RECEIPTS, INVOICES))
 
 
-def zscore_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def zscore_outliers(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Order lines whose value is over three standard deviations from the mean."""
-    return anomalies.zscore_outliers(fact_with(spark, data_dir))
+    return anomalies.zscore_outliers(fact_with(spark, data_dir), limits)
 
 
-def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def anomaly_counts(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """The findings of the seven checks, counted by risk."""
     fact = materialize(whole_fact(spark, data_dir).drop("txz01"))
-    return anomalies.anomaly_counts(anomalies.all_findings(fact))
+    return anomalies.anomaly_counts(anomalies.all_findings(fact, limits))
 
 
-def split_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def split_orders(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Runs of small orders to one vendor that together reach the approval limit."""
-    return controls.split_orders(cleansed(spark, data_dir, ORDERS))
+    return controls.split_orders(cleansed(spark, data_dir, ORDERS), limits.approval_limit)
 
 
+@entry_point
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines whose value lies far outside the exact quartiles."""
     return controls.iqr_outliers(fact_with(spark, data_dir))
 
 
-def duplicate_invoice_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def duplicate_invoice_documents(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Invoices that may have been entered twice under different numbers."""
-    return controls.duplicate_invoice_documents(staging_tables(spark, data_dir))
+    tables = staging_tables(spark, data_dir)
+    return controls.duplicate_invoice_documents(tables, limits.duplicate_window_days)
 
 
+@entry_point
 def near_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked pairs of invoices that are probably one bill despite small differences."""
     return near_duplicates.near_duplicate_invoices(staging_tables(spark, data_dir))
 
 
-def purchase_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def purchase_price_changes(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Items whose unit price moved over 5% since the last purchase from that vendor."""
-    return controls.purchase_price_changes(staging_tables(spark, data_dir))
+    return controls.purchase_price_changes(staging_tables(spark, data_dir), limits.price_tolerance)
 
 
-def vendor_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def vendor_risk_profile(
+    spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
+) -> DataFrame:
     """Vendors ranked for review by their findings, with spend, delivery and master status."""
     fact = materialize(whole_fact(spark, data_dir).drop("txz01"))
     vendors = staging_tables(spark, data_dir)["lfa1"]
-    return controls.vendor_risk_profile(fact, anomalies.all_findings(fact), vendors)
+    return controls.vendor_risk_profile(fact, anomalies.all_findings(fact, limits), vendors)

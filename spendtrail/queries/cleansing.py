@@ -6,38 +6,45 @@ from spendtrail.operators import cleansing, quality
 from spendtrail.plans.etl import store_cleansed
 from spendtrail.plans.quarantine import run_quarantine
 from spendtrail.queries.inputs import cleansed, typed_extract, typed_extracts
+from spendtrail.session import entry_point
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
 from spendtrail.sources.tables import raw_extracts, staging_tables
 from spendtrail.storage import work_folder
 
 
+@entry_point
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleansed order lines, each value reconciled with quantity times price."""
     return cleansing.clean_orders(typed_extract(spark, data_dir, ORDERS))
 
 
+@entry_point
 def clean_requisitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per requisition item."""
     return cleansing.clean_requisitions(typed_extract(spark, data_dir, REQUISITIONS))
 
 
+@entry_point
 def clean_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per goods document line with a positive quantity."""
     return cleansing.clean_receipts(typed_extract(spark, data_dir, RECEIPTS))
 
 
+@entry_point
 def clean_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per invoice number and vendor with a positive quantity."""
     return cleansing.clean_invoices(typed_extract(spark, data_dir, INVOICES))
 
 
+@entry_point
 def flag_repeated_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invoice row, marked if it repeats an earlier number of the same vendor."""
     flagged = cleansing.flag_repeated_invoices(typed_extract(spark, data_dir, INVOICES))
     return flagged.select("row_no", "belnr", "lifnr", "ebeln", "bldat", "dmbtr", "is_duplicate")
 
 
+@entry_point
 def reconcile_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleansed order line's stated value beside its quantity times price."""
     return cleansed(spark, data_dir, ORDERS).select(
@@ -45,29 +52,34 @@ def reconcile_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@entry_point
 def clean_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all four extracts cleansed, as CSV, and account for every dropped row."""
     layer = Layer(spark, output_dir or work_folder(spark, "cleansed"), "csv")
     return store_cleansed(typed_extracts(spark, data_dir), layer)
 
 
+@entry_point
 def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the rows that cleansing drops or cannot fully read, and list the reasons."""
     folder = output_dir or work_folder(spark, "quarantine")
     return run_quarantine(spark, raw_extracts(spark, data_dir), folder)
 
 
+@entry_point
 def profile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the extracts before cleansing."""
     return quality.profile_extracts(typed_extracts(spark, data_dir))
 
 
+@entry_point
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null keys, repeated keys and over-long text in the extracts and the staging tables."""
     tables = {**typed_extracts(spark, data_dir), **staging_tables(spark, data_dir)}
     return quality.audit_keys(tables)
 
 
+@entry_point
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys in the staging tables that lack their parent."""
     return quality.audit_references(staging_tables(spark, data_dir))

@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.models import forecast, material_groups, outliers, risk, segments
 from spendtrail.operators import sketches
 from spendtrail.queries.inputs import CLOSING_DATE, TRAINING_CUTOFF, cleansed, fact_with, whole_fact
+from spendtrail.session import entry_point
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS
 from spendtrail.sources.tables import staging_tables
 
 
+@entry_point
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles and outlier fences of order values, per material group and overall."""
     return sketches.approx_iqr_fences(cleansed(spark, data_dir, ORDERS))
 
 
+@entry_point
 def approx_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct orders, materials and vendors per material group and month."""
     return sketches.approx_category_counts(staging_tables(spark, data_dir))
 
 
+@entry_point
 def approx_cycle_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and tail of cycle times and delivery delay per buyer group."""
     return sketches.approx_cycle_percentiles(whole_fact(spark, data_dir))
 
 
+@entry_point
 def late_delivery_risk(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -33,6 +38,7 @@ def late_delivery_risk(
     return risk.late_delivery_risk(staging_tables(spark, data_dir), cutoff)
 
 
+@entry_point
 def invoice_block_risk(
     spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -40,21 +46,25 @@ def invoice_block_risk(
     return risk.invoice_block_risk(staging_tables(spark, data_dir), cutoff)
 
 
+@entry_point
 def fill_material_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted material group for each free-text or ungrouped item."""
     return material_groups.fill_material_group(staging_tables(spark, data_dir)["ekpo"])
 
 
+@entry_point
 def vendor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors in four segments of similar volume, delivery and invoice behaviour."""
     return segments.vendor_segments(fact_with(spark, data_dir, RECEIPTS, INVOICES))
 
 
+@entry_point
 def spend_forecast(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """The spend trend of each plant and material group, three months ahead."""
     return forecast.spend_forecast(staging_tables(spark, data_dir), as_of)
 
 
+@entry_point
 def joint_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines that depart from the usual joint pattern of value and timing."""
     return outliers.joint_outliers(whole_fact(spark, data_dir))

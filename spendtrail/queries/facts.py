@@ -6,16 +6,19 @@ from spendtrail.operators import document_fact as staging_fact
 from spendtrail.operators import documents, matching
 from spendtrail.operators.rollup import FACT_KEY
 from spendtrail.queries.inputs import cleansed, fact_with, whole_fact
+from spendtrail.session import entry_point
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS
 from spendtrail.sources.tables import staging_tables
 
 
+@entry_point
 def with_requisitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order's first requisition date and the days it took to order."""
     fact = fact_with(spark, data_dir, REQUISITIONS)
     return fact.select(*FACT_KEY, "bedat", "pr_date", "pr_to_po_days")
 
 
+@entry_point
 def with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order's receipt totals, delivery delay and coverage."""
     totals = ["gr_date", "gr_qty", "gr_amount"]
@@ -24,6 +27,7 @@ def with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select(*FACT_KEY, "menge", "eindt", *totals, *measures)
 
 
+@entry_point
 def with_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its order's invoice totals, price match and block flag."""
     totals = ["inv_date", "inv_amount", "inv_count", "blocked_count"]
@@ -32,32 +36,38 @@ def with_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.select(*FACT_KEY, "netwr", *totals, *measures)
 
 
+@entry_point
 def with_lifecycle_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with how far its order has come, and the flags that decide it."""
     fact = fact_with(spark, data_dir, RECEIPTS, INVOICES)
     return fact.select(*FACT_KEY, "gr_posted", "inv_posted", "has_blocked_inv", "lifecycle_status")
 
 
+@entry_point
 def rollup_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central fact from the extracts: one row per cleansed order line."""
     return whole_fact(spark, data_dir)
 
 
+@entry_point
 def first_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest goods receipt line of each order."""
     return documents.first_receipt(staging_tables(spark, data_dir))
 
 
+@entry_point
 def first_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest invoice header of each order."""
     return documents.first_invoice(staging_tables(spark, data_dir))
 
 
+@entry_point
 def document_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The central fact from the staging tables: one row per order item and requisition."""
     return staging_fact.document_fact(staging_tables(spark, data_dir))
 
 
+@entry_point
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order by order, where the extracts and the staging tables disagree."""
     orders = cleansed(spark, data_dir, ORDERS)

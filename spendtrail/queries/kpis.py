@@ -5,62 +5,74 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.operators import document_kpis, kpis, matching
 from spendtrail.operators.document_fact import weighted_items
 from spendtrail.queries.inputs import fact_with, whole_fact
+from spendtrail.session import entry_point
 from spendtrail.sources.schemas import INVOICES, RECEIPTS
 from spendtrail.sources.tables import staging_tables
 
 
+@entry_point
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, delivery and invoice performance per vendor, from the rollup fact."""
     return kpis.vendor_scorecard(whole_fact(spark, data_dir))
 
 
+@entry_point
 def spend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and order lines per material group."""
     return kpis.spend_by_group(fact_with(spark, data_dir))
 
 
+@entry_point
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven headline figures."""
     return kpis.headline_kpis(whole_fact(spark, data_dir))
 
 
+@entry_point
 def grade_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time, match and block rates graded against their targets."""
     return kpis.grade_kpis(kpis.headline_kpis(fact_with(spark, data_dir, RECEIPTS, INVOICES)))
 
 
+@entry_point
 def top_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six material groups with most spend, in millions."""
     return kpis.top_groups(spend_by_group(spark, data_dir))
 
 
+@entry_point
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines per lifecycle status."""
     return kpis.status_mix(fact_with(spark, data_dir, RECEIPTS, INVOICES))
 
 
+@entry_point
 def vendor_delivery_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors by on-time rate, graded good, warning or bad."""
     return kpis.vendor_delivery_bands(kpis.vendor_scorecard(fact_with(spark, data_dir, RECEIPTS)))
 
 
+@entry_point
 def pipeline_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, spend, progress rates and the largest vendor, in one row."""
     spend_only = kpis.vendor_scorecard(fact_with(spark, data_dir))
     return kpis.pipeline_summary(whole_fact(spark, data_dir), spend_only)
 
 
+@entry_point
 def cycle_time_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vendor, how often ordering and invoicing met their time targets."""
     return kpis.cycle_time_targets(whole_fact(spark, data_dir))
 
 
+@entry_point
 def vendor_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendor performance over the document fact."""
     tables = staging_tables(spark, data_dir)
     return document_kpis.vendor_kpis(weighted_items(tables, material_types=False))
 
 
+@entry_point
 def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs per order month over the document fact."""
     tables = staging_tables(spark, data_dir)
@@ -68,12 +80,14 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_kpis.monthly_kpis(items)
 
 
+@entry_point
 def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and breadth of supply per material group and type over the document fact."""
     items = weighted_items(staging_tables(spark, data_dir), vendor_names=False, documents=False)
     return document_kpis.category_spend(items)
 
 
+@entry_point
 def first_pass_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched and blocked invoices per company and month."""
     return matching.first_pass_match_rate(staging_tables(spark, data_dir))

@@ -1,6 +1,7 @@
 """Spark sessions with the settings that the jobs are written for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+}
+STREAM_DEFAULTS = SQL_DEFAULTS | {
     # Streams remember every document key, which is more than an executor's heap should hold.
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -25,6 +28,16 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAUL
     return spark
 
 
+def entry_point(job: Callable) -> Callable:
+    """Mark a job or query, whose first argument is a session, as one that applies the defaults."""
+
+    @wraps(job)
+    def with_defaults(spark: SparkSession, *args: object, **kwargs: object) -> object:
+        return job(apply_defaults(spark), *args, **kwargs)
+
+    return with_defaults
+
+
 def build_session(
     app_name: str = "spendtrail", master: str | None = None, config: dict[str, str] | None = None
 ) -> SparkSession:
@@ -41,4 +54,4 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    return apply_defaults(builder.getOrCreate())
+    return apply_defaults(builder.getOrCreate(), STREAM_DEFAULTS)

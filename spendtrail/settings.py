@@ -1,7 +1,9 @@
-"""Folders, KPI targets and anomaly thresholds, with their defaults and their TOML form."""
+"""What the jobs can be told, with its defaults and its form as one TOML file."""
 
 import tomllib
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field, fields, replace
+from datetime import date
 from decimal import Decimal
 
 Number = int | float | Decimal
@@ -9,15 +11,42 @@ Number = int | float | Decimal
 
 @dataclass(frozen=True)
 class Folders:
-    """Where the nightly jobs read and write, and the file format of the stored layers."""
+    """Where the jobs read and write, and the file format of the stored layers."""
 
-    raw: str
-    cleansed: str
-    analytics: str
-    reports: str
-    logs: str
+    raw: str | None = None
+    cleansed: str | None = None
+    analytics: str | None = None
+    reports: str | None = None
+    logs: str | None = None
+    tables: str | None = None
+    warehouse: str | None = None
     layer_format: str = "parquet"
 
+    def including(self, *needed: str) -> "Folders":
+        """These folders, or an error unless all that a job needs are given."""
+        if missing := [name for name in needed if not getattr(self, name)]:
+            raise ValueError(f"Invalid settings: no folder for {', '.join(missing)}")
+        return self
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The catalog schema of the staging tables, and the date of their load and their reports."""
+
+    schema: str = "procurement_staging"
+    as_of: date = field(default_factory=date.today)
+
+
+@dataclass(frozen=True)
+class Scope:
+    """The items of one plant, company and purchasing organisation, from some months back on."""
+
+    company: str
+    purchasing_org: str
+    plant: str
+    as_of: date
+    months: int = 12
+
 
 @dataclass(frozen=True)
 class Targets:
@@ -44,24 +73,42 @@ class Thresholds:
     duplicate_window_days: int = 30
     concentration_pct: Number = 40
     z_score: Number = 3
+    approval_limit: Number = 50_000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything that the nightly run needs to know."""
+    """One file for all jobs. ``database`` holds the arguments of ``sources.jdbc.Database``."""
 
     folders: Folders
-    targets: Targets = Targets()
-    thresholds: Thresholds = Thresholds()
+    targets: Targets
+    thresholds: Thresholds
+    profiles: Mapping[str, Thresholds]
+    warehouse: Warehouse
+    scope: Scope | None
+    database: Mapping[str, object] = field(repr=False)
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":
-        """Parse a settings file. A misspelt name is an error, never a silent default."""
+        """Parse a settings file. A misspelt name is an error, never a silent default.
+
+        A profile states only where it differs from the thresholds, and the scope has the date of
+        the warehouse unless it names its own.
+        """
         given = tomllib.loads(text, parse_float=Decimal)
-        sections = {section.name: section.type for section in fields(cls)}
-        if unknown := sorted(given.keys() - sections.keys()):
-            raise ValueError(f"Unknown settings sections: {', '.join(unknown)}")
+        parts = {section.name: given.pop(section.name, {}) for section in fields(cls)}
+        if given:
+            raise ValueError(f"Unknown settings sections: {', '.join(sorted(given))}")
         try:
-            return cls(**{name: kind(**given.get(name, {})) for name, kind in sections.items()})
+            limits, warehouse = Thresholds(**parts["thresholds"]), Warehouse(**parts["warehouse"])
+            return cls(
+                Folders(**parts["folders"]),
+                Targets(**parts["targets"]),
+                limits,
+                {name: replace(limits, **own) for name, own in parts["profiles"].items()},
+                warehouse,
+                Scope(**{"as_of": warehouse.as_of} | parts["scope"]) if parts["scope"] else None,
+                parts["database"],
+            )
         except TypeError as error:
             raise ValueError(f"Invalid settings: {error}") from error

@@ -10,6 +10,7 @@ _AMOUNT = T.DecimalType(13, 2)
 # A code has the same type and width in every table that uses it.
 FIELDS: dict[str, tuple[T.DataType, str]] = {
     "afnam": (T.VarcharType(12), "requester"),
+    "amount": (_AMOUNT, "amount paid, or come back if negative"),
     "badat": (T.DateType(), "requisition date"),
     "banfn": (T.VarcharType(10), "requisition number"),
     "bedat": (T.DateType(), "order date"),
@@ -64,6 +65,8 @@ FIELDS: dict[str, tuple[T.DataType, str]] = {
     "netwr": (_AMOUNT, "item value"),
     "on_time": (T.BooleanType(), "whether the source ticked the receipt as on time"),
     "ort01": (T.VarcharType(25), "town"),
+    "paid_on": (T.DateType(), "payment date"),
+    "payment_no": (T.LongType(), "payment number"),
     "peinh": (T.DecimalType(9, 3), "price unit"),
     "price_variance_pct": (T.DecimalType(7, 2), "price variance as noted by the source"),
     "rbstat": (T.VarcharType(1), "invoice status"),
@@ -115,6 +118,12 @@ class Layout:
         """The schema of a typed extract: when each row arrived, then the columns."""
         return T.StructType([struct_field(name) for name in [*ARRIVAL_COLUMNS, *self.columns]])
 
+    @property
+    def declaration(self) -> str:
+        """The columns as a catalog declares them, with their widths and meanings."""
+        fields = ((name, *FIELDS[name]) for name in self.columns)
+        return ", ".join(f"{n} {kind.simpleString()} COMMENT '{text}'" for n, kind, text in fields)
+
     @property
     def widths(self) -> dict[str, int]:
         """The declared width of each text column, in code points."""
@@ -193,6 +202,16 @@ STAGING_TABLES = _by_name(
 # Goods document headers can be loaded, audited and transferred, but no report needs them.
 GOODS_DOCUMENTS = _layout("mkpf", key="mblnr mjahr", columns="mblnr mjahr bldat budat usnam")
 
+# Tables that only some jobs read, in the form in which they are delivered.
+FURTHER_TABLES = _by_name(
+    Layout("mkpf", ["row_no"], ["row_no", *GOODS_DOCUMENTS.columns]),
+    _layout(
+        "payments",
+        key="payment_no",
+        columns="payment_no belnr gjahr bukrs lifnr paid_on amount waers",
+    ),
+)
+
 ORDERS = _layout(
     "order_extract",
     key="ebeln matnr",

@@ -5,8 +5,13 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from spendtrail.session import apply_defaults
-from spendtrail.sources.schemas import ARRIVAL_COLUMNS, EXTRACTS, STAGING_TABLES, struct_field
+from spendtrail.sources.schemas import (
+    ARRIVAL_COLUMNS,
+    EXTRACTS,
+    FURTHER_TABLES,
+    STAGING_TABLES,
+    struct_field,
+)
 
 # Tables by name. Operators that read several staging tables take this, and a plain dict will do.
 Tables = Mapping[str, DataFrame]
@@ -16,7 +21,7 @@ class ParquetFolder(Tables):
     """Opens each table with its declared schema, and only when it is asked for."""
 
     def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, T.StructType]):
-        self._spark = apply_defaults(spark)
+        self._spark = spark
         self._folder = folder
         self._schemas = schemas
 
@@ -34,10 +39,15 @@ class ParquetFolder(Tables):
         return len(self._schemas)
 
 
-def staging_tables(spark: SparkSession, folder: str) -> Tables:
-    """The eight normalised tables of a folder."""
-    schemas = {name: layout.schema for name, layout in STAGING_TABLES.items()}
-    return ParquetFolder(spark, folder, schemas)
+def staging_tables(spark: SparkSession, folder: str, *further: str) -> Tables:
+    """The eight normalised tables of a folder, and those of ``FURTHER_TABLES`` that are named."""
+    layouts = STAGING_TABLES | {name: FURTHER_TABLES[name] for name in further}
+    return ParquetFolder(spark, folder, {name: layout.schema for name, layout in layouts.items()})
+
+
+def goods_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """The goods document headers of a folder as they were copied, each with its ``row_no``."""
+    return staging_tables(spark, folder, "mkpf")["mkpf"]
 
 
 def raw_extracts(spark: SparkSession, folder: str) -> Tables:

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spendtrail.sources.schemas import EXTRACTS, STAGING_TABLES, Layout
+from spendtrail.sources.schemas import EXTRACTS, FURTHER_TABLES, STAGING_TABLES, Layout
 
 AWKWARD_TEXTS = [
     ' padded, "quoted" ',
@@ -73,10 +73,11 @@ _CHOICES = {
     "ort01": ["Eastby", "EASTBY ", "Westby", ""],
     "telf1": ["+999 1-2", "(999)12", "-", "", "٩٩", "999 3", "999 4", "999 5", "999 6", "999 7"],
     "txz01": ["steel bolt", "copper wire", *AWKWARD_TEXTS],
+    "usnam": ["clerk", "📦" * 12, "x" * 13],
     "menge": "1 1 1 1 1 2 1.1 0.9 1.25 10 0.001 0 -1".split(),
     "netpr": "100 100 100 100 105 95 105.01 0.01 0 -5".split(),
     **dict.fromkeys(["loekz", "elikz", "repos", "webre", "sperr", "loevm"], _FLAGS),
-    **dict.fromkeys(["netwr", "dmbtr"], _AMOUNTS),
+    **dict.fromkeys(["netwr", "dmbtr", "amount"], _AMOUNTS),
 }
 
 
@@ -91,6 +92,8 @@ def _value(field: T.StructField, dice: random.Random) -> object:
         return datetime(2024, 3, 31, 2, 30, 59, dice.randrange(10**6))
     if isinstance(kind, T.ShortType):
         return dice.choice([2025] * 5 + [2024])
+    if isinstance(kind, T.LongType):
+        return dice.randrange(-(2**61), 2**61)
     if isinstance(kind, T.BooleanType):
         return dice.random() < 0.3
     return dice.choice(choices or ["A", "A", "B", "B", "C", ""])
@@ -130,10 +133,10 @@ def _staging_table(layout: Layout, n_rows: int, dice: random.Random) -> pa.Table
 
 
 def write_odd_tables(folder: Path, n_rows: int = 400, seed: int = 1) -> str:
-    """Write all twelve tables as Parquet. Keys are filled and unique; nothing else holds."""
+    """Write all tables as Parquet. Keys are filled and unique; nothing else holds."""
     dice = random.Random(seed)
     for name, layout in EXTRACTS.items():
         pq.write_table(_extract(layout, n_rows, dice), folder / f"{name}.parquet")
-    for name, layout in STAGING_TABLES.items():
+    for name, layout in (STAGING_TABLES | FURTHER_TABLES).items():
         pq.write_table(_staging_table(layout, n_rows, dice), folder / f"{name}.parquet")
     return str(folder)

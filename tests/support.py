@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from spendtrail.primitives.frames import as_struct, small_frame
 from spendtrail.sources.csv_files import write_csv
-from spendtrail.sources.schemas import EXTRACTS, STAGING_TABLES
+from spendtrail.sources.schemas import EXTRACTS, FURTHER_TABLES, STAGING_TABLES
 
 # Settings under which a few thousand rows are planned as very many would be.
 AS_ON_A_CLUSTER = {
@@ -28,6 +28,8 @@ AS_ON_A_CLUSTER = {
 
 def data_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -51,11 +53,17 @@ def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[dict])
     return small_frame(spark, struct, map(record, rows))
 
 
+def rows_of(columns: str, *rows: Sequence, **shared: object) -> list[dict]:
+    """Dicts from the values of some columns, which are named with spaces between."""
+    return [shared | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def staging(spark: SparkSession, **rows: Iterable[dict]) -> dict[str, DataFrame]:
-    """All eight staging tables; those not named are empty."""
+    """All eight staging tables, of which those not named are empty, and any further ones named."""
     return {
         name: frame(spark, layout.schema, rows.get(name, ()))
-        for name, layout in STAGING_TABLES.items()
+        for name, layout in (STAGING_TABLES | FURTHER_TABLES).items()
+        if name in STAGING_TABLES or name in rows
     }
 
 
@@ -68,7 +76,7 @@ def values(rows: DataFrame, *columns: str) -> list:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in the folder."""
     connection = duckdb.connect()
-    for name in EXTRACTS | STAGING_TABLES:
+    for name in EXTRACTS | STAGING_TABLES | FURTHER_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         files = f"{path}/*.parquet" if os.path.isdir(path) else path
         connection.read_parquet(files).create_view(name)

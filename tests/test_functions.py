@@ -79,4 +79,4 @@ def test_the_example_settings_show_the_defaults():
 @pytest.mark.parametrize("text", ["", FOLDERS + "[limits]", FOLDERS + "[thresholds]\nzscore = 2"])
 def test_missing_folders_and_misspelt_settings_are_refused(text):
     with pytest.raises(ValueError):
-        Settings.from_toml(text)
+        Settings.from_toml(text).folders.including("raw")
