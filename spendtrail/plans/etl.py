@@ -9,7 +9,8 @@ from spendtrail.operators.cleansing import RULES, cleanse_and_count
 from spendtrail.operators.quality import control_totals
 from spendtrail.operators.rollup import FACT_SCHEMA, rollup_fact
 from spendtrail.primitives.frames import concurrently, small_frame
-from spendtrail.sources.extracts import delivery_id, read_extracts
+from spendtrail.session import entry_point
+from spendtrail.sources.extracts import Delivery
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.schemas import ORDERS
 from spendtrail.sources.tables import Tables
@@ -82,10 +83,10 @@ def load_layers(raw_dir: str, cleansed: Layer, analytics: Layer, resume: bool =
 
     With ``resume``, a layer that was finished for these very files is not built again.
     """
-    extracts = read_extracts(cleansed.spark, raw_dir)
+    delivery = Delivery(cleansed.spark, raw_dir)
+    extracts, source = delivery.extracts(), delivery.digest()
     if ORDERS.name not in extracts:
         raise FileNotFoundError(f"{raw_dir} has no {ORDERS.name}, so no fact can be built")
-    source = delivery_id(cleansed.spark, raw_dir)
 
     def is_due(layer: Layer) -> bool:
         finished = resume and layer.is_built_from(source)
@@ -106,6 +107,7 @@ def load_layers(raw_dir: str, cleansed: Layer, analytics: Layer, resume: bool =
         store_analytics(fact, analytics, source)
 
 
+@entry_point
 def run_etl(
     spark: SparkSession,
     raw_dir: str,

@@ -6,16 +6,30 @@ tables should be delivered as many files.
 
 import csv
 from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
+from itertools import pairwise
+from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendtrail import storage
 from spendtrail.functions.parsing import formatted_sql, parsed_sql
+from spendtrail.primitives.frames import small_frame
+
+
+class Header(NamedTuple):
+    """A file's lower-cased column names, and whether its lines end in CRLF."""
+
+    names: tuple[str, ...]
+    is_crlf: bool = False
+
 
-Header = tuple[str, ...]
 FilesByHeader = dict[Header, list[storage.FileInfo]]
 
 _WRITE_OPTIONS = {
@@ -25,8 +39,18 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Without enforceSchema, a file whose header is not the expected one fails and is not misread.
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_READ_OPTIONS = {
+    "escape": '"',
+    "multiLine": True,
+    # Left at its default, this is NUL, which would then vanish in front of a quote.
+    "charToEscapeQuoteEscaping": '"',
+    # A stray quote fails the read, as a wrong number of fields does: rows may have been merged.
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+_BATCH_OPTIONS = _READ_OPTIONS | {"header": True, "mode": "FAILFAST"}
+# Spark turns a CRLF inside quotes into LF if it knows that lines end so. It is therefore told that
+# they end in LF, and the CR is taken off the last field. Blank lines then start with CR.
+_CRLF_OPTIONS = {"lineSep": "\n", "comment": "\r"}
 # By default a stream skips a file whose time stamp is a week older than that of the newest one.
 _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d", "recursiveFileLookup": True}
 _HEADER_READERS = 32
@@ -39,66 +63,93 @@ def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
 
 
 def _header(spark: SparkSession, file: storage.FileInfo) -> Header:
-    names = next(csv.reader([storage.first_line(spark, file.path)]))
-    return tuple(name.lower() for name in names)
+    line = storage.first_line(spark, file.path)
+    return Header(tuple(name.lower() for name in next(csv.reader([line]))), line.endswith("\r\n"))
 
 
-def files_by_header(spark: SparkSession, path: str) -> FilesByHeader:
-    """Group the CSV files at a path by their header. Only the first line of each is read."""
-    files = sorted(storage.data_files(spark, path))
+def files_by_header(spark: SparkSession, files: Iterable[storage.FileInfo]) -> FilesByHeader:
+    """Group CSV files by their header. Only the first line of each is read."""
+    files = sorted(files)
     groups = defaultdict(list)
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         for file, header in zip(files, pool.map(partial(_header, spark), files)):
-            if header:
+            if header.names:
                 groups[header].append(file)
     return dict(groups)
 
 
-def _text_schema(header: Header) -> T.StructType:
-    return T.StructType([T.StructField(name, T.StringType()) for name in header])
+def _text_schema(names: Iterable[str]) -> T.StructType:
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def _positions(count: int) -> list[str]:
+    return [f"field_{place}" for place in range(count)]
 
 
-def _bound(header: Header, columns: list[str]) -> list[str]:
-    return [f"`{name}`" if name in header else f"string(NULL) AS `{name}`" for name in columns]
+def _scan(spark: SparkSession, header: Header, paths: list[str], columns: list[str]) -> DataFrame:
+    fields = _positions(len(header.names))
+    reader = spark.read.options(**_BATCH_OPTIONS, **(_CRLF_OPTIONS if header.is_crlf else {}))
+    rows = reader.schema(_text_schema(fields)).csv(paths).select("*", "_metadata.file_path")
+    last = F.regexp_replace(fields[-1], r"\r\z", "") if header.is_crlf else F.col(fields[-1])
+    # A quote left open in the last field swallows the later rows and keeps the count of fields.
+    holds_a_row = last.rlike(rf"\n(?:[^,\n]*+,){{{max(len(fields) - 1, 1)}}}")
+    complaint = F.format_string("A quote in the last column of %s is not closed", "file_path")
+    checked = F.when(holds_a_row, F.raise_error(complaint)).otherwise(F.col("file_path"))
+    rows = rows.where(checked.isNotNull()).withColumn(fields[-1], F.nullif(last, F.lit("")))
+    field_of = dict(zip(reversed(header.names), reversed(fields)))
+    bound = (f"{field_of.get(name, 'string(NULL)')} AS `{name}`" for name in columns)
+    return rows.selectExpr(*bound, "file_path")
 
 
 def read_fields(spark: SparkSession, files: FilesByHeader, columns: list[str]) -> DataFrame:
     """The named columns as text, and ``file_path``, of files grouped by ``files_by_header``.
 
     Spark binds CSV columns by position, so each distinct header gets a scan of its own. A column
-    that a file lacks is null in its rows.
+    that a file lacks is null in its rows, and of one that it has twice the first counts.
     """
     scans = [
-        spark.read.options(**_READ_OPTIONS)
-        .schema(_text_schema(header))
-        .csv([storage.as_pattern(file.path) for file in alike])
-        .selectExpr(*_bound(header, columns), "_metadata.file_path")
+        _scan(spark, header, [storage.as_pattern(file.path) for file in alike], columns)
         for header, alike in files.items()
     ]
     if not scans:
-        return spark.range(0).selectExpr(*_bound((), [*columns, "file_path"]))
+        return small_frame(spark, _text_schema([*columns, "file_path"]))
     return reduce(DataFrame.union, scans)
 
 
 def stream_fields(
     spark: SparkSession, folder: str, columns: list[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """The named columns as text, from the CSV files that arrive in a folder.
+    """The named columns as text, from the CSV files that arrive in a folder, bound by name.
 
-    All files must have the same header, which is exactly ``columns`` if none is there yet.
+    A stream's schema is fixed before its files are known. So fields are read by position, header
+    rows included, and each task binds them by the first row of each of its files. A file that lacks
+    a column, or has it beyond twice the width known at the start, stops the stream.
     """
     storage.make_folder(spark, folder)
     sample = next(storage.data_files(spark, folder), None)
-    header = _header(spark, sample) if sample else tuple(columns)
-    if missing := [name for name in columns if name not in header]:
-        raise ValueError(f"The files in {folder} lack the columns {', '.join(missing)}")
-    reader = spark.readStream.options(**_STREAM_OPTIONS).schema(_text_schema(header))
+    width = 2 * max(len(columns), len(_header(spark, sample).names) if sample else 0)
+
+    def bind(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, places = None, []
+        for batch in batches:
+            ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+            for start, end in pairwise([0, *ends]):
+                *names, own_path = batch.slice(start, 1).to_pylist()[0].values()
+                if own_path != path:
+                    path, start, names = own_path, start + 1, [(n or "").lower() for n in names]
+                    if missing := [name for name in columns if name not in names]:
+                        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+                    places = [names.index(name) for name in columns]
+                yield batch[start:end].select(places).rename_columns(columns)
+
+    reader = spark.readStream.options(**_STREAM_OPTIONS).schema(_text_schema(_positions(width)))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.csv(storage.as_pattern(folder)).selectExpr(*_bound(header, columns))
+    rows = reader.csv(storage.as_pattern(folder)).select("*", "_metadata.file_path")
+    return rows.mapInArrow(bind, _text_schema(columns))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a typed table, binding columns by name. Unreadable values become null."""
-    text = read_fields(spark, files_by_header(spark, path), schema.names)
+    text = read_fields(spark, files_by_header(spark, storage.data_files(spark, path)), schema.names)
     return text.selectExpr(*(f"{parsed_sql(field)} AS `{field.name}`" for field in schema))

@@ -37,24 +37,6 @@ def typed(raw: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def find_extracts(spark: SparkSession, raw_dir: str) -> dict[str, str]:
-    """The path of each extract that was delivered, as a folder of CSV files or as one file."""
-    found = {}
-    for name in EXTRACTS:
-        for candidate in (name, f"{name}.csv", _SOURCE_FILE_NAMES[name]):
-            if storage.exists(spark, f"{raw_dir}/{candidate}"):
-                found[name] = f"{raw_dir}/{candidate}"
-                break
-    return found
-
-
-def delivery_id(spark: SparkSession, raw_dir: str) -> str:
-    """A digest of the delivered files' names, sizes and times, which changes when they do."""
-    paths = find_extracts(spark, raw_dir).values()
-    listing = [(path, sorted(storage.data_files(spark, path))) for path in paths]
-    return hashlib.sha256(repr(listing).encode()).hexdigest()
-
-
 def _with_stated_arrival(text: DataFrame, layout: Layout) -> DataFrame:
     missing = f"raise_error('A row of {layout.name} has no readable row_no')"
     return text.selectExpr(
@@ -87,53 +69,83 @@ def _with_file_arrival(text: DataFrame, layout: Layout, files: list[storage.File
     return _with_stated_arrival(numbered, layout)
 
 
-def read_raw_extract(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read one extract. Columns bind by header name, in any case and order, file by file.
+class Delivery:
+    """The extracts in a folder, whose files are listed once.
 
-    Cleansing keeps the first row of each key, so the order of arrival is data. It is taken from a
-    ``row_no`` column if the files have one, and otherwise from the order of files and lines.
+    An extract is a folder of CSV files, or one file, named after it or after its source tables. If
+    it comes under several of these names, all of them are read.
     """
-    files = csv_files.files_by_header(spark, path)
-    for header, alike in files.items():
-        if missing := ", ".join(name for name in layout.columns if name not in header):
-            log.warning("%s lacks columns, which read as null: %s", alike[0].path, missing)
-    text = csv_files.read_fields(spark, files, [*ARRIVAL_COLUMNS, *layout.columns])
-    if any("row_no" in header for header in files):
-        return _with_stated_arrival(text, layout)
-    return _with_file_arrival(text, layout, [file for alike in files.values() for file in alike])
-
 
-def require_row_numbers(spark: SparkSession, raw_dir: str) -> None:
-    """Refuse a delivery without ``row_no``. File order cannot rank rows of different deliveries."""
-    for path in find_extracts(spark, raw_dir).values():
-        for header, alike in csv_files.files_by_header(spark, path).items():
-            if "row_no" not in header:
-                raise ValueError(f"{alike[0].path} needs row_no to be loaded incrementally")
+    def __init__(self, spark: SparkSession, raw_dir: str):
+        self._spark = spark
+        self._raw_dir = raw_dir
+        self._files: dict[str, csv_files.FilesByHeader] = {}
+        for name in EXTRACTS:
+            candidates = (f"{raw_dir}/{n}" for n in (name, f"{name}.csv", _SOURCE_FILE_NAMES[name]))
+            if paths := [path for path in candidates if storage.exists(spark, path)]:
+                files = (file for path in paths for file in storage.data_files(spark, path))
+                self._files[name] = csv_files.files_by_header(spark, files)
+
+    def digest(self) -> str:
+        """A digest of the delivered files' names, sizes and times, which changes when they do."""
+        return hashlib.sha256(repr(self._files).encode()).hexdigest()
+
+    def numbered(self) -> "Delivery":
+        """Refuse files without ``row_no``, since file order cannot rank different deliveries."""
+        for files in self._files.values():
+            for header, alike in files.items():
+                if "row_no" not in header.names:
+                    raise ValueError(f"{alike[0].path} needs row_no to be loaded incrementally")
+        return self
+
+    def raw_extracts(self) -> dict[str, DataFrame]:
+        """All raw extracts. A missing one is skipped with a warning."""
+        if not self._files:
+            raise FileNotFoundError(f"{self._raw_dir} has none of {', '.join(EXTRACTS)}")
+        for name in EXTRACTS:
+            if name not in self._files:
+                log.warning("Extract %s is missing from %s and is skipped", name, self._raw_dir)
+        return {name: self._raw(EXTRACTS[name]) for name in self._files}
+
+    def extracts(self) -> dict[str, DataFrame]:
+        """All extracts as typed tables."""
+        return {name: typed(rows, EXTRACTS[name]) for name, rows in self.raw_extracts().items()}
+
+    def extract(self, layout: Layout) -> DataFrame:
+        """One extract as a typed table. It must be there."""
+        if layout.name not in self._files:
+            raise FileNotFoundError(f"{self._raw_dir} has no {layout.name}")
+        return typed(self._raw(layout), layout)
+
+    def _raw(self, layout: Layout) -> DataFrame:
+        """Columns bind by header name, in any case and order, file by file.
+
+        Cleansing keeps the first row of each key, so the order of arrival is data. It is taken from
+        a ``row_no`` column if the files have one, and otherwise from the order of files and lines.
+        """
+        files = self._files[layout.name]
+        for header, alike in files.items():
+            if missing := ", ".join(name for name in layout.columns if name not in header.names):
+                log.warning("%s lacks columns, which read as null: %s", alike[0].path, missing)
+        text = csv_files.read_fields(self._spark, files, [*ARRIVAL_COLUMNS, *layout.columns])
+        if any("row_no" in header.names for header in files):
+            return _with_stated_arrival(text, layout)
+        return _with_file_arrival(text, layout, [one for alike in files.values() for one in alike])
 
 
 def read_raw_extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """Read the raw extracts of a delivery folder. A missing one is skipped with a warning."""
-    paths = find_extracts(spark, raw_dir)
-    if not paths:
-        raise FileNotFoundError(f"{raw_dir} has none of {', '.join(EXTRACTS)}")
-    for name in EXTRACTS:
-        if name not in paths:
-            log.warning("Extract %s is missing from %s and is skipped", name, raw_dir)
-    return {name: read_raw_extract(spark, path, EXTRACTS[name]) for name, path in paths.items()}
+    """Read the raw extracts of a delivery folder."""
+    return Delivery(spark, raw_dir).raw_extracts()
 
 
 def read_extracts(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """Read the extracts of a delivery folder as typed tables."""
-    raw = read_raw_extracts(spark, raw_dir)
-    return {name: typed(rows, EXTRACTS[name]) for name, rows in raw.items()}
+    return Delivery(spark, raw_dir).extracts()
 
 
 def read_extract(spark: SparkSession, raw_dir: str, layout: Layout) -> DataFrame:
-    """Read one extract of a delivery folder as a typed table. It must be there."""
-    path = find_extracts(spark, raw_dir).get(layout.name)
-    if path is None:
-        raise FileNotFoundError(f"{raw_dir} has no {layout.name}")
-    return typed(read_raw_extract(spark, path, layout), layout)
+    """Read one extract of a delivery folder as a typed table."""
+    return Delivery(spark, raw_dir).extract(layout)
 
 
 def stream_extract(

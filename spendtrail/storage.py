@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from contextvars import ContextVar
@@ -11,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_LINE_STEP = 4096
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -33,6 +35,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -70,15 +78,19 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_line(spark: SparkSession, path: str, max_bytes: int = 4096) -> str:
-    """The first non-blank line of a UTF-8 file, which may be compressed."""
+def first_line(spark: SparkSession, path: str) -> str:
+    """The whole first non-blank line of a UTF-8 file, which may be compressed, with its ending."""
     file_system, location = _locate(spark, path)
     codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     codec = None if path.endswith(".csv") else codecs(file_system.getConf()).getCodec(location)
-    raw = file_system.open(location)
+    raw, start = file_system.open(location), b""
     with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        start = bytes(stream.readNBytes(max_bytes))
-    return next(iter(start.strip().splitlines()), b"").decode("utf-8-sig", errors="replace")
+        # One byte past the line break tells whether a carriage return stands alone.
+        while not re.search(rb"[\r\n].", start, re.DOTALL):
+            if not (more := bytes(stream.readNBytes(_LINE_STEP + len(start)))):
+                break
+            start = (start + more).removeprefix(BOM_UTF8).lstrip(b"\r\n")
+    return next(iter(start.splitlines(keepends=True)), b"").decode(errors="replace")
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
