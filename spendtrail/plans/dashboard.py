@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendtrail.operators import kpis
 from spendtrail.plans.etl import ANALYTICS_SCHEMAS, read_analytics
 from spendtrail.primitives.frames import stack, with_schema
+from spendtrail.session import entry_point
 from spendtrail.settings import Targets
 from spendtrail.sources.layers import Layer
 
@@ -45,13 +46,14 @@ def _vendor_panel(scorecard: DataFrame, targets: Targets) -> DataFrame:
     )
 
 
+@entry_point
 def run_dashboard(
     spark: SparkSession, analytics_dir: str, reports_dir: str, targets: Targets = Targets()
 ) -> DataFrame:
     """Write ``dashboard_figures`` as CSV, one row per figure, and return it as stored.
 
     Beside it go ``headline_kpis``, ``kpi_grades`` and ``cycle_time_targets``. Whatever depends on
-    an absent table is left out.
+    an absent table is left out, and emptied if an earlier run wrote it.
     """
     tables = read_analytics(Layer(spark, analytics_dir))
     if not tables:
@@ -66,6 +68,8 @@ def run_dashboard(
         outputs["kpi_grades"] = kpis.grade_kpis(headline, targets)
         outputs["cycle_time_targets"] = kpis.cycle_time_targets(tables["rollup_fact"], targets)
         panels += [_kpi_panel(headline), _status_panels(tables["rollup_fact"])]
+    else:
+        reports.retire(["headline_kpis", "kpi_grades", "cycle_time_targets"])
     if "spend_by_group" in tables:
         panels.append(_group_panel(tables["spend_by_group"]))
     if "vendor_scorecard" in tables:

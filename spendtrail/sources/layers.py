@@ -1,15 +1,14 @@
 """A folder of named tables that one job writes and others read."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from spendtrail import storage
-from spendtrail.primitives.frames import as_struct, concurrently
-from spendtrail.session import apply_defaults
+from spendtrail.primitives.frames import as_struct, concurrently, small_frame
 from spendtrail.sources import csv_files
 
 FORMATS = ("parquet", "csv")
@@ -24,13 +23,13 @@ class Layer:
 
     Writing a table replaces it, but only if it was a layer that wrote it before. A job that
     rebuilds the whole layer records its progress in a manifest. Readers then refuse a half-written
-    layer, and overlook tables left from earlier runs.
+    layer. Tables that the rebuild no longer writes are emptied, so nobody finds stale rows there.
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "parquet"):
         if file_format not in FORMATS:
             raise ValueError(f"The file format must be one of {FORMATS}, not {file_format!r}")
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = folder
         self.file_format = file_format
         self._manifest_path = self.path("_manifest.json")
@@ -50,7 +49,7 @@ class Layer:
     def read(self, name: str, schema: T.StructType | str) -> DataFrame:
         """Read one table, in whichever format it was written. Unreadable CSV values become null."""
         path = self.path(name)
-        if any(storage.matching_paths(self.spark, path, "*.parquet")):
+        if self._is_parquet(name):
             return self.spark.read.schema(schema).parquet(storage.as_pattern(path))
         return csv_files.read_csv(self.spark, path, as_struct(schema))
 
@@ -78,10 +77,21 @@ class Layer:
     @contextmanager
     def rebuilding(self, tables: Sequence[str], source: str | None = None) -> Iterator[None]:
         """Mark the layer as incomplete until the block, which writes its tables, has succeeded."""
-        self._record(complete=False)
+        earlier = set((self._manifest() or {}).get("tables", ()))
+        self._record(complete=False, tables=sorted(earlier.union(tables)))
         yield
+        self.retire(earlier.difference(tables))
         self._record(complete=True, tables=list(tables), source=source, format=self.file_format)
 
+    def retire(self, names: Iterable[str]) -> None:
+        """Replace those of the named tables that the layer once wrote by tables without rows."""
+        for name in names:
+            path = self.path(name)
+            if self._is_own(name) and any(storage.matching_paths(self.spark, path, "part-*")):
+                stored_as = "parquet" if self._is_parquet(name) else "csv"
+                stored = self.spark.read.load(storage.as_pattern(path), stored_as, header=True)
+                self.write(name, small_frame(self.spark, stored.schema))
+
     def is_built_from(self, source: str) -> bool:
         """Whether the layer is complete, in this format, and was built from the named input."""
         wanted = {"complete": True, "source": source, "format": self.file_format}
@@ -90,11 +100,16 @@ class Layer:
 
     def _claim(self, name: str) -> None:
         """Mark a table as the layer's own, so that a mistyped folder never costs anyone's data."""
-        marker = self.path(f"_own/{name}")
-        if not storage.exists(self.spark, marker):
+        if not self._is_own(name):
             if storage.exists(self.spark, self.path(name)):
                 raise FileExistsError(f"{self.path(name)} is no output of these jobs, and is kept")
-            storage.make_folder(self.spark, marker)
+            storage.make_folder(self.spark, self.path(f"_own/{name}"))
+
+    def _is_own(self, name: str) -> bool:
+        return storage.exists(self.spark, self.path(f"_own/{name}"))
+
+    def _is_parquet(self, name: str) -> bool:
+        return any(storage.matching_paths(self.spark, self.path(name), "*.parquet"))
 
     def _record(self, **manifest: object) -> None:
         storage.write_text(self.spark, self._manifest_path, json.dumps(manifest))
