@@ -1,96 +1,143 @@
-"""Invoices that are probably one bill, although their amounts, dates or vendor numbers differ."""
+"""Bills that are probably one, although their amounts, dates or vendor numbers differ.
 
+Two bills are a pair under either of two rules:
+
+- **Same item.** They bill the same order item, at most 2% and 30 days apart.
+- **Same firm.** They come from one firm, under any of its vendor numbers, at most 3 days apart,
+  and differ by no more than rounding explains: 1.00, and 0.5%.
+
+Percentages are of the smaller amount. Under each rule, the bills that agree in item or firm, date
+and amount are first folded into the earliest of them, which pairs with each of its repeats and
+stands for them towards all others. Every pair of representatives that meets the rule is listed.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.functions.codes import REVERSED, has_status
-from spendtrail.functions.numbers import deviates, exact, percent, ratio
+from spendtrail.functions.numbers import exact, percent, ratio
 from spendtrail.operators.documents import INVOICE_KEY
 from spendtrail.operators.master_data import vendor_families
+from spendtrail.primitives.frames import stack
 from spendtrail.primitives.keyed import skew_join
-from spendtrail.primitives.ordered import with_previous, with_running_totals
-from spendtrail.settings import Number, Thresholds
+from spendtrail.primitives.ordered import with_running_totals
+from spendtrail.settings import Number
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
 
 # What each kind of evidence adds to a pair's score at most. Together they make 1.
 _WEIGHTS = {"same_items": 0.45, "amount_closeness": 0.3, "date_closeness": 0.15, "same_firm": 0.1}
 _SHOWN = [*INVOICE_KEY, "lifnr", "bldat", "dmbtr"]
 
 
-def _described_invoices(tables: Tables) -> DataFrame:
-    """Unreversed invoices with their firm and a digest of the items and quantities they bill."""
-    contents = (
-        tables["rseg"]
-        .where("ebeln IS NOT NULL")
-        .groupBy(*INVOICE_KEY)
-        .agg(F.expr("string(sum(CAST(xxhash64(ebeln, ebelp, menge) AS decimal(19,0)))) AS items"))
-    )
-    invoices = (
-        tables["rbkp"]
-        .where(~has_status(REVERSED) & F.expr("bldat IS NOT NULL AND dmbtr <> 0"))
-        .join(contents, INVOICE_KEY, "left")
-    )
-    placed = skew_join(invoices, vendor_families(tables["lfa1"]), ["lifnr"], "left")
+@dataclass(frozen=True)
+class Closeness:
+    """How far apart two bills may be: in days, as a positive fraction, and perhaps as an amount."""
+
+    days: int
+    fraction: Number
+    amount: Number | None = None
+
+    def cell(self, bill: Column) -> tuple[Column, Column]:
+        """A period and a band of amounts, so wide that close bills are at most one step apart."""
+        period = F.floor(F.unix_date(bill["bldat"]) / max(self.days, 1))
+        if self.amount:
+            return period, F.floor(bill["dmbtr"] / exact(self.amount)).cast("long")
+        return period, F.floor(F.log(F.abs(bill["dmbtr"])) / (1.001 * math.log1p(self.fraction)))
+
+    def holds(self, one: Column, other: Column) -> Column:
+        """Whether two bills are this close, in exact arithmetic."""
+        reach = exact(self.fraction) * F.least(F.abs(one["dmbtr"]), F.abs(other["dmbtr"]))
+        reach = reach if self.amount is None else F.least(reach, exact(self.amount))
+        in_time = F.abs(F.datediff(one["bldat"], other["bldat"])) <= self.days
+        return in_time & (F.abs(one["dmbtr"] - other["dmbtr"]) <= reach)
+
+
+SAME_ITEM = Closeness(days=30, fraction=Decimal("0.02"))
+# With these limits a bill has at most 7 * 201 partners, however many bills its firm sends.
+SAME_FIRM = Closeness(days=3, fraction=Decimal("0.005"), amount=1)
+
+
+def close_pairs(piled: DataFrame, closeness: Closeness) -> DataFrame:
+    """The pairs ``(original, suspect)`` within each ``pile`` of rows ``(pile, bill)``.
+
+    A bill is a struct with ``bldat`` and a non-zero ``dmbtr``, and the lesser of two is the
+    original. Representatives only meet those of their own and the adjoining cells.
+    """
+    spot = ["pile", "bldat", "dmbtr"]
+    placed = piled.where("pile IS NOT NULL").select("pile", "bill", "bill.bldat", "bill.dmbtr")
+    firsts = materialize(placed.groupBy(*spot).agg(F.min("bill").alias("original")))
+    repeats = skew_join(placed, firsts, spot).select("original", F.col("bill").alias("suspect"))
+
+    period, band = closeness.cell(F.col("original"))
+    homes = firsts.select("pile", "original", period.alias("period"), band.alias("band"))
+    visits = homes.withColumnRenamed("original", "suspect")
+    for axis in ("period", "band"):
+        visits = visits.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    met = skew_join(homes, visits, ["pile", "period", "band"])
+    close = met.where(closeness.holds(F.col("original"), F.col("suspect")))
+    return repeats.union(close.select("original", "suspect")).where("original < suspect")
+
+
+def _with_firm(bills: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The dated bills with an amount, each with the ``family_id`` of its vendor."""
+    comparable = bills.where("bldat IS NOT NULL AND dmbtr <> 0")
+    placed = skew_join(comparable, vendor_families(vendors), ["lifnr"], "left")
     return placed.withColumn("family_id", F.coalesce("family_id", "lifnr"))
 
 
-def _neighbours(invoices: DataFrame, tolerance: Number, window_days: int) -> DataFrame:
-    """Distinct pairs ``(original, suspect)`` that are neighbours in a pile sorted by amount."""
-    period = 2 * window_days
-    piled = invoices.selectExpr(
-        "dmbtr",
-        "struct(bldat, belnr, gjahr, lifnr, dmbtr, family_id, items) AS invoice",
-        f"""stack(
-            3,
-            'items', items, 0L,
-            'firm', family_id, floor(unix_date(bldat) / {period}),
-            'firm, shifted', family_id, floor((unix_date(bldat) + {window_days}) / {period})
-        ) AS (kind, shared, period)""",
-    ).where("shared IS NOT NULL")
-    return (
-        with_previous(piled, ["shared", "kind", "period"], ["dmbtr", "invoice"], ["invoice"])
-        .where(~deviates("dmbtr", "previous_invoice.dmbtr", tolerance))
-        .selectExpr(
-            "least(invoice, previous_invoice) AS original",
-            "greatest(invoice, previous_invoice) AS suspect",
-        )
-        .distinct()
-    )
+def _differences() -> list[Column]:
+    gap = F.expr("abs(suspect.dmbtr - original.dmbtr)")
+    larger = F.expr("greatest(abs(suspect.dmbtr), abs(original.dmbtr))")
+    return [
+        F.expr("datediff(suspect.bldat, original.bldat) AS days_apart"),
+        percent(gap, larger).alias("amount_gap_pct"),
+        F.expr("(suspect.family_id = original.family_id) IS TRUE AS same_firm"),
+    ]
+
+
+def _score(same_items: str, tolerance: Number) -> Column:
+    gap = F.least(ratio("amount_gap_pct", exact(tolerance) * 100), F.lit(1))
+    evidence = {
+        "same_items": F.col(same_items).cast("int"),
+        "amount_closeness": 1 - gap,
+        "date_closeness": 1 / F.sqrt(1 + F.abs("days_apart")),
+        "same_firm": F.col("same_firm").cast("int"),
+    }
+    return sum(evidence[name] * weight for name, weight in _WEIGHTS.items())
 
 
 def near_duplicate_invoices(
-    tables: Tables,
-    tolerance: Number = Decimal("0.02"),
-    window_days: int = Thresholds.duplicate_window_days,
+    tables: Tables, same_item: Closeness = SAME_ITEM, same_firm: Closeness = SAME_FIRM
 ) -> DataFrame:
     """Pairs of unreversed invoices, ranked by how much they look like one bill, from 0 to 1.
 
-    Invoices are put on piles: those that bill the same items in the same quantities, and those of
-    one firm, under any of its vendor numbers, in overlapping periods. Each pile is sorted by
-    amount, and neighbours within ``tolerance`` are a pair. So two invoices of like amount that
-    share their items, or their firm and a span of ``window_days``, are either a pair or joined by a
-    chain of pairs with amounts still closer. A bill entered many times gives a chain, not every
-    possible pair.
+    An item only counts as the same if it is billed in the same quantity, which tells a bill from
+    that of the next part delivery. ``same_items`` says that this holds for all their lines.
     """
-    pairs = _neighbours(_described_invoices(tables), tolerance, window_days).select(
+    lines = tables["rseg"].where("ebeln IS NOT NULL")
+    digest = F.expr("sum(CAST(xxhash64(ebeln, ebelp, menge) AS decimal(19,0))) AS items")
+    invoices = materialize(
+        _with_firm(tables["rbkp"].where(~has_status(REVERSED)), tables["lfa1"])
+        .join(lines.groupBy(*INVOICE_KEY).agg(digest), INVOICE_KEY, "left")
+        .selectExpr("struct(bldat, belnr, gjahr, lifnr, dmbtr, family_id, items) AS bill")
+    )
+    billed = lines.join(invoices.select("bill.belnr", "bill.gjahr", "bill"), INVOICE_KEY)
+    found = [
+        close_pairs(billed.selectExpr("struct(ebeln, ebelp, menge) AS pile", "bill"), same_item),
+        close_pairs(invoices.selectExpr("bill.family_id AS pile", "bill"), same_firm),
+    ]
+    pairs = stack(found).distinct()
+    scored = pairs.select(
         *(F.col(f"suspect.{name}") for name in _SHOWN),
         *(F.col(f"original.{name}").alias(f"original_{name}") for name in _SHOWN),
-        F.expr("datediff(suspect.bldat, original.bldat) AS days_apart"),
-        percent(
-            F.expr("abs(suspect.dmbtr - original.dmbtr)"),
-            F.expr("greatest(abs(suspect.dmbtr), abs(original.dmbtr))"),
-        ).alias("amount_gap_pct"),
         F.expr("(suspect.items = original.items) IS TRUE AS same_items"),
-        F.expr("(suspect.family_id = original.family_id) IS TRUE AS same_firm"),
-    )
-    evidence = {
-        "same_items": F.col("same_items").cast("int"),
-        "amount_closeness": 1 - F.zeroifnull(ratio("amount_gap_pct", exact(tolerance) * 100)),
-        "date_closeness": F.pow(0.5, F.col("days_apart") / window_days),
-        "same_firm": F.col("same_firm").cast("int"),
-    }
-    scored = pairs.withColumn("score", sum(evidence[name] * w for name, w in _WEIGHTS.items()))
+        *_differences(),
+    ).withColumn("score", _score("same_items", same_item.fraction))
     best_first = [-F.col("score"), *INVOICE_KEY, "original_belnr", "original_gjahr"]
     return with_running_totals(scored, [], best_first, {"pair_rank": F.lit(1)})

@@ -1,6 +1,7 @@
 """Hand-worked cases at the limits of the anomaly checks, and alerts against brute force."""
 
 import random
+from decimal import Decimal
 from itertools import combinations
 
 import pytest
@@ -107,32 +108,55 @@ def test_a_bill_entered_again_under_another_vendor_number_ranks_first(spark):
             _invoice("reversed", "v", 1, 1000, status="R"),
             _invoice("stranger", "x", 0, 1000),
             _invoice("rent", "v", 0, 500),
-            _invoice("next rent", "v", 28, 500),
-            _invoice("old rent", "v", -200, 500),
+            _invoice("rent again", "v", 3, 500),
+            _invoice("old rent", "v", -28, 500),
         ],
         rseg=[item | {"belnr": "first"}, item | {"belnr": "again"}],
     )
     pairs = near_duplicate_invoices(tables).sort("pair_rank")
     assert values(pairs, "pair_rank", "original_belnr", "belnr", "same_items", "same_firm") == [
         (1, "first", "again", True, True),
-        (2, "rent", "next rent", False, True),
+        (2, "rent", "rent again", False, True),
     ]
 
 
-def test_every_close_pair_of_invoices_is_linked_without_listing_all_pairs(spark):
+def test_an_unrelated_amount_in_between_does_not_hide_the_best_pair(spark):
+    invoices = [
+        _invoice("A", "v", 0, 1000), _invoice("B", "v", 0, 1001), _invoice("X", "v", 2, 1000.5)
+    ]
+    pairs = near_duplicate_invoices(staging(spark, rbkp=invoices)).sort("pair_rank")
+    assert values(pairs, "original_belnr", "belnr") == [("A", "B"), ("B", "X"), ("A", "X")]
+
+
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     dice = random.Random(5)
+    amounts = [
+        Decimal(n * sign) / 4 for n in (*range(195, 210), *range(4000, 4090)) for sign in (1, -1)
+    ]
     invoices = [
-        _invoice(str(n), "v", dice.randrange(200), dice.choice([100, dice.randint(100, 900)]))
-        for n in range(400)
+        _invoice(str(n), dice.choice("vw"), dice.randrange(70) // 3 * 3, dice.choice(amounts))
+        for n in range(700)
     ]
-    found = near_duplicate_invoices(staging(spark, rbkp=invoices))
-    pairs = values(found, "original_belnr", "belnr")
-    linked = {invoice["belnr"]: {invoice["belnr"]} for invoice in invoices}
-    for a, b in pairs:
-        merged = linked[a] | linked[b]
-        linked.update(dict.fromkeys(merged, merged))
-    for a, b in combinations(invoices, 2):
-        low, high = sorted([a["dmbtr"], b["dmbtr"]])
-        if 50 * (high - low) <= low and abs(a["bldat"] - b["bldat"]).days <= 30:
-            assert b["belnr"] in linked[a["belnr"]]
-    assert len(pairs) < 2 * len(invoices)
+    item_of = {invoice["belnr"]: dice.choice(["1", "2", None]) for invoice in invoices}
+    lines = [{"belnr": number, "gjahr": 2025, "ebeln": item} for number, item in item_of.items()]
+
+    def pairs_by(pile, days, percent, most):
+        firsts = {}
+        for bill in sorted(filter(pile, invoices), key=lambda own: (own["bldat"], own["belnr"])):
+            first = firsts.setdefault((pile(bill), bill["bldat"], bill["dmbtr"]), bill["belnr"])
+            yield from [(first, bill["belnr"])] * (first != bill["belnr"])
+        for a, b in combinations(firsts, 2):
+            reach = min(min(abs(a[2]), abs(b[2])) * Decimal(percent) / 100, most)
+            if a[0] == b[0] and (b[1] - a[1]).days <= days and abs(a[2] - b[2]) <= reach:
+                yield firsts[a], firsts[b]
+
+    same_item = set(pairs_by(lambda bill: item_of[bill["belnr"]], 30, "2", 10**9))
+    same_firm = set(pairs_by(lambda bill: bill["lifnr"], 3, "0.5", 1))
+    found = near_duplicate_invoices(staging(spark, rbkp=invoices, rseg=lines))
+    assert sorted(values(found, "original_belnr", "belnr")) == sorted(same_item | same_firm)
+    assert same_item - same_firm and same_firm - same_item
+
+
+def test_a_crowded_vendor_does_not_give_all_pairs(spark):
+    invoices = [_invoice(str(n), "v", n % 5, 100 + n % 3 / 4) for n in range(3_000)]
+    assert near_duplicate_invoices(staging(spark, rbkp=invoices)).count() < 3_100
