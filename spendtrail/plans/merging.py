@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spendtrail.operators.cleansing import ORDER_RULE, Rule
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
+from spendtrail.primitives.keyed import first_per_key, null_safe_join
+from spendtrail.session import apply_defaults
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import ORDERS
 from spendtrail.storage import materialize, scratch_scope
@@ -24,23 +25,19 @@ class CleansedTable:
 
     def __init__(self, spark: SparkSession, folder: str, rule: Rule):
         self._rule = rule
-        self._journal = Journal(spark, folder, rule.schema(spark).add("outcome", "string"))
+        schema = rule.schema(spark).add("outcome", "string")
+        self._journal = Journal(apply_defaults(spark), folder, schema, ranged_by=rule.key[0])
 
     def merge(self, load_no: int, rows: DataFrame) -> None:
         """Take in typed extract rows. Numbers must rise, and one that is already in is skipped."""
-        journal, rule, merged = self._journal, self._rule, self._journal.loads()
-        if load_no in merged:
+        journal, rule = self._journal, self._rule
+        if journal.latest(before=load_no + 1) == load_no:
             log.info("Load %d is already in %s and is skipped", load_no, journal.folder)
             return
-        if merged and load_no < merged[-1]:
-            raise ValueError(f"Load {load_no} comes too late: load {merged[-1]} is already merged")
         with scratch_scope(journal.spark):
             load = materialize(rows, journal.spark)
-            firsts = rule.first_rows(load)
-            if merged:
-                taken = journal.read(merged).where("outcome IN ('kept', 'not_positive')")
-                resent = having_keys(taken, load, rule.key).select(*rule.key)
-                firsts = null_safe_join(firsts, resent, rule.key, "left_anti")
+            taken = journal.read(near=load).where("outcome IN ('kept', 'not_positive')")
+            firsts = null_safe_join(rule.first_rows(load), taken, rule.key, "left_anti")
             others = load.join(firsts.select("row_no"), "row_no", "left_anti")
             kept_or_not = F.when(rule.is_valid(), "kept").otherwise("not_positive")
             why_not_first = F.when(rule.is_deleted(), "deleted").otherwise("repeated")
@@ -48,7 +45,7 @@ class CleansedTable:
                 rule.finish(firsts).withColumn("outcome", kept_or_not),
                 others.withColumn("outcome", why_not_first),
             ]
-            journal.write(load_no, stack(outcomes), partition_by=["outcome"])
+            journal.write(load_no, stack(outcomes), apart_by="outcome")
 
     def rows(self) -> DataFrame:
         """The cleansed rows, each with the ``load_no`` that brought it."""
@@ -67,7 +64,7 @@ class OrderLines:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark = apply_defaults(spark)
         self._lines = KeyedTable(spark, f"{folder}/lines", ORDERS.arrival_schema, ORDERS.key)
         self._set_aside = Journal(spark, f"{folder}/no_order_number", ORDERS.arrival_schema)
 

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.functions.dates import year_month
@@ -14,7 +14,8 @@ from spendtrail.operators.document_kpis import MONTHLY_KPIS_SCHEMA, monthly_kpis
 from spendtrail.operators.documents import INVOICE_KEY
 from spendtrail.operators.rollup import FACT_KEY, FACT_SCHEMA, rollup_fact
 from spendtrail.primitives.frames import concurrently, small_frame, stack
-from spendtrail.primitives.keyed import first_per_key, having_keys, in_range_of, null_safe_join
+from spendtrail.primitives.keyed import any_of, first_per_key, in_ranges_of, null_safe_join
+from spendtrail.session import apply_defaults
 from spendtrail.sources.journal import IS_ABSENT, KeyedTable
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS, REQUISITIONS, Layout
 from spendtrail.sources.tables import Tables
@@ -54,6 +55,10 @@ def kpi_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return _with_change_kind(before, after, ["year_month"]).drop("previous")
 
 
+def _finished(extract: str, firsts: DataFrame) -> DataFrame:
+    return RULES[extract].finish(firsts.drop("displaced_ebeln"))
+
+
 class StoredFact:
     """A cleansed layer and its rollup fact that always equal a full build over all rows so far.
 
@@ -63,7 +68,7 @@ class StoredFact:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark = apply_defaults(spark)
         self._fact = KeyedTable(spark, f"{folder}/rollup_fact", FACT_SCHEMA, FACT_KEY)
         # These hold the first row of every key. An invalid one is absent but keeps its place.
         self._firsts = {
@@ -82,7 +87,7 @@ class StoredFact:
 
     def cleansed(self, extract: str) -> DataFrame:
         """The cleansed table of an extract, as the fact knows it."""
-        return self._cleansed(extract, before=self._fact.next_load_no())
+        return _finished(extract, self._firsts[extract].read(before=self._fact.next_load_no()))
 
     def refresh(self, extracts: Tables) -> None:
         """Take in typed rows of any of the four extracts. Rows seen before have no effect."""
@@ -91,11 +96,8 @@ class StoredFact:
             concurrently(self._spark, lambda name: self._merge(name, extracts, load_no), RULES)
             self._fact.upsert(load_no, self._restated_rows(load_no))
 
-    def _cleansed(self, extract: str, before: int) -> DataFrame:
-        return RULES[extract].finish(self._firsts[extract].read(before).drop("displaced_ebeln"))
-
     def _changes(self, extract: str, load_no: int) -> DataFrame:
-        return self._firsts[extract].changes.read([load_no])
+        return self._firsts[extract].changes.load(load_no)
 
     def _merge(self, name: str, extracts: Tables, load_no: int) -> None:
         """Store the rows of new keys, and late rows that precede the stored first row of theirs."""
@@ -114,8 +116,9 @@ class StoredFact:
             return small_frame(self._spark, FACT_SCHEMA)
 
         def affected(layout: Layout) -> DataFrame:
-            rows = self._cleansed(layout.name, before=load_no + 1)
-            return rows if orders is None else having_keys(rows, orders, ["ebeln"])
+            table, after = self._firsts[layout.name], load_no + 1
+            rows = table.read(after) if orders is None else table.having(orders, "ebeln", after)
+            return _finished(layout.name, rows)
 
         inputs = concurrently(self._spark, affected, [ORDERS, REQUISITIONS, RECEIPTS, INVOICES])
         voided = self._changes(ORDERS.name, load_no).where(IS_ABSENT)
@@ -136,7 +139,7 @@ class StoredMonthlyKpis:
     """``monthly_kpis`` stored by month, and restated where late documents change a month."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
+        self._spark = apply_defaults(spark)
         self._table = KeyedTable(spark, folder, MONTHLY_KPIS_SCHEMA, ["year_month"])
 
     def rows(self) -> DataFrame:
@@ -155,24 +158,39 @@ class StoredMonthlyKpis:
             touched = headers.join(_orders_of(new_rows, tables), "ebeln", "left_semi").select(month)
         # At most one row per calendar month is collected.
         months = [row[0] for row in touched.distinct().collect()]
-        in_scope = month.isin(list(filter(None, months))) | (month.isNull() & F.lit(None in months))
-        restated = _kpis_of(headers.where(in_scope), tables)
         # A month whose orders have all been deleted gets no new row, and must lose its old one.
         emptied = small_frame(
             self._spark, f"year_month string, {IS_ABSENT} boolean", [(m, True) for m in months]
         )
-        changes = first_per_key(stack([restated, emptied]), ["year_month"], [IS_ABSENT])
-        self._table.upsert(self._table.next_load_no(), changes)
+        with scratch_scope(self._spark):
+            scoped = tables if new_rows is None else documents_of_months(tables, months)
+            items = weighted_items(scoped, vendor_names=False, material_types=False)
+            restated = stack([monthly_kpis(items), emptied])
+            changes = first_per_key(restated, ["year_month"], [IS_ABSENT])
+            self._table.upsert(self._table.next_load_no(), changes)
         log.info("Restated the KPIs of %d months", len(months))
         return months
 
 
-def _kpis_of(headers: DataFrame, tables: Tables) -> DataFrame:
-    """The monthly KPIs of some orders, reading only documents in the range of their numbers."""
-    near = in_range_of(headers, "ebeln")
-    scoped = {name: tables[name].where(near) for name in ("eban", "ekpo", "mseg", "rseg")}
-    scoped |= {"ekko": headers, "rbkp": tables["rbkp"]}
-    return monthly_kpis(weighted_items(scoped, vendor_names=False, material_types=False))
+def documents_of_months(tables: Tables, months: Sequence[str | None]) -> dict[str, DataFrame]:
+    """The orders of some months, of which ``None`` is the undated, and only their documents.
+
+    The months reach the scan of the orders as ranges of dates, and the orders' numbers reach the
+    other scans as ranges too. A semi-join drops the rest before any window sees it.
+    """
+
+    def placed_in(month: str | None) -> Column:
+        first = F.lit(f"{month}-01").try_cast("date")
+        return F.col("bedat").between(first, F.last_day(first)) if month else F.isnull("bedat")
+
+    def narrowed(names: Sequence[str], keys: DataFrame) -> dict[str, DataFrame]:
+        keys = materialize(keys.distinct())
+        near = in_ranges_of(keys, keys.columns[0])
+        return {name: tables[name].where(near).join(keys, keys.columns, "semi") for name in names}
+
+    headers = tables["ekko"].where(any_of([placed_in(month) for month in months]))
+    scoped = narrowed(["eban", "ekpo", "mseg", "rseg"], headers.select("ebeln"))
+    return {"ekko": headers} | scoped | narrowed(["rbkp"], scoped["rseg"].select(*INVOICE_KEY))
 
 
 def dated_since(tables: Tables, day: date) -> dict[str, DataFrame]:

@@ -2,8 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+RANGE_SPAN_SETTING = "spark.spendtrail.keyRangeSpan"
+_KEY_RANGES = 512
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -39,20 +43,49 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def in_range_of(load: DataFrame, column: str) -> Column:
-    """A filter for the span of values that a load has in a column, null included if it occurs.
+def configured_span(spark: SparkSession) -> int:
+    """How many consecutive document numbers make a key range. About a week's worth is best."""
+    return int(spark.conf.get(RANGE_SPAN_SETTING, "2000"))
+
+
+def key_range(rows: DataFrame, column: str, span: int) -> Column:
+    """The number of the run of ``span`` document numbers, or of the month, that a value lies in.
+
+    Nulls and text that is no number have -1. The others wrap around, so there are at most 513.
+    """
+    if isinstance(rows.schema[column].dataType, T.DateType):
+        run = F.year(column) * 12 + F.month(column)
+    else:
+        run = F.expr(f"try_cast({column} AS bigint) DIV {span}")
+    return F.coalesce(F.pmod(run, F.lit(_KEY_RANGES)), F.lit(-1))
+
+
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether some condition holds, as a balanced tree that stays shallow for any number."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
+def in_ranges_of(load: DataFrame, column: str) -> Column:
+    """A filter for the stretches of values that a load has in a column, and for null if it occurs.
 
-    Document numbers rise over time, so a load spans a narrow range of them. The filter goes to the
-    Parquet scan of a stored table, which then skips most older files. This reads ``load`` once.
+    Document numbers rise over time, so a load fills one stretch and perhaps touches a few old ones.
+    The filter goes to the Parquet scan of a stored table, which then skips what lies in between.
+    This reads ``load`` once.
     """
     number = F.col(column)
-    low, high, any_null = load.agg(F.min(number), F.max(number), F.bool_or(number.isNull())).first()
-    return number.between(low, high) | (number.isNull() & F.lit(bool(any_null)))
+    run = key_range(load, column, configured_span(load.sparkSession))
+    stretches = load.groupBy(run, number.isNull()).agg(F.min(number), F.max(number)).collect()
+    return any_of(
+        [number.isNull() if is_null else number.between(*ends) for _, is_null, *ends in stretches]
+    )
 
 
 def having_keys(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a large stored table whose key occurs in a stored load. Nulls are equal."""
-    near = history.where(in_range_of(load, key[0]))
+    near = history.where(in_ranges_of(load, key[0]))
     return null_safe_join(near, load.select(*key).distinct(), key, "left_semi")
 
 

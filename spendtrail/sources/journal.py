@@ -1,11 +1,13 @@
 """Parquet tables that take in one load or micro-batch at a time, each as a folder of its own.
 
 A load costs what it changes and not what the table holds, and a job that stops halfway leaves the
-table as it was. Each table must have one writer at a time.
+table as it was. Each table must have one writer at a time. Superseded folders are never opened or
+listed again, and are left to the storage's retention rules.
 """
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,55 +15,171 @@ from pyspark.sql import types as T
 
 from spendtrail import storage
 from spendtrail.primitives.frames import as_struct, small_frame, with_schema
-from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join
-from spendtrail.session import apply_defaults
+from spendtrail.primitives.keyed import (
+    configured_span,
+    first_per_key,
+    having_keys,
+    key_range,
+    null_safe_join,
+)
 
 LOAD_NO = "load_no"
 IS_ABSENT = "is_absent"
 
 _MARKER = "_COMMITTED"
+_LATEST = "_LATEST"
+_RANGE = "key_range"
 
 
-class Journal:
-    """Rows appended in numbered loads. A load counts once its marker file is there."""
+class _Loads:
+    """Numbered folders. One counts once its marker is there, and a note names the latest."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType | str):
-        self.spark = apply_defaults(spark)
+        self.spark = spark
         self.folder = folder
         self.schema = as_struct(schema)
 
+    def latest(self, before: int | None = None) -> int | None:
+        """The number of the last finished load, or of the last before a given one."""
+        note = f"{self.folder}/{_LATEST}"
+        if not storage.exists(self.spark, note):
+            return None
+        text = storage.read_text(self.spark, note)
+        number = json.loads(text) if text else self._latest_by_listing()
+        while None not in (number, before) and number >= before:
+            number = self._marker(number)["previous"]
+        return number
+
+    def _latest_by_listing(self) -> int:
+        """Only needed if a job was stopped in the middle of writing the note."""
+        markers = storage.matching_paths(self.spark, self.folder, f"{LOAD_NO}=*/{_MARKER}")
+        return max(int(path.rpartition("=")[2].partition("/")[0]) for path in markers)
+
     def _path(self, load_no: int) -> str:
         return f"{self.folder}/{LOAD_NO}={load_no}"
 
-    def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished loads, ascending."""
-        markers = storage.matching_paths(self.spark, self.folder, f"{LOAD_NO}=*/{_MARKER}")
-        numbers = (int(re.search(rf"=(\d+)/{_MARKER}$", path)[1]) for path in markers)
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def write(self, load_no: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Store a load, in place of any earlier attempt at it."""
-        writer = with_schema(rows, self.schema).write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(self._path(load_no))
-        storage.write_text(self.spark, f"{self._path(load_no)}/{_MARKER}", "")
-
-    def read(self, loads: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given loads, or of all finished ones, with their ``load_no``."""
-        schema = T.StructType([*self.schema, T.StructField(LOAD_NO, T.IntegerType())])
-        numbers = self.loads() if loads is None else loads
-        paths = [storage.as_pattern(self._path(number)) for number in numbers]
+    def _marker(self, load_no: int) -> dict:
+        return json.loads(storage.read_text(self.spark, f"{self._path(load_no)}/{_MARKER}"))
+
+    @contextmanager
+    def _writing(self, load_no: int) -> Iterator[dict]:
+        """Withdraw any earlier attempt at a load, and commit it with the details that are added."""
+        latest, previous = self.latest(), self.latest(before=load_no)
+        if latest not in (previous, load_no):
+            raise ValueError(f"Load {load_no} comes too late: load {latest} is already stored")
+        if latest == load_no:
+            self._note(_LATEST, previous)
+        details = {"previous": previous}
+        yield details
+        self._note(f"{LOAD_NO}={load_no}/{_MARKER}", details)
+        self._note(_LATEST, load_no)
+
+    def _note(self, name: str, value: object) -> None:
+        storage.write_text(self.spark, f"{self.folder}/{name}", json.dumps(value))
+
+
+class Snapshots(_Loads):
+    """A table that each load stores whole."""
+
+    def write(self, load_no: int, rows: DataFrame) -> None:
+        """Store the table as a load leaves it. Numbers must rise, but the latest may come again."""
+        with self._writing(load_no):
+            with_schema(rows, self.schema).write.mode("overwrite").parquet(self._path(load_no))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a given load."""
+        if (latest := self.latest(before)) is None:
+            return small_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(storage.as_pattern(self._path(latest)))
+
+
+class Journal(_Loads):
+    """Rows appended in numbered loads, partitioned by ranges of a column and sorted by it.
+
+    Whenever ``loads_per_fold`` folders cover equally many loads, they are rewritten as one, through
+    ``reduce`` if given. So the folders to read, and the times that a row is rewritten, only follow
+    the logarithm of the number of loads.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: T.StructType | str,
+        ranged_by: str | None = None,
+        loads_per_fold: int = 8,
+        reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, folder, schema)
+        self._stored = T.StructType([*self.schema, T.StructField(LOAD_NO, T.IntegerType())])
+        self._ranged_by = ranged_by or LOAD_NO
+        self._loads_per_fold = loads_per_fold
+        self._reduce = reduce
+
+    def write(self, load_no: int, rows: DataFrame, apart_by: str | None = None) -> None:
+        """Store a load, with a subfolder per value of ``apart_by``. The latest may come again."""
+        with self._writing(load_no) as details:
+            span, parts = self._layout()
+            while len(alike := _smallest(parts)) >= self._loads_per_fold:
+                n_loads = sum(map(parts.pop, alike))
+                folded = f"_folded/{n_loads}-loads-before-{load_no}"
+                self._store(self._reduce(self._scan(alike)), folded, span, apart_by)
+                parts[folded] = n_loads
+            own = f"{LOAD_NO}={load_no}"
+            self._store(rows.withColumn(LOAD_NO, F.lit(load_no)), own, span, apart_by)
+            details.update(span=span, parts=parts | {own: 1})
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows, with their ``load_no``, of all finished loads or of those before a given one.
+
+        With ``near``, only the partitions that its values of the ranged column fall in are opened.
+        """
+        span, parts = self._layout(before)
+        if near is None or not parts:
+            return self._scan(list(parts))
+        touched = near.select(key_range(near, self._ranged_by, span)).distinct().collect()
+        return self._scan(list(parts), "{" + ",".join(str(row[0]) for row in touched) + "}")
+
+    def load(self, load_no: int) -> DataFrame:
+        """The rows that one finished load brought."""
+        return self._scan([f"{LOAD_NO}={load_no}"])
+
+    def oldest_and_rest(self, before: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The same rows as ``read``: those of the oldest folder, and those of any others."""
+        parts = list(self._layout(before)[1])
+        return self._scan(parts[:1]), self._scan(parts[1:]) if parts[1:] else None
+
+    def _layout(self, before: int | None = None) -> tuple[int, dict[str, int]]:
+        """The span of a key range, and the folders to read with the number of loads in each."""
+        if (latest := self.latest(before)) is None:
+            return configured_span(self.spark), {}
+        marker = self._marker(latest)
+        return marker["span"], marker["parts"]
+
+    def _scan(self, parts: Sequence[str], ranges: str = "*") -> DataFrame:
+        paths = [
+            storage.as_pattern(path)
+            for part in parts
+            for path in storage.matching_paths(self.spark, self.folder, f"{part}/{_RANGE}={ranges}")
+        ]
         if not paths:
-            return small_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*paths)
+            return small_frame(self.spark, self._stored)
+        return self.spark.read.schema(self._stored).parquet(*paths, recursiveFileLookup=True)
+
+    def _store(self, rows: DataFrame, part: str, span: int, apart_by: str | None) -> None:
+        rows = with_schema(rows, self._stored)
+        levels = {_RANGE: key_range(rows, self._ranged_by, span)}
+        levels |= {"kind": F.col(apart_by)} if apart_by else {}
+        dealt = rows.withColumns(levels).hint("rebalance", _RANGE)
+        writer = dealt.sortWithinPartitions(*levels, self._ranged_by).write.partitionBy(*levels)
+        writer.mode("overwrite").parquet(f"{self.folder}/{part}")
 
 
 class KeyedTable:
     """One current row per key: the one from the latest load that mentions the key.
 
-    A row with ``is_absent`` set is remembered but not shown, which is how a key is deleted. Every
-    so many loads the state is written out whole, so that readers need only that and the loads
-    since. Older folders are then of no further use and can be left to the storage's retention
-    rules.
+    A row with ``is_absent`` set is remembered but not shown, which is how a key is deleted. The
+    table is partitioned by ranges of the key's first column.
     """
 
     def __init__(
@@ -70,60 +188,64 @@ class KeyedTable:
         folder: str,
         schema: T.StructType | str,
         key: Sequence[str],
-        loads_per_snapshot: int = 20,
+        loads_per_fold: int = 8,
     ):
         stored = T.StructType([*as_struct(schema), T.StructField(IS_ABSENT, T.BooleanType())])
         self.key = list(key)
-        self.changes = Journal(spark, f"{folder}/changes", stored)
-        self._snapshots = Journal(spark, f"{folder}/snapshots", stored)
-        self._loads_per_snapshot = loads_per_snapshot
+        self.changes = Journal(
+            spark, f"{folder}/changes", stored, key[0], loads_per_fold, reduce=self._last
+        )
 
     def next_load_no(self) -> int:
         """One more than the latest finished load, starting from 1."""
-        return max(self.changes.loads(), default=0) + 1
+        return (self.changes.latest() or 0) + 1
 
     def upsert(self, load_no: int, rows: DataFrame) -> None:
         """Insert or replace rows, at most one per key. ``is_absent`` may be left out."""
-        # This load may yet be attempted again, so a snapshot only ever covers those before it.
-        settled = load_no - 1
-        if settled > 0 and settled % self._loads_per_snapshot == 0:
-            if settled not in self._snapshots.loads():
-                self._snapshots.write(settled, self._state(before=load_no))
         self.changes.write(load_no, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before the given load."""
-        return self._state(before).where(f"{IS_ABSENT} IS NOT TRUE").drop(IS_ABSENT)
-
-    def lookup(self, load: DataFrame, before: int) -> DataFrame:
-        """What the table held for a load's keys before a load number, absent rows included."""
-        base, later = self._parts(before)
-        versions = base.union(self.changes.read(later)) if later else base
-        found = having_keys(versions, load, self.key)
-        return (self._latest(found) if later else found).drop(LOAD_NO)
+        rows, later = self.changes.oldest_and_rest(before)
+        if later is not None:
+            changed = self._last(later)
+            kept = null_safe_join(rows, changed.select(*self.key), self.key, "left_anti")
+            rows = kept.union(changed)
+        return _present(rows)
+
+    def lookup(self, load: DataFrame, before: int, by: Sequence[str] = ()) -> DataFrame:
+        """What the table held before a load number, absent rows included, for a stored load's keys.
+
+        ``by`` may name only the first columns of the key.
+        """
+        by = list(by) or self.key
+        versions = self.changes.read(before, near=load)
+        found = null_safe_join(versions, load.select(*by).distinct(), by, "left_semi")
+        return self._last(found).drop(LOAD_NO)
+
+    def having(self, load: DataFrame, column: str, before: int) -> DataFrame:
+        """The rows that were current before a load number and share a value with a stored load."""
+        if column == self.key[0]:
+            return _present(self.lookup(load, before, [column]))
+        mentions = having_keys(self.changes.read(before), load, [column]).select(*self.key)
+        current = _present(self.lookup(storage.materialize(mentions), before))
+        return null_safe_join(current, load.select(column).distinct(), [column], "left_semi")
 
     def beside_stored(self, load: DataFrame, before: int) -> DataFrame:
         """Add ``stored`` to a load: the row that ``lookup`` finds for its key, or else null."""
-        if not self.changes.loads(before):
+        if self.changes.latest(before) is None:
             return load.withColumn("stored", F.lit(None).cast(self.changes.schema))
         load = storage.materialize(load)
         stored = self.lookup(load, before).selectExpr(*self.key, "struct(*) AS stored")
         return null_safe_join(load, stored, self.key, "left")
 
-    def _latest(self, versions: DataFrame) -> DataFrame:
+    def _last(self, versions: DataFrame) -> DataFrame:
         return first_per_key(versions, self.key, [F.desc(LOAD_NO)])
 
-    def _parts(self, before: int | None) -> tuple[DataFrame, list[int]]:
-        """The latest snapshot, or else the first load, and the numbers of the loads after it."""
-        loads, snapshots = self.changes.loads(before), self._snapshots.loads(before)
-        if not snapshots:
-            return self.changes.read(loads[:1]), loads[1:]
-        return self._snapshots.read(snapshots[-1:]), [n for n in loads if n > snapshots[-1]]
-
-    def _state(self, before: int | None) -> DataFrame:
-        base, later = self._parts(before)
-        if later:
-            changed = self._latest(self.changes.read(later))
-            kept = null_safe_join(base, changed.select(*self.key), self.key, "left_anti")
-            base = kept.union(changed)
-        return base.drop(LOAD_NO)
+
+def _smallest(parts: dict[str, int]) -> list[str]:
+    return [part for part, n_loads in parts.items() if n_loads == min(parts.values())]
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{IS_ABSENT} IS NOT TRUE").drop(IS_ABSENT, LOAD_NO)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from spendtrail.operators.cleansing import Rule
 from spendtrail.primitives.frames import stack
-from spendtrail.session import apply_defaults
+from spendtrail.session import STREAM_DEFAULTS, apply_defaults
 from spendtrail.sources.extracts import stream_extract
 from spendtrail.sources.schemas import Layout
 from spendtrail.storage import scratch_scope
@@ -25,7 +25,7 @@ class StreamJob(ABC):
     def __init__(
         self, spark: SparkSession, raw_dir: str, folder: str, files_per_batch: int | None = None
     ):
-        self.spark = apply_defaults(spark)
+        self.spark = apply_defaults(spark, STREAM_DEFAULTS)
         self.raw_dir = raw_dir
         self.folder = folder
         self.files_per_batch = files_per_batch

@@ -13,7 +13,7 @@ from spendtrail.operators.alerts import (
     repeat_alerts,
 )
 from spendtrail.operators.cleansing import INVOICE_RULE
-from spendtrail.primitives.keyed import in_range_of
+from spendtrail.primitives.keyed import in_ranges_of
 from spendtrail.settings import Thresholds
 from spendtrail.sources.journal import LOAD_NO, Journal
 from spendtrail.sources.schemas import INVOICES
@@ -39,7 +39,7 @@ class DuplicateInvoicesStream(StreamJob):
     @cached_property
     def _invoices(self) -> Journal:
         schema = "row_no bigint, belnr string, lifnr string, bldat date, dmbtr decimal(13,2)"
-        return Journal(self.spark, f"{self.folder}/invoices", schema)
+        return Journal(self.spark, f"{self.folder}/invoices", schema, ranged_by="bldat")
 
     @cached_property
     def _alerts(self) -> Journal:
@@ -52,11 +52,11 @@ class DuplicateInvoicesStream(StreamJob):
 
     def _store(self, batch_id: int, batch: DataFrame) -> None:
         self._invoices.write(batch_id, batch)
-        new, days = self._invoices.read([batch_id]), self._limits.duplicate_window_days
-        first, last = map(F.lit, new.agg(F.min("bldat"), F.max("bldat")).first())
-        earlier = self._invoices.read(self._invoices.loads(before=batch_id))
-        in_reach = F.col("bldat").between(F.date_sub(first, days), F.date_add(last, days))
-        self._alerts.write(batch_id, repeat_alerts(new, earlier.where(in_reach), days))
+        new, days = self._invoices.load(batch_id), self._limits.duplicate_window_days
+        reach = f"explode(sequence(bldat - {days}, bldat + {days})) AS bldat"
+        in_reach = new.select("bldat").distinct().selectExpr(reach)
+        earlier = self._invoices.read(before=batch_id, near=in_reach)
+        self._alerts.write(batch_id, repeat_alerts(new, earlier, days))
 
     def alerts(self) -> DataFrame:
         """All alerts so far."""
@@ -95,7 +95,7 @@ class PriceAlertsStream(StreamJob):
     def _store(self, batch_id: int, batch: DataFrame) -> None:
         # A join in the stream itself would shuffle every order there ever was for each batch.
         invoices = materialize(batch, self.spark)
-        orders = self._orders.where(in_range_of(invoices, "ebeln"))
+        orders = self._orders.where(in_ranges_of(invoices, "ebeln"))
         self._alerts.write(batch_id, price_alerts(invoices, orders, self._limits))
 
     def alerts(self) -> DataFrame:

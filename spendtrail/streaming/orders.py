@@ -17,7 +17,7 @@ from spendtrail.operators.cleansing import (
 )
 from spendtrail.operators.rollup import invoice_entries, order_totals, receipt_entries
 from spendtrail.primitives.frames import stack
-from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
+from spendtrail.sources.journal import IS_ABSENT, KeyedTable, Snapshots
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS
 from spendtrail.storage import materialize
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals, from_extract
@@ -27,10 +27,10 @@ class MonthlySpendStream(StreamJob):
     """Keeps cleansed order lines and their spend totalled by order month and material group."""
 
     @cached_property
-    def _totals(self) -> Journal:
+    def _totals(self) -> Snapshots:
         """The totals are few, so each batch stores them whole."""
         schema = "year_month string, matkl string, n_lines bigint, total_spend decimal(23,2)"
-        return Journal(self.spark, f"{self.folder}/totals", schema)
+        return Snapshots(self.spark, f"{self.folder}/totals", schema)
 
     def _writer(self) -> DataStreamWriter:
         orders = self._source(ORDERS).fillna(ORDER_PLACEHOLDERS)
@@ -45,18 +45,15 @@ class MonthlySpendStream(StreamJob):
             F.col("netwr").alias("total_spend"),
         )
         totals = (
-            stack([added, self._latest(before=batch_id)])
+            stack([added, self._totals.read(before=batch_id)])
             .groupBy("year_month", "matkl")
             .agg(F.sum("n_lines").alias("n_lines"), money_total("total_spend").alias("total_spend"))
         )
         self._totals.write(batch_id, totals)
 
-    def _latest(self, before: int | None = None) -> DataFrame:
-        return self._totals.read(self._totals.loads(before)[-1:]).drop(LOAD_NO)
-
     def totals(self) -> DataFrame:
         """The totals over all rows so far."""
-        return self._latest()
+        return self._totals.read()
 
 
 _STATUS_SCHEMA = """

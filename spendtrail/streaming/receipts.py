@@ -13,7 +13,7 @@ from spendtrail.operators.cleansing import INVOICE_RULE, RECEIPT_RULE
 from spendtrail.operators.reports import CLEARING_GRACE_DAYS
 from spendtrail.plans.merging import CleansedTable
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import having_keys, in_range_of, skew_join
+from spendtrail.primitives.keyed import skew_join
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import INVOICES, RECEIPTS
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals, from_extract
@@ -82,11 +82,12 @@ class UninvoicedReceiptsStream(StreamJob):
     @cached_property
     def _arrivals(self) -> Journal:
         schema = f"extract_name string, bwart string, {_RECEIPT_SCHEMA}"
-        return Journal(self.spark, f"{self.folder}/arrivals", schema)
+        return Journal(self.spark, f"{self.folder}/arrivals", schema, ranged_by="mblnr")
 
     @cached_property
     def _unanswered(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/unanswered", _RECEIPT_SCHEMA, ["row_no"])
+        key = ["mblnr", "row_no"]
+        return KeyedTable(self.spark, f"{self.folder}/unanswered", _RECEIPT_SCHEMA, key)
 
     def _writer(self) -> DataStreamWriter:
         receipt_columns = [*_DOCUMENT, "zeile", "bwart", "lifnr", "budat", "dmbtr"]
@@ -99,12 +100,11 @@ class UninvoicedReceiptsStream(StreamJob):
 
     def _store(self, batch_id: int, batch: DataFrame) -> None:
         self._arrivals.write(batch_id, batch)
-        arrived = self._arrivals.read([batch_id])
+        arrived = self._arrivals.load(batch_id)
         receipts = from_extract(arrived, RECEIPTS).where(is_receipt()).dropna(subset="budat")
-        all_answers = from_extract(self._arrivals.read(), INVOICES)
-        new = with_is_answered(receipts, having_keys(all_answers, receipts, _DOCUMENT))
+        new = with_is_answered(receipts, from_extract(self._arrivals.read(near=receipts), INVOICES))
         answers = from_extract(arrived, INVOICES)
-        waiting = self._unanswered.read(before=batch_id).where(in_range_of(answers, "mblnr"))
+        waiting = self._unanswered.having(answers, "mblnr", before=batch_id)
         listed = with_is_answered(waiting, answers)
         changes = stack([new.where("NOT is_answered"), listed.where("is_answered")])
         self._unanswered.upsert(batch_id, changes.withColumnRenamed("is_answered", IS_ABSENT))

@@ -104,9 +104,11 @@ def test_history_is_looked_up_by_key(spark, lopsided, keys):
 
 
 def test_the_range_of_a_load_reaches_the_scan_of_the_history(spark, lopsided):
-    load = frame(spark, "key bigint", [{"key": 5}, {"key": 11}])
-    plan = final_plan(having_keys(materialize(lopsided), load, ["key"]))
-    assert "GreaterThanOrEqual(key,5), LessThanOrEqual(key,11)" in plan
+    load = frame(spark, "key bigint", [{"key": 5}, {"key": 11}, {"key": 90_000}])
+    with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(having_keys(materialize(lopsided), load, ["key"]))
+    assert "GreaterThanOrEqual(key,5),LessThanOrEqual(key,11)" in plan
+    assert "GreaterThanOrEqual(key,90000),LessThanOrEqual(key,90000)" in plan
 
 
 @pytest.mark.parametrize("n", [2, 5, 3000])

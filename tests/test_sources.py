@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import date
+from itertools import product
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,6 +14,7 @@ from spendtrail.sources.extracts import read_extract, read_extracts
 from spendtrail.sources.journal import Journal, KeyedTable
 from spendtrail.sources.layers import IncompleteLayerError, Layer
 from spendtrail.sources.schemas import RECEIPTS
+from spendtrail.sources.tables import staging_tables
 from tests.odd_tables import AWKWARD_TEXTS
 from tests.support import Interrupted, assert_same_frames, frame, stopped_at, values
 
@@ -33,6 +35,13 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
     assert_same_frames(read_csv(spark, str(tmp_path / "rows"), rows.schema), rows)
 
 
+def test_nul_characters_survive_the_round_trip(spark, tmp_path):
+    texts = ["".join(text) for n in (1, 2, 3) for text in product('\0"a,', repeat=n)]
+    rows = frame(spark, "first string, last string", [{"first": t, "last": t} for t in texts])
+    write_csv(rows.coalesce(1), str(tmp_path / "rows"))
+    assert values(read_csv(spark, str(tmp_path / "rows"), rows.schema)) == list(zip(texts, texts))
+
+
 def test_csv_has_the_agreed_text_form(spark, tmp_path):
     rows = frame(spark, "d date, s string, b boolean", [{"d": date(2025, 3, 1), "b": True}])
     write_csv(rows, str(tmp_path / "rows"))
@@ -49,6 +58,35 @@ def test_columns_bind_by_name_in_each_file(spark, tmp_path):
     assert values(rows, "row_no", "zeile", "menge", "budat") == expected
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_long_header_after_a_long_blank_lead_in_is_read_whole(spark, tmp_path, ending):
+    names = [f"further_column_{n}" for n in range(600)]
+    lines = [*[""] * 5_000, ",".join([*names, "row_no", "mblnr"]), "," * 600 + "7,a", ""]
+    _write(tmp_path / "receipt_extract.csv", ending.join(lines))
+    assert values(read_extract(spark, str(tmp_path), RECEIPTS), "row_no", "mblnr") == [(7, "a")]
+
+
+def test_an_extract_delivered_under_several_names_is_read_whole(spark, tmp_path):
+    for number, name in enumerate(["receipt_extract/a.csv", "receipt_extract.csv", "MSEG.csv"]):
+        _write(tmp_path / name, f"row_no\n{number}\n")
+    assert sorted(values(read_extract(spark, str(tmp_path), RECEIPTS), "row_no")) == [0, 1, 2]
+
+
+def test_a_quoted_crlf_survives_in_a_file_of_crlf_lines(spark, tmp_path):
+    lines = ["row_no,mblnr,zeile", '1,"a\r\nb",c', "", '2,d,"e\r\nf"', "3,g,", "4,,h"]
+    _write(tmp_path / "receipt_extract.csv", "\r\n".join(lines))
+    rows = values(read_extract(spark, str(tmp_path), RECEIPTS), "mblnr", "zeile")
+    assert rows == [("a\r\nb", "c"), ("d", "e\r\nf"), ("g", None), (None, "h")]
+
+
+# Each of these files is malformed on purpose.
+@pytest.mark.parametrize("first_row", ['1,"a,x', '1,a,"x', '1,"a"b,x', "1,a", "1,a,x,y"])
+def test_a_malformed_record_fails_the_read_instead_of_merging_rows(spark, tmp_path, first_row):
+    _write(tmp_path / "receipt_extract.csv", f"row_no,mblnr,zeile\n{first_row}\n2,b,x\n3,c,x\n")
+    with pytest.raises(Exception, match="receipt_extract.csv"):
+        read_extract(spark, str(tmp_path), RECEIPTS).select("row_no").collect()
+
+
 def test_rows_without_numbers_follow_file_and_line_order(spark, tmp_path):
     folder = tmp_path / "receipt_extract"
     _write(folder / "night 2+ü.csv", "MBLNR\n" + "".join(f"{n}\n" for n in range(2, 499)))
@@ -86,6 +124,7 @@ def test_a_layer_is_refused_until_it_is_complete(spark, tmp_path):
     with layer.rebuilding(["new"], "tuesday"):
         layer.write("new", spark.range(2))
     assert list(layer.read_all(schemas)) == ["new"]
+    assert spark.read.parquet(layer.path("old")).isEmpty()
     assert layer.is_built_from("tuesday") and not layer.is_built_from("monday")
 
 
@@ -108,8 +147,35 @@ def test_a_load_without_its_marker_does_not_count(spark, tmp_path):
     assert sorted(values(journal.read())) == [(0, 1), (1, 2)]
 
 
-def test_a_keyed_table_follows_its_loads_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], loads_per_snapshot=3)
+def test_a_load_with_a_very_old_and_a_null_key_opens_only_their_partitions(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), "belnr string", ranged_by="belnr")
+    journal.write(1, spark.range(-1, 40_000).selectExpr("string(nullif(id, -1)) AS belnr"))
+    near = journal.read(near=frame(spark, "belnr string", [{"belnr": "5"}, {"belnr": "39999"}, {}]))
+    opened = {Path(file).parent.name for file in near.inputFiles()}
+    assert opened == {"key_range=-1", "key_range=0", "key_range=19"}
+    assert near.count() == 1 + 2_000 + 2_000
+
+
+def test_old_loads_are_folded_so_that_few_folders_are_opened(spark, tmp_path):
+    journal, opened = Journal(spark, str(tmp_path), "id bigint", loads_per_fold=3), []
+    for number in range(12):
+        journal.write(number, spark.range(number, number + 1))
+        opened.append(len({Path(file).parents[1] for file in journal.read().inputFiles()}))
+    assert opened == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
+    assert sorted(values(journal.read())) == [(number, number) for number in range(12)]
+    storage.write_text(spark, f"{tmp_path}/_LATEST", "")
+    assert journal.latest() == 11
+
+
+def test_opening_a_table_leaves_the_session_as_it_is(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    before = session.conf.getAll
+    Layer(session, str(tmp_path)).store("ekko", staging_tables(session, odd_dir)["ekko"])
+    assert session.conf.getAll == before
+
+
+def test_a_keyed_table_follows_its_loads_across_folds(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "k string, v int", ["k"], loads_per_fold=2)
     loads = [{"a": 1, "b": 1, None: 1}, {"a": 2}, {"b": None, "c": 3}, {None: 4}, {"a": None}]
     state = {}
     for load in loads:

@@ -12,7 +12,7 @@ from spendtrail.functions.dates import year_month
 from spendtrail.functions.numbers import money_total
 from spendtrail.operators.alerts import price_alerts, repeat_alerts
 from spendtrail.queries.inputs import cleansed, typed_extract, whole_fact
-from spendtrail.sources.journal import Journal
+from spendtrail.sources.journal import Journal, Snapshots
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS
 from spendtrail.sources.tables import raw_extracts
 from spendtrail.streaming.invoices import DuplicateInvoicesStream, PriceAlertsStream
@@ -34,14 +34,15 @@ def folders(tmp_path):
 
 def _drain_and_stop_after_writing(job, table):
     """Stop the job when it has stored its batch but not yet noted that in the checkpoint."""
-    write = Journal.write
+    kind = Snapshots if table == "totals" else Journal
+    write = kind.write
 
     def write_then_stop(journal, *args, **kwargs):
         write(journal, *args, **kwargs)
         if journal.folder.endswith(table):
             raise Interrupted
 
-    with patch.object(Journal, "write", write_then_stop):
+    with patch.object(kind, "write", write_then_stop):
         with pytest.raises(StreamingQueryException, match="Interrupted"):
             job.drain()
 
@@ -161,11 +162,16 @@ def test_answers_by_period_equal_a_comparison_of_all_pairs(spark):
         assert row.is_answered == (min(gaps) <= 30)
 
 
-def test_a_file_with_another_header_stops_the_stream(spark, odd_dir, folders):
+def test_a_stream_binds_reordered_columns_by_name_and_stops_at_a_missing_one(
+    spark, odd_dir, folders
+):
     job = CleanReceiptsStream(spark, *folders)
     receipts = raw_extracts(spark, odd_dir)[RECEIPTS.name]
-    deliver(job.raw_dir, RECEIPTS.name, receipts)
-    deliver(job.raw_dir, RECEIPTS.name, receipts.select(*reversed(receipts.columns)))
-    with pytest.raises(StreamingQueryException):
+    reordered = receipts.selectExpr("1 AS remark", *map(str.upper, reversed(receipts.columns)))
+    deliver(job.raw_dir, RECEIPTS.name, receipts.where("row_no < 0"))
+    deliver(job.raw_dir, RECEIPTS.name, reordered.where("row_no >= 0"))
+    job.drain()
+    assert_same_frames(job.rows(), cleansed(spark, odd_dir, RECEIPTS))
+    deliver(job.raw_dir, RECEIPTS.name, receipts.drop("menge"))
+    with pytest.raises(StreamingQueryException, match="lacks the columns menge"):
         job.drain()
-    assert job.rows().isEmpty()
