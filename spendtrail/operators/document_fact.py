@@ -111,18 +111,19 @@ def _with_document_measures(items: DataFrame) -> DataFrame:
 
 def document_fact(tables: Tables) -> DataFrame:
     """One row per item of a live order and requisition of that order, or one without any."""
-    requisitions = _requisitions(tables)
-    # A blank row for each order without requisitions makes every join below an inner one, which
-    # can be split whether it is the items or the requisitions that crowd onto one order.
-    unrequested = (
-        live_orders(tables)
-        .selectExpr("ebeln AS po_number")
-        .join(requisitions.select(*_ORDER).distinct(), _ORDER, "left_anti")
+    requisitions = _requisitions(tables).withColumn("is_requested", F.lit(True))
+    orders = (
+        _orders(tables, vendor_names=True, documents=True)
+        .join(requisitions.select(*_ORDER, "is_requested").distinct(), _ORDER, "left")
+        .fillna({"is_requested": False})
     )
-    orders = _orders(tables, vendor_names=True, documents=True)
-    requested = skew_join(stack([requisitions, unrequested]), orders, _ORDER)
+    # A blank row for each order without requisitions makes both joins below inner ones, which can
+    # be split whether it is the items or the requisitions that crowd onto one order. The orders
+    # come first in them, because only then does a filter on their number reach every scan.
+    blanks = tables["ekko"].selectExpr("ebeln AS po_number", "false AS is_requested")
+    requested = skew_join(orders, stack([requisitions, blanks]), [*_ORDER, "is_requested"])
     items = _items(tables, material_types=True)
-    fact = _with_document_measures(skew_join(items, requested, _ORDER))
+    fact = _with_document_measures(skew_join(requested, items, _ORDER))
     return fact.withColumn("pr_to_po_days", F.datediff("po_date", "pr_date")).selectExpr(*COLUMNS)
 
 
