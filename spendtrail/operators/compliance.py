@@ -1,6 +1,6 @@
 """Purchases that bypass the process, requisitions that wait too long, and goods that go back."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +46,19 @@ def requisition_backlog(tables: Tables, as_of: date, targets: Targets = Targets(
     )
 
 
-def retroactive_orders(tables: Tables) -> DataFrame:
+def retroactive_orders(tables: Tables, loaded_at: datetime | None = None) -> DataFrame:
     """Live orders that were entered only after goods or an unreversed invoice had been posted.
 
     Such a purchase was made without an order, which a backdated ``bedat`` hides from other checks.
+    For conformed tables pass their load time, which stands in them for an unknown time of entry.
     """
-    invoices = invoice_lines(tables).where(~has_status(REVERSED))
+    orders = live_orders(tables)
+    if loaded_at:
+        orders = orders.where(f"created_at <> TIMESTAMP_NTZ '{loaded_at:%Y-%m-%d %H:%M:%S.%f}'")
+    receipts, invoices = order_receipts(tables), invoice_lines(tables).where(~has_status(REVERSED))
     days_late = F.expr("datediff(date(created_at), least(first_gr_date, first_inv_date))")
     return (
-        live_orders(tables)
-        .join(earliest_per_order(order_receipts(tables), "budat", "first_gr_date"), "ebeln", "left")
+        orders.join(earliest_per_order(receipts, "budat", "first_gr_date"), "ebeln", "left")
         .join(earliest_per_order(invoices, "budat", "first_inv_date"), "ebeln", "left")
         .where(days_late > 0)
         .join(order_values(tables["ekpo"].where(is_live())), "ebeln", "left")
