@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from spendtrail.functions.numbers import money_total, or_zero
 from spendtrail.operators.document_fact import document_fact, with_unit_weights
 from spendtrail.operators.document_kpis import category_spend, monthly_kpis, vendor_kpis
+from spendtrail.plans.view_statements import VIEW_STATEMENTS
 from spendtrail.primitives.frames import stack
+from spendtrail.session import entry_point
 from spendtrail.sources.tables import Tables
 
 # Each view's spend column, and how its orders are counted.
@@ -18,6 +20,7 @@ _CONTROLS = {
 }
 
 
+@entry_point
 def publish_kpi_views(spark: SparkSession, tables: Tables) -> None:
     """Create or replace the session's views of the fact and of the three KPIs that read it."""
     document_fact(tables).createOrReplaceTempView("document_fact")
@@ -27,10 +30,17 @@ def publish_kpi_views(spark: SparkSession, tables: Tables) -> None:
     category_spend(fact).createOrReplaceTempView("category_spend")
 
 
-def view_totals(spark: SparkSession) -> DataFrame:
+@entry_point
+def publish_lasting_views(spark: SparkSession, schema: str) -> None:
+    """Create or replace the same four views in a catalog schema, over its staging tables."""
+    for view, statement in VIEW_STATEMENTS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {statement.format(schema=schema)}")
+
+
+def view_totals(spark: SparkSession, schema: str | None = None) -> DataFrame:
     """Rows, spend and orders of each published view, queried by name. All show the same spend."""
     return stack(
-        spark.table(view).agg(
+        spark.table(f"{schema}.{view}" if schema else view).agg(
             F.lit(view).alias("view_name"),
             F.count("*").alias("n_rows"),
             money_total(spend).alias("total_spend"),
