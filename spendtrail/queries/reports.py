@@ -1,6 +1,6 @@
 """Operational reports, spend analysis and period close, over the staging tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,79 +9,96 @@ from spendtrail.operators import (
     compliance,
     master_data,
     matching,
+    payables,
     process,
     reports,
+    sourcing,
     spend,
 )
 from spendtrail.queries.inputs import CLOSING_DATE
+from spendtrail.session import entry_point
 from spendtrail.sources.tables import staging_tables
 
 
+@entry_point
 def top_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vendors with most spend, and their share of all spend."""
     return reports.top_vendors(staging_tables(spark, data_dir))
 
 
+@entry_point
 def cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days from requisition to order, receipt and invoice for each received order."""
     return reports.cycle_times(staging_tables(spark, data_dir))
 
 
+@entry_point
 def vendor_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time delivery per vendor, counted on orders."""
     return reports.vendor_on_time(staging_tables(spark, data_dir))
 
 
+@entry_point
 def open_order_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Items still awaiting any goods receipt, by how overdue they are."""
     return reports.open_order_aging(staging_tables(spark, data_dir), as_of)
 
 
+@entry_point
 def blocked_invoices(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Lines of blocked invoices with their variance, age and likely reason."""
     return reports.blocked_invoices(staging_tables(spark, data_dir), as_of)
 
 
+@entry_point
 def monthly_spend(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Spend per month over the last twelve months."""
     return reports.monthly_spend(staging_tables(spark, data_dir), as_of)
 
 
+@entry_point
 def clearing_backlog(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
     """Receipts over 30 days old whose order has no posted invoice."""
     return reports.clearing_backlog(staging_tables(spark, data_dir), as_of)
 
 
+@entry_point
 def three_way_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order item, whether order, receipts and invoices agree."""
     return matching.three_way_match(staging_tables(spark, data_dir))
 
 
+@entry_point
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend by vendor, material group and month with every subtotal."""
     return spend.spend_cube(staging_tables(spark, data_dir))
 
 
+@entry_point
 def vendor_spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors by rank and cumulative share within each material group."""
     return spend.vendor_spend_pareto(staging_tables(spark, data_dir))
 
 
+@entry_point
 def material_lineage_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend over each lineage of renumbered materials."""
     return master_data.material_lineage_spend(staging_tables(spark, data_dir))
 
 
+@entry_point
 def vendor_family_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend over the vendor numbers that belong to one firm."""
     return master_data.vendor_family_spend(staging_tables(spark, data_dir))
 
 
+@entry_point
 def process_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sequences of steps that orders take, and how long each takes."""
     return process.process_variants(staging_tables(spark, data_dir))
 
 
+@entry_point
 def clearing_backlog_history(
     spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE
 ) -> DataFrame:
@@ -89,21 +106,25 @@ def clearing_backlog_history(
     return clearing.clearing_backlog_history(staging_tables(spark, data_dir), as_of)
 
 
+@entry_point
 def clearing_balance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running balance of goods received but not invoiced, per vendor and month."""
     return clearing.clearing_balance_by_month(staging_tables(spark, data_dir))
 
 
+@entry_point
 def receipt_invoice_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each receipt has been billed, oldest first."""
     return clearing.receipt_invoice_allocation(staging_tables(spark, data_dir))
 
 
+@entry_point
 def clearing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance of each group of orders that collective invoices tie together."""
     return clearing.clearing_groups(staging_tables(spark, data_dir))
 
 
+@entry_point
 def requisition_backlog(
     spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE
 ) -> DataFrame:
@@ -111,11 +132,33 @@ def requisition_backlog(
     return compliance.requisition_backlog(staging_tables(spark, data_dir), as_of)
 
 
-def retroactive_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+@entry_point
+def retroactive_orders(
+    spark: SparkSession, data_dir: str, loaded_at: datetime | None = None
+) -> DataFrame:
     """Orders that were entered after their first receipt or invoice."""
-    return compliance.retroactive_orders(staging_tables(spark, data_dir))
+    return compliance.retroactive_orders(staging_tables(spark, data_dir), loaded_at)
 
 
+@entry_point
 def vendor_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each vendor's deliveries that was sent back, by value."""
     return compliance.vendor_return_rates(staging_tables(spark, data_dir))
+
+
+@entry_point
+def payables_aging(spark: SparkSession, data_dir: str, as_of: date = CLOSING_DATE) -> DataFrame:
+    """What each company owed at each of 24 month ends, by how overdue it was."""
+    return payables.payables_aging(staging_tables(spark, data_dir, "payments"), as_of)
+
+
+@entry_point
+def purchase_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order from requisition to payment, with its share of collective invoices."""
+    return payables.purchase_to_payment(staging_tables(spark, data_dir, "payments"))
+
+
+@entry_point
+def sourcing_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that another vendor had supplied over 5% more cheaply in the 90 days before."""
+    return sourcing.sourcing_savings(staging_tables(spark, data_dir))
