@@ -1,28 +1,35 @@
 """Despite replays and stops, tables built load by load end as a full build would leave them."""
 
+import logging
 from datetime import date
 
 import pytest
 
 from spendtrail import storage
+from spendtrail.operators.anomalies import REPORT_SCHEMA
 from spendtrail.operators.cleansing import INVOICE_RULE
+from spendtrail.plans.cases import CaseRegister
 from spendtrail.plans.merging import CleansedTable, OrderLines
 from spendtrail.plans.refresh import (
     StoredFact,
     StoredMonthlyKpis,
     dated_since,
+    documents_of_months,
     fact_changes,
     kpi_changes,
 )
 from spendtrail.queries.definitions import definition
 from spendtrail.queries.inputs import typed_extract, typed_extracts
 from spendtrail.sources.schemas import INVOICES, ORDERS, RECEIPTS
+from spendtrail.sources.tables import staging_tables
 from tests.support import (
     Interrupted,
     assert_matches_sql,
     assert_same_rows,
     day,
+    final_plan,
     frame,
+    sql_settings,
     staging,
     stopped_at,
     values,
@@ -116,3 +123,40 @@ def test_only_the_months_of_touched_orders_are_restated(spark, tmp_path):
 
     kpis.refresh(staging(spark, ekko=headers[:1], ekpo=items))
     assert values(kpis.rows(), "year_month") == ["2025-01"]
+
+
+def test_a_restatement_reads_its_months_by_date_and_only_their_documents(spark, odd_dir):
+    tables = staging_tables(spark, odd_dir)
+    scoped = documents_of_months(tables, ["2024-02", None])
+    with sql_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        pushed = final_plan(scoped["ekko"].distinct()).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(bedat,2024-02-01),LessThanOrEqual(bedat,2024-02-29)" in pushed
+    assert "IsNull(bedat)" in pushed
+    orders = set(values(scoped["ekko"], "ebeln"))
+    for name in ("ekpo", "eban", "mseg", "rseg"):
+        expected = [row for row in tables[name].collect() if row.ebeln in orders]
+        assert_same_rows(scoped[name].select(*tables[name].columns).collect(), expected)
+    assert set(values(scoped["rbkp"], "belnr")) <= set(values(scoped["rseg"], "belnr"))
+
+
+def test_cases_are_followed_across_runs(spark, tmp_path, caplog):
+    def findings(**risks):
+        rows = [
+            {"ebeln": case, "risk_level": r} for case, own in risks.items() for r in own.split()
+        ]
+        return frame(spark, REPORT_SCHEMA, rows)
+
+    caplog.set_level(logging.INFO, "spendtrail")
+    register = CaseRegister(spark, str(tmp_path))
+    register.update(1, findings(back="HIGH", early="HIGH HIGH", kept="HIGH"))
+    register.update(2, findings(kept="HIGH", late="MEDIUM"))
+    for _ in range(2):
+        register.update(3, findings(back="MEDIUM", fresh="MEDIUM HIGH", kept="MEDIUM"))
+    assert sorted(values(register.rows().drop("anomaly_type", "lifnr"))) == [
+        ("back", 1, 3, 1, "MEDIUM", "reopened"),
+        ("early", 1, 1, 2, "HIGH", "resolved"),
+        ("fresh", 3, 3, 2, "HIGH", "new"),
+        ("kept", 1, 3, 1, "MEDIUM", "open"),
+        ("late", 2, 2, 1, "MEDIUM", "resolved"),
+    ]
+    assert caplog.text.count("Run 3: 1 new, 1 reopened and 1 resolved cases") == 2

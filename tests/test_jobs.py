@@ -16,6 +16,7 @@ from spendtrail.operators.quality import audit_references, profile_columns
 from spendtrail.operators.rollup import FACT_SCHEMA
 from spendtrail.plans import etl
 from spendtrail.plans.anomaly_report import run_anomaly_report
+from spendtrail.plans.controls import run_controls
 from spendtrail.plans.dashboard import run_dashboard
 from spendtrail.plans.nightly import run_nightly
 from spendtrail.plans.staging import conform_tables, transfer_tables
@@ -29,6 +30,7 @@ from tests.support import (
     Interrupted,
     assert_matches_sql,
     assert_same_frames,
+    day,
     deliver,
     frame,
     staging,
@@ -111,6 +113,7 @@ def test_a_night_without_invoices_does_not_use_those_of_the_night_before(
     summary = etl.run_etl(spark, str(tmp_path / "raw"), out.cleansed, out.analytics, resume=True)
     assert values(summary, "inv_posted_rate") == [None]
     assert "invoice_extract is missing" in caplog.text
+    assert spark.read.parquet(f"{out.cleansed}/clean_invoices").isEmpty()
 
 
 def test_the_dashboard_skips_absent_tables(spark, out):
@@ -120,7 +123,9 @@ def test_the_dashboard_skips_absent_tables(spark, out):
     Layer(spark, out.analytics).write(
         "spend_by_group", frame(spark, etl.ANALYTICS_SCHEMAS["spend_by_group"], groups)
     )
+    Layer(spark, out.reports, "csv").write("kpi_grades", spark.range(3))
     figures = run_dashboard(spark, out.analytics, out.reports)
+    assert spark.read.csv(f"{out.reports}/kpi_grades", header=True).isEmpty()
     assert values(figures) == [("top_group", "Cable", None, 2.5, None)]
 
 
@@ -154,6 +159,8 @@ def test_the_nightly_run_follows_its_settings(spark, raw_dir, out, tmp_path):
     assert _csv_rows(tmp_path / "reports/kpi_grades")[0]["grade"] == "good"
     (log_file,) = tmp_path.glob("logs/*.log")
     assert f"{counts.total_findings} findings: {counts.high_findings} HIGH" in log_file.read_text()
+    n_maverick = sum(row["anomaly_type"].startswith("Maverick") for row in report)
+    assert f"maverick_orders: {n_maverick} found" in log_file.read_text()
 
 
 def test_the_anomaly_job_alone_can_take_the_nightly_thresholds(spark, out, tmp_path, capsys):
@@ -165,6 +172,17 @@ def test_the_anomaly_job_alone_can_take_the_nightly_thresholds(spark, out, tmp_p
     assert "Invoice Price Deviation > 1%" in capsys.readouterr().out
 
 
+def test_the_approval_limit_of_each_profile_comes_from_the_settings(spark, out, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "spendtrail")
+    orders = [{"ebeln": number, "lifnr": "v", "bedat": day(0), "netwr": 40} for number in "123"]
+    Layer(spark, out.analytics).write("rollup_fact", frame(spark, FACT_SCHEMA, orders))
+    limits = "[thresholds]\napproval_limit = 120\n[profiles.lax]\napproval_limit = 120.01\n"
+    counts = run_controls(spark, _settings_file(tmp_path, out, "unused", limits))
+    split = counts.where("check_name = 'split_orders'")
+    assert values(split, "profile", "n_findings", "n_vendors") == [("default", 1, 1), ("lax", 0, 0)]
+    assert "Profile lax, maverick_orders: 3 findings" in caplog.text
+
+
 def test_the_nightly_run_ends_if_orders_are_missing(spark, odd_dir, out, tmp_path):
     deliver(tmp_path / "raw", "invoice_extract", raw_extracts(spark, odd_dir)["invoice_extract"])
     settings = _settings_file(tmp_path, out, str(tmp_path / "raw"))
