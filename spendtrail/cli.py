@@ -13,22 +13,20 @@ from spendtrail.operators.cleansing import INVOICE_RULE, clean_orders
 from spendtrail.operators.quality import profile_columns
 from spendtrail.plans import etl, extraction, staging
 from spendtrail.plans.anomaly_report import run_anomaly_report
+from spendtrail.plans.cases import CaseRegister
+from spendtrail.plans.controls import run_controls
 from spendtrail.plans.dashboard import run_dashboard
 from spendtrail.plans.merging import CleansedTable, OrderLines
 from spendtrail.plans.nightly import LOG_FORMAT, run_nightly
 from spendtrail.plans.quarantine import run_quarantine
 from spendtrail.plans.refresh import StoredFact, StoredMonthlyKpis, dated_since
 from spendtrail.plans.report_pack import run_report_pack
+from spendtrail.plans.warehouse import open_warehouse, run_warehouse
 from spendtrail.queries import jobs
 from spendtrail.queries.catalog import QUERIES
 from spendtrail.session import build_session
-from spendtrail.settings import Settings, Targets, Thresholds
-from spendtrail.sources.extracts import (
-    read_extract,
-    read_extracts,
-    read_raw_extracts,
-    require_row_numbers,
-)
+from spendtrail.settings import Scope, Settings, Targets, Thresholds
+from spendtrail.sources.extracts import Delivery, read_extract, read_raw_extracts
 from spendtrail.sources.jdbc import Database
 from spendtrail.sources.layers import FORMATS, IncompleteLayerError, Layer
 from spendtrail.sources.schemas import INVOICES, ORDERS
@@ -53,6 +51,7 @@ _ROWS_SHOWN = 100
 _ARGUMENTS = {
     "query": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
     "stream": {"choices": list(STREAMS)},
+    "statement": {"help": "SQL that names tables and views as <schema>.<name>"},
     "--settings": {"help": "TOML file with folders, targets and thresholds"},
     "--limits-from": {"default": None, "help": "settings file with the targets and thresholds"},
     "--database": {"help": "TOML file with url, schema, batch_size and [properties]"},
@@ -67,6 +66,7 @@ _ARGUMENTS = {
     "--purchasing-org": {"help": "purchasing organisation"},
     "--plant": {"help": "plant"},
     "--load-no": {"type": int, "help": "number of this load; numbers must rise"},
+    "--run-no": {"type": int, "help": "number of this run; numbers must rise"},
     "--months": {"type": int, "default": 12, "help": "months to look back (default: 12)"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "default: today"},
     "--since": {
@@ -145,6 +145,41 @@ def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
     return report.groupBy("risk_level", "anomaly_type").count().sort("risk_level", "anomaly_type")
 
 
+@_command("controls", "--settings")
+def _controls(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run eight checks under each profile of thresholds, and count their findings."""
+    return run_controls(spark, args.settings)
+
+
+@_command("track-cases", "--analytics", "--reports", "--output", "--run-no", "--limits-from")
+def _track_cases(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the anomaly report, and enter it in the register of cases."""
+    _, thresholds = _limits(spark, args.limits_from)
+    report = run_anomaly_report(spark, args.analytics, args.reports, thresholds)
+    register = CaseRegister(spark, args.output)
+    register.update(args.run_no, report)
+    return register.rows().groupBy("status").count().sort("status")
+
+
+@_command("payables", "--tables", "--output")
+def _payables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply payments to invoices, and set aside those that fit none."""
+    return jobs.payables_run(spark, args.tables, args.output).groupBy("status").count()
+
+
+@_command("warehouse", "--settings")
+def _warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the staging warehouse, publish its views and write its reports."""
+    return run_warehouse(spark, args.settings)
+
+
+@_command("sql", "statement", "--settings")
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Query the tables and views of a loaded warehouse by name."""
+    open_warehouse(spark, args.settings)
+    return spark.sql(args.statement)
+
+
 @_command("reports", "--tables", "--reports", "--as-of")
 def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the seven operational reports."""
@@ -171,7 +206,7 @@ def _transfer(spark: SparkSession, args: Namespace) -> DataFrame:
 )
 def _scope(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy one plant's recent orders with all their documents."""
-    scope = extraction.Scope(args.company, args.purchasing_org, args.plant, args.as_of, args.months)
+    scope = Scope(args.company, args.purchasing_org, args.plant, args.as_of, args.months)
     return jobs.scope_tables(spark, args.tables, args.output, scope).groupBy("table_name").count()
 
 
@@ -193,15 +228,13 @@ def _merge_invoices(spark: SparkSession, args: Namespace) -> None:
 @_command("upsert-orders", "--raw", "--output")
 def _upsert_orders(spark: SparkSession, args: Namespace) -> None:
     """Apply an order extract to the stored current order lines."""
-    require_row_numbers(spark, args.raw)
-    OrderLines(spark, args.output).apply(read_extract(spark, args.raw, ORDERS))
+    OrderLines(spark, args.output).apply(Delivery(spark, args.raw).numbered().extract(ORDERS))
 
 
 @_command("refresh-fact", "--raw", "--output")
 def _refresh_fact(spark: SparkSession, args: Namespace) -> None:
     """Take a delivery into the stored fact, recomputing only the orders it affects."""
-    require_row_numbers(spark, args.raw)
-    StoredFact(spark, args.output).refresh(read_extracts(spark, args.raw))
+    StoredFact(spark, args.output).refresh(Delivery(spark, args.raw).numbered().extracts())
 
 
 @_command("publish-fact", "--output", "--analytics", "--format")
@@ -235,12 +268,13 @@ def _stream_price_alerts(spark: SparkSession, args: Namespace) -> None:
     job.start(args.interval).awaitTermination()
 
 
-@_command("query", "query", "--tables", "--as-of", "--save-to", "--format")
+@_command("query", "query", "--tables", "--as-of", "--limits-from", "--save-to", "--format")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     query = QUERIES[args.query]
-    dated = {"as_of": args.as_of} if "as_of" in inspect.signature(query).parameters else {}
-    rows = query(spark, args.tables, **dated)
+    offered = {"as_of": args.as_of, "limits": _limits(spark, args.limits_from)[1]}
+    taken = offered.keys() & inspect.signature(query).parameters.keys()
+    rows = query(spark, args.tables, **{name: offered[name] for name in taken})
     return Layer(spark, args.save_to, args.format).store(args.query, rows) if args.save_to else rows
 
 

@@ -2,5 +2,5 @@
 
 They only choose tables and parameters; the logic lies in the operators, models and plans that they
 call. Those that store something take an optional output folder, and otherwise use a work folder
-that lasts as long as the application.
+that lasts as long as the application. Catalog tables go to Spark's warehouse instead, and stay.
 """

@@ -17,6 +17,8 @@ SESSIONS = {
         "publish-fact --output {out}/fact --analytics {out}/analytics": "",
         "dashboard --analytics {out}/analytics --reports {out}/reports": "median_pr_to_po",
         "anomalies --analytics {out}/analytics --reports {out}/reports": "Invoice Posted Before GR",
+        "track-cases --analytics {out}/analytics --reports {out}/reports --output {out}/cases "
+        "--run-no 1": "new",
     },
     "merge loads": {
         "merge-invoices --raw {raw} --output {out}/invoices --load-no 1": "",
@@ -29,6 +31,7 @@ SESSIONS = {
         "--plant W111 --as-of 2025-12-31": "ekpo",
         "reports --tables {out}/plant --reports {out}/reports": "clearing_backlog",
         "conform --tables {out}/plant --schema plant": "n_defaulted",
+        "payables --tables {tables} --output {out}/payables": "unpaid",
         "refresh-kpis --tables {tables} --output {out}/kpis --since 2025-12-01": "2025-12",
         "query monthly_spend --tables {tables} --as-of 2025-12-31 --save-to {out}/saved": "2024-12",
     },
