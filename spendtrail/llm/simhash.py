@@ -47,6 +47,19 @@ def _fingerprint(docs: DataFrame, shingle_words: int) -> Column:
     return fingerprint("text").alias("fingerprint")
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """``component``, a group's least fingerprint, tells groups apart even where ids repeat."""
+    rows = materialize(docs.select("doc_id", _fingerprint(docs, shingle_words)))
+    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
+    linked = connected_components(hamming_links(distinct, max_distance))
+    labelled = materialize(
+        skew_join(distinct, linked.toDF("fingerprint", "component"), ["fingerprint"], "left")
+    ).withColumn("component", F.coalesce("component", "fingerprint"))
+    names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    named = skew_join(rows, skew_join(labelled, names, ["component"]), ["fingerprint"])
+    return named.select("doc_id", "fingerprint", "component_id", "component")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -60,15 +73,7 @@ def near_duplicate_groups(
     texts have the fingerprint 0, which links like any other. A tied bit is 0. A null id links like
     any other too, but names a group only if that has no other.
     """
-    rows = materialize(docs.select("doc_id", _fingerprint(docs, shingle_words)))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
-    linked = connected_components(hamming_links(distinct, max_distance))
-    labelled = materialize(
-        skew_join(distinct, linked.toDF("fingerprint", "component"), ["fingerprint"], "left")
-    ).withColumn("component", F.coalesce("component", "fingerprint"))
-    names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = skew_join(labelled, names, ["component"]).select("fingerprint", "component_id")
-    return skew_join(rows, named, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).drop("component")
 
 
 def drop_near_duplicates(
@@ -79,9 +84,9 @@ def drop_near_duplicates(
     Rows are told apart by their ids. The few whose id is repeated are fingerprinted once more, and
     a tie among them goes to the least fingerprint and then the least text.
     """
-    groups = materialize(near_duplicate_groups(docs, shingle_words, max_distance))
+    groups = materialize(_grouped(docs, shingle_words, max_distance))
     order = [F.asc_nulls_last("doc_id"), "fingerprint"]
-    kept = first_per_key(groups, ["component_id"], order).select("doc_id", "fingerprint")
+    kept = first_per_key(groups, ["component"], order).select("doc_id", "fingerprint")
     names_group = F.col("doc_id").eqNullSafe(F.col("component_id"))
     set_aside = lookup_table(
         groups.groupBy("doc_id")
