@@ -127,7 +127,7 @@ def _tokens(spark: SparkSession, words: WordModel) -> Column:
 def seed_labels(
     pages: DataFrame, words: WordModel, unwanted: Sequence[str] = UNWANTED_WORDS
 ) -> DataFrame:
-    """Weak labels ``(url, is_blocked)`` for a crawl without any: is an unwanted word in the host?"""
+    """Weak labels ``(url, is_blocked)`` for a crawl without any, by unwanted words in hosts."""
     has_unwanted = F.arrays_overlap(_tokens(pages.sparkSession, words), F.lit(list(unwanted)))
     return pages.select("url", has_unwanted.alias("is_blocked"))
 

@@ -41,7 +41,9 @@ def test_the_lexicon_is_the_band_with_both_its_ends(spark, lexicon):
 
 def test_only_terms_of_the_lexicon_matter(spark, lexicon):
     kept = sorted(_terms(TEXTS[0]) & BAND)
-    variants = [TEXTS[0], f"{TEXTS[0].upper()} the serial 8841", ", ".join(kept), " ".join(kept[1:])]
+    variants = [
+        TEXTS[0], f"{TEXTS[0].upper()} the serial 8841", ", ".join(kept), " ".join(kept[1:])
+    ]
     *same, other = _prints(spark, lexicon, variants)
     assert len(set(same)) == 1
     agree = [a == b for a, b in zip(same[0].split("-"), other.split("-"), strict=True) if a]
@@ -62,8 +64,12 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
 
 
 def test_odd_rows_get_fingerprints_that_tell_them_apart(spark, lexicon):
-    rows = table(spark, "doc_id long, text string", [*enumerate(ODD_TEXTS), (None, "x"), (None, "y")])
-    found = fingerprints(with_clashes(rows.union(rows), "terms term digest key_0"), lexicon).collect()
+    rows = table(
+        spark, "doc_id long, text string", [*enumerate(ODD_TEXTS), (None, "x"), (None, "y")]
+    )
+    found = fingerprints(
+        with_clashes(rows.union(rows), "terms term digest key_0"), lexicon
+    ).collect()
     assert len(found) == len(ODD_TEXTS) + 2
     wordless = {row.fingerprint for row in found if row.doc_id in (0, 1, 2)}
     assert len(wordless) == 1 and len({row.fingerprint for row in found}) == len(found) - 2

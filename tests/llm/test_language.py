@@ -23,7 +23,9 @@ def _text(language, n_words=40, seed=0):
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(language, _text(language, 300, seed)) for language in SYLLABLES for seed in (1, 2)]
-    return train_text_model(table(spark, "lang string, text string", [*rows, (None, "x"), ("it", None)]))
+    return train_text_model(
+        table(spark, "lang string, text string", [*rows, (None, "x"), ("it", None)])
+    )
 
 
 def test_the_evidence_is_fused(spark, model):

@@ -51,7 +51,9 @@ def _is_valid(kind, value):
     luhn = sum(sum(divmod(d * (1 + n % 2), 10)) for n, d in enumerate(reversed(digits))) % 10 == 0
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
-    return {"card": 14 <= len(digits) <= 19 and luhn, "phone": 10 <= len(digits) <= 15}.get(kind, True)
+    if kind == "card":
+        return 14 <= len(digits) <= 19 and luhn
+    return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_spans(text):

@@ -69,7 +69,9 @@ def test_counts_and_sums_stay_right_over_successive_edits(spark, count, leaf_cha
             assert (row.text, row.n_tokens) == (texts[row.doc_id], count(row.text))
             assert row.char_sums[1] == len(row.text)
             for sums in (row.char_sums, row.token_sums):
-                assert all(sums[n] == sum(sums[2 * n : 2 * n + 2]) for n in range(1, len(sums) // 2))
+                assert all(
+                    sums[n] == sum(sums[2 * n : 2 * n + 2]) for n in range(1, len(sums) // 2)
+                )
 
 
 def test_only_the_touched_region_of_a_long_text_is_encoded_again(spark, count):

@@ -23,7 +23,9 @@ def words(spark):
 @pytest.fixture(scope="module")
 def classifier(spark, words):
     harmless = [f"https://{a}{b}.com/news" for a, b in product(HARMLESS_WORDS, repeat=2)]
-    unwanted = [f"https://lucky{word}spins.com/win" for word in ("casino", "poker", "bets", "slots")]
+    unwanted = [
+        f"https://lucky{word}spins.com/win" for word in ("casino", "poker", "bets", "slots")
+    ]
     crawl = [*harmless, *unwanted, *["https://rivercasino.com/news"] * 500, None]
     pages = with_clashes(table(spark, PAGES, enumerate(crawl)), "is_blocked token host")
     return urls.train_url_classifier(urls.seed_labels(pages, words), words)

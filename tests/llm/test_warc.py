@@ -18,9 +18,11 @@ WHEN = datetime(2025, 3, 1, 12, tzinfo=UTC)
 NESTED = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
 # Records as another program might write them, made up for these tests.
 FOREIGN = [
-    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\nContent-Length: 23\r\n"
-    b"Content-Type: application/http\r\n\r\nHTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n",
+    b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\n"
+    b"Content-Length: 2\r\n\r\nhi\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\n"
+    b"Content-Length: 23\r\nContent-Type: application/http\r\n\r\n"
+    b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: ftp://b.example/\r\n"
     + f"Content-Length: {len(NESTED)}\r\n\r\n{NESTED}\r\n\r\n".encode(),
 ]
