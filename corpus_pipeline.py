@@ -6,6 +6,8 @@ the last return the columns that they were given, whatever those are called. An
 empty, and a null text is treated as an empty one but left null.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from spendtrail.llm.pii import train_detector
 from spendtrail.llm.pii_examples import synthetic_examples
 from spendtrail.llm.runtime import corpus_table, for_corpus_work
 from spendtrail.llm.simhash import drop_near_duplicates
+from spendtrail.session import build_session
 from spendtrail.storage import scratch_scope, work_folder
 
 
@@ -30,7 +33,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that share ten consecutive words, or a whole shorter item, with the benchmark."""
+    """Drop the rows that share ten words in a row, or a whole shorter item, with the benchmark."""
     benchmark = corpus_table(for_corpus_work(spark), sf_dir, "benchmark")
     return drop_contaminated(docs, benchmark, queries.WINDOW_WORDS)
 
@@ -59,16 +62,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each from the Parquet table that the one before wrote.
 
-    The tables lie in the shared folder, so a lost executor costs only its running tasks. A stage's
-    own scratch tables are removed as soon as its result is written.
+    The tables are made in ``output_dir`` or else in the shared folder, so a lost executor costs no
+    finished stage. A stage's own scratch tables are removed as soon as its result is written.
     """
-    folder = work_folder(spark, "corpus")
+    folder = output_dir or work_folder(spark, "corpus")
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("tables", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder, which gets one table for each stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
