@@ -170,9 +170,10 @@ class Journal(_Loads):
         rows = with_schema(rows, self._stored)
         levels = {_RANGE: key_range(rows, self._ranged_by, span)}
         levels |= {"kind": F.col(apart_by)} if apart_by else {}
-        dealt = rows.withColumns(levels).hint("rebalance", _RANGE)
-        writer = dealt.sortWithinPartitions(*levels, self._ranged_by).write.partitionBy(*levels)
-        writer.mode("overwrite").parquet(f"{self.folder}/{part}")
+        rows = rows.withColumns(levels)
+        if self._ranged_by != LOAD_NO:
+            rows = rows.hint("rebalance", _RANGE).sortWithinPartitions(*levels, self._ranged_by)
+        rows.write.partitionBy(*levels).mode("overwrite").parquet(f"{self.folder}/{part}")
 
 
 class KeyedTable:
