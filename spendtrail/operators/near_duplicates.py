@@ -12,7 +12,6 @@ stands for them towards all others. Every pair of representatives that meets the
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -21,10 +20,10 @@ from pyspark.sql import functions as F
 
 from spendtrail.functions.codes import REVERSED, has_status
 from spendtrail.functions.numbers import exact, percent, ratio
-from spendtrail.operators.documents import INVOICE_KEY
+from spendtrail.operators.documents import INVOICE_KEY, ITEM_KEY
 from spendtrail.operators.master_data import vendor_families
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import skew_join
+from spendtrail.primitives.keyed import first_per_key, skew_join
 from spendtrail.primitives.ordered import with_running_totals
 from spendtrail.settings import Number
 from spendtrail.sources.tables import Tables
@@ -61,6 +60,8 @@ class Closeness:
 SAME_ITEM = Closeness(days=30, fraction=Decimal("0.02"))
 # With these limits a bill has at most 7 * 201 partners, however many bills its firm sends.
 SAME_FIRM = Closeness(days=3, fraction=Decimal("0.005"), amount=1)
+# A bill that is keyed in by hand strays further from its original.
+KEYED_IN = Closeness(days=60, fraction=Decimal("0.05"))
 
 
 def close_pairs(piled: DataFrame, closeness: Closeness) -> DataFrame:
@@ -141,3 +142,36 @@ def near_duplicate_invoices(
     ).withColumn("score", _score("same_items", same_item.fraction))
     best_first = [-F.col("score"), *INVOICE_KEY, "original_belnr", "original_gjahr"]
     return with_running_totals(scored, [], best_first, {"pair_rank": F.lit(1)})
+
+
+def parked_duplicates(
+    tables: Tables, same_item: Closeness = KEYED_IN, same_firm: Closeness = SAME_FIRM
+) -> DataFrame:
+    """Parked bills that seem to repeat a booked or earlier parked one, with the best match.
+
+    Parked bills state no quantities, so any shared order item counts. The match is named by
+    ``original_park_no`` if it is parked too, and otherwise by its invoice number and year.
+    """
+    booked, parked = tables["rbkp"].where(~has_status(REVERSED)), tables["parked_invoices"]
+    bills = materialize(
+        _with_firm(stack([booked, parked]), tables["lfa1"]).selectExpr(
+            "struct(park_no, belnr, gjahr, lifnr, bldat, dmbtr, family_id) AS bill", "items"
+        )
+    )
+    lines = tables["rseg"].join(bills.select("bill.belnr", "bill.gjahr", "bill"), INVOICE_KEY)
+    billed = stack([lines, bills.select("bill", F.inline("items"))]).dropna(subset=ITEM_KEY)
+    by_item = close_pairs(billed.select(F.struct(*ITEM_KEY).alias("pile"), "bill"), same_item)
+    by_firm = close_pairs(bills.selectExpr("bill.family_id AS pile", "bill"), same_firm)
+    scored = (
+        stack([by_item.withColumn("shares_item", F.lit(True)), by_firm])
+        .where("suspect.park_no IS NOT NULL")
+        .select(
+            *(F.col(f"suspect.{name}") for name in ("park_no", "lifnr", "bldat", "dmbtr")),
+            *(F.col(f"original.{name}").alias(f"original_{name}") for name in ["park_no", *_SHOWN]),
+            F.expr("shares_item IS TRUE AS shares_item"),
+            *_differences(),
+        )
+        .withColumn("score", _score("shares_item", same_item.fraction))
+    )
+    best_first = [F.desc("score"), "original_park_no", "original_belnr", "original_gjahr"]
+    return first_per_key(scored, ["park_no"], best_first)

@@ -101,6 +101,12 @@ def near_duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_invoices(staging_tables(spark, data_dir))
 
 
+@entry_point
+def parked_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parked bills to hold back before booking, each with the bill that it seems to repeat."""
+    return near_duplicates.parked_duplicates(staging_tables(spark, data_dir, "parked_invoices"))
+
+
 @entry_point
 def purchase_price_changes(
     spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()

@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import types as T
 
 _AMOUNT = T.DecimalType(13, 2)
+_ITEM = T.StructType([T.StructField(name, T.StringType()) for name in ("ebeln", "ebelp")])
 
 # Field codes of the purchasing system, each with its declared type and meaning.
 # A code has the same type and width in every table that uses it.
@@ -41,6 +42,7 @@ FIELDS: dict[str, tuple[T.DataType, str]] = {
     "inco2": (T.VarcharType(28), "place named in the delivery terms"),
     "infnr": (T.VarcharType(10), "price record"),
     "is_blocked": (T.BooleanType(), "whether the invoice is blocked for payment"),
+    "items": (T.ArrayType(_ITEM), "order items billed"),
     "kdatb": (T.DateType(), "valid from"),
     "kdate": (T.DateType(), "valid to"),
     "ktokk": (T.VarcharType(4), "vendor account group"),
@@ -66,6 +68,8 @@ FIELDS: dict[str, tuple[T.DataType, str]] = {
     "on_time": (T.BooleanType(), "whether the source ticked the receipt as on time"),
     "ort01": (T.VarcharType(25), "town"),
     "paid_on": (T.DateType(), "payment date"),
+    "park_no": (T.LongType(), "number of the parked bill"),
+    "parked_on": (T.DateType(), "date of parking"),
     "payment_no": (T.LongType(), "payment number"),
     "peinh": (T.DecimalType(9, 3), "price unit"),
     "price_variance_pct": (T.DecimalType(7, 2), "price variance as noted by the source"),
@@ -205,6 +209,11 @@ GOODS_DOCUMENTS = _layout("mkpf", key="mblnr mjahr", columns="mblnr mjahr bldat
 # Tables that only some jobs read, in the form in which they are delivered.
 FURTHER_TABLES = _by_name(
     Layout("mkpf", ["row_no"], ["row_no", *GOODS_DOCUMENTS.columns]),
+    _layout(
+        "parked_invoices",
+        key="park_no",
+        columns="park_no parked_on bukrs lifnr bldat dmbtr waers items",
+    ),
     _layout(
         "payments",
         key="payment_no",

@@ -92,6 +92,9 @@ def _value(field: T.StructField, dice: random.Random) -> object:
         return datetime(2024, 3, 31, 2, 30, 59, dice.randrange(10**6))
     if isinstance(kind, T.ShortType):
         return dice.choice([2025] * 5 + [2024])
+    if isinstance(kind, T.ArrayType):
+        parts = kind.elementType
+        return [{p.name: _value(p, dice) for p in parts} for _ in range(dice.randrange(3))]
     if isinstance(kind, T.LongType):
         return dice.randrange(-(2**61), 2**61)
     if isinstance(kind, T.BooleanType):

@@ -8,11 +8,11 @@ import pytest
 
 from spendtrail.operators import anomalies, controls
 from spendtrail.operators.alerts import repeat_alerts
-from spendtrail.operators.near_duplicates import near_duplicate_invoices
+from spendtrail.operators.near_duplicates import near_duplicate_invoices, parked_duplicates
 from spendtrail.operators.rollup import FACT_SCHEMA
 from spendtrail.settings import Thresholds
 from spendtrail.sources.schemas import INVOICES
-from tests.support import day, frame, staging, values
+from tests.support import day, frame, rows_of, staging, values
 
 
 def fact(spark, rows):
@@ -160,3 +160,23 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
 def test_a_crowded_vendor_does_not_give_all_pairs(spark):
     invoices = [_invoice(str(n), "v", n % 5, 100 + n % 3 / 4) for n in range(3_000)]
     assert near_duplicate_invoices(staging(spark, rbkp=invoices)).count() < 3_100
+
+
+def test_a_parked_bill_is_matched_with_the_bill_that_it_most_resembles(spark):
+    item = {"ebeln": "1", "ebelp": "10"}
+    parked = [
+        (1, "w", day(-60), 1050, [item, item, {}]),
+        (2, "v", day(0), 1103, [item]),
+        (3, "v", day(2), 1102.5, None),
+        (4, "v", day(61), 1000, [item]),
+        (5, "v", None, 1000, []),
+    ]
+    tables = staging(
+        spark,
+        rbkp=[_invoice("booked", "v", 0, 1000), _invoice("lookalike", "w", -57, 1049)],
+        rseg=[item | {"belnr": "booked", "gjahr": 2025}],
+        parked_invoices=rows_of("park_no lifnr bldat dmbtr items", *parked),
+    )
+    found = parked_duplicates(tables).sort("park_no")
+    matches = values(found, "park_no", "original_belnr", "original_park_no", "shares_item")
+    assert matches == [(1, "booked", None, True), (3, None, 2, False)]
