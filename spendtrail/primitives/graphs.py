@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.primitives.keyed import skew_join
-from spendtrail.storage import materialize
+from spendtrail.storage import materialize, scratch_scope
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -40,14 +40,7 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return _distinct_edges(edges)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` of the undirected edges ``(a, b)`` with its ``component``'s least node.
-
-    Nodes that are linked only to themselves are left out. Each pass merges every node into a
-    neighbour chosen by a fresh hash, which removes a constant share of the nodes whatever the shape
-    of the graph, so later passes work on ever smaller tables. The merges are then retraced from the
-    last to the first.
-    """
+def _final_leaders(edges: DataFrame) -> DataFrame:
     edges = materialize(_distinct_edges(edges))
     merges = []
     while not merges or not edges.isEmpty():
@@ -59,7 +52,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = labels.selectExpr("node AS leader", "leader AS final")
         followed = skew_join(leaders, onward, ["leader"], "left")
         labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    labels = materialize(labels)
+    return labels
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label each ``node`` of the undirected edges ``(a, b)`` with its ``component``'s least node.
+
+    Nodes that are linked only to themselves are left out. Each pass merges every node into a
+    neighbour chosen by a fresh hash, which removes a constant share of the nodes whatever the shape
+    of the graph, so later passes work on ever smaller tables. The merges are then retraced from the
+    last to the first.
+    """
+    with scratch_scope(edges.sparkSession) as keep:
+        labels = keep(_final_leaders(edges))
     least = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return skew_join(labels, least, ["leader"]).select("node", "component")
 
@@ -81,6 +86,11 @@ def chain_roots(links: DataFrame) -> DataFrame:
     walk enters a loop. Every pass doubles the distance walked. The depths in a forest have no gaps,
     so once a pass brings no walk to its end, all the remaining ones are in loops.
     """
+    with scratch_scope(links.sparkSession) as keep:
+        return keep(_ended_walks(links))
+
+
+def _ended_walks(links: DataFrame) -> DataFrame:
     walks = materialize(
         links.selectExpr("node", "parent AS reached", "1L AS depth", "false AS done")
     )

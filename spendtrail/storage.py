@@ -4,9 +4,10 @@ import re
 import tempfile
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,7 +134,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(
-    rows: DataFrame, reader: SparkSession | None = None, options: Mapping[str, str] | None = None
+    rows: DataFrame,
+    reader: SparkSession | None = None,
+    options: Mapping[str, str] | None = None,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Compute rows once, into a Parquet table in shared storage, and read them from there.
 
@@ -145,17 +149,26 @@ def materialize(
     folder = work_folder(spark, "rows")
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.mode("append").options(**(options or {})).parquet(folder)
+    rows.write.mode("append").options(**(options or {})).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size of the files that a stored table is read from."""
+    return int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the folders that ``materialize`` made inside the block, and no others."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """On leaving, remove the folders that ``materialize`` made inside the block, and no others.
+
+    The block is given a ``materialize`` of its own for a result that must outlast it.
+    """
     made: list[str] = []
+    outside = copy_context()
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield partial(outside.run, materialize)
     finally:
         _made_in_scope.reset(token)
         for folder in made:

@@ -190,12 +190,13 @@ def test_a_keyed_table_follows_its_loads_across_folds(spark, tmp_path):
 
 def test_a_scratch_scope_removes_only_what_was_materialized_inside_it(spark):
     outside = storage.materialize(spark.range(3))
-    with storage.scratch_scope(spark):
+    with storage.scratch_scope(spark) as keep:
+        kept = keep(spark.range(4))
         output = storage.work_folder(spark, "output")
         inside = storage.materialize(spark.range(3)).inputFiles()[0]
         assert storage.exists(spark, inside)
     assert not storage.exists(spark, inside)
-    assert storage.exists(spark, output) and outside.count() == 3
+    assert storage.exists(spark, output) and (outside.count(), kept.count()) == (3, 4)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
