@@ -31,7 +31,8 @@ def _surviving_findings(fact: DataFrame, limits: Thresholds, checks: Sequence[Ch
     def attempt(check: Check) -> DataFrame | None:
         try:
             counts = Observation()
-            findings = materialize(check(fact, limits).observe(counts, *counts_by_risk()))
+            counted = check(fact, limits).observe(counts, *counts_by_risk())
+            findings = materialize(counted, partition_by="risk_level")
         except Exception:
             log.exception("The check %s failed and is left out of the report", check.__name__)
             return None

@@ -63,7 +63,8 @@ def read_cleansed(layer: Layer) -> dict[str, DataFrame]:
 def store_analytics(fact: DataFrame, layer: Layer, source: str | None = None) -> None:
     """Store the rollup fact, and from the stored fact the vendor scorecard and group spend."""
     with layer.rebuilding(list(ANALYTICS_SCHEMAS), source):
-        stored = layer.store("rollup_fact", fact)
+        # In this order, Parquet's statistics let a reader of some months skip all the others.
+        stored = layer.store("rollup_fact", fact.sortWithinPartitions("bedat"))
         layer.store_all(
             {
                 "vendor_scorecard": kpis.vendor_scorecard(stored),

@@ -60,7 +60,8 @@ def zscore_outliers(
     spark: SparkSession, data_dir: str, limits: Thresholds = Thresholds()
 ) -> DataFrame:
     """Order lines whose value is over three standard deviations from the mean."""
-    return anomalies.zscore_outliers(fact_with(spark, data_dir), limits)
+    lines = fact_with(spark, data_dir).select("ebeln", "lifnr", "vendor_name", "netwr", "matkl")
+    return anomalies.zscore_outliers(materialize(lines), limits)
 
 
 @entry_point

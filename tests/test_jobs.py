@@ -131,7 +131,7 @@ def test_the_dashboard_skips_absent_tables(spark, out):
 
 def test_a_failing_check_and_an_unreadable_date_do_not_stop_the_report(spark, out, caplog):
     def broken(fact, limits):
-        return fact.selectExpr("string(raise_error('out of order')) AS anomaly_type")
+        return fact.selectExpr("ebeln", "string(raise_error('out of order')) AS risk_level")
 
     with pytest.raises(FileNotFoundError, match="run the ETL job first"):
         run_anomaly_report(spark, out.analytics, out.reports)
