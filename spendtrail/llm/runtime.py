@@ -5,13 +5,14 @@ import os
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.session import SQL_DEFAULTS, apply_defaults
-from spendtrail.storage import materialize, work_folder, write_bytes
+from spendtrail.storage import materialize, stored_bytes, work_folder, write_bytes
 
 CORPUS_DEFAULTS = SQL_DEFAULTS | {
     # A row is a whole document, so batches of the usual length would take hundreds of megabytes.
@@ -19,9 +20,11 @@ CORPUS_DEFAULTS = SQL_DEFAULTS | {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
+_shipping = Lock()
 
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,18 +37,22 @@ def for_corpus_work(spark: SparkSession) -> SparkSession:
     return apply_defaults(spark, CORPUS_DEFAULTS)
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, unless it came as an archive."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(f"/{_ARCHIVE}") for path in context.listFiles):
-        return
+def _zipped_package() -> bytes:
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the library to the executors, once per application, unless it came as an archive."""
+    context = spark.sparkContext
+    with _shipping:
+        if _PACKAGE.is_dir() and _ARCHIVE not in map(os.path.basename, context.listFiles):
+            path = f"{work_folder(spark, 'code')}/{_ARCHIVE}"
+            write_bytes(spark, path, _zipped_package())
+            context.addPyFile(path)
 
 
 def tokenizer_file(name: str) -> str:
@@ -56,9 +63,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Store rows for joining: broadcast if they prove to be few, and shuffled otherwise."""
+    """Store rows for joining: broadcast if they prove few and small, and shuffled otherwise."""
     stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    is_small = stored_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= max_rows
+    return F.broadcast(stored) if is_small else stored
 
 
 def as_utf8(texts: pa.Array) -> Iterator[bytes]:
