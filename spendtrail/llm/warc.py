@@ -12,6 +12,7 @@ from spendtrail.llm.columns import or_empty
 from spendtrail.llm.runtime import lookup_table, ship_package
 from spendtrail.llm.warc_source import SCHEMA, WarcDataSource
 from spendtrail.session import apply_defaults
+from spendtrail.storage import qualified
 
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
@@ -19,9 +20,15 @@ _MAX_BROADCAST_DIGESTS = 500_000
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("warc")`` available. Spark refuses the source unless pushdown is enabled."""
+    """Make ``format("warc")`` available to this thread.
+
+    Spark 4.1 keeps the filters last pushed into a loaded Python source for all later scans of it.
+    So load anew for each query, or use ``read_warc``, whose result is safe to use many times.
+    """
     ship_package(spark)
     apply_defaults(spark, {"spark.sql.python.filterPushdown.enabled": "true"})
+    # Python formats are looked up in the thread's active session, which a new thread lacks.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 
@@ -40,10 +47,9 @@ def read_warc(
     """
     register(spark)
     reader = spark.read.format("warc").schema(T.StructType([SCHEMA[name] for name in columns]))
-    records = reader.option("maxPartitionBytes", max_partition_bytes).load(path)
-    # Spark 4.1 keeps the filters last pushed into a loaded Python source for all later scans of it.
-    # No filter passes an observation, so the result can be used any number of times.
+    records = reader.option("maxPartitionBytes", max_partition_bytes).load(qualified(spark, path))
     wanted = records if where is None else records.where(where)
+    # No later filter passes an observation, so every scan gets the same ones pushed.
     return wanted.observe(f"warc-{uuid.uuid4().hex}", F.count("*").alias("n_records"))
 
 
@@ -98,7 +104,8 @@ def page_records(
 def write_warc(records: DataFrame, folder: str, max_file_bytes: int = 128 << 20) -> None:
     """Add rows with any of the columns that ``read_warc`` returns to a folder of archives."""
     register(records.sparkSession)
-    records.write.format("warc").option("maxFileBytes", max_file_bytes).mode("append").save(folder)
+    writer = records.write.format("warc").option("maxFileBytes", max_file_bytes).mode("append")
+    writer.save(qualified(records.sparkSession, folder))
 
 
 def page_inventory(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,9 @@ _BATCH_ROWS = 4096
 def _locate(options: Mapping[str, str]) -> tuple[fs.FileSystem, str]:
     if not (path := options.get("path")):
         raise ValueError("The warc format needs one path, of a file or a folder")
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+    if "://" in path:
+        return fs.FileSystem.from_uri(path)
+    return fs.LocalFileSystem(), path.removeprefix("file:")
 
 
 def _can_evaluate(condition: ds.Filter) -> bool:

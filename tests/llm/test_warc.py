@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -58,9 +59,13 @@ def test_pages_round_trip_and_equal_payloads_are_stored_once(spark, tmp_path):
     assert b"".join(files).count(b"\r\nWARC-Date: 2025-03-01T12:00:00Z\r\n") == len(rows)
 
 
-def test_an_empty_table_gives_an_empty_archive_folder(spark, tmp_path):
-    write_warc(page_records(table(spark, PAGES, []), WHEN), str(tmp_path / "new"))
-    assert page_inventory(spark, str(tmp_path / "new")).collect() == []
+def test_an_empty_table_gives_an_empty_archive_folder_from_any_thread(spark, tmp_path):
+    def round_trip():
+        write_warc(page_records(table(spark, PAGES, []), WHEN), str(tmp_path / "new folder"))
+        return page_inventory(spark, str(tmp_path / "new folder")).collect()
+
+    with ThreadPoolExecutor(1) as pool:
+        assert pool.submit(round_trip).result() == []
 
 
 @pytest.mark.parametrize(
