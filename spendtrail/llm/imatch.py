@@ -12,14 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendtrail.functions.numbers import as_column
 from spendtrail.llm.columns import all_matches, let, or_empty
 from spendtrail.llm.runtime import lookup_table
 from spendtrail.storage import materialize
 
-# The share of the lexicon in each subset. Large subsets tell close copies apart, and small ones
-# survive heavy edits, so the share of signatures that agree falls gradually as texts drift apart.
-SUBSET_SHARES = tuple(2 ** (-step / 4) for step in range(1, 32))
-
+# Each subset holds this fraction as much of the lexicon as the one before. Large subsets tell close
+# copies apart, and small ones survive heavy edits.
+_SHRINKAGE = 0.75
 _TERM = r"[\p{L}\p{M}\p{N}]++"
 _SEPARATOR = "-"
 
@@ -48,13 +48,14 @@ def _hex(value: Column) -> Column:
     return F.lpad(F.lower(F.hex(value)), 16, "0")
 
 
-def _subset_signature(terms: Column, share: Column, seed: Column) -> Column:
-    """The hash of those sorted terms that a seeded draw puts in the subset; empty if none."""
+def _subset_signature(terms: Column, number: Column) -> Column:
+    """The hash of those sorted terms that a seeded draw puts in a subset; empty if none."""
 
     def signature(limit: Column) -> Column:
-        drawn = F.filter(terms, lambda term: F.hash(seed, term) < limit)
+        drawn = F.filter(terms, lambda term: F.hash(number, term) < limit)
         return let(drawn, lambda own: F.when(F.size(own) > 0, _hex(F.xxhash64(own))).otherwise(""))
 
+    share = F.pow(_SHRINKAGE, number)
     return let(((2 * share - 1) * (2**31 - 1)).cast("int"), signature)
 
 
@@ -62,13 +63,13 @@ def fingerprints(
     texts: DataFrame,
     lexicon: DataFrame,
     key: Sequence[str] = ("doc_id",),
-    shares: Sequence[float] = SUBSET_SHARES,
+    n_subsets: int = 31,
     min_terms: int = 5,
 ) -> DataFrame:
     """The ``key`` columns of each whole ``text``, its ``n_terms`` in the lexicon, and two digests.
 
     ``text_sha256`` is the exact one. ``fingerprint`` is the signature over the whole lexicon and
-    then one for each of ``shares``, joined by dashes. A text with fewer than ``min_terms`` in the
+    then one for each random subset, joined by dashes. A text with fewer than ``min_terms`` in the
     lexicon would resemble too many others, so its first signature covers all its terms instead.
 
     A null text is empty, and all texts without terms have one fingerprint. Rows that are equal in
@@ -94,10 +95,8 @@ def fingerprints(
     )
     terms = F.col("terms")
     whole = F.when(F.size(terms) >= min_terms, F.xxhash64(terms)).otherwise(F.col("of_all_terms"))
-    subsets = F.transform(
-        F.lit(list(shares)).cast("array<double>"),
-        lambda share, seed: _subset_signature(terms, share, seed),
-    )
+    numbers = F.lit(list(range(1, n_subsets + 1))).cast("array<int>")
+    subsets = F.transform(numbers, lambda number: _subset_signature(terms, number))
     return kept.select(
         *(F.col(alias).alias(name) for name, alias in zip(key, carried)),
         F.size(terms).alias("n_terms"),
@@ -107,13 +106,17 @@ def fingerprints(
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """The share of signatures that two fingerprints agree on, of those that either one has."""
+    """Estimate the Jaccard similarity J of two texts' lexicon terms; 1 for equal fingerprints.
+
+    A subset that draws k terms of the two texts on average has the same non-empty signature for
+    both with probability ``exp(-k * (1 - J)) - exp(-k)``. Over subsets that shrink geometrically
+    this adds up to ``log(1 - J) / log(shrinkage)``, which is solved for J. The estimate is too low
+    for texts of thousands of terms, which even the smallest subset draws on.
+    """
     agree = F.zip_with(
         F.split(one, _SEPARATOR),
         F.split(other, _SEPARATOR),
-        lambda left, right: F.when((left != "") | (right != ""), left == right),
-    )
-    return let(
-        F.array_compact(agree),
-        lambda votes: F.try_divide(F.array_size(F.array_remove(votes, False)), F.array_size(votes)),
+        lambda left, right: (left == right) & (left != ""),
     )
+    estimate = 1 - F.pow(_SHRINKAGE, F.array_size(F.filter(agree, lambda agrees: agrees)))
+    return F.when(as_column(one) == as_column(other), 1.0).otherwise(estimate)

@@ -50,7 +50,7 @@ def test_only_terms_of_the_lexicon_matter(spark, lexicon):
     assert not agree[0] and sum(agree) > len(agree) / 2
 
 
-def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
+def test_likeness_follows_the_share_of_common_terms(spark, lexicon):
     def mixed(n, n_replaced):
         return " ".join(TEXTS[n].split()[n_replaced:] + TEXTS[n + 1].split()[:n_replaced])
 
@@ -60,7 +60,10 @@ def test_likeness_falls_as_more_of_a_text_is_replaced(spark, lexicon):
     means = table(spark, "step int, a string, b string", rows).groupBy("step")
     likenesses = values(means.agg(F.avg(likeness("a", "b")).alias("mean")).sort("step"), "mean")
     assert likenesses == sorted(set(likenesses), reverse=True)
-    assert likenesses[0] == 1 and likenesses[1] > 0.5 and likenesses[-1] < 0.03
+    for amount, estimate in zip(amounts, likenesses):
+        pairs = [(_terms(TEXTS[n]) & BAND, _terms(mixed(n, amount)) & BAND) for n in range(40)]
+        jaccard = sum(len(a & b) / len(a | b) for a, b in pairs) / 40
+        assert estimate == pytest.approx(jaccard, abs=0.1 if amount else 0)
 
 
 def test_odd_rows_get_fingerprints_that_tell_them_apart(spark, lexicon):
