@@ -86,34 +86,41 @@ def _positions(count: int) -> list[str]:
     return [f"field_{place}" for place in range(count)]
 
 
-def _scan(spark: SparkSession, header: Header, paths: list[str], columns: list[str]) -> DataFrame:
-    fields = _positions(len(header.names))
-    reader = spark.read.options(**_BATCH_OPTIONS, **(_CRLF_OPTIONS if header.is_crlf else {}))
-    rows = reader.schema(_text_schema(fields)).csv(paths).select("*", "_metadata.file_path")
-    last = F.regexp_replace(fields[-1], r"\r\z", "") if header.is_crlf else F.col(fields[-1])
-    # A quote left open in the last field swallows the later rows and keeps the count of fields.
-    holds_a_row = last.rlike(rf"\n(?:[^,\n]*+,){{{max(len(fields) - 1, 1)}}}")
+def _refusing_open_quotes(rows: DataFrame, fields: list[str]) -> DataFrame:
+    """A quote left open in the last field swallows the later rows and keeps the count of fields."""
+    holds_a_row = F.col(fields[-1]).rlike(rf"\n(?:[^,\n]*+,){{{max(len(fields) - 1, 1)}}}")
     complaint = F.format_string("A quote in the last column of %s is not closed", "file_path")
     checked = F.when(holds_a_row, F.raise_error(complaint)).otherwise(F.col("file_path"))
-    rows = rows.where(checked.isNotNull()).withColumn(fields[-1], F.nullif(last, F.lit("")))
-    field_of = dict(zip(reversed(header.names), reversed(fields)))
-    bound = (f"{field_of.get(name, 'string(NULL)')} AS `{name}`" for name in columns)
-    return rows.selectExpr(*bound, "file_path")
+    return rows.where(checked.isNotNull())
 
 
-def read_fields(spark: SparkSession, files: FilesByHeader, columns: list[str]) -> DataFrame:
+def read_fields(
+    spark: SparkSession, files: FilesByHeader, columns: list[str], trusted: bool = False
+) -> DataFrame:
     """The named columns as text, and ``file_path``, of files grouped by ``files_by_header``.
 
     Spark binds CSV columns by position, so each distinct header gets a scan of its own. A column
-    that a file lacks is null in its rows, and of one that it has twice the first counts.
+    that a file lacks is null in its rows, and of one that it has twice the first counts. Unless the
+    files are ``trusted``, a last field that seems to hold further rows fails the read.
     """
-    scans = [
-        _scan(spark, header, [storage.as_pattern(file.path) for file in alike], columns)
-        for header, alike in files.items()
-    ]
-    if not scans:
+
+    def scan(header: Header) -> DataFrame:
+        fields = _positions(len(header.names))
+        reader = spark.read.options(**_BATCH_OPTIONS, **(_CRLF_OPTIONS if header.is_crlf else {}))
+        paths = [storage.as_pattern(file.path) for file in files[header]]
+        rows = reader.schema(_text_schema(fields)).csv(paths).select("*", "_metadata.file_path")
+        if not trusted:
+            rows = _refusing_open_quotes(rows, fields)
+        if header.is_crlf:
+            last = F.regexp_replace(fields[-1], r"\r\z", "")
+            rows = rows.withColumn(fields[-1], F.nullif(last, F.lit("")))
+        field_of = dict(zip(reversed(header.names), reversed(fields)))
+        bound = (f"{field_of.get(name, 'string(NULL)')} AS `{name}`" for name in columns)
+        return rows.selectExpr(*bound, "file_path")
+
+    if not files:
         return small_frame(spark, _text_schema([*columns, "file_path"]))
-    return reduce(DataFrame.union, scans)
+    return reduce(DataFrame.union, map(scan, files))
 
 
 def stream_fields(
@@ -150,6 +157,7 @@ def stream_fields(
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a typed table, binding columns by name. Unreadable values become null."""
-    text = read_fields(spark, files_by_header(spark, storage.data_files(spark, path)), schema.names)
+    """Read a table that ``write_csv`` made, by column name. Unreadable values become null."""
+    files = files_by_header(spark, storage.data_files(spark, path))
+    text = read_fields(spark, files, schema.names, trusted=True)
     return text.selectExpr(*(f"{parsed_sql(field)} AS `{field.name}`" for field in schema))

@@ -36,7 +36,7 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
 
 
 def test_nul_characters_survive_the_round_trip(spark, tmp_path):
-    texts = ["".join(text) for n in (1, 2, 3) for text in product('\0"a,', repeat=n)]
+    texts = ["".join(text) for n in (1, 2, 3) for text in product('\0"a,\n', repeat=n)]
     rows = frame(spark, "first string, last string", [{"first": t, "last": t} for t in texts])
     write_csv(rows.coalesce(1), str(tmp_path / "rows"))
     assert values(read_csv(spark, str(tmp_path / "rows"), rows.schema)) == list(zip(texts, texts))
