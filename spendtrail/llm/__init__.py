@@ -1,5 +1,7 @@
 """Preparing text corpora for language-model training.
 
-The operators take DataFrames. ``queries`` applies each of them to a folder of tables. Nothing else
-in the library depends on this package.
+The operators take DataFrames, and ``queries`` applies them to a folder of tables. All of them read
+every text whole, however long it is, and give an empty result for an empty table. Each says what
+becomes of nulls, ties, repeated rows and other columns. Nothing else in the library depends on this
+package.
 """

@@ -54,7 +54,8 @@ def contamination(
 
     Null and empty texts have no words, in either table. Identical rows are one document, while
     rows that share only their id, null or not, are reported apart. An item without an id makes
-    hits but is not listed. Other columns are ignored.
+    hits but is not listed. Other columns are ignored. Texts of any length are searched whole. An
+    empty benchmark hits nothing, and an empty index gives no rows.
     """
     matches = materialize(benchmark_matches(index, benchmark, window_words, slop))
     is_exact = F.col("gaps") == 0

@@ -75,6 +75,7 @@ def fingerprints(
     A null text is empty, and all texts without terms have one fingerprint. Rows that are equal in
     key and text give one row; nulls in the key are equal. Other columns are left out. If ``texts``
     is already partitioned by some of ``key`` and the lexicon is small, nothing is shuffled.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     carried = [f"key_{number}" for number in range(len(key))]
     digested = texts.select(

@@ -185,7 +185,8 @@ def identify_languages(
 
     Evidence that is null, empty or of an unknown language is left out, down to the crawl's overall
     shares. Every row gives one and has a vote, repeated or not. A tie goes to the language that
-    sorts first. Other columns are left out.
+    sorts first. Other columns are left out. Pages of any length are read whole, and an empty table
+    stays empty.
     """
     languages = model.languages
     claim = F.when(F.col("declared").isin(*languages), F.col("declared")).otherwise("")

@@ -84,7 +84,9 @@ class PiiDetector:
     def spans(self, text: Column | str) -> Column:
         """The ``(kind, start, end, is_strict, probability)`` of a whole text, by start and kind.
 
-        Offsets are code points and the end is exclusive. A null or empty text has no spans.
+        Offsets are code points and the end is exclusive. A null or empty text has no spans, and a
+        very long one is searched to its end. Of the model's spans over the very same characters,
+        the likeliest stays.
         """
         limits = F.lit([self.thresholds[kind] for kind in KINDS])
 
@@ -103,7 +105,10 @@ class PiiDetector:
         return _without_covered(F.filter(proposed, is_selected))
 
     def detect(self, docs: DataFrame, output: str = "spans") -> DataFrame:
-        """Add the spans of ``text`` to every row, repeated or not, in place of any ``output``."""
+        """Add the spans of ``text`` to every row, repeated or not; an empty table stays empty.
+
+        A column named like ``output`` is replaced, and all others are left alone.
+        """
         return docs.withColumn(output, self.spans("text"))
 
     def redact(self, docs: DataFrame) -> DataFrame:

@@ -132,7 +132,8 @@ class QualityModel:
         """Add the probability that each row's whole ``text`` is good, without a shuffle.
 
         Every row is kept, repeated or not, and a column named like ``output`` is replaced. A null,
-        empty or blank text has no n-grams and is scored by the intercept alone.
+        empty or blank text has no n-grams and is scored by the intercept alone. Counts are per
+        word, so sheer length does not move a score. An empty table stays empty.
         """
         ship_package(docs.sparkSession)
         model = docs.sparkSession.sparkContext.broadcast(self)

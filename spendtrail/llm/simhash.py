@@ -71,7 +71,8 @@ def near_duplicate_groups(
 
     Every row gives one, repeated or not, and other columns are left out. Null, empty and blank
     texts have the fingerprint 0, which links like any other. A tied bit is 0. A null id links like
-    any other too, but names a group only if that has no other.
+    any other too, but names a group only if that has no other. Every shingle of a text votes,
+    however long it is, and an empty table has no groups.
     """
     return _grouped(docs, shingle_words, max_distance).drop("component")
 

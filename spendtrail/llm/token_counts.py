@@ -229,7 +229,8 @@ def build_trees(docs: DataFrame, counter: TokenCounter) -> DataFrame:
     It has ``doc_id``, ``text``, the tree as ``char_sums`` and ``token_sums``, ``n_tokens``, and
     what the last step did: ``token_change`` and ``n_chars_encoded``. Other columns are left out.
     Every row gives one, repeated or not. A null text becomes empty and has no tokens. The strings
-    of special tokens count as ordinary text.
+    of special tokens count as ordinary text. A tree grows with its text, to any length, and an
+    empty table stays empty.
     """
     return _map_to_trees(docs.select("doc_id", "text"), counter, _built_rows)
 

@@ -158,7 +158,8 @@ class UrlClassifier:
         The longest rule that fits gives the verdict, and of equally long ones the first. Without
         one, a page is blocked if its score is over one half. A null url, or one without ``://``,
         has an empty host and path and is scored by the prior. Every row is kept, repeated or not,
-        columns of those five names are replaced, and nothing is shuffled.
+        columns of those five names are replaced, and nothing is shuffled. Addresses of any length
+        are segmented whole, and an empty table stays empty.
         """
         shared = pages.sparkSession.sparkContext.broadcast((self.prior, self.weights))
 

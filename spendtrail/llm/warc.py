@@ -71,7 +71,7 @@ def page_records(
 
     Null html is empty, a null url gives no target, and line breaks in a url are percent-encoded.
     Rows that tie for the least id are all responses, and so are rows without an id. Other columns
-    are ignored.
+    are ignored. No payload is truncated, and an empty table gives no records.
     """
     payload = or_empty("html").cast("binary")
     digested = pages.select("page_id", "url", payload.alias("payload")).withColumns(
