@@ -152,15 +152,16 @@ class QualityModel:
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     texts = docs.select("doc_id", "text")
-    chosen = (
+    labelled = materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").cast("int").alias("label"))
-        .join(texts.select("doc_id").distinct(), "doc_id")
-        .withColumn("turn", F.xxhash64("doc_id"))
-        .orderBy("turn")
-        .limit(max_examples)
+        .join(texts, "doc_id", "left_semi")
+        .withColumn("turn", F.shiftrightunsigned(F.xxhash64("doc_id"), 1))
     )
+    # Turns are uniform, so the first ones lie below this share, and only a few need be sorted.
+    share = (2 * max_examples + 100) / max(labelled.count(), 1)
+    chosen = labelled.where(F.col("turn") < share * 2.0**63).orderBy("turn").limit(max_examples)
     return first_per_key(texts.join(F.broadcast(chosen), "doc_id"), ["doc_id"], ["text"])
 
 
