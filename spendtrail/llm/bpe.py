@@ -30,6 +30,8 @@ _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 # A partition is indexed in blocks of at most about so many distinct chunks and bytes.
 _BLOCK_CHUNKS = 250_000
 _BLOCK_BYTES = 32 << 20
+_PUNCTUATION = ".,;:!?"
+_END_OF_CYRILLIC = 0x530
 _NONE = -1
 _IDS = T.ArrayType(T.IntegerType())
 
@@ -154,6 +156,10 @@ class Vocabulary:
             self._inner_and_final[ord(symbol)] = ids[symbol], ids[symbol + suffix]
         self._inner_and_final[512:] = np.array(list(added.values())).reshape(-1, 1)
 
+        self._spelling = self._plain_spellings()
+        letters = "".join(filter(str.isalpha, map(chr, self._spelling)))
+        self._plain_word = re.compile(f"( ?[{letters}]++)([{_PUNCTUATION}]*+)")
+
         # Without a decoder, tokens are shown as they are spelt, with spaces between.
         self._joiner = b"" if spec["decoder"] else b" "
         pieces = {
@@ -179,7 +185,25 @@ class Vocabulary:
         if not is_plain:
             raise ValueError("Only byte-level BPE with plain added tokens is supported")
 
+    def _plain_spellings(self) -> dict[int, str]:
+        """How the tokenizer spells a leading space, punctuation, and letters that stay in a word.
+
+        Most chunks consist of these alone, and are then cut without calling the tokenizer.
+        """
+        word, marks = self._cut(f" a{_PUNCTUATION}")
+        spellings = {" ": word[:-1], **dict(zip(_PUNCTUATION, marks, strict=True))}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_CYRILLIC))):
+            alone = "".join(self._cut(letter))
+            if self._cut(f"a{letter}a") == [f"a{alone}a"]:
+                spellings[letter] = alone
+        return str.maketrans(spellings)
+
     def _words(self, chunk: str) -> list[str]:
+        if (plain := self._plain_word.fullmatch(chunk)) and not self._added.search(chunk):
+            return [part.translate(self._spelling) for part in plain.groups() if part]
+        return self._cut(chunk)
+
+    def _cut(self, chunk: str) -> list[str]:
         words = []
         for part in self._added.split(chunk):
             if part in self._letters:

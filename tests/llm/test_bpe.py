@@ -26,10 +26,12 @@ def _hard_texts():
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     pieces = [*"aaeeln'st.!1", "ll", "Σ", "<|endoftext|>", "\N{COMBINING RING ABOVE}", *spaces]
     code_points = [*range(0xD800), *range(0x10000, 0x20000)]
+    letters = [*filter(str.isalpha, map(chr, range(0x600))), *" " * 300, *".,!?" * 20]
     return [
         *(prose(dice, 200) for _ in range(20)),
         *("".join(dice.choices(pieces, k=60)) for _ in range(300)),
         *("".join(map(chr, dice.choices(code_points, k=40))) for _ in range(200)),
+        *("".join(dice.choices(letters, k=100)) for _ in range(200)),
         *(unit * n for unit in ("a", "!", "ha", "0", " ") for n in range(1, 40)),
     ]
 
