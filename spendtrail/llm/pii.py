@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from spendtrail.llm.boosting import BoostedTrees, Counts
 from spendtrail.llm.columns import let, or_empty, running
 from spendtrail.llm.pii_candidates import KINDS, LOOSE, candidates, features, is_valid, kind_number
+from spendtrail.llm.runtime import commonest
 
 _THRESHOLDS = np.linspace(0.05, 0.95, 19)
 _UTF32_MARK = b"\x00\x00\xfe\xff"
@@ -152,14 +153,12 @@ def train_detector(
         F.explode(candidates(or_empty("text"), LOOSE)).alias("found"),
     )
     n_right = F.count_if(F.exists("spans", is_true))
-    patterns = (
+    counted = (
         cases.withColumn("features", features(F.col("found")))
         .groupBy("is_held_out", "features")
         .agg(n_right.alias("positives"), (F.count("*") - n_right).alias("negatives"))
-        .orderBy((F.col("positives") + F.col("negatives")).desc(), "is_held_out", "features")
-        .limit(max_patterns)
-        .collect()
     )
+    patterns = commonest(counted, "positives + negatives", max_patterns)
     held_out = _counts([row for row in patterns if row.is_held_out])
     model = BoostedTrees.fit(_counts([row for row in patterns if not row.is_held_out]), held_out)
     chances = model.probabilities(held_out.features)

@@ -4,15 +4,16 @@ import io
 import os
 import zipfile
 from collections.abc import Iterator
+from itertools import accumulate
 from pathlib import Path
 from threading import Lock
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.session import SQL_DEFAULTS, apply_defaults
-from spendtrail.storage import materialize, stored_bytes, work_folder, write_bytes
+from spendtrail.storage import materialize, scratch_scope, stored_bytes, work_folder, write_bytes
 
 CORPUS_DEFAULTS = SQL_DEFAULTS | {
     # A row is a whole document, so batches of the usual length would take hundreds of megabytes.
@@ -69,6 +70,20 @@ def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFra
     return F.broadcast(stored) if is_small else stored
 
 
+def commonest(counted: DataFrame, count: str, max_rows: int) -> list[Row]:
+    """At most ``max_rows`` rows, those highest in the expression ``count``. No tie is split.
+
+    The limit is read off a histogram of the counts, of which there are at most the square root of
+    twice their sum. Sorting would have every partition send its own ``max_rows`` best.
+    """
+    with scratch_scope(counted.sparkSession):
+        stored = materialize(counted)
+        histogram = sorted(stored.groupBy(F.expr(count)).count().collect(), reverse=True)
+        so_far = accumulate(n_rows for _, n_rows in histogram)
+        too_low = next((row[0] for row, n_rows in zip(histogram, so_far) if n_rows > max_rows), 0)
+        return sorted(stored.where(F.expr(count) > too_low).collect())
+
+
 def as_utf8(texts: pa.Array) -> Iterator[bytes]:
     """The bytes of each text of a batch; a null text has none."""
     return (text or b"" for text in texts.cast(pa.large_binary()).to_pylist())

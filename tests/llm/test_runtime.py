@@ -1,4 +1,4 @@
-"""Lookups are broadcast only within their bounds, and give the same rows beyond them."""
+"""Rows are broadcast and collected only within their bounds."""
 
 from unittest.mock import patch
 
@@ -26,3 +26,9 @@ def test_decontamination_gives_the_same_rows_without_any_broadcast(spark):
     items = table(spark, "item_id long, text string", [(1, "common passage")])
     with sql_settings(spark, AS_ON_A_CLUSTER), patch.object(runtime, "MAX_BROADCAST_BYTES", 0):
         assert sorted(values(drop_contaminated(docs, items), "doc_id")) == [0, 301]
+
+
+def test_the_commonest_rows_never_exceed_their_bound_nor_split_a_tie(spark):
+    counted = table(spark, "word string, n long", zip("abcde", [1, 9, 4, 4, 2]))
+    for max_rows, words in {2: "b", 3: "bcd", 9: "abcde"}.items():
+        assert [row.word for row in runtime.commonest(counted, "n", max_rows)] == list(words)
