@@ -29,7 +29,6 @@ _SPEND = f"""CAST(sum(po_value) AS {MONEY_TOTAL}) AS total_spend,
     CAST({_rounded("sum(po_value)", "count(po_value)", 2)} AS {MONEY}) AS avg_po_value"""
 
 # The joins have the shape that `document_fact` gives them, in which a hot order can be split.
-# Codes are cast to string, because Spark pushes no filter through a varchar column of a view.
 _DOCUMENT_FACT = f"""
 WITH orders AS (
     SELECT header.*, requested.ebeln IS NOT NULL AS is_requested
@@ -49,11 +48,10 @@ WITH orders AS (
         PARTITION BY ebeln ORDER BY budat NULLS LAST, belnr, gjahr) AS place
     FROM {{schema}}.rbkp header JOIN {{schema}}.rseg USING (belnr, gjahr)
 )
-SELECT string(o.ebeln) AS po_number, string(o.bukrs) AS company_code,
-    string(o.lifnr) AS vendor_number, name1 AS vendor_name, bedat AS po_date,
-    string(ekorg) AS purch_org, string(ekgrp) AS purch_group,
-    item.ebelp AS po_item, string(item.matnr) AS material_number, txz01 AS material_description,
-    mtart AS material_type, string(item.matkl) AS material_group, string(item.werks) AS plant,
+SELECT o.ebeln AS po_number, o.bukrs AS company_code, o.lifnr AS vendor_number,
+    name1 AS vendor_name, bedat AS po_date, ekorg AS purch_org, ekgrp AS purch_group,
+    item.ebelp AS po_item, item.matnr AS material_number, txz01 AS material_description,
+    mtart AS material_type, item.matkl AS material_group, item.werks AS plant,
     item.menge AS po_quantity, item.meins AS uom, netpr AS unit_price, netwr AS po_value,
     eindt AS planned_delivery_date,
     banfn AS pr_number, badat AS pr_date, datediff(bedat, badat) AS pr_to_po_days,

@@ -34,7 +34,9 @@ def publish_kpi_views(spark: SparkSession, tables: Tables) -> None:
 def publish_lasting_views(spark: SparkSession, schema: str) -> None:
     """Create or replace the same four views in a catalog schema, over its staging tables."""
     for view, statement in VIEW_STATEMENTS.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} AS {statement.format(schema=schema)}")
+        # Without schema evolution Spark casts each varchar column, and no filter passes that cast.
+        query = statement.format(schema=schema)
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{view} WITH SCHEMA EVOLUTION AS {query}")
 
 
 def view_totals(spark: SparkSession, schema: str | None = None) -> DataFrame:
