@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.llm.columns import all_matches, or_empty, url_host, url_path
-from spendtrail.llm.runtime import as_strings, ship_package
+from spendtrail.llm.runtime import as_strings, commonest, ship_package
 from spendtrail.storage import materialize, scratch_scope
 
 # Words that mark gambling, adult, pharmacy, advertising, fraud and piracy sites.
@@ -91,14 +91,15 @@ def train_word_model(
 ) -> WordModel:
     """Count the ASCII words of every ``text``, and model the ``max_words`` commonest.
 
-    ``listed_words`` are known whatever the corpus, and share a tenth of the probability.
+    ``listed_words`` are known whatever the corpus, and share a tenth of the probability. Rarer
+    words are scored by their letters, as unknown ones are.
     """
     word = rf"(?<!\p{{L}})[a-zA-Z]{{1,{_MAX_WORD_LETTERS}}}+(?!\p{{L}})"
     words = docs.select(F.explode(all_matches(or_empty("text"), word)).alias("word"))
     counted = words.groupBy(F.lower("word").alias("word")).count()
-    commonest = counted.orderBy(F.desc("count"), "word").limit(max_words).collect()
-    total = sum(n for _, n in commonest)
-    chances = {word: 0.9 * n / total for word, n in commonest}
+    counts = dict(commonest(counted, "count", max_words))
+    total = sum(counts.values())
+    chances = {word: 0.9 * n / total for word, n in counts.items()}
     for listed in listed_words:
         chances[listed] = chances.get(listed, 0) + 0.1 / len(listed_words)
     return WordModel({word: math.log(chance) for word, chance in chances.items()})
@@ -203,9 +204,10 @@ def train_url_classifier(
         )
         hosts = seen.select("host", "is_blocked").distinct().agg(*by_class).first()
         totals = seen.agg(*by_class).first()
-        commonest = seen.groupBy("token").agg(*by_class).sort(F.expr("-blocked - allowed"), "token")
-        counts = {token: own for token, *own in commonest.limit(max_tokens).collect()}
+        counted = seen.groupBy("token").agg(*by_class)
+        weighed = commonest(counted, "blocked + allowed", max_tokens)
 
+    counts = {token: own for token, *own in weighed}
     for word in unwanted:
         counts.setdefault(word, [0, 0])[0] += max(5, hosts.blocked / 100)
     n_blocked, n_allowed = totals.blocked + 1, totals.allowed + 1
