@@ -30,6 +30,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 # A partition is indexed in blocks of at most about so many distinct chunks and bytes.
 _BLOCK_CHUNKS = 250_000
 _BLOCK_BYTES = 32 << 20
+_FILED_AT_ONCE = 1 << 17
 _PUNCTUATION = ".,;:!?"
 _END_OF_CYRILLIC = 0x530
 _NONE = -1
@@ -84,7 +85,9 @@ class PairIndex:
         self._previous = self._next - 2
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
-        self._file(np.flatnonzero(symbols != _NONE).astype(np.int32))
+        for start in range(0, len(symbols), _FILED_AT_ONCE):
+            in_words = np.flatnonzero(symbols[start : start + _FILED_AT_ONCE] != _NONE)
+            self._file((start + in_words).astype(np.int32))
 
     def _file(self, positions: np.ndarray) -> None:
         """Add each position to the list of the pair that now starts there."""

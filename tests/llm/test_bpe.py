@@ -53,7 +53,7 @@ def test_the_blocks_of_a_partition_do_not_show_in_the_result(both):
     vocabulary, library = both
     texts = _hard_texts()[:60]
     batches = iter(pa.table({"text": texts}).to_batches(max_chunksize=7))
-    with patch.object(bpe, "_BLOCK_CHUNKS", 300):
+    with patch.multiple(bpe, _BLOCK_CHUNKS=300, _FILED_AT_ONCE=101):
         encoded = pa.Table.from_batches(bpe._encode_partition(batches, vocabulary))
     expected = library.encode_batch(texts, add_special_tokens=False)
     assert encoded["ids"].to_pylist() == [one.ids for one in expected]
