@@ -4,21 +4,23 @@ Explicit rules decide where they fit. Otherwise the names in the host and the pa
 written without spaces, are split into words by Viterbi search under a unigram model, and a
 multinomial naive Bayes classifier weighs those words. So ``freecasinobets`` is seen for what it is,
 and ``alphabets`` is not mistaken for it.
+
+Both models are tables with a row for every word or token that was seen, and are applied by joins.
 """
 
 import math
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendtrail.llm.columns import all_matches, or_empty, url_host, url_path
-from spendtrail.llm.runtime import as_strings, commonest, ship_package
+from spendtrail.llm.runtime import lookup_table, ship_package
+from spendtrail.primitives.frames import small_frame
+from spendtrail.primitives.keyed import skew_join
 from spendtrail.storage import materialize, scratch_scope
 
 # Words that mark gambling, adult, pharmacy, advertising, fraud and piracy sites.
@@ -45,7 +47,6 @@ COMMON_WORDS = tuple(
 )
 
 _MAX_WORD_LETTERS = 20
-_LETTERS = re.compile("[a-z]+")
 _PATH_MARK = "/"
 _LOG_LETTER = math.log(1 / 26)
 
@@ -58,79 +59,134 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
+def _log_chance(word: str, known: Mapping[str, float], unknown: float) -> float:
+    return known.get(word, unknown + _LOG_LETTER * len(word))
+
+
+def _likeliest_split(name: str, known: Mapping[str, float], unknown: float) -> list[str]:
+    best, cuts = [0.0], [0]
+    for end in range(1, len(name) + 1):
+        starts = range(max(end - _MAX_WORD_LETTERS, 0), end)
+        scores = [best[start] + _log_chance(name[start:end], known, unknown) for start in starts]
+        best.append(max(scores))
+        cuts.append(starts[scores.index(best[-1])])
+    words, end = [], len(name)
+    while end:
+        words.append(name[cuts[end] : end])
+        end = cuts[end]
+    return words[::-1]
+
+
+def _join_model(rows: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """An inner join to the part of a model that the rows need, which is broadcast if small."""
+    needed = model.join(rows.select(key).distinct(), key)
+    return skew_join(rows, lookup_table(needed), [key])
+
+
 @dataclass(frozen=True)
 class WordModel:
-    """Log-probabilities of words. An unknown word costs ``unknown`` and each of its letters."""
+    """A table ``(word, log_chance)``. An unknown word costs ``unknown`` and each of its letters.
+
+    ``segment`` and ``log_chance`` query the table for one string; ``segment_all`` is for many.
+    """
 
-    log_chances: Mapping[str, float]
+    log_chances: DataFrame
     unknown: float = math.log(1e-3)
+    _asked: dict[str, float] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def segment(self, name: str) -> list[str]:
         """The likeliest split of a run of letters into words. A tie goes to the longer last."""
-        best, cuts = [0.0], [0]
-        for end in range(1, len(name) + 1):
-            starts = range(max(end - _MAX_WORD_LETTERS, 0), end)
-            scores = [best[start] + self.log_chance(name[start:end]) for start in starts]
-            best.append(max(scores))
-            cuts.append(starts[scores.index(best[-1])])
-        words, end = [], len(name)
-        while end:
-            words.append(name[cuts[end] : end])
-            end = cuts[end]
-        return words[::-1]
+        lengths = range(1, _MAX_WORD_LETTERS + 1)
+        self._look_up({name[start : start + n] for start in range(len(name)) for n in lengths})
+        return _likeliest_split(name, self._asked, self.unknown)
 
     def log_chance(self, word: str) -> float:
         """The log-probability of any string as one word."""
-        return self.log_chances.get(word, self.unknown + _LOG_LETTER * len(word))
+        self._look_up({word})
+        return self._asked[word]
+
+    def segment_all(self, names: DataFrame) -> DataFrame:
+        """A lookup table ``(name, words)`` with the likeliest split of each distinct ``name``."""
+        ship_package(names.sparkSession)
+        unknown = self.unknown
+
+        @F.arrow_udf("array<string>")
+        def split(runs: pa.Array, known: pa.Array) -> pa.Array:
+            pairs = zip(runs.to_pylist(), known.to_pylist())
+            splits = [_likeliest_split(name, dict(own or ()), unknown) for name, own in pairs]
+            return pa.array(splits, pa.list_(pa.string()))
+
+        # Substrings carry a number, since copies of the name would cost the square of its length.
+        numbered = materialize(
+            names.select("name").distinct().withColumn("name_no", F.monotonically_increasing_id())
+        )
+        longest = F.regexp_extract_all("name", F.lit(f"(?=(.{{1,{_MAX_WORD_LETTERS}}}))"), 1)
+        substrings = (
+            numbered.select("name_no", F.explode(longest).alias("longest"))
+            .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("longest"))))
+            .select("name_no", F.left("longest", "letters").alias("word"))
+        )
+        found = (
+            _join_model(substrings, self.log_chances, "word")
+            .groupBy("name_no")
+            .agg(F.map_from_entries(F.collect_set(F.struct("word", "log_chance"))).alias("known"))
+        )
+        priced = numbered.join(found, "name_no", "left")
+        return lookup_table(priced.select("name", split("name", "known").alias("words")))
+
+    def _look_up(self, words: set[str]) -> None:
+        if new := [word for word in words if word not in self._asked]:
+            known = dict(self.log_chances.where(F.col("word").isin(new)).collect())
+            self._asked.update({word: _log_chance(word, known, self.unknown) for word in new})
 
 
 def train_word_model(
-    docs: DataFrame,
-    listed_words: Sequence[str] = UNWANTED_WORDS + COMMON_WORDS,
-    max_words: int = 100_000,
+    docs: DataFrame, listed_words: Sequence[str] = UNWANTED_WORDS + COMMON_WORDS
 ) -> WordModel:
-    """Count the ASCII words of every ``text``, and model the ``max_words`` commonest.
+    """Count the ASCII words of every ``text``, and model all of them.
 
-    ``listed_words`` are known whatever the corpus, and share a tenth of the probability. Rarer
-    words are scored by their letters, as unknown ones are.
+    ``listed_words`` are known whatever the corpus, and share a tenth of the probability.
     """
+    spark = docs.sparkSession
     word = rf"(?<!\p{{L}})[a-zA-Z]{{1,{_MAX_WORD_LETTERS}}}+(?!\p{{L}})"
     words = docs.select(F.explode(all_matches(or_empty("text"), word)).alias("word"))
-    counted = words.groupBy(F.lower("word").alias("word")).count()
-    counts = dict(commonest(counted, "count", max_words))
-    total = sum(counts.values())
-    chances = {word: 0.9 * n / total for word, n in counts.items()}
-    for listed in listed_words:
-        chances[listed] = chances.get(listed, 0) + 0.1 / len(listed_words)
-    return WordModel({word: math.log(chance) for word, chance in chances.items()})
-
-
-def _tokens(spark: SparkSession, words: WordModel) -> Column:
-    """The words of the host of ``url``, then those of its path with a mark in front."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(words)
+    shares = [(listed, 0.1 / len(listed_words)) for listed in listed_words]
+    with scratch_scope(spark) as keep:
+        counted = materialize(words.groupBy(F.lower("word").alias("word")).count())
+        total = counted.agg(F.sum("count")).first()[0] or 1
+        seen = counted.select("word", (0.9 * F.col("count") / total).alias("chance"))
+        chances = seen.union(small_frame(spark, "word string, chance double", shares))
+        summed = chances.groupBy("word").agg(F.log(F.sum("chance")).alias("log_chance"))
+        return WordModel(keep(summed))
 
-    @F.arrow_udf("array<string>")
-    def tokens(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        segment = lru_cache(maxsize=None)(shared.value.segment)
 
-        def words_of(part: str, mark: str) -> list[str]:
-            names = _LETTERS.findall(part.lower())
-            return [mark + word for name in names for word in segment(name)]
+def _with_host_and_path(pages: DataFrame) -> DataFrame:
+    return pages.withColumns({"host": url_host("url"), "path": url_path("url")})
 
-        pairs = zip(as_strings(hosts), as_strings(paths))
-        listed = [words_of(host, "") + words_of(path, _PATH_MARK) for host, path in pairs]
-        return pa.array(listed, pa.list_(pa.string()))
 
-    return tokens(url_host("url"), url_path("url"))
+def _tokens(addresses: DataFrame, words: WordModel, *kept: str) -> DataFrame:
+    """The ``kept`` columns with each ``token``: a word of ``host``, or a marked one of ``path``."""
+    parts = F.create_map(F.lit(""), "host", F.lit(_PATH_MARK), "path")
+    names = addresses.select(*kept, F.explode(parts).alias("mark", "part")).select(
+        *kept, "mark", F.explode(all_matches(F.lower("part"), "[a-z]+")).alias("name")
+    )
+    return (
+        skew_join(names, words.segment_all(names), ["name"])
+        .select(*kept, "mark", F.explode("words").alias("word"))
+        .select(*kept, F.concat("mark", "word").alias("token"))
+    )
 
 
 def seed_labels(
     pages: DataFrame, words: WordModel, unwanted: Sequence[str] = UNWANTED_WORDS
 ) -> DataFrame:
     """Weak labels ``(url, is_blocked)`` for a crawl without any, by unwanted words in hosts."""
-    has_unwanted = F.arrays_overlap(_tokens(pages.sparkSession, words), F.lit(list(unwanted)))
-    return pages.select("url", has_unwanted.alias("is_blocked"))
+    addresses = pages.select("url", url_host("url").alias("host"))
+    hosts = materialize(addresses.select("host").distinct()).withColumn("path", F.lit(""))
+    hits = _tokens(hosts, words, "host").where(F.col("token").isin(list(unwanted)))
+    blocked = lookup_table(hits.groupBy("host").count())
+    labelled = skew_join(addresses, blocked, ["host"], "left")
+    return labelled.select("url", F.col("count").isNotNull().alias("is_blocked"))
 
 
 def _longest_fitting(rules: Sequence[Rule]) -> Column:
@@ -147,11 +203,11 @@ def _longest_fitting(rules: Sequence[Rule]) -> Column:
 
 @dataclass(frozen=True)
 class UrlClassifier:
-    """Naive Bayes as log-odds of blocking: those of the prior, and what each token adds."""
+    """Naive Bayes as log-odds of blocking: the prior, and a table of ``(token, weight)`` to add."""
 
     words: WordModel
     prior: float
-    weights: Mapping[str, float]
+    weights: DataFrame
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Add ``host``, ``path``, ``rule``, ``verdict`` and ``block_score`` for each ``url``.
@@ -159,23 +215,29 @@ class UrlClassifier:
         The longest rule that fits gives the verdict, and of equally long ones the first. Without
         one, a page is blocked if its score is over one half. A null url, or one without ``://``,
         has an empty host and path and is scored by the prior. Every row is kept, repeated or not,
-        columns of those five names are replaced, and nothing is shuffled. Addresses of any length
-        are segmented whole, and an empty table stays empty.
+        and columns of those five names are replaced. The pages are shuffled only if their scores
+        are too many to broadcast. Addresses of any length are segmented whole, and an empty table
+        stays empty.
         """
-        shared = pages.sparkSession.sparkContext.broadcast((self.prior, self.weights))
-
-        @F.arrow_udf("double")
-        def log_odds(tokens: pa.Array) -> pa.Array:
-            prior, weights = shared.value
-            sums = [sum((weights.get(t, 0.0) for t in own), prior) for own in tokens.to_pylist()]
-            return pa.array(sums, pa.float64())
-
-        score = 1 / (1 + F.exp(-log_odds(_tokens(pages.sparkSession, self.words))))
+        # Tokens carry a digest, since copies of the address would cost the square of its length.
+        digest = F.unhex(F.sha2(or_empty("url"), 256))
+        distinct = materialize(pages.select(or_empty("url").alias("url")).distinct())
+        addresses = _with_host_and_path(distinct).withColumn("_address", digest)
+        weighed = _join_model(_tokens(addresses, self.words, "_address"), self.weights, "token")
+        # A sum of decimals does not depend on the order in which its terms arrive.
+        evidence = F.sum(F.col("weight").cast("decimal(24,18)")).cast("double").alias("_evidence")
+        sums = lookup_table(weighed.groupBy("_address").agg(evidence))
+        scored = skew_join(pages.withColumn("_address", digest), sums, ["_address"], "left")
+
+        log_odds = self.prior + F.coalesce("_evidence", F.lit(0.0))
         rule = _longest_fitting(rules)
         by_model = F.when(F.col("block_score") > 0.5, "block").otherwise("allow")
-        return pages.withColumns(
-            {"host": url_host("url"), "path": url_path("url"), "block_score": score}
-        ).withColumns({"rule": rule[0], "verdict": F.coalesce(rule[1], by_model)})
+        return (
+            _with_host_and_path(scored)
+            .withColumn("block_score", 1 / (1 + F.exp(-log_odds)))
+            .withColumns({"rule": rule[0], "verdict": F.coalesce(rule[1], by_model)})
+            .drop("_address", "_evidence")
+        )
 
 
 def train_url_classifier(
@@ -183,37 +245,28 @@ def train_url_classifier(
     words: WordModel,
     unwanted: Sequence[str] = UNWANTED_WORDS,
     smoothing: float = 0.1,
-    max_tokens: int = 200_000,
 ) -> UrlClassifier:
     """Fit naive Bayes to all rows of ``(url, is_blocked)``; a null label is ignored.
 
     A token counts once per host, so a host with very many pages is still one witness. Each
-    ``unwanted`` word counts as if seen in a hundredth of the blocked hosts, and at least five. The
-    ``max_tokens`` commonest tokens get a weight. ``smoothing`` is shared between the classes by
-    their size, which leaves an unseen token neutral.
+    ``unwanted`` word counts as if seen in a hundredth of the blocked hosts, and at least five.
+    Every token gets a weight. ``smoothing`` is shared between the classes by their size, which
+    leaves an unseen token neutral.
     """
     spark = labelled.sparkSession
     is_blocked = F.col("is_blocked")
     by_class = F.count_if(is_blocked).alias("blocked"), F.count_if(~is_blocked).alias("allowed")
-    tokenised = labelled.select(
-        url_host("url").alias("host"), "is_blocked", _tokens(spark, words).alias("tokens")
-    )
-    with scratch_scope(spark):
-        seen = materialize(
-            tokenised.select("host", "is_blocked", F.explode("tokens").alias("token")).distinct()
-        )
+    addresses = _with_host_and_path(labelled.where(is_blocked.isNotNull()))
+    with scratch_scope(spark) as keep:
+        seen = materialize(_tokens(addresses, words, "host", "is_blocked").distinct())
         hosts = seen.select("host", "is_blocked").distinct().agg(*by_class).first()
         totals = seen.agg(*by_class).first()
-        counted = seen.groupBy("token").agg(*by_class)
-        weighed = commonest(counted, "blocked + allowed", max_tokens)
-
-    counts = {token: own for token, *own in weighed}
-    for word in unwanted:
-        counts.setdefault(word, [0, 0])[0] += max(5, hosts.blocked / 100)
-    n_blocked, n_allowed = totals.blocked + 1, totals.allowed + 1
-    floor = smoothing / (n_blocked + n_allowed)
-    weights = {
-        token: math.log((blocked / n_blocked + floor) / (allowed / n_allowed + floor))
-        for token, (blocked, allowed) in counts.items()
-    }
+        presumed = [(word, max(5.0, hosts.blocked / 100), 0.0) for word in unwanted]
+        counts = small_frame(spark, "token string, blocked double, allowed double", presumed).union(
+            seen.groupBy("token").agg(*by_class)
+        )
+        n_blocked, n_allowed = totals.blocked + 1, totals.allowed + 1
+        floor = smoothing / (n_blocked + n_allowed)
+        odds = (F.sum("blocked") / n_blocked + floor) / (F.sum("allowed") / n_allowed + floor)
+        weights = keep(counts.groupBy("token").agg(F.log(odds).alias("weight")))
     return UrlClassifier(words, math.log((hosts.blocked + 1) / (hosts.allowed + 2)), weights)

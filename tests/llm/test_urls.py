@@ -1,12 +1,15 @@
 """Segmentation against all possible splits, and verdicts on addresses made up for the tests."""
 
+import math
 import random
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendtrail.llm import urls
 from spendtrail.llm.queries import URL_RULES
+from spendtrail.storage import materialize
 from tests.llm.samples import ODD_TEXTS, documents, table, with_clashes
 from tests.support import values
 
@@ -92,3 +95,42 @@ def test_the_listed_words_suffice_without_any_crawl(spark):
     addresses = ["http://mycasino.net/", "http://mygarden.net/"]
     assert _judged(spark, classifier, addresses, "verdict") == ["block", "allow"]
     assert _judged(spark, classifier, [], "verdict") == []
+
+
+def _distinct_words(spark, n_words):
+    """The six-digit numbers from zero, spelt with the letters a to j."""
+    spelt = F.translate(F.format_string("%06d", "id"), "0123456789", "abcdefghij")
+    return spark.range(n_words).select(spelt.alias("text"))
+
+
+def test_a_word_seen_once_in_a_large_vocabulary_is_kept_whole(spark):
+    corpus = _distinct_words(spark, 100_001).union(table(spark, "text string", [("casinoq",)]))
+    words = urls.train_word_model(corpus)
+    pages = table(spark, PAGES, enumerate(["http://casinoq.net/", "http://casinoz.net/"]))
+    assert values(urls.seed_labels(pages, words).sort("url"), "is_blocked") == [False, True]
+    assert words.log_chance("casinoq") == pytest.approx(math.log(0.9 / 100_002))
+
+
+def test_a_token_seen_once_among_very_many_has_its_weight(spark):
+    names = _distinct_words(spark, 100_001)
+    labelled = names.select(
+        F.format_string("://%s/%s", "text", "text").alias("url"),
+        F.col("text").rlike("[a-e]$").alias("is_blocked"),
+    )
+    classifier = urls.train_url_classifier(labelled, urls.train_word_model(names, []))
+    addresses = ["://ajjjja", "://ajjjjj", ":///ajjjja", ":///ajjjjj"]
+    scores = _judged(spark, classifier, addresses, "block_score")
+    assert scores == pytest.approx([21 / 22, 1 / 22] * 2, abs=1e-4)
+
+
+def test_shuffled_joins_give_the_scores_of_single_lookups(spark, classifier, monkeypatch):
+    monkeypatch.setattr(urls, "lookup_table", lambda rows: materialize(rows).hint("merge"))
+    weights, segment = dict(classifier.weights.collect()), classifier.words.segment
+    parts = [*product(["luckyspins", "riverriver", "zq"], ["winnews", ""])] * 2
+    expected = []
+    for host, path in parts:
+        tokens = segment(host) + [f"/{word}" for word in segment(path)]
+        log_odds = classifier.prior + sum(weights.get(token, 0) for token in tokens)
+        expected.append(1 / (1 + math.exp(-log_odds)))
+    addresses = [f"http://{host}/{path}" for host, path in parts]
+    assert _judged(spark, classifier, addresses, "block_score") == pytest.approx(expected)
