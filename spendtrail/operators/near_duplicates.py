@@ -64,6 +64,18 @@ SAME_FIRM = Closeness(days=3, fraction=Decimal("0.005"), amount=1)
 KEYED_IN = Closeness(days=60, fraction=Decimal("0.05"))
 
 
+def _meetings(originals: DataFrame, suspects: DataFrame, closeness: Closeness) -> DataFrame:
+    """The close pairs of rows ``(pile, original)`` and ``(pile, suspect)``, the lesser first."""
+    axes = ["period", "band"]
+    homes = originals.withColumns(dict(zip(axes, closeness.cell(F.col("original")))))
+    visits = suspects
+    for axis, own in zip(axes, closeness.cell(F.col("suspect"))):
+        visits = visits.withColumn(axis, F.explode(F.sequence(own - 1, own + 1)))
+    met = skew_join(homes, visits, ["pile", *axes]).select("original", "suspect")
+    close = met.where(closeness.holds(F.col("original"), F.col("suspect")))
+    return close.where("original < suspect")
+
+
 def close_pairs(piled: DataFrame, closeness: Closeness) -> DataFrame:
     """The pairs ``(original, suspect)`` within each ``pile`` of rows ``(pile, bill)``.
 
@@ -74,15 +86,19 @@ def close_pairs(piled: DataFrame, closeness: Closeness) -> DataFrame:
     placed = piled.where("pile IS NOT NULL").select("pile", "bill", "bill.bldat", "bill.dmbtr")
     firsts = materialize(placed.groupBy(*spot).agg(F.min("bill").alias("original")))
     repeats = skew_join(placed, firsts, spot).select("original", F.col("bill").alias("suspect"))
+    close = _meetings(firsts, firsts.selectExpr("pile", "original AS suspect"), closeness)
+    return repeats.where("original < suspect").union(close)
 
-    period, band = closeness.cell(F.col("original"))
-    homes = firsts.select("pile", "original", period.alias("period"), band.alias("band"))
-    visits = homes.withColumnRenamed("original", "suspect")
-    for axis in ("period", "band"):
-        visits = visits.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    met = skew_join(homes, visits, ["pile", "period", "band"])
-    close = met.where(closeness.holds(F.col("original"), F.col("suspect")))
-    return repeats.union(close.select("original", "suspect")).where("original < suspect")
+
+def _parked_pairs(piled: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each parked bill of rows ``(pile, bill)`` as ``suspect``, with its possible originals.
+
+    Bills that agree in pile, firm, date and amount score alike, so the least stands for them all.
+    """
+    placed = piled.where("pile IS NOT NULL")
+    alike = placed.groupBy("pile", "bill.family_id", "bill.bldat", "bill.dmbtr")
+    suspects = placed.where("bill.park_no IS NOT NULL").selectExpr("pile", "bill AS suspect")
+    return _meetings(alike.agg(F.min("bill").alias("original")), suspects, closeness)
 
 
 def _with_firm(bills: DataFrame, vendors: DataFrame) -> DataFrame:
@@ -145,11 +161,13 @@ def near_duplicate_invoices(
 
 
 def parked_duplicates(
-    tables: Tables, same_item: Closeness = KEYED_IN, same_firm: Closeness = SAME_FIRM
+    tables: Tables, same_item: Closeness = KEYED_IN, same_firm: Closeness = KEYED_IN
 ) -> DataFrame:
     """Parked bills that seem to repeat a booked or earlier parked one, with the best match.
 
-    Parked bills state no quantities, so any shared order item counts. The match is named by
+    Parked bills state no quantities, so any shared order item counts. Their items may be missing
+    or incomplete, so their firm's bills are searched just as far: 60 days and 5%. A busy firm often
+    has a loose match by chance, which ``shares_item`` and ``score`` show. The match is named by
     ``original_park_no`` if it is parked too, and otherwise by its invoice number and year.
     """
     booked, parked = tables["rbkp"].where(~has_status(REVERSED)), tables["parked_invoices"]
@@ -160,8 +178,8 @@ def parked_duplicates(
     )
     lines = tables["rseg"].join(bills.select("bill.belnr", "bill.gjahr", "bill"), INVOICE_KEY)
     billed = stack([lines, bills.select("bill", F.inline("items"))]).dropna(subset=ITEM_KEY)
-    by_item = close_pairs(billed.select(F.struct(*ITEM_KEY).alias("pile"), "bill"), same_item)
-    by_firm = close_pairs(bills.selectExpr("bill.family_id AS pile", "bill"), same_firm)
+    by_item = _parked_pairs(billed.select(F.struct(*ITEM_KEY).alias("pile"), "bill"), same_item)
+    by_firm = _parked_pairs(bills.selectExpr("bill.family_id AS pile", "bill"), same_firm)
     scored = (
         stack([by_item.withColumn("shares_item", F.lit(True)), by_firm])
         .where("suspect.park_no IS NOT NULL")

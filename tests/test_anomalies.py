@@ -180,3 +180,24 @@ def test_a_parked_bill_is_matched_with_the_bill_that_it_most_resembles(spark):
     found = parked_duplicates(tables).sort("park_no")
     matches = values(found, "park_no", "original_belnr", "original_park_no", "shares_item")
     assert matches == [(1, "booked", None, True), (3, None, 2, False)]
+
+
+def test_a_parked_bill_without_a_shared_item_is_sought_as_far_as_one_with(spark):
+    parked = [
+        (1, "a", day(4), 1000, None),
+        (2, "b", day(60), 1050, []),
+        (3, "c", day(-60), 960, [{"ebeln": "1"}, {"ebeln": "2", "ebelp": "10"}]),
+        (4, "d", day(61), 1000, None),
+        (5, "e", day(0), 1050.25, None),
+        (6, "f", day(0), 70, None),
+        (7, "f", day(20), 72, None),
+    ]
+    booked = [_invoice(vendor.upper(), vendor, 0, 1000) for vendor in "abcde"]
+    tables = staging(
+        spark,
+        rbkp=[*booked, _invoice("looser", "a", 3, 1040)],
+        parked_invoices=rows_of("park_no lifnr bldat dmbtr items", *parked),
+    )
+    found = parked_duplicates(tables).sort("park_no")
+    matches = values(found, "park_no", "original_belnr", "original_park_no")
+    assert matches == [(1, "A", None), (2, "B", None), (3, "C", None), (7, None, 6)]
