@@ -1,10 +1,11 @@
 """Bills that are probably one, although their amounts, dates or vendor numbers differ.
 
-Two bills are a pair under either of two rules:
+Two bills are a pair under any of three rules:
 
 - **Same item.** They bill the same order item, at most 2% and 30 days apart.
-- **Same firm.** They come from one firm, under any of its vendor numbers, at most 3 days apart,
-  and differ by no more than rounding explains: 1.00, and 0.5%.
+- **Same firm.** They come from one firm, under any of its vendor numbers, at most 0.5% and 3 days
+  apart.
+- **Same amount.** They come from one firm and agree to the cent, at most 30 days apart.
 
 Percentages are of the smaller amount. Under each rule, the bills that agree in item or firm, date
 and amount are first folded into the earliest of them, which pairs with each of its repeats and
@@ -36,30 +37,28 @@ _SHOWN = [*INVOICE_KEY, "lifnr", "bldat", "dmbtr"]
 
 @dataclass(frozen=True)
 class Closeness:
-    """How far apart two bills may be: in days, as a positive fraction, and perhaps as an amount."""
+    """How far apart two bills may be: in days, and as a fraction that is 0 for equal amounts."""
 
     days: int
     fraction: Number
-    amount: Number | None = None
 
     def cell(self, bill: Column) -> tuple[Column, Column]:
         """A period and a band of amounts, so wide that close bills are at most one step apart."""
         period = F.floor(F.unix_date(bill["bldat"]) / max(self.days, 1))
-        if self.amount:
-            return period, F.floor(bill["dmbtr"] / exact(self.amount)).cast("long")
+        if not self.fraction:
+            return period, (bill["dmbtr"] * 100).cast("long")
         return period, F.floor(F.log(F.abs(bill["dmbtr"])) / (1.001 * math.log1p(self.fraction)))
 
     def holds(self, one: Column, other: Column) -> Column:
         """Whether two bills are this close, in exact arithmetic."""
         reach = exact(self.fraction) * F.least(F.abs(one["dmbtr"]), F.abs(other["dmbtr"]))
-        reach = reach if self.amount is None else F.least(reach, exact(self.amount))
         in_time = F.abs(F.datediff(one["bldat"], other["bldat"])) <= self.days
         return in_time & (F.abs(one["dmbtr"] - other["dmbtr"]) <= reach)
 
 
 SAME_ITEM = Closeness(days=30, fraction=Decimal("0.02"))
-# With these limits a bill has at most 7 * 201 partners, however many bills its firm sends.
-SAME_FIRM = Closeness(days=3, fraction=Decimal("0.005"), amount=1)
+SAME_FIRM = Closeness(days=3, fraction=Decimal("0.005"))
+SAME_AMOUNT = Closeness(days=30, fraction=0)
 # A bill that is keyed in by hand strays further from its original.
 KEYED_IN = Closeness(days=60, fraction=Decimal("0.05"))
 
@@ -130,7 +129,10 @@ def _score(same_items: str, tolerance: Number) -> Column:
 
 
 def near_duplicate_invoices(
-    tables: Tables, same_item: Closeness = SAME_ITEM, same_firm: Closeness = SAME_FIRM
+    tables: Tables,
+    same_item: Closeness = SAME_ITEM,
+    same_firm: Closeness = SAME_FIRM,
+    same_amount: Closeness = SAME_AMOUNT,
 ) -> DataFrame:
     """Pairs of unreversed invoices, ranked by how much they look like one bill, from 0 to 1.
 
@@ -145,9 +147,11 @@ def near_duplicate_invoices(
         .selectExpr("struct(bldat, belnr, gjahr, lifnr, dmbtr, family_id, items) AS bill")
     )
     billed = lines.join(invoices.select("bill.belnr", "bill.gjahr", "bill"), INVOICE_KEY)
+    by_firm = invoices.selectExpr("bill.family_id AS pile", "bill")
     found = [
         close_pairs(billed.selectExpr("struct(ebeln, ebelp, menge) AS pile", "bill"), same_item),
-        close_pairs(invoices.selectExpr("bill.family_id AS pile", "bill"), same_firm),
+        close_pairs(by_firm, same_firm),
+        close_pairs(by_firm, same_amount),
     ]
     pairs = stack(found).distinct()
     scored = pairs.select(

@@ -117,6 +117,7 @@ def test_a_bill_entered_again_under_another_vendor_number_ranks_first(spark):
     assert values(pairs, "pair_rank", "original_belnr", "belnr", "same_items", "same_firm") == [
         (1, "first", "again", True, True),
         (2, "rent", "rent again", False, True),
+        (3, "old rent", "rent", False, True),
     ]
 
 
@@ -140,21 +141,33 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark):
     item_of = {invoice["belnr"]: dice.choice(["1", "2", None]) for invoice in invoices}
     lines = [{"belnr": number, "gjahr": 2025, "ebeln": item} for number, item in item_of.items()]
 
-    def pairs_by(pile, days, percent, most):
+    def pairs_by(pile, days, percent):
         firsts = {}
         for bill in sorted(filter(pile, invoices), key=lambda own: (own["bldat"], own["belnr"])):
             first = firsts.setdefault((pile(bill), bill["bldat"], bill["dmbtr"]), bill["belnr"])
             yield from [(first, bill["belnr"])] * (first != bill["belnr"])
         for a, b in combinations(firsts, 2):
-            reach = min(min(abs(a[2]), abs(b[2])) * Decimal(percent) / 100, most)
+            reach = min(abs(a[2]), abs(b[2])) * Decimal(percent) / 100
             if a[0] == b[0] and (b[1] - a[1]).days <= days and abs(a[2] - b[2]) <= reach:
                 yield firsts[a], firsts[b]
 
-    same_item = set(pairs_by(lambda bill: item_of[bill["belnr"]], 30, "2", 10**9))
-    same_firm = set(pairs_by(lambda bill: bill["lifnr"], 3, "0.5", 1))
+    same_item = set(pairs_by(lambda bill: item_of[bill["belnr"]], 30, "2"))
+    same_firm = set(pairs_by(lambda bill: bill["lifnr"], 3, "0.5"))
+    same_amount = set(pairs_by(lambda bill: bill["lifnr"], 30, "0"))
     found = near_duplicate_invoices(staging(spark, rbkp=invoices, rseg=lines))
-    assert sorted(values(found, "original_belnr", "belnr")) == sorted(same_item | same_firm)
+    expected = same_item | same_firm | same_amount
+    assert sorted(values(found, "original_belnr", "belnr")) == sorted(expected)
     assert same_item - same_firm and same_firm - same_item
+    assert same_amount - same_item - same_firm
+
+
+def test_large_bills_and_late_repeats_pair_without_order_lines(spark):
+    repeats = [(0, 50_005), (3, 50_250), (30, 50_000), (3, 50_250.25), (4, 50_005), (31, 50_000)]
+    invoices = [_invoice(f"first {n}", str(n), 0, 50_000) for n in range(len(repeats))]
+    invoices += [_invoice(f"second {n}", str(n), *repeat) for n, repeat in enumerate(repeats)]
+    pairs = near_duplicate_invoices(staging(spark, rbkp=invoices)).sort("belnr")
+    expected = [(f"first {n}", f"second {n}") for n in range(3)]
+    assert values(pairs, "original_belnr", "belnr") == expected
 
 
 def test_a_crowded_vendor_does_not_give_all_pairs(spark):
