@@ -24,9 +24,13 @@ class Generator(NamedTuple):
     pattern: str
 
 
-_SIGNS = {"digit": "[0-9]", "address": r"[@\[({< ](?:(?<=@)|(?<! )(?i:at)|(?i:dot ))"}
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _LABEL = "[A-Za-z0-9-]"
+# Every address has an @, a bracketed "at", or a plain " at " before a label and any form of dot.
+_SIGNS = {
+    "digit": "[0-9]",
+    "address": rf"(?i)[@\[({{< ](?:(?<=@)|(?<! )at|at {_LABEL}++(?:\.{_LABEL}| ?[\[({{< ]dot))",
+}
 
 # The plain written forms. Their matches are personal data if they pass `is_valid`.
 STRICT = (

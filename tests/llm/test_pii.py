@@ -5,11 +5,13 @@ Every address and number here is made up for the tests.
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from spendtrail.llm import pii_candidates
 from spendtrail.llm.pii import redacted, train_detector
 from spendtrail.llm.pii_candidates import KINDS, LOOSE, candidates, features
 from spendtrail.llm.pii_examples import synthetic_examples
@@ -85,6 +87,16 @@ def test_strict_spans_equal_those_of_the_plain_patterns(spark, detector):
     assert {span.kind for _, spans in found for span in spans if span.is_strict} == set(KINDS)
 
 
+def test_the_signs_hide_no_candidate(spark, monkeypatch):
+    ats = ["@", " @ ", " at ", " AT ", "[at]", " (at) ", "{At} ", " <at>"]
+    dots = [".", " dot ", " DOT ", " [dot] ", "(dot)", "{Dot} ", " <dot>"]
+    docs = documents(spark, [f"kim.lee{at}example{dot}org" for at, dot in product(ats, dots)])
+    guarded = candidates(F.col("text"))
+    monkeypatch.setattr(pii_candidates, "_SIGNS", dict.fromkeys(pii_candidates._SIGNS, ""))
+    for text, found, expected in docs.select("text", guarded, candidates(F.col("text"))).collect():
+        assert expected and found == expected, text
+
+
 def test_context_and_format_decide_what_is_redacted(spark, detector):
     cleaned = detector.redact(documents(spark, [*REDACTIONS, *HARMLESS]))
     assert [text for _, text in sorted(values(cleaned))] == [*REDACTIONS.values(), *HARMLESS]
