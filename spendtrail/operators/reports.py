@@ -30,7 +30,7 @@ from spendtrail.operators.documents import (
     order_values,
     vendor_names,
 )
-from spendtrail.primitives.keyed import grand_total, skew_join
+from spendtrail.primitives.keyed import grand_total, shuffled, skew_join
 from spendtrail.sources.tables import Tables
 from spendtrail.storage import materialize
 
@@ -41,14 +41,14 @@ def top_vendors(tables: Tables, n: int = 10) -> DataFrame:
     """The known vendors with most spend on live items, and their share of all such spend."""
     vendors = materialize(
         order_values(tables["ekpo"].where(is_live()))
-        .join(live_orders(tables), "ebeln")
+        .join(shuffled(live_orders(tables)), "ebeln")
         .groupBy("lifnr")
         .agg(
             F.count("*").alias("total_pos"),
             F.sum("value").cast(MONEY_TOTAL).alias("total_spend"),
             F.sum("n_values").alias("n_values"),
         )
-        .join(vendor_names(tables), "lifnr")
+        .join(shuffled(vendor_names(tables)), "lifnr")
     )
     all_spend = grand_total(vendors, "total_spend")
     return (
@@ -72,10 +72,10 @@ def cycle_times(tables: Tables) -> DataFrame:
     requested = tables["eban"].where("ebeln IS NOT NULL").select("ebeln", "badat").distinct()
     return (
         live_orders(tables)
-        .join(tables["ekpo"].select("ebeln").distinct(), "ebeln")
-        .join(received, "ebeln")
-        .join(invoiced, "ebeln", "left")
-        .join(requested, "ebeln", "left")
+        .join(shuffled(tables["ekpo"].select("ebeln").distinct()), "ebeln")
+        .join(shuffled(received), "ebeln")
+        .join(shuffled(invoiced), "ebeln", "left")
+        .join(shuffled(requested), "ebeln", "left")
         .selectExpr(
             "ebeln AS po_number",
             "lifnr AS vendor",
@@ -99,10 +99,12 @@ def vendor_on_time(tables: Tables) -> DataFrame:
     """
     delay = F.datediff("received", "due")
     on_time = F.count_if(delay <= 0)
+    due = earliest_per_order(tables["ekpo"], "eindt", "due")
+    received = earliest_per_order(order_receipts(tables), "budat", "received")
     return (
         live_orders(tables)
-        .join(earliest_per_order(tables["ekpo"], "eindt", "due"), "ebeln")
-        .join(earliest_per_order(order_receipts(tables), "budat", "received"), "ebeln", "left")
+        .join(shuffled(due), "ebeln")
+        .join(shuffled(received), "ebeln", "left")
         .groupBy("lifnr")
         .agg(
             F.count("*").alias("total_pos"),
@@ -110,7 +112,7 @@ def vendor_on_time(tables: Tables) -> DataFrame:
             rounded_percent(on_time, F.count("*"), 1).alias("on_time_pct"),
             mean_days(F.sum(delay), F.count(delay)).alias("avg_delay_days"),
         )
-        .join(vendor_names(tables), "lifnr")
+        .join(shuffled(vendor_names(tables)), "lifnr")
         .selectExpr("lifnr AS vendor_number", "vendor_name", "* EXCEPT (lifnr, vendor_name)")
         .orderBy(F.desc("on_time_pct"), "vendor_number")
     )
@@ -121,8 +123,8 @@ def open_order_aging(tables: Tables, as_of: date) -> DataFrame:
     awaited = (
         live_orders(tables)
         .select("ebeln", "lifnr")
-        .join(order_receipts(tables).select("ebeln").distinct(), "ebeln", "left_anti")
-        .join(vendor_names(tables), "lifnr")
+        .join(shuffled(order_receipts(tables).select("ebeln").distinct()), "ebeln", "left_anti")
+        .join(shuffled(vendor_names(tables)), "lifnr")
     )
     open_items = tables["ekpo"].where(is_live() & ~is_set("elikz"))
     overdue = age_in_days("eindt", as_of)
@@ -133,7 +135,7 @@ def open_order_aging(tables: Tables, as_of: date) -> DataFrame:
         .otherwise("Not Yet Due")
     )
     return (
-        skew_join(open_items, awaited, ["ebeln"])
+        skew_join(open_items, shuffled(awaited), ["ebeln"])
         .withColumns({"days_overdue": overdue, "aging_bucket": bucket})
         .orderBy(F.desc_nulls_last("days_overdue"), *ITEM_KEY)
         .selectExpr(
@@ -156,7 +158,8 @@ def blocked_invoices(tables: Tables, as_of: date) -> DataFrame:
 
     The variance, and the reason guessed from it, set the whole invoice against the line's item.
     """
-    headers = tables["rbkp"].where(has_status(BLOCKED)).join(vendor_names(tables), "lifnr")
+    blocked = tables["rbkp"].where(has_status(BLOCKED))
+    headers = blocked.join(shuffled(vendor_names(tables)), "lifnr")
     is_priced = F.col("netwr") > 0
     reason = (
         F.when(is_priced & deviates("dmbtr", "netwr", Decimal("0.10")), "Price > 10% Variance")
@@ -166,8 +169,8 @@ def blocked_invoices(tables: Tables, as_of: date) -> DataFrame:
     return (
         tables["rseg"]
         .select(*INVOICE_KEY, "buzei", *ITEM_KEY)
-        .join(headers, INVOICE_KEY)
-        .join(tables["ekpo"].select(*ITEM_KEY, "netwr"), ITEM_KEY)
+        .join(shuffled(headers), INVOICE_KEY)
+        .join(shuffled(tables["ekpo"].select(*ITEM_KEY, "netwr")), ITEM_KEY)
         .orderBy(F.asc_nulls_first("budat"), *INVOICE_KEY, "buzei")
         .select(
             F.col("belnr").alias("invoice_number"),
@@ -187,7 +190,7 @@ def monthly_spend(tables: Tables, as_of: date, months: int = 12) -> DataFrame:
     """Spend per month on live orders from some months before ``as_of`` on. Deleted items count."""
     recent = live_orders(tables).where(F.col("bedat") >= months_before(as_of, months))
     return (
-        recent.join(order_values(tables["ekpo"]), "ebeln")
+        recent.join(shuffled(order_values(tables["ekpo"])), "ebeln")
         .groupBy(year_month("bedat").alias("year_month"))
         .agg(
             F.count("*").alias("po_count"),
@@ -214,13 +217,13 @@ def clearing_backlog(
     uncleared = (
         tables["ekko"]
         .select("ebeln", "lifnr")
-        .join(billing, "ebeln", "left")
+        .join(shuffled(billing), "ebeln", "left")
         .where("is_posted IS NOT TRUE")
-        .join(vendor_names(tables), "lifnr")
+        .join(shuffled(vendor_names(tables)), "lifnr")
     )
     overdue = order_receipts(tables).where(F.col("budat") < F.date_sub(F.lit(as_of), grace_days))
     return (
-        skew_join(overdue.drop("lifnr"), uncleared, ["ebeln"])
+        skew_join(overdue.drop("lifnr"), shuffled(uncleared), ["ebeln"])
         .orderBy("budat", *MOVEMENT_KEY)
         .select(
             F.col("ebeln").alias("po_number"),

@@ -32,6 +32,7 @@ from tests.support import (
     assert_same_frames,
     day,
     deliver,
+    final_plan,
     frame,
     staging,
     stopped_at,
@@ -208,6 +209,19 @@ def test_a_report_pack_is_written_in_order_and_replaces_that_of_its_date(spark,
     assert ages and ages == sorted(ages, reverse=True)
 
 
+def test_no_report_of_a_pack_broadcasts_a_table_that_looks_small(spark, odd_dir, tmp_path):
+    store, plans = Layer.store, {}
+
+    def note_plan(layer, name, rows):
+        plans[name] = final_plan(rows)
+        return store(layer, name, rows)
+
+    with patch.object(Layer, "store", note_plan):
+        jobs.report_pack(spark, odd_dir, str(tmp_path))
+    assert len(plans) == 7
+    assert [name for name, plan in plans.items() if "Broadcast" in plan] == []
+
+
 def test_quarantined_rows_keep_their_delivered_fields(spark, odd_dir, tmp_path):
     cleansing.rejected_rows(spark, odd_dir, str(tmp_path))
     raw = raw_extracts(spark, odd_dir)["order_extract"]
