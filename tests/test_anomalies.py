@@ -3,10 +3,11 @@
 import random
 from decimal import Decimal
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
-from spendtrail.operators import anomalies, controls
+from spendtrail.operators import anomalies, controls, near_duplicates
 from spendtrail.operators.alerts import repeat_alerts
 from spendtrail.operators.near_duplicates import near_duplicate_invoices, parked_duplicates
 from spendtrail.operators.rollup import FACT_SCHEMA
@@ -214,3 +215,41 @@ def test_a_parked_bill_without_a_shared_item_is_sought_as_far_as_one_with(spark)
     found = parked_duplicates(tables).sort("park_no")
     matches = values(found, "park_no", "original_belnr", "original_park_no")
     assert matches == [(1, "A", None), (2, "B", None), (3, "C", None), (7, None, 6)]
+
+
+def test_a_busy_firm_gets_its_best_matches_from_few_of_its_close_pairs(spark):
+    dice = random.Random(7)
+
+    def bill():
+        vendor = dice.choices(["busy", "steady", "quiet"], [90, 8, 2])[0]
+        offset = dice.randrange(12 if vendor == "busy" else 90)
+        return vendor, offset, Decimal(dice.randrange(2000, 2200)) / 2
+
+    booked = [_invoice(f"{n:04d}", *bill()) for n in range(2_000)]
+    drawn = (bill() for _ in range(400))
+    parked = rows_of(
+        "park_no lifnr bldat dmbtr", *((n, v, day(d), a) for n, (v, d, a) in enumerate(drawn))
+    )
+
+    def matches(own):
+        for other in booked + parked[: own["park_no"]]:
+            low, high = sorted([own["dmbtr"], other["dmbtr"]])
+            days = abs(own["bldat"] - other["bldat"]).days
+            if own["lifnr"] == other["lifnr"] and days <= 60 and (high - low) * 20 <= low:
+                score = 0.3 * (1 - float((high - low) / high) * 20) + 0.15 / (1 + days) ** 0.5
+                yield -score, other.get("park_no", -1), other.get("belnr")
+
+    close = {own["park_no"]: list(matches(own)) for own in parked}
+    expected = [(number, *min(found)[1:]) for number, found in close.items() if found]
+    meetings, scored = near_duplicates._meetings, []
+
+    def note_pairs(*args):
+        pairs = meetings(*args)
+        scored.append(pairs.count())
+        return pairs
+
+    with patch.object(near_duplicates, "_meetings", note_pairs):
+        best = parked_duplicates(staging(spark, rbkp=booked, parked_invoices=parked))
+    best = best.fillna({"original_park_no": -1}).sort("park_no")
+    assert values(best, "park_no", "original_park_no", "original_belnr") == expected
+    assert sum(scored) < sum(map(len, close.values())) / 10
