@@ -176,6 +176,16 @@ def test_a_crowded_vendor_does_not_give_all_pairs(spark):
     assert near_duplicate_invoices(staging(spark, rbkp=invoices)).count() < 3_100
 
 
+def test_a_bill_is_sent_to_few_cells_under_all_rules_together(spark):
+    invoices = [_invoice(str(n), str(n % 7), n, 100 + 3 * n) for n in range(500)]
+    lines = [{"belnr": str(n), "gjahr": 2025, "ebeln": str(n)} for n in range(500)]
+    with patch.object(near_duplicates, "skew_join", wraps=near_duplicates.skew_join) as join:
+        near_duplicate_invoices(staging(spark, rbkp=invoices, rseg=lines))
+    visits = [call.args[1].count() for call in join.call_args_list if "band" in call.args[2]]
+    assert len(visits) == 3
+    assert sum(visits) < 5 * len(invoices)
+
+
 def test_a_parked_bill_is_matched_with_the_bill_that_it_most_resembles(spark):
     item = {"ebeln": "1", "ebelp": "10"}
     parked = [
