@@ -10,8 +10,13 @@ from spendtrail.functions.numbers import MONEY_TOTAL, money_total, or_zero, perc
 from spendtrail.functions.parsing import parsed_sql, unreadable_sql
 from spendtrail.operators.cleansing import Rule, with_first_row_no
 from spendtrail.primitives.frames import small_frame, stack
+from spendtrail.session import merging_partitions_up_to
 from spendtrail.sources.schemas import EXTRACTS, INVOICES, LAYOUTS, REFERENCES, Layout
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import materialize
+
+# Nearly all keys are distinct, and take over ten times their shuffled size while they are counted.
+_KEY_BYTES_PER_TASK = 4 << 20
 
 
 def control_totals(
@@ -184,7 +189,9 @@ def audit_keys(tables: Tables) -> DataFrame:
         .groupBy("table_name", "rule", "column_name", "value")
         .agg(F.count("*").alias("n_rows"))
     )
-    return stack([*(_key_findings(rows, layout) for rows, layout in audited), too_long])
+    broken_keys = stack(_key_findings(rows, layout) for rows, layout in audited)
+    with merging_partitions_up_to(broken_keys.sparkSession, _KEY_BYTES_PER_TASK):
+        return stack([materialize(broken_keys), too_long])
 
 
 def _orphans(tables: Tables, child: str, parent: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -131,6 +132,21 @@ def final_plan(rows: DataFrame) -> str:
     return execution.executedPlan().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action and return Spark's records of the stages that it completed."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = map(core.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings inside the block only."""
