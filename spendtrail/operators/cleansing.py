@@ -148,19 +148,27 @@ def cleanse_and_count(rows: DataFrame, rule: Rule, counts: Observation) -> DataF
     return rule.finish(observed.where("is_valid").select("first.*"))
 
 
-def with_first_row_no(rows: DataFrame, rule: Rule) -> DataFrame:
-    """Add ``first_row_no``: for an undeleted row that repeats a key, the row that came first."""
-    live = ~rule.is_deleted()
-    repeated_keys = (
-        rows.where(live)
+def repeated_keys(rows: DataFrame, rule: Rule) -> DataFrame:
+    """The keys that several undeleted rows share, each with its ``first_row_no``."""
+    return (
+        rows.where(~rule.is_deleted())
         .groupBy(*rule.key)
         .agg(F.min("row_no").alias("first_row_no"), F.count("*").alias("n_rows"))
         .where("n_rows > 1")
         .drop("n_rows")
     )
+
+
+def with_first_row_no(rows: DataFrame, rule: Rule, repeated: DataFrame | None = None) -> DataFrame:
+    """Add ``first_row_no``: for an undeleted row that repeats a key, the row that came first.
+
+    If ``rows`` are only part of an extract, pass the ``repeated_keys`` of the whole.
+    """
+    if repeated is None:
+        repeated = repeated_keys(rows, rule)
     first = F.col("first_row_no")
-    return null_safe_join(rows, repeated_keys, rule.key, "left").withColumn(
-        "first_row_no", F.when(live & (F.col("row_no") > first), first)
+    return null_safe_join(rows, repeated, rule.key, "left").withColumn(
+        "first_row_no", F.when(~rule.is_deleted() & (F.col("row_no") > first), first)
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from spendtrail.functions.numbers import MONEY_TOTAL, money_total, or_zero, percent, percent_true
 from spendtrail.functions.parsing import parsed_sql, unreadable_sql
-from spendtrail.operators.cleansing import Rule, with_first_row_no
+from spendtrail.operators.cleansing import Rule, repeated_keys, with_first_row_no
 from spendtrail.primitives.frames import small_frame, stack
+from spendtrail.primitives.keyed import shuffled, with_may_match
 from spendtrail.session import merging_partitions_up_to
 from spendtrail.sources.schemas import EXTRACTS, INVOICES, LAYOUTS, REFERENCES, Layout
 from spendtrail.sources.tables import Tables
@@ -106,7 +107,8 @@ def profile_columns(raw_extracts: Tables) -> DataFrame:
 def rejected_rows(raw: DataFrame, rule: Rule) -> DataFrame:
     """The rows of a raw extract that cleansing drops or cannot fully read, each with the reason.
 
-    The fields stay as they were delivered, so that a row can be corrected and sent again.
+    The fields stay as they were delivered, so that a row can be corrected and sent again. They are
+    shuffled only for rows that are faulty in themselves or whose key may be repeated.
     """
     schema = rule.layout.schema
     fallible = [field for field in schema if not isinstance(field.dataType, T.StringType)]
@@ -128,8 +130,12 @@ def rejected_rows(raw: DataFrame, rule: Rule) -> DataFrame:
         .when(~rule.is_valid(), "not_positive")
         .when(has_unreadable, "unreadable_field")
     )
+    repeated = materialize(repeated_keys(rows, rule))
+    doubtful = with_may_match(rows, repeated, rule.key).where(
+        F.col("may_match") | rule.is_deleted() | ~rule.is_valid() | has_unreadable
+    )
     return (
-        with_first_row_no(rows, rule)
+        with_first_row_no(doubtful, rule, shuffled(repeated))
         .select(
             F.lit(rule.layout.name).alias("extract_name"),
             "row_no",

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendtrail.operators.cleansing import RULES
 from spendtrail.operators.quality import rejected_rows
-from spendtrail.primitives.frames import stack
+from spendtrail.primitives.frames import concurrently, stack
 from spendtrail.session import entry_point
 from spendtrail.sources.layers import Layer
 from spendtrail.sources.tables import Tables
+from spendtrail.storage import scratch_scope
 
 
 @entry_point
@@ -16,11 +17,13 @@ def run_quarantine(
 ) -> DataFrame:
     """Store each raw extract's dropped and unreadable rows, and return the reason for each."""
     layer = Layer(spark, quarantine_dir, file_format)
-    with layer.rebuilding(list(raw_extracts)):
-        stored = layer.store_all(
-            {name: rejected_rows(raw, RULES[name]) for name, raw in raw_extracts.items()}
-        )
+
+    def store(name: str) -> DataFrame:
+        return layer.store(name, rejected_rows(raw_extracts[name], RULES[name]))
+
+    with layer.rebuilding(list(raw_extracts)), scratch_scope(spark):
+        stored = concurrently(spark, store, raw_extracts)
     return stack(
         rows.select("extract_name", "row_no", "reason", "first_row_no", "unreadable_columns")
-        for rows in stored.values()
+        for rows in stored
     )

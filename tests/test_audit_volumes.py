@@ -1,9 +1,10 @@
 """What the checks on a delivery hold in one task and send through a shuffle."""
 
 from spendtrail.operators import quality
+from spendtrail.operators.cleansing import REQUISITION_RULE
 from spendtrail.primitives.frames import with_schema
 from spendtrail.sources.schemas import LAYOUTS
-from tests.support import sql_settings, stages_of
+from tests.support import AS_ON_A_CLUSTER, sql_settings, stages_of, values
 
 
 def test_the_keys_of_a_large_table_are_not_all_counted_in_one_task(spark):
@@ -18,3 +19,27 @@ def test_the_keys_of_a_large_table_are_not_all_counted_in_one_task(spark):
         assert spark.conf.get(size) == "64MB"
     assert [(row.rule, row.n_rows) for row in found] == [("repeated_key", 2)]
     assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 300_001
+
+
+def test_the_fields_of_sound_rows_are_not_shuffled_to_find_the_rejected_ones(spark):
+    n_rows, text_bytes, found = 10_000, 512, []
+    fields = dict.fromkeys(REQUISITION_RULE.layout.columns, "string(NULL)") | {
+        "banfn": f"string(nullif(id % {n_rows - 3}, 0))",
+        "txz01": "concat_ws('', transform(sequence(1, 4), n -> sha2(concat(id, '/', n), 512)))",
+        "menge": "IF(id = 7, '?', '1')",
+    }
+    raw = spark.range(n_rows).selectExpr(
+        "id AS row_no",
+        "DATE '2025-01-01' AS extracted_on",
+        *(f"{value} AS {name}" for name, value in fields.items()),
+    )
+
+    def quarantine():
+        rejected = quality.rejected_rows(raw, REQUISITION_RULE)
+        found.extend(values(rejected, "row_no", "reason", "first_row_no", "txz01"))
+
+    with sql_settings(spark, AS_ON_A_CLUSTER):
+        stages = stages_of(spark, quarantine)
+    repeats = [(n_rows - 3 + n, "repeated", n) for n in range(3)]
+    assert sorted(row[:3] for row in found) == [(7, "unreadable_field", None), *repeats]
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < n_rows * text_bytes / 5
