@@ -168,11 +168,15 @@ class Journal(_Loads):
 
     def _store(self, rows: DataFrame, part: str, span: int, apart_by: str | None) -> None:
         rows = with_schema(rows, self._stored)
+        is_ranged = self._ranged_by != LOAD_NO
+        if is_ranged and _is_adaptive(self.spark) and not _is_adaptive(rows.sparkSession):
+            # The batches of a stream with state belong to a session without adaptive execution.
+            rows = storage.materialize(rows, self.spark)
         levels = {_RANGE: key_range(rows, self._ranged_by, span)}
         levels |= {"kind": F.col(apart_by)} if apart_by else {}
         rows = rows.withColumns(levels)
-        if self._ranged_by != LOAD_NO:
-            rows = rows.hint("rebalance", _RANGE).sortWithinPartitions(*levels, self._ranged_by)
+        if is_ranged:
+            rows = _gathered_by_range(rows).sortWithinPartitions(*levels, self._ranged_by)
         rows.write.partitionBy(*levels).mode("overwrite").parquet(f"{self.folder}/{part}")
 
 
@@ -244,6 +248,20 @@ class KeyedTable:
         return first_per_key(versions, self.key, [F.desc(LOAD_NO)])
 
 
+def _is_adaptive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+
+
+def _gathered_by_range(rows: DataFrame) -> DataFrame:
+    """Bring each range's rows together, or every task would write a file into every range.
+
+    Rebalancing also splits a crowded range, but Spark ignores it without adaptive execution.
+    """
+    if _is_adaptive(rows.sparkSession):
+        return rows.hint("rebalance", _RANGE)
+    return rows.repartition(_RANGE)
+
+
 def _smallest(parts: dict[str, int]) -> list[str]:
     return [part for part, n_loads in parts.items() if n_loads == min(parts.values())]
 

@@ -13,7 +13,7 @@ from spendtrail.operators.cleansing import INVOICE_RULE, RECEIPT_RULE
 from spendtrail.operators.reports import CLEARING_GRACE_DAYS
 from spendtrail.plans.merging import CleansedTable
 from spendtrail.primitives.frames import stack
-from spendtrail.primitives.keyed import skew_join
+from spendtrail.primitives.keyed import shuffled, skew_join
 from spendtrail.sources.journal import IS_ABSENT, LOAD_NO, Journal, KeyedTable
 from spendtrail.sources.schemas import INVOICES, RECEIPTS
 from spendtrail.streaming.base import StreamJob, candidates, first_arrivals, from_extract
@@ -52,24 +52,23 @@ def with_is_answered(
 ) -> DataFrame:
     """Add whether some answer names the receipt's document and is posted within ``days`` of it.
 
-    Time is cut into periods of ``days + 1``. An answer in the receipt's own period is near enough,
-    and of the periods on either side only the nearest answer can be. So each receipt meets one
-    summary row, however many receipts and answers its document has.
+    Time is cut into periods as long as a receipt's window, which thus covers the end of one and the
+    start of the next. Only the last answer of the one and the first of the other matter. So each
+    receipt meets one summary row, however many receipts and answers its document has.
     """
-    period = f"floor(unix_date(budat) / {days + 1})"
+    length = 2 * days + 1
     nearby = (
-        answers.withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(*_DOCUMENT, F.expr(f"{period} + step AS period"))
+        answers.withColumn("step", F.explode(F.lit([0, 1])))
+        .groupBy(*_DOCUMENT, F.expr(f"floor(unix_date(budat) / {length}) - step AS period"))
         .agg(
-            F.expr("bool_or(step = 0) AS in_period"),
-            F.expr("max(budat) FILTER (WHERE step = 1) AS last_before"),
-            F.expr("min(budat) FILTER (WHERE step = -1) AS first_after"),
+            F.expr("max(budat) FILTER (WHERE step = 0) AS last_in_period"),
+            F.expr("min(budat) FILTER (WHERE step = 1) AS first_in_next"),
         )
     )
-    gap = "least(datediff(budat, last_before), datediff(first_after, budat))"
-    placed = receipts.withColumn("period", F.expr(period))
-    return skew_join(placed, nearby, [*_DOCUMENT, "period"], "left").selectExpr(
-        *receipts.columns, f"(in_period OR {gap} <= {days}) IS TRUE AS is_answered"
+    gap = "least(datediff(budat, last_in_period), datediff(first_in_next, budat))"
+    placed = receipts.withColumn("period", F.expr(f"floor((unix_date(budat) - {days}) / {length})"))
+    return skew_join(placed, shuffled(nearby), [*_DOCUMENT, "period"], "left").selectExpr(
+        *receipts.columns, f"({gap} <= {days}) IS TRUE AS is_answered"
     )
 
 

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -146,6 +147,17 @@ def test_receipts_leave_the_list_whether_their_invoice_came_early_or_late(spark,
     assert listed() == ["blocked", "stale"]
 
 
+def test_a_batch_leaves_one_file_in_each_range_of_documents(spark, folders):
+    job = UninvoicedReceiptsStream(spark, *folders)
+    goods = {"ebeln": "1", "bwart": "101", "menge": 1, "budat": day(0)}
+    receipts = [goods | {"row_no": n, "mblnr": str(n * 25)} for n in range(240)]
+    deliver(job.raw_dir, RECEIPTS.name, frame(spark, RECEIPTS.arrival_schema, receipts))
+    job.drain()
+    ranges = sorted(file.parent.name for file in Path(job.folder, "arrivals").rglob("*.parquet"))
+    assert ranges == ["key_range=0", "key_range=1", "key_range=2"]
+    assert job.overdue(day(31)).count() == len(receipts)
+
+
 def test_answers_by_period_equal_a_comparison_of_all_pairs(spark):
     dice = random.Random(2)
 
