@@ -11,7 +11,7 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from spendtrail.llm.runtime import as_strings, ship_package
+from spendtrail.llm.runtime import as_strings, release_memory, ship_package
 
 # Unicode's White_Space characters.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -30,6 +30,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 # A partition is indexed in blocks of at most about so many distinct chunks and bytes.
 _BLOCK_CHUNKS = 250_000
 _BLOCK_BYTES = 32 << 20
+_CUT_AT_ONCE = 1 << 15
 _FILED_AT_ONCE = 1 << 17
 _PUNCTUATION = ".,;:!?"
 _END_OF_CYRILLIC = 0x530
@@ -54,6 +55,34 @@ def _concatenated(parts: pa.ListArray, choices: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(chosen.offsets.take(choices.offsets), chosen.values)
 
 
+class _Numbering:
+    """Numbers for strings, in the order of their first appearance.
+
+    The ``distinct`` strings are kept in Arrow. As Python objects they take several times the
+    memory, and a worker does not get that back when they are freed.
+    """
+
+    def __init__(self):
+        self.distinct = pa.array([], pa.large_string())
+
+    def add(self, groups: Iterable[list[str]]) -> pa.ListArray:
+        """The numbers of each group's strings. Those added before keep the numbers they have."""
+        place_of = defaultdict(count().__next__)
+        places, lengths = [], []
+        for group in groups:
+            places += map(place_of.__getitem__, group)
+            lengths.append(len(group))
+        added = pa.array(list(place_of), pa.large_string())
+        # Hashing the added strings, not the known ones, keeps the hash table small.
+        met = pc.index_in(self.distinct, added).fill_null(_NONE).to_numpy()
+        numbers = np.full(len(added), _NONE, np.int32)
+        numbers[met[met != _NONE]] = np.flatnonzero(met != _NONE)
+        new = np.flatnonzero(numbers == _NONE)
+        numbers[new] = len(self.distinct) + np.arange(len(new))
+        self.distinct = pa.concat_arrays([self.distinct, added.take(new)])
+        return _lists(lengths, numbers[np.array(places, np.int32)])
+
+
 class Merges:
     """The merge table: by rank, the two ids that are joined and the id that they make."""
 
@@ -83,7 +112,8 @@ class PairIndex:
         self._alive = np.ones(len(symbols), bool)
         self._next = np.arange(1, len(symbols) + 1, dtype=np.int32)
         self._previous = self._next - 2
-        self._positions: dict[int, list[np.ndarray]] = {}
+        # Packed int32. Most additions are a few positions, far less than an array's own header.
+        self._positions: dict[int, bytearray] = {}
         self._active: list[int] = []
         for start in range(0, len(symbols), _FILED_AT_ONCE):
             in_words = np.flatnonzero(symbols[start : start + _FILED_AT_ONCE] != _NONE)
@@ -95,17 +125,17 @@ class PairIndex:
         order = ranks.argsort()[np.count_nonzero(ranks == _NONE) :]
         if not len(order):
             return
-        ranks, positions = ranks[order], positions[order]
+        ranks, packed = ranks[order], memoryview(positions[order])
         starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
         for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], None]):
             if rank not in self._positions:
-                self._positions[rank] = []
+                self._positions[rank] = bytearray()
                 heapq.heappush(self._active, rank)
-            self._positions[rank].append(positions[start:end])
+            self._positions[rank] += packed[start:end]
 
     def _apply(self, rank: int) -> None:
         left, right, merged = self._merges.rules[rank].tolist()
-        at = np.concatenate(self._positions.pop(rank))
+        at = np.frombuffer(self._positions.pop(rank), np.int32)
         # Entries are not taken out of a list when a neighbour's merge spoils them.
         at = at[(self._symbols[at] == left) & (self._symbols[self._next[at]] == right)]
         if not len(at):
@@ -216,18 +246,23 @@ class Vocabulary:
                 words += [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
         return words
 
+    def _symbols(self, words: pa.Array) -> np.ndarray:
+        """The ids of the words' letters, with a separator before the first word and after each."""
+        edge = pa.array([""], words.type)
+        padded = _lists([len(words) + 2], pa.concat_arrays([edge, words, edge]))
+        spelt = pc.binary_join(padded, pa.scalar("\0", words.type))[0].as_py()
+        letters = np.frombuffer(spelt.encode("utf-32-le"), np.uint32)
+        is_final = np.roll(letters == 0, -1).view(np.int8)
+        return self._inner_and_final[letters, is_final]
+
     def encode_chunks(self, chunks: Iterable[str]) -> pa.ListArray:
         """The ids of each chunk, from one pair index over all their distinct words."""
-        number_of = defaultdict(count().__next__)
-        numbers, lengths = [], []
-        for words in map(self._words, chunks):
-            numbers += map(number_of.__getitem__, words)
-            lengths.append(len(words))
-        letters = np.frombuffer("\0".join(["", *number_of, ""]).encode("utf-32-le"), np.uint32)
-        number_of.clear()
-        is_final = np.roll(letters == 0, -1).view(np.int8)
-        index = PairIndex(self._inner_and_final[letters, is_final], self._merges)
-        return _concatenated(index.merged_words(), _lists(lengths, np.array(numbers, np.int32)))
+        cut, words = map(self._words, chunks), _Numbering()
+        numbers = []
+        while not numbers or len(numbers[-1]) == _CUT_AT_ONCE:
+            numbers.append(words.add(islice(cut, _CUT_AT_ONCE)))
+        merged = PairIndex(self._symbols(words.distinct), self._merges).merged_words()
+        return _concatenated(merged, pa.concat_arrays(numbers))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Nulls and ids outside the vocabulary are left out."""
@@ -241,29 +276,34 @@ class Vocabulary:
         return pa.array(as_strings(joined), pa.string())
 
 
+def _encode_block(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
+    """Encode as many of the batches as fill one block, and leave the others unread."""
+    chunks, block, n_bytes = _Numbering(), [], 0
+    for batch in batches:
+        numbers = chunks.add(map(_CHUNK.findall, as_strings(batch.columns[-1])))
+        # The columns of a batch share one buffer, so only a copy of the others lets the texts go.
+        others = batch.remove_column(batch.num_columns - 1).take(np.arange(len(batch)))
+        block.append((others, numbers))
+        n_bytes += batch.nbytes
+        if len(chunks.distinct) >= _BLOCK_CHUNKS or n_bytes >= _BLOCK_BYTES:
+            break
+    starts = range(0, len(chunks.distinct), _CUT_AT_ONCE)
+    portions = (chunks.distinct.slice(start, _CUT_AT_ONCE).to_numpy(False) for start in starts)
+    encoded = vocabulary.encode_chunks(chain.from_iterable(portions))
+    for others, numbers in block:
+        columns = [*others.columns, _concatenated(encoded, numbers)]
+        yield pa.record_batch(columns, [*others.schema.names, "ids"])
+
+
 def _encode_partition(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
     """Replace the last column, the text, by its ids."""
-    while True:
-        number_of = defaultdict(count().__next__)
-        block, n_bytes = [], 0
-        for batch in batches:
-            numbers = [
-                np.fromiter(map(number_of.__getitem__, _CHUNK.findall(text)), np.int32)
-                for text in as_strings(batch.columns[-1])
-            ]
-            chunks = _lists(map(len, numbers), np.concatenate([np.empty(0, np.int32), *numbers]))
-            block.append((batch.remove_column(batch.num_columns - 1), chunks))
-            n_bytes += batch.nbytes
-            if len(number_of) >= _BLOCK_CHUNKS or n_bytes >= _BLOCK_BYTES:
-                break
-        if not block:
-            return
-        encoded = vocabulary.encode_chunks(number_of)
-        for others, chunks in block:
-            columns = [*others.columns, _concatenated(encoded, chunks)]
-            yield pa.record_batch(columns, [*others.schema.names, "ids"])
+    for first in batches:
+        yield from _encode_block(chain([first], batches), vocabulary)
+        release_memory()
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, output: str = "ids") -> DataFrame:
@@ -297,6 +337,8 @@ def decode(
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        return shared.value.decode(lists)
+        texts = shared.value.decode(lists)
+        release_memory()
+        return texts
 
     return rows.withColumn(output, decoded(ids))

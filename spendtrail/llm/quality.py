@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendtrail.llm.runtime import as_strings, as_utf8, ship_package
+from spendtrail.llm.runtime import as_strings, as_utf8, release_memory, ship_package
 from spendtrail.primitives.keyed import first_per_key
 from spendtrail.storage import materialize, scratch_scope
 
@@ -140,7 +140,9 @@ class QualityModel:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(model.value.probabilities(texts))
+            scores = pa.array(model.value.probabilities(texts))
+            release_memory()
+            return scores
 
         return docs.withColumn(output, quality("text"))
 

@@ -2,7 +2,9 @@
 
 import json
 import random
+import tracemalloc
 from pathlib import Path
+from string import ascii_lowercase
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -59,6 +61,48 @@ def test_the_blocks_of_a_partition_do_not_show_in_the_result(both):
     assert encoded["ids"].to_pylist() == [one.ids for one in expected]
 
 
+@pytest.mark.parametrize("cut_at_once", [1, 4, 5, 1000])
+def test_words_keep_their_ids_across_portions_and_batches_without_words(both, cut_at_once):
+    vocabulary, library = both
+    groups = [[], [None, ""], ["one Two two, three"], [], ["THREE one. four Two", ""], [" one"]]
+    batches = (pa.record_batch({"text": pa.array(texts, pa.string())}) for texts in groups)
+    with patch.object(bpe, "_CUT_AT_ONCE", cut_at_once):
+        encoded = [batch["ids"].to_pylist() for batch in bpe._encode_partition(batches, vocabulary)]
+    for texts, ids in zip(groups, encoded, strict=True):
+        assert ids == [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
+def test_a_block_takes_little_memory_for_each_distinct_word():
+    vocabulary, dice = bpe.Vocabulary(tokenizer_file("word_bpe_49k.json")), random.Random(2)
+    # Random letters, made up so that hardly any word repeats.
+    words = ["".join(dice.choices(ascii_lowercase, k=6)) for _ in range(150_000)]
+    texts = [" ".join(words[start::150]) for start in range(150)]
+    batches = iter(pa.table({"text": texts}).to_batches(max_chunksize=10))
+    at_start = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        held = [pa.total_allocated_bytes() for _ in bpe._encode_partition(batches, vocabulary)]
+        outside_arrow = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (outside_arrow + max(held) - at_start) / len(words) < 300
+
+
+def test_a_block_lets_go_of_the_texts_that_it_has_read(both):
+    vocabulary, _ = both
+    batch = pa.record_batch({"doc_id": range(10), "text": [f" {'again' * 20}" * 100] * 10})
+    held = []
+
+    def as_received():
+        for _ in range(20):
+            held.append(pa.total_allocated_bytes())
+            yield pa.ipc.read_record_batch(batch.serialize(), batch.schema)
+
+    encoded = pa.Table.from_batches(bpe._encode_partition(as_received(), vocabulary))
+    assert encoded["doc_id"].to_pylist() == [*range(10)] * 20
+    assert held[-1] - held[0] < 3 * batch.nbytes
+
+
 def test_unknown_ids_null_lists_and_empty_tables(spark, both):
     vocabulary, library = both
     lists = table(spark, "n int, ids array<int>", enumerate([None, [], [-7, 70, None, 10**6, 71]]))

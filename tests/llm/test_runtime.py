@@ -1,7 +1,8 @@
-"""Rows are broadcast and collected only within their bounds."""
+"""Rows are broadcast and collected only within their bounds, and workers keep little memory."""
 
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from spendtrail.llm import runtime
@@ -28,6 +29,19 @@ def test_decontamination_gives_the_same_rows_without_any_broadcast(spark):
         assert sorted(values(drop_contaminated(docs, items), "doc_id")) == [0, 301]
 
 
+@pytest.mark.parametrize(
+    ("own", "allocator"), [({}, "system"), ({"ARROW_DEFAULT_MEMORY_POOL": "mimalloc"}, "mimalloc")]
+)
+def test_workers_use_the_system_allocator_unless_the_session_names_one(spark, own, allocator):
+    def report(batches):
+        for _ in batches:
+            yield pa.record_batch({"allocator": [pa.default_memory_pool().backend_name]})
+
+    with patch.dict(spark.sparkContext.environment, own, clear=True):
+        reported = runtime.for_corpus_work(spark).range(1).mapInArrow(report, "allocator string")
+        assert values(reported, "allocator") == [allocator]
+
+
 def test_the_commonest_rows_never_exceed_their_bound_nor_split_a_tie(spark):
     counted = table(spark, "word string, n long", zip("abcde", [1, 9, 4, 4, 2]))
     for max_rows, words in {2: "b", 3: "bcd", 9: "abcde"}.items():
