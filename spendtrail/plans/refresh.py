Shorten the key filters of refresh_monthly_kpis

Symptom: Restating a few months in refresh_monthly_kpis took four times the CPU of building all months.
Evidence: Each scan carried one BETWEEN per key range, up to 513, and the optimizer copied them to the joined tables. On 0.06 GB the filtered scan of ekpo took 10.0 CPU s, the plain one 0.6.
Fix: in_ranges_of covers the same keys with at most eight disjoint ranges that leave out the widest gaps; the exact semi-join still decides. As more rows now reach the semi-joins, each runs in its own stage, so that task memory does not rise.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1988 -> 914 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 20 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5483 -> 3500 s, shuffle 15.95 -> 16.78 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 5.99 GB, longest task 39 -> 13 s, peak JVM execution memory of a task 805 -> 738 MB; with hot keys, at 1 GB of input CPU 1884 -> 922 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -176,7 +176,8 @@ def documents_of_months(tables: Tables, months: Sequence[str | None]) -> dict[st
     """The orders of some months, of which ``None`` is the undated, and only their documents.
 
     The months reach the scan of the orders as ranges of dates, and the orders' numbers reach the
-    other scans as ranges too. A semi-join drops the rest before any window sees it.
+    other scans as ranges too. A semi-join drops the rest before any window sees it. It shares no
+    stage with the later joins, so no task sorts the unwanted rows of several tables at once.
     """
 
     def placed_in(month: str | None) -> Column:
@@ -184,9 +185,9 @@ def documents_of_months(tables: Tables, months: Sequence[str | None]) -> dict[st
         return F.col("bedat").between(first, F.last_day(first)) if month else F.isnull("bedat")
 
     def narrowed(names: Sequence[str], keys: DataFrame) -> dict[str, DataFrame]:
-        keys = materialize(keys.distinct())
-        near = in_ranges_of(keys, keys.columns[0])
-        return {name: tables[name].where(near).join(keys, keys.columns, "semi") for name in names}
+        keys, key = materialize(keys.dropna().distinct()), keys.columns
+        near = in_ranges_of(keys, key[0])
+        return {name: null_safe_join(tables[name].where(near), keys, key, "semi") for name in names}
 
     headers = tables["ekko"].where(any_of([placed_in(month) for month in months]))
     scoped = narrowed(["eban", "ekpo", "mseg", "rseg"], headers.select("ebeln"))

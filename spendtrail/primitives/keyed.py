@@ -1,6 +1,8 @@
 """Deduplication, joins and grand totals that do not send a hot key to a single task."""
 
+import math
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,8 @@ from pyspark.sql import types as T
 
 RANGE_SPAN_SETTING = "spark.spendtrail.keyRangeSpan"
 _KEY_RANGES = 512
+# A filter is generated into its stage's one method, and the JVM compiles none over 8,000 bytes.
+_RANGES_PER_FILTER = 8
 _BITMAP_WORDS = 1 << 19
 
 
@@ -99,14 +103,38 @@ def in_ranges_of(load: DataFrame, column: str) -> Column:
 
     Document numbers rise over time, so a load fills one stretch and perhaps touches a few old ones.
     The filter goes to the Parquet scan of a stored table, which then skips what lies in between.
+    Every scanned row is tested against it, so of many gaps only the widest are left out.
     This reads ``load`` once.
     """
     number = F.col(column)
     run = key_range(load, column, configured_span(load.sparkSession))
-    stretches = load.groupBy(run, number.isNull()).agg(F.min(number), F.max(number)).collect()
-    return any_of(
-        [number.isNull() if is_null else number.between(*ends) for _, is_null, *ends in stretches]
-    )
+    found = load.groupBy(run, number.isNull()).agg(F.min(number), F.max(number)).collect()
+    stretches = [(low, high) for _, is_null, low, high in found if not is_null]
+    nulls = [number.isNull()] if len(stretches) < len(found) else []
+    return any_of([number.between(*ends) for ends in _covering_ranges(stretches)] + nulls)
+
+
+def _covering_ranges(stretches: Sequence[tuple]) -> list[tuple]:
+    """A few disjoint ranges that hold all the stretches, which may overlap."""
+    if not stretches:
+        return []
+    lows, highs = map(sorted, zip(*stretches))
+    gaps = [(high, low) for high, low in zip(highs, lows[1:]) if high < low]
+    widest = sorted(gaps, key=_width, reverse=True)[: _RANGES_PER_FILTER - 1]
+    starts = sorted([lows[0], *(above for _, above in widest)])
+    ends = sorted([highs[-1], *(below for below, _ in widest)])
+    return list(zip(starts, ends))
+
+
+def _width(gap: tuple) -> float:
+    """How far apart two dates or document numbers are. Text that is no number is far from all."""
+    below, above = gap
+    if isinstance(below, date):
+        return (above - below).days
+    try:
+        return abs(int(above) - int(below))
+    except ValueError:
+        return math.inf
 
 
 def having_keys(history: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:

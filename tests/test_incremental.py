@@ -8,6 +8,8 @@ import pytest
 from spendtrail import storage
 from spendtrail.operators.anomalies import REPORT_SCHEMA
 from spendtrail.operators.cleansing import INVOICE_RULE
+from spendtrail.operators.document_fact import weighted_items
+from spendtrail.operators.document_kpis import monthly_kpis
 from spendtrail.plans.cases import CaseRegister
 from spendtrail.plans.merging import CleansedTable, OrderLines
 from spendtrail.plans.refresh import (
@@ -25,10 +27,12 @@ from spendtrail.sources.tables import staging_tables
 from tests.support import (
     Interrupted,
     assert_matches_sql,
+    assert_same_frames,
     assert_same_rows,
     day,
     final_plan,
     frame,
+    rows_of,
     sql_settings,
     staging,
     stopped_at,
@@ -139,6 +143,26 @@ def test_a_restatement_reads_its_months_by_date_and_only_their_documents(spark,
     assert set(values(scoped["rbkp"], "belnr")) <= set(values(scoped["rseg"], "belnr"))
 
 
+def test_a_restatement_equals_a_full_build_with_null_and_repeated_keys(spark, tmp_path):
+    numbers = ["1", "1", "9000", "", None]
+    invoices = rows_of("belnr gjahr", ("7", 2025), ("7", 2025), ("8", None), (None, 2025))
+    tables = staging(
+        spark,
+        ekko=[{"ebeln": number, "bedat": day(9), "lifnr": number} for number in numbers],
+        ekpo=[{"ebeln": number, "netwr": 10, "eindt": day(95)} for number in numbers],
+        eban=[{"ebeln": number, "badat": day(0)} for number in ("1", "1", "5", None)],
+        mseg=rows_of("ebeln", ["1"], ["1"], [""], [None], mblnr="3", bwart="101", budat=day(90)),
+        rbkp=[invoice | {"budat": day(91), "dmbtr": 10} for invoice in invoices],
+        rseg=[invoice | {"ebeln": n} for invoice, n in zip(invoices, ["1", None, "", "9000"])],
+    )
+    kpis = StoredMonthlyKpis(spark, str(tmp_path))
+    assert kpis.refresh(tables, dated_since(tables, day(90))) == ["2025-01"]
+    assert kpis.refresh(tables, dated_since(tables, day(99))) == []
+    assert_same_frames(kpis.rows(), monthly_kpis(weighted_items(tables)))
+    receipts = documents_of_months(tables, ["2025-01"])["mseg"]
+    assert sorted(values(receipts, "ebeln")) == ["", "1", "1"]
+
+
 def test_cases_are_followed_across_runs(spark, tmp_path, caplog):
     def findings(**risks):
         rows = [

@@ -10,13 +10,20 @@ from pyspark.sql import functions as F
 
 from spendtrail.primitives.frames import small_frame
 from spendtrail.primitives.graphs import chain_roots, connected_components
-from spendtrail.primitives.keyed import first_per_key, having_keys, null_safe_join, skew_join
+from spendtrail.primitives.keyed import (
+    first_per_key,
+    having_keys,
+    in_ranges_of,
+    null_safe_join,
+    skew_join,
+)
 from spendtrail.primitives.ordered import with_count_below, with_previous, with_running_totals
 from spendtrail.primitives.quantiles import exact_quantiles
 from spendtrail.storage import materialize
 from tests.support import (
     AS_ON_A_CLUSTER,
     assert_same_frames,
+    day,
     final_plan,
     frame,
     sql_settings,
@@ -111,6 +118,32 @@ def test_the_range_of_a_load_reaches_the_scan_of_the_history(spark, lopsided):
     assert "GreaterThanOrEqual(key,90000),LessThanOrEqual(key,90000)" in plan
 
 
+def test_scattered_keys_make_a_short_filter_that_leaves_out_the_widest_gaps(spark):
+    history = materialize(spark.range(1_000_000, 2_000_000, 500).selectExpr("string(id) AS key"))
+    load = history.where("int(key) % 4000 = 0 AND key NOT BETWEEN '1200001' AND '1799999'")
+    near = history.where(in_ranges_of(load, "key"))
+    plan = final_plan(near.distinct())
+    assert next(line for line in plan.splitlines() if " Filter " in line).count(">=") <= 8
+    assert set(values(load, "key")) <= set(values(near, "key"))
+    assert near.where("key BETWEEN '1200001' AND '1799999'").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("kind", "keys"),
+    [
+        ("bigint", [n * 70_001 for n in range(-40, 40)]),
+        ("date", [day(n * n) for n in range(80)]),
+        ("string", [str(3**n) for n in range(60)] + ["", " 7", "-5", "007", "1.5", "A-1", "é"]),
+    ],
+)
+def test_no_scattered_odd_or_repeated_key_falls_between_the_ranges(spark, kind, keys):
+    def table(own):
+        return frame(spark, f"key {kind}", [{"key": key} for key in [None, *own] * 2])
+
+    for load in (table(keys[::2]), table(keys[1::2])):
+        assert_same_frames(having_keys(table(keys), load, ["key"]), load)
+
+
 @pytest.mark.parametrize("n", [2, 5, 3000])
 def test_quartiles_are_exact(spark, n):
     dice = random.Random(n)
