@@ -121,6 +121,9 @@ class StoredFact:
             return _finished(layout.name, rows)
 
         inputs = concurrently(self._spark, affected, [ORDERS, REQUISITIONS, RECEIPTS, INVOICES])
+        if orders is None:
+            # The first load finds no fact row to delete.
+            return rollup_fact(*inputs)
         voided = self._changes(ORDERS.name, load_no).where(IS_ABSENT)
         return stack([rollup_fact(*inputs), voided.select(*FACT_KEY, IS_ABSENT)])
 

@@ -147,6 +147,11 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     return [stage for stage in stages if stage.numCompleteTasks()]
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action and return the number of rows that its scans read."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply session settings inside the block only."""

@@ -33,6 +33,7 @@ from tests.support import (
     final_plan,
     frame,
     rows_of,
+    rows_read,
     sql_settings,
     staging,
     stopped_at,
@@ -106,6 +107,19 @@ def test_a_refresh_writes_only_the_orders_it_affects(spark, tmp_path):
     assert sorted(values(written, "load_no", "ebeln")) == [(2, "2"), (2, "3")]
 
 
+def test_the_first_fact_reads_its_order_lines_once_and_later_ones_still_void(spark, tmp_path):
+    def orders(*rows):
+        named = rows_of("row_no ebeln menge", *rows, netpr=1)
+        return {ORDERS.name: frame(spark, ORDERS.arrival_schema, named)}
+
+    fact = StoredFact(spark, str(tmp_path))
+    first = orders((10, "1", 1), (10, "1", 1), (11, "2", 0), (12, "3", 0), (13, None, 1))
+    assert rows_read(spark, lambda: fact.refresh(first)) == 4
+    assert_same_rows(values(fact.rows(), "ebeln", "matnr"), [("1", None), (None, None)])
+    fact.refresh(orders((1, "1", 0), (2, "2", 1), (20, "3", 1)))
+    assert_same_rows(values(fact.rows(), "ebeln", "matnr"), [("2", None), (None, None)])
+
+
 def test_only_the_months_of_touched_orders_are_restated(spark, tmp_path):
     placed = {"january": day(0), "february": day(40), "undated": None}
     headers = [{"ebeln": number, "bedat": on} for number, on in placed.items()]
