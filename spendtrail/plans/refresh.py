@@ -25,6 +25,13 @@ log = logging.getLogger(__name__)
 
 DATED_BY = {"ekko": "bedat", "mseg": "budat", "rbkp": "budat"}
 
+# What the fact takes from each kind of document.
+_ROLLED_UP = {
+    REQUISITIONS.name: ["ebeln", "badat"],
+    RECEIPTS.name: ["ebeln", "budat", "menge", "dmbtr"],
+    INVOICES.name: ["ebeln", "belnr", "bldat", "dmbtr", "is_blocked"],
+}
+
 
 def _with_change_kind(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``previous``, the whole earlier row of the key, and inserted, updated or unchanged."""
@@ -117,8 +124,10 @@ class StoredFact:
 
         def affected(layout: Layout) -> DataFrame:
             table, after = self._firsts[layout.name], load_no + 1
-            rows = table.read(after) if orders is None else table.having(orders, "ebeln", after)
-            return _finished(layout.name, rows)
+            if orders is None:
+                return _finished(layout.name, table.read(after))
+            wanted = _ROLLED_UP.get(layout.name, ())
+            return _finished(layout.name, table.having(orders, "ebeln", after, wanted))
 
         inputs = concurrently(self._spark, affected, [ORDERS, REQUISITIONS, RECEIPTS, INVOICES])
         if orders is None:

@@ -135,10 +135,12 @@ class Journal(_Loads):
         With ``near``, only the partitions that its values of the ranged column fall in are opened.
         """
         span, parts = self._layout(before)
-        if near is None or not parts:
-            return self._scan(list(parts))
-        touched = near.select(key_range(near, self._ranged_by, span)).distinct().collect()
-        return self._scan(list(parts), "{" + ",".join(str(row[0]) for row in touched) + "}")
+        return self._scan_near(list(parts), span, near)
+
+    def rest(self, before: int, near: DataFrame) -> DataFrame:
+        """The same rows as ``read``, without those of the oldest folder."""
+        span, parts = self._layout(before)
+        return self._scan_near(list(parts)[1:], span, near)
 
     def load(self, load_no: int) -> DataFrame:
         """The rows that one finished load brought."""
@@ -156,6 +158,12 @@ class Journal(_Loads):
         marker = self._marker(latest)
         return marker["span"], marker["parts"]
 
+    def _scan_near(self, parts: Sequence[str], span: int, near: DataFrame | None) -> DataFrame:
+        if near is None or not parts:
+            return self._scan(parts)
+        touched = near.select(key_range(near, self._ranged_by, span)).distinct().collect()
+        return self._scan(parts, "{" + ",".join(str(row[0]) for row in touched) + "}")
+
     def _scan(self, parts: Sequence[str], ranges: str = "*") -> DataFrame:
         paths = [
             storage.as_pattern(path)
@@ -228,13 +236,24 @@ class KeyedTable:
         found = null_safe_join(versions, load.select(*by).distinct(), by, "left_semi")
         return self._last(found).drop(LOAD_NO)
 
-    def having(self, load: DataFrame, column: str, before: int) -> DataFrame:
-        """The rows that were current before a load number and share a value with a stored load."""
+    def having(
+        self, load: DataFrame, column: str, before: int, wanted: Sequence[str] = ()
+    ) -> DataFrame:
+        """The rows that were current before a load number and share a value with a stored load.
+
+        Naming the ``wanted`` columns saves reading the others.
+        """
+        wanted = wanted or [name for name in self.changes.schema.names if name != IS_ABSENT]
         if column == self.key[0]:
-            return _present(self.lookup(load, before, [column]))
-        mentions = having_keys(self.changes.read(before), load, [column]).select(*self.key)
-        current = _present(self.lookup(storage.materialize(mentions), before))
-        return null_safe_join(current, load.select(column).distinct(), [column], "left_semi")
+            return _present(self.lookup(load, before, [column])).select(*wanted)
+        versions = self.changes.read(before).where(f"{IS_ABSENT} IS NOT TRUE")
+        needed = dict.fromkeys([*self.key, *wanted, LOAD_NO])
+        found = storage.materialize(having_keys(versions, load, [column]).select(*needed))
+        # The oldest folder has one row per key, so only the others can hold a newer version.
+        later = self.changes.rest(before, near=found)
+        latest = later.groupBy(*self.key).agg(F.max(LOAD_NO).alias("_latest"))
+        compared = null_safe_join(found, latest, self.key, "left")
+        return compared.where(f"_latest IS NULL OR _latest = {LOAD_NO}").select(*wanted)
 
     def beside_stored(self, load: DataFrame, before: int) -> DataFrame:
         """Add ``stored`` to a load: the row that ``lookup`` finds for its key, or else null."""

@@ -16,7 +16,15 @@ from spendtrail.sources.layers import IncompleteLayerError, Layer
 from spendtrail.sources.schemas import RECEIPTS
 from spendtrail.sources.tables import staging_tables
 from tests.odd_tables import AWKWARD_TEXTS
-from tests.support import Interrupted, assert_same_frames, frame, stopped_at, values
+from tests.support import (
+    Interrupted,
+    assert_same_frames,
+    assert_same_rows,
+    frame,
+    rows_read,
+    stopped_at,
+    values,
+)
 
 
 def _write(path: Path, text: str) -> None:
@@ -188,6 +196,40 @@ def test_a_keyed_table_follows_its_loads_across_folds(spark, tmp_path):
     assert set(values(table.read(before=3))) == {("a", 2), ("b", 1), (None, 1)}
 
 
+@pytest.mark.parametrize("loads_per_fold", [2, 8])
+def test_a_search_by_another_column_finds_only_current_rows(spark, tmp_path, loads_per_fold):
+    schema = "k string, owner string, v int"
+    table = KeyedTable(spark, str(tmp_path), schema, ["k"], loads_per_fold)
+    loads = [
+        {"1": "a", "5000": "a", "9000": "b", None: "a", "": None, "7": "a"},
+        {"1": "b", "5000": "gone", "9000": "a", None: "b", "7": "a"},
+        {"1": "a", "9000": "b", None: None},
+    ]
+    owners = frame(spark, "owner string", [{"owner": o} for o in ("a", "a", "gone", None)])
+    assert table.having(owners, "owner", before=1).isEmpty()
+    state = {}
+    for v, load in enumerate(loads, start=1):
+        rows = [{"k": k, "owner": o, "v": v, "is_absent": o == "gone"} for k, o in load.items()]
+        table.upsert(v, frame(spark, f"{schema}, is_absent boolean", rows))
+        state |= {k: (k, owner, v) for k, owner in load.items()}
+        expected = [row for row in state.values() if row[1] in ("a", None)]
+        assert_same_rows(values(table.having(owners, "owner", before=v + 1)), expected)
+    assert table.having(owners.limit(0), "owner", before=4).isEmpty()
+
+
+def test_a_search_by_another_column_reads_the_history_once(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, owner bigint", ["id"])
+    table.upsert(1, spark.range(10_000).selectExpr("id", "id % 1000 AS owner"))
+    table.upsert(2, spark.range(1).selectExpr("id", "5 AS owner"))
+    owners, found = spark.range(1).toDF("owner"), []
+
+    def search():
+        found.extend(values(table.having(owners, "owner", before=3), "id"))
+
+    assert 10_000 <= rows_read(spark, search) < 11_000
+    assert sorted(found) == list(range(1000, 10_000, 1000))
+
+
 def test_a_scratch_scope_removes_only_what_was_materialized_inside_it(spark):
     outside = storage.materialize(spark.range(3))
     with storage.scratch_scope(spark) as keep:
