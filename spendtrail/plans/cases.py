@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendtrail.operators.anomalies import HIGH, MEDIUM, count_at
@@ -48,13 +48,18 @@ class CaseRegister:
                 f"IF(n = 0, known.risk_level, IF(n_high > 0, '{HIGH}', '{MEDIUM}')) AS risk_level",
                 """CASE WHEN n = 0 THEN 'resolved' WHEN known IS NULL THEN 'new'
                     WHEN known.status = 'resolved' THEN 'reopened' ELSE 'open' END AS status""",
+                "known.status AS previous_status",
             )
         )
-        self._runs.write(run_no, cases)
-        before = earlier.where("known.status IN ('new', 'open', 'reopened')").count()
-        now = dict(self.rows().groupBy("status").count().collect())
-        changes = now.get("new", 0), now.get("reopened", 0), before - now.get("open", 0)
-        log.info("Run %d: %d new, %d reopened and %d resolved cases", run_no, *changes)
+        changes = Observation()
+        counted = cases.observe(
+            changes,
+            F.expr("count_if(status = 'new') AS new"),
+            F.expr("count_if(status = 'reopened') AS reopened"),
+            F.expr("count_if(status = 'resolved' AND previous_status <> 'resolved') AS resolved"),
+        )
+        self._runs.write(run_no, counted)
+        log.info("Run %d: %d new, %d reopened and %d resolved cases", run_no, *changes.get.values())
 
     def rows(self) -> DataFrame:
         """Every case, with its findings in the last run that found it and its present status."""

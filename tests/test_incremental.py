@@ -198,3 +198,20 @@ def test_cases_are_followed_across_runs(spark, tmp_path, caplog):
         ("late", 2, 2, 1, "MEDIUM", "resolved"),
     ]
     assert caplog.text.count("Run 3: 1 new, 1 reopened and 1 resolved cases") == 2
+
+
+def test_a_run_reads_the_register_once_and_counts_cases_without_keys(spark, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "spendtrail")
+    nothing = frame(spark, REPORT_SCHEMA, [])
+    register = CaseRegister(spark, str(tmp_path))
+    register.update(1, nothing)
+    register.update(2, frame(spark, REPORT_SCHEMA, [{}, {}, {"ebeln": ""}]))
+    assert rows_read(spark, lambda: register.update(3, nothing)) == 2
+    register.update(4, nothing)
+    assert dict(values(register.rows(), "ebeln", "n_findings")) == {None: 2, "": 1}
+    assert [message for message in caplog.messages if message.startswith("Run")] == [
+        "Run 1: 0 new, 0 reopened and 0 resolved cases",
+        "Run 2: 2 new, 0 reopened and 0 resolved cases",
+        "Run 3: 0 new, 0 reopened and 2 resolved cases",
+        "Run 4: 0 new, 0 reopened and 0 resolved cases",
+    ]
