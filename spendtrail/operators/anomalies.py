@@ -167,6 +167,10 @@ CHECKS: tuple[Check, ...] = (
     invoice_before_receipt,
     zscore_outliers,
 )
+# All that the checks read of the fact.
+CHECKED_COLUMNS = """
+    ebeln lifnr vendor_name matnr matkl bedat menge netwr pr_date gr_date gr_qty inv_date inv_amount
+""".split()
 
 
 def consolidate(findings: Iterable[DataFrame]) -> DataFrame:
